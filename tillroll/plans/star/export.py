@@ -1,0 +1,67 @@
+"""Copies of the stored star for readers outside the lake."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.errors import require_equal
+from tillroll.functions.ordering import sort_key
+from tillroll.operators.lookup import Lookup
+from tillroll.operators.picking import first_per_key
+from tillroll.operators.tables import content_digest
+from tillroll.plans.star.stored import Star
+from tillroll.schema import CUSTOMER_ATTRIBUTES, STORE_ATTRIBUTES
+from tillroll.sources.database import Database
+from tillroll.sources.lake import Lake
+from tillroll.workspace import materialise
+
+
+def wide_facts(star: Star) -> DataFrame:
+    """Every fact once with its dimensions' attributes; of an id's rows the first by text counts."""
+    product = ("product_name", "product_category")
+    supplier = ("supplier_name", "supplier_country")
+    calendar = ("full_date", "year", "month")
+
+    def first(dimension: DataFrame, key: str, attributes: tuple[str, ...]) -> Lookup:
+        return Lookup(first_per_key(dimension, [key], sort_key(*attributes), attributes), [key])
+
+    wide = star.facts_with(
+        first(star.customers, "customer_id", CUSTOMER_ATTRIBUTES),
+        first(star.products, "product_id", product),
+        Lookup(star.stores, ["store_id"]),
+        Lookup(star.suppliers.select("supplier_id", *supplier), ["supplier_id"]),
+        Lookup(star.dates.select("date_id", *calendar), ["date_id"]),
+    )
+    own = ("transaction_id", "customer_id", "product_id", "revenue", "quantity")
+    return wide.select(
+        *own, *CUSTOMER_ATTRIBUTES, *product, *STORE_ATTRIBUTES, *supplier, *calendar
+    )
+
+
+def star_wide_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write all facts with their dimension attributes to folders by year and month.
+
+    Rebalancing gives each month files of even size, and spreads a large month over many tasks.
+    """
+    star = Star.at(spark, source)
+    months = ("year", "month")
+    wide = wide_facts(star).hint("rebalance", *map(F.col, months))
+    stored = Lake.for_output(spark, output, "star_wide_export").replace("wide_sales", wide, months)
+    require_equal("rows of the export", star.facts.count(), stored.count())
+    return stored
+
+
+def database_round_trip(
+    spark: SparkSession, source: str, url: str | None = None, table: str = "fact_sales"
+) -> DataFrame:
+    """Copy the fact table to a database, read it back in parallel and verify that nothing changed.
+
+    The comparison of count and checksum also exposes rows that a retried task inserted twice.
+    Without ``url``, a local session uses a database in its own memory.
+    """
+    database = Database(spark, url) if url else Database.embedded(spark)
+    facts = Star.at(spark, source).facts
+    database.replace(table, facts)
+    returned = materialise(database.read_in_parallel(table, "transaction_id"))
+    require_equal("column types", facts.dtypes, returned.dtypes)
+    require_equal("row count and checksum", content_digest(facts), content_digest(returned))
+    return returned
