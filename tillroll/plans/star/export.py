@@ -10,7 +10,7 @@ from tillroll.operators.picking import first_per_key
 from tillroll.operators.tables import content_digest
 from tillroll.plans.star.stored import Star
 from tillroll.schema import CUSTOMER_ATTRIBUTES, STORE_ATTRIBUTES
-from tillroll.sources.database import Database
+from tillroll.sources.database import Database, with_non_finite, without_non_finite
 from tillroll.sources.lake import Lake
 from tillroll.workspace import materialise
 
@@ -60,8 +60,8 @@ def database_round_trip(
     """
     database = Database(spark, url) if url else Database.embedded(spark)
     facts = Star.at(spark, source).facts
-    database.replace(table, facts)
-    returned = materialise(database.read_in_parallel(table, "transaction_id"))
+    database.replace(table, without_non_finite(facts))
+    returned = materialise(with_non_finite(database.read_in_parallel(table, "transaction_id")))
     require_equal("column types", facts.dtypes, returned.dtypes)
     require_equal("row count and checksum", content_digest(facts), content_digest(returned))
     return returned

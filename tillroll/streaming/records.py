@@ -60,7 +60,7 @@ def stream_csv_ingest(
     def ingest(files: DataFrame, batch: int) -> None:
         _append_each(lake, data_records(file_pieces(files.where(IS_CSV))), outputs, batch)
 
-    run_stream(follow_drop_folder(source, lake, batches), lake, "csv_ingest", ingest)
+    run_stream(follow_drop_folder(source, lake, batches), lake, "staged_sales", ingest)
     loaded = lake.read("staged_sales").select(
         "source_file", declared("sale_total_price"), F.lit(True).alias("is_loaded")
     )
@@ -141,7 +141,7 @@ def stream_fact_lookup(
         star = Star.at(sales.sparkSession, source)
         _append_each(lake, with_dimension_ids(sales, star), outputs, batch)
 
-    run_stream(follow_table(given, "flat_sales", lake, batches), lake, "fact_lookup", look_up)
+    run_stream(follow_table(given, "flat_sales", lake, batches), lake, "live_facts", look_up)
     both = stack([lake.read("live_facts"), lake.read("parked_sales").selectExpr(*_FACT_COLUMNS)])
     return both.select(
         "row_id",

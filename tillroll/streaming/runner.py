@@ -60,7 +60,10 @@ def run_stream(
     store_batch: Callable[[DataFrame, int], object],
     mode: str = "append",
 ) -> None:
-    """Hand every batch that the stream ``name`` has not yet finished to ``store_batch``."""
+    """Hand every batch that is not yet finished to ``store_batch``, which fills the table ``name``.
+
+    If nothing has ever arrived it is handed one empty batch, so that its tables exist.
+    """
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{lake.folder}/checkpoints/{name}")
@@ -73,6 +76,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not lake.has(name):
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+        store_batch(lake.spark.range(0).select(*nulls), -1)
 
 
 def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataFrame:
