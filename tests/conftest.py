@@ -47,10 +47,10 @@ def empty_tables(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch):
     """Lower every size threshold, so that small inputs take the paths meant for large ones."""
     monkeypatch.setattr(lookup, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(lookup, "MIN_ROWS_PER_SALT", 10)
     monkeypatch.setattr(itemsets, "ITEMS_PER_CHUNK", 4)
     monkeypatch.setattr(pagerank, "NEIGHBOURS_PER_PART", 5)
-    monkeypatch.setattr(drop_folder, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(drop_folder, "MIN_SHARE_BYTES", 100)
     monkeypatch.setattr(drop_folder, "RECORDS_PER_PIECE", 3)
     with settings(spark, AS_IF_LARGE):
         yield

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillroll import streaming
 from tillroll.plans import (
     estimates,
+    exchange,
     incremental,
     ingest,
     marts,
@@ -32,6 +33,7 @@ AREAS = (
     quality,
     incremental,
     streaming,
+    exchange,
     marts,
     estimates,
     networks,
@@ -73,6 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _option(parameter: inspect.Parameter) -> dict:
     default = parameter.default
+    if default is inspect.Parameter.empty:
+        return {"required": True}
     if isinstance(default, bool):
         return {"action": "store_true"}
     if isinstance(default, tuple):

@@ -12,13 +12,14 @@ quotes of a field with trailing text, and does not tell how many fields a record
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every repetition is possessive, so matching takes linear time and no stack on any input.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
-_FIELD_IN_FILE = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n))*+"
+# Every repeated group is possessive, so matching takes linear time and no stack on any input.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+# Commas matter to a record's end only before a quote, so the runs between quotes are skipped whole.
+_RECORD_TEXT = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = rf"{_BYTE_ORDER_MARK}({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
-_FIELD_AFTER_COMMA = rf",({_QUOTED_START}[^,]*+)"
+_RECORD = rf"{_BYTE_ORDER_MARK}({_RECORD_TEXT})(?:\r?\n|\z)"
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 
 

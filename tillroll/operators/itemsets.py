@@ -19,7 +19,7 @@ from tillroll.operators.lookup import Lookup, lookup, lookup_all
 from tillroll.operators.ordered import number_rows
 from tillroll.operators.picking import top_per_group
 from tillroll.operators.tables import stack
-from tillroll.workspace import materialise, materialise_and_measure
+from tillroll.workspace import materialise, materialise_and_measure, task_slots
 
 ITEMS_PER_CHUNK = 200
 MASKED_BASKETS = 10
@@ -144,7 +144,7 @@ def _pairs(chunks: DataFrame, any_chunked: bool) -> DataFrame:
     if any_chunked:
         cut = chunks.where("chunks > 1")
         other = cut.selectExpr("basket", "prefix", "chunk AS other_chunk", "members AS others")
-        tasks = chunks.sparkSession.sparkContext.defaultParallelism
+        tasks = task_slots(chunks.sparkSession)
         dealt = cut.join(other, ["basket", "prefix"]).repartition(
             tasks, "basket", "prefix", "chunk", "other_chunk"
         )

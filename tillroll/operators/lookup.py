@@ -8,14 +8,14 @@ rows go, never what they match.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_SHARE = 0.01
-ROWS_PER_SALT = 10_000
+MIN_ROWS_PER_SALT = 10_000
 SALTS_PER_TASK = 4
 # A key that is not among this many hottest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -30,11 +30,6 @@ class Lookup(NamedTuple):
     nulls_match: bool = False
 
 
-class _HotKeys(NamedTuple):
-    hashes: list[int]
-    salts: int
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -55,60 +50,96 @@ def lookup_all(
     The salt is a hash of ``spread_by``, which must differ between the rows of a hot key and be
     the same when a task is run again. By default it is the whole row.
     """
-    hot = [_hot_keys(rows, step) for step in lookups]
-    joined = rows.withColumn("_spread", F.xxhash64(spread_by)) if any(hot) else rows
-    for step, keys in zip(lookups, hot):
-        joined = _salted_join(joined, step, keys) if keys else _join(joined, step)
+    shuffled = {place: step.on for place, step in enumerate(lookups) if not is_small(step.table)}
+    salts = _salts_of_hot_keys(rows, shuffled) if shuffled and not is_small(rows) else {}
+    joined = rows.withColumn("_spread", F.xxhash64(spread_by)) if salts else rows
+    for place, step in enumerate(lookups):
+        joined = _salted_join(joined, step, salts[place]) if place in salts else _join(joined, step)
     return joined.drop("_spread")
 
 
+def join_matching_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str
+) -> DataFrame:
+    """A join on equally named columns in which null equals null; the left keys are kept."""
+    renamed = {name: f"_right_{name}" for name in on}
+    condition = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(rows: DataFrame, step: Lookup) -> _HotKeys | None:
-    if is_small(step.table) or is_small(rows):
-        return None
-    sampled_per_salt = ROWS_PER_SALT * SAMPLE_SHARE
+def salt_budget(spark: SparkSession) -> int:
+    """Into how many parts the work of one join is cut: a few for each task of its shuffle."""
+    return SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types that ``rows`` gives it, so that both sides of a join agree."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
+def salt_count(hashed_key: Column, salts: Mapping[int, int]) -> Column:
+    """The number of salts that ``salts`` has for the key's hash, or else 1."""
+    entries = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    return F.when(hashed_key.isin(*salts), F.expr(f"map({entries})")[hashed_key]).otherwise(1)
+
+
+def own_salt(spread: Column | str, count: Column) -> Column:
+    """The one salt to which a row is dealt."""
+    return F.pmod(spread, count).cast("int")
+
+
+def every_salt(count: Column) -> Column:
+    """Copies a row to each salt."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _salts_of_hot_keys(
+    rows: DataFrame, keys: Mapping[int, Sequence[str]]
+) -> dict[int, dict[int, int]]:
+    """For each numbered key that has hot values: their hashes, and how many salts each needs.
+
+    One pass samples all keys. A constant key is counted with them, and gives the sample's size.
+    """
+    columns = dict.fromkeys(name for on in keys.values() for name in on)
+    hashes = F.array(*(key_hash(rows, on) for on in keys.values()), F.lit(0))
+    least = MIN_ROWS_PER_SALT * SAMPLE_SHARE
     hottest = (
-        rows.select(*step.on)
+        rows.select(*columns)
         .sample(SAMPLE_SHARE, seed=0)
-        .groupBy(F.xxhash64(*step.on).alias("hash"))
-        .count()
-        .where(F.col("count") > sampled_per_salt)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .select(F.posexplode(hashes).alias("key", "hash"))
+        .groupBy("key", "hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") > least)
+        .orderBy(F.desc("rows"), F.desc("key"))
+        .take(MAX_HOT_KEYS * len(keys) + 1)
     )
     if not hottest:
-        return None
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(math.ceil(hottest[0]["count"] / sampled_per_salt), SALTS_PER_TASK * tasks)
-    return _HotKeys([key["hash"] for key in hottest], salts)
-
-
-def _salted_join(rows: DataFrame, step: Lookup, keys: _HotKeys) -> DataFrame:
-    is_hot = F.xxhash64(*step.on).isin(keys.hashes)
-    own_salt = F.when(is_hot, F.pmod("_spread", F.lit(keys.salts)).cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, keys.salts - 1).otherwise(0))
-    salted = step._replace(
-        table=step.table.withColumn("_salt", F.explode(every_salt)), on=[*step.on, "_salt"]
+        return {}
+    sample, *candidates = hottest
+    per_salt = max(least, sample.rows / salt_budget(rows.sparkSession))
+    places, salts = list(keys), {}
+    for hot in candidates:
+        if hot.rows > per_salt:
+            salts.setdefault(places[hot.key], {})[hot.hash] = math.ceil(hot.rows / per_salt)
+    return salts
+
+
+def _salted_join(rows: DataFrame, step: Lookup, salts: Mapping[int, int]) -> DataFrame:
+    count = salt_count(key_hash(rows, step.on), salts)
+    copied = step._replace(
+        table=step.table.withColumn("_salt", every_salt(count)), on=[*step.on, "_salt"]
     )
-    return _join(rows.withColumn("_salt", own_salt), salted).drop("_salt")
+    return _join(rows.withColumn("_salt", own_salt("_spread", count)), copied).drop("_salt")
 
 
 def _join(rows: DataFrame, step: Lookup) -> DataFrame:
     if step.nulls_match:
         return join_matching_nulls(rows, step.table, step.on, step.how)
     return rows.join(step.table, list(step.on), step.how)
-
-
-def join_matching_nulls(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str
-) -> DataFrame:
-    """A join on equally named columns in which null equals null; the left keys are kept."""
-    renamed = {name: f"_right_{name}" for name in on}
-    condition = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import lookup
+from tillroll.operators.many_to_many import join_many_to_many
 from tillroll.workspace import materialise
 
 
@@ -19,7 +20,7 @@ def within_one_edit(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     neighbours = materialise(_neighbouring_spellings(rows, group))
     wanted = lookup(rows, neighbours, spelling, "inner", spread_by="id")
     others = rows.select(*group, F.col("text").alias("other_text"), F.struct("*").alias("other"))
-    pairs = lookup(wanted, others, [*group, "other_text"], "inner", spread_by="id")
+    pairs = join_many_to_many(wanted, others, [*group, "other_text"])
     return pairs.where("id < other.id").select(*rows.columns, "other", "edit_distance")
 
 

@@ -1,4 +1,4 @@
-"""Copies of the stored star for readers outside the lake."""
+"""The star as one wide table, for readers who do not want to join."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +7,9 @@ from tillroll.errors import require_equal
 from tillroll.functions.ordering import sort_key
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.picking import first_per_key
-from tillroll.operators.tables import content_digest
 from tillroll.plans.star.stored import Star
 from tillroll.schema import CUSTOMER_ATTRIBUTES, STORE_ATTRIBUTES
-from tillroll.sources.database import Database, with_non_finite, without_non_finite
 from tillroll.sources.lake import Lake
-from tillroll.workspace import materialise
 
 
 def wide_facts(star: Star) -> DataFrame:
@@ -48,20 +45,3 @@ def star_wide_export(spark: SparkSession, source: str, output: str | None = None
     stored = Lake.for_output(spark, output, "star_wide_export").replace("wide_sales", wide, months)
     require_equal("rows of the export", star.facts.count(), stored.count())
     return stored
-
-
-def database_round_trip(
-    spark: SparkSession, source: str, url: str | None = None, table: str = "fact_sales"
-) -> DataFrame:
-    """Copy the fact table to a database, read it back in parallel and verify that nothing changed.
-
-    The comparison of count and checksum also exposes rows that a retried task inserted twice.
-    Without ``url``, a local session uses a database in its own memory.
-    """
-    database = Database(spark, url) if url else Database.embedded(spark)
-    facts = Star.at(spark, source).facts
-    database.replace(table, without_non_finite(facts))
-    returned = materialise(with_non_finite(database.read_in_parallel(table, "transaction_id")))
-    require_equal("column types", facts.dtypes, returned.dtypes)
-    require_equal("row count and checksum", content_digest(facts), content_digest(returned))
-    return returned

@@ -16,8 +16,7 @@ from tillroll.plans.reports import catalogue, totals
 from tillroll.plans.star import dimensions
 from tillroll.plans.star.build import one_fact_per_sale
 from tillroll.plans.star.stored import Star
-from tillroll.schema import DIMENSION_KEYS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
-from tillroll.sources.drop_folder import LOADER_COLUMNS
+from tillroll.schema import DIMENSION_KEYS, LOADER_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
 from tillroll.workspace import run_together

@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.ingest.file_checks import EXPECTED_HEADER, REFUSAL, file_findings, with_findings
-from tillroll.schema import SALE_COLUMNS
-from tillroll.sources.drop_folder import (
-    IS_CSV,
-    LOADER_COLUMNS,
-    data_records,
-    file_pieces,
-    read_drop_folder,
-)
+from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS
+from tillroll.sources.drop_folder import IS_CSV, data_records, file_pieces, read_drop_folder
 from tillroll.sources.lake import Lake
 
 

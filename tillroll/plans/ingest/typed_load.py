@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import require_equal
 from tillroll.functions.parsing import read_sql
-from tillroll.schema import SALE_COLUMNS, SALE_RECORD
+from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS, SALE_RECORD
 from tillroll.sources.drop_folder import (
-    LOADER_COLUMNS,
     data_records,
     file_pieces,
     read_drop_folder,

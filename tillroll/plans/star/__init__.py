@@ -1,4 +1,4 @@
-"""The star: five dimensions and the sales fact, and copies of it for other readers."""
+"""The star: five dimensions and the sales fact."""
 
 from tillroll.plans.star.build import star_build, star_build_one_fact_per_sale
 from tillroll.plans.star.dimensions import (
@@ -8,10 +8,8 @@ from tillroll.plans.star.dimensions import (
     star_dim_store,
     star_dim_supplier,
 )
-from tillroll.plans.star.export import database_round_trip, star_wide_export
 
 __all__ = [
-    "database_round_trip",
     "star_build",
     "star_build_one_fact_per_sale",
     "star_dim_customer",
@@ -19,5 +17,4 @@ __all__ = [
     "star_dim_product",
     "star_dim_store",
     "star_dim_supplier",
-    "star_wide_export",
 ]

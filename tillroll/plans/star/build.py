@@ -21,18 +21,19 @@ from tillroll.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-_FACT_COLUMNS = (
+_NATURAL_IDS = (
     "row_id",
     "id AS transaction_id",
     "sale_customer_id AS customer_id",
     "sale_product_id AS product_id",
-    "store_id",
-    "supplier_id",
-    "date_id",
+)
+_MEASURES = (
     "sale_total_price AS revenue",
     "sale_quantity AS quantity",
     "double(product_rating) AS review_rating",
 )
+# What a fact takes from its raw row, without looking anything up.
+OWN_FACT_COLUMNS = (*_NATURAL_IDS, *_MEASURES)
 
 
 def facts_by_supplier_name(flat: DataFrame, star: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,7 +107,8 @@ def star_build_one_fact_per_sale(
 
 def _facts(flat: DataFrame, *lookups: Lookup) -> DataFrame:
     dated = flat.withColumn("full_date", sale_day())
-    return lookup_all(dated, lookups, spread_by="row_id").selectExpr(*_FACT_COLUMNS)
+    found = lookup_all(dated, lookups, spread_by="row_id")
+    return found.selectExpr(*_NATURAL_IDS, "store_id", "supplier_id", "date_id", *_MEASURES)
 
 
 def _store_dimensions(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.parsing import declared
-from tillroll.operators.lookup import Lookup, lookup, lookup_all
+from tillroll.operators.lookup import Lookup, lookup_all
+from tillroll.operators.many_to_many import join_many_to_many
 from tillroll.operators.ordered import number_rows
 from tillroll.operators.picking import first_per_key
 from tillroll.operators.tables import ForeignKey
@@ -129,17 +130,17 @@ def seller_stores(raw: DataFrame, store: DataFrame) -> DataFrame:
     """
     sightings = raw.select(declared("sale_seller_id", "seller_id"), "store_phone")
     phones = store.select("store_id", "store_phone")
-    linked = lookup(sightings.dropna().distinct(), phones, ["store_phone"], "inner")
+    linked = join_many_to_many(sightings.dropna().distinct(), phones, ["store_phone"])
     return linked.select("seller_id", "store_id")
 
 
 def supplier_stores(raw: DataFrame, supplier: DataFrame, store: DataFrame) -> DataFrame:
     """Which supplier delivers to which store: all that have the two phones given with a sale."""
-    phones = [
-        Lookup(supplier.select("supplier_id", "supplier_phone"), ["supplier_phone"], "inner"),
-        Lookup(store.select("store_id", "store_phone"), ["store_phone"], "inner"),
-    ]
-    return lookup_all(_deliveries(raw, "phone"), phones).select("supplier_id", "store_id")
+    linked = _deliveries(raw, "phone")
+    for table, side in ((supplier, "supplier"), (store, "store")):
+        phone = f"{side}_phone"
+        linked = join_many_to_many(linked, table.select(f"{side}_id", phone), [phone]).drop(phone)
+    return linked
 
 
 def bridge_size(raw: DataFrame, match_on: str) -> DataFrame:

@@ -97,6 +97,15 @@ SUPPLIER_ATTRIBUTES = (
 CUSTOMER_ATTRIBUTES = ("customer_first_name", "customer_last_name", "customer_country")
 PRODUCT_ATTRIBUTES = ("product_name", "product_category", "product_rating", "product_reviews")
 
+LOADER_COLUMNS = ("row_id", "source_file", "loaded_at")
+_LOADER_SCHEMA = "row_id bigint, source_file string, loaded_at timestamp_ntz"
+RAW_SCHEMAS = {
+    "staged_sales": ", ".join([_LOADER_SCHEMA, *(f"{name} string" for name in SALE_COLUMNS)]),
+    "flat_sales": ", ".join(
+        [_LOADER_SCHEMA, *(f"{c.name} {c.type if c.is_number else 'string'}" for c in SALE_RECORD)]
+    ),
+}
+
 DIMENSION_KEYS = {
     "dim_customer": "customer_id",
     "dim_product": "product_id",

@@ -1,4 +1,4 @@
-"""A Spark session for the command line; library calls work with any session."""
+"""The command line's Spark session, and the settings that jobs take from any session."""
 
 from collections.abc import Mapping
 
@@ -13,3 +13,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings named ``spark.tillroll.<prefix>.<name>``, by that last name.
+
+    Addresses and passwords of other systems are given this way, since Spark keeps such settings
+    out of its logs and ``spark-submit`` can read them from a file.
+    """
+    start = f"spark.tillroll.{prefix}."
+    given = spark.conf.getAll.items()
+    return {name.removeprefix(start): value for name, value in given if name.startswith(start)}

@@ -1,12 +1,9 @@
 """Reports as collections of JSON documents."""
 
-from typing import Self
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sinks.target import EXPLICIT_NULLS, Layout, Target
-from tillroll.sources.lake import Lake
 
 
 class JsonFolder:
@@ -29,10 +26,7 @@ class DocumentTarget(Target):
     """One collection per report and one document per row, with nulls spelled out."""
 
     kind = "documents"
-
-    @classmethod
-    def under(cls, lake: Lake) -> Self:
-        return cls(JsonFolder(lake.spark, f"{lake.folder}/{cls.kind}"))
+    folder_store = JsonFolder
 
     def read(self, layout: Layout) -> DataFrame:
         """The documents' fields, followed by the ``document`` itself where the store gives text."""

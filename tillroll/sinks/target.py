@@ -1,6 +1,6 @@
 """What all publishing targets share, and the plainest of them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple, Protocol, Self
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.tables import labels, stack
+from tillroll.sources.connector import Connector
 from tillroll.sources.lake import Lake
 from tillroll.workspace import run_together
 
@@ -56,14 +57,16 @@ class Target:
     """Publishes reports to a store. Subclasses change the shape; this one keeps rows as rows."""
 
     kind: str
+    folder_store: Callable[[SparkSession, str], TableStore] = Lake
 
     def __init__(self, store: TableStore):
         self.store = store
 
     @classmethod
     def under(cls, lake: Lake) -> Self:
-        """The target in a subfolder of the lake."""
-        return cls(Lake(lake.spark, f"{lake.folder}/{cls.kind}"))
+        """The target in the system that the session names for its kind, or else beside the lake."""
+        connector = Connector.configured(lake.spark, cls.kind)
+        return cls(connector or cls.folder_store(lake.spark, f"{lake.folder}/{cls.kind}"))
 
     def publish(self, reports: Mapping[Layout, DataFrame]) -> None:
         """Replace what is stored of each report, even if the report is now empty."""

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import settings_under
+
 
 class Connector:
     """A data source by its format name; ``{table}`` in an option stands for the table's name.
@@ -16,6 +18,19 @@ class Connector:
         self.format_name = format_name
         self.options = dict(options)
 
+    @classmethod
+    def configured(cls, spark: SparkSession, name: str) -> "Connector | None":
+        """The connector that the settings ``spark.tillroll.<name>.*`` describe, if there are any.
+
+        ``format`` names the data source, and all other settings are its options.
+        """
+        options = settings_under(spark, name)
+        if not options:
+            return None
+        if "format" not in options:
+            raise ValueError(f"spark.tillroll.{name}.format must name a Spark data source")
+        return cls(spark, options.pop("format"), options)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.format(self.format_name).options(**self._options(name)).mode("overwrite").save()
         return self.read(name)

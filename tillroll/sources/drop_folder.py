@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv import split_fields, split_records
 from tillroll.sources.filesystem import exists
 from tillroll.sources.lake import Lake
+from tillroll.workspace import task_slots
 
 PACKED_TABLE = "csv_files"
 IS_CSV = "endswith(file_name, '.csv')"
-LOADER_COLUMNS = ("row_id", "source_file", "loaded_at")
 
-# A file is shared out among tasks once it exceeds both this size and one task's fair share.
-LARGE_FILE_BYTES = 4 << 20
+# Work is shared out only once it exceeds both this size and one task's fair share.
+MIN_SHARE_BYTES = 1 << 20
 RECORDS_PER_PIECE = 1_000
 
 
@@ -62,16 +62,25 @@ def file_pieces(files: DataFrame) -> DataFrame:
     A row has ``file_name``, ``arrived_at``, the ``header``'s names, ``records`` as text and
     ``records_before``, the number of the file's data records in earlier pieces. Every file has at
     least one piece. Most files are one piece, made where the file is read, without a shuffle.
-    Only a file large enough to hold up its stage is cut up and dealt out to all tasks.
+    Only what would hold up its stage is dealt out to all tasks: a very large file in pieces, and
+    whole files if they lie too close together for the scan to part them.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    total, largest = files.agg(F.sum("file_bytes"), F.max("file_bytes")).first()
-    limit = max(LARGE_FILE_BYTES, (total or 0) // tasks)
-    if (largest or 0) <= limit:
-        return _whole(files)
-    is_large = F.col("file_bytes") > limit
+    tasks = task_slots(files.sparkSession)
+    total, largest, crowded = (
+        files.groupBy(F.spark_partition_id())
+        .agg(F.sum("file_bytes").alias("all"), F.max("file_bytes").alias("largest"))
+        .agg(F.sum("all"), F.max("largest"), F.max(F.col("all") - F.col("largest")))
+        .fillna(0)
+        .first()
+    )
+    share = max(MIN_SHARE_BYTES, total // tasks)
+    is_large = F.col("file_bytes") > share
+    ordinary = files.where(~is_large) if largest > share else files
+    pieces = _whole(ordinary.repartition(tasks, "file_name") if crowded > 2 * share else ordinary)
+    if largest <= share:
+        return pieces
     cut = _cut(_whole(files.where(is_large))).repartition(tasks, "file_name", "records_before")
-    return _whole(files.where(~is_large)).unionByName(cut)
+    return pieces.unionByName(cut)
 
 
 def data_records(pieces: DataFrame, *keep: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Paths on whatever file system the cluster uses: HDFS, an object store or a mounted disk."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +26,14 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The files and folders that match a pattern with ``*``, without the file system's address."""
+    filesystem, located = locate(spark, pattern)
+    found = filesystem.globStatus(located) or []
+    return [PurePosixPath(status.getPath().toUri().getPath()) for status in found]
+
+
 def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of the subfolders whose write ran to its end."""
-    filesystem, pattern = locate(spark, f"{folder}/{prefix}*/_SUCCESS")
-    markers = filesystem.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName().removeprefix(prefix) for marker in markers]
+    markers = matching_paths(spark, f"{folder}/{prefix}*/_SUCCESS")
+    return [marker.parent.name.removeprefix(prefix) for marker in markers]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schema import STAR_SCHEMAS
-from tillroll.sources.filesystem import finished_subfolders, is_file, is_finished
+from tillroll.sources.filesystem import finished_subfolders, is_file, is_finished, matching_paths
 from tillroll.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,11 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def tables(self) -> list[str]:
+        """The names of the tables that can be read."""
+        names = (path.stem for path in matching_paths(self.spark, self.path("*")))
+        return sorted(filter(self.has, names))
+
     def has(self, name: str) -> bool:
         """Whether any write to the table has finished."""
         current = self._current(name)

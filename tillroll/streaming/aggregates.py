@@ -11,23 +11,25 @@ from tillroll.functions.measures import total
 from tillroll.functions.ordering import sort_key
 from tillroll.functions.parsing import sale_day
 from tillroll.plans.incremental.loads import MONTH, monthly_measures, monthly_report
-from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
-from tillroll.streaming.runner import BATCHES, follow_table, keep_current, run_stream
+from tillroll.streaming.runner import BATCHES, Stream
 
 WINDOW_DAYS = 7
 LATE_AFTER_DAYS = 30
 TOP_PRODUCTS = 10
 
+_LOAD_ORDER = ("loaded_at", "row_id")
+
 
 def stream_monthly_trends(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the monthly sales report current while sales arrive, correcting months for late ones."""
     lake = Lake.for_output(spark, output, "stream_monthly_trends")
-    sales = follow_table(Lake(spark, source), "flat_sales", lake, batches)
-    report = KeyedTable(lake, "live_monthly_trends", MONTH)
-    return keep_current(monthly_report(monthly_measures(sales)), report)
+    stream = Stream(lake, "live_monthly_trends", batches)
+    columns = ("id", "sale_date", "sale_total_price", "sale_quantity")
+    sales = stream.follow_table(source, "flat_sales", columns)
+    return stream.keep_current(monthly_report(monthly_measures(sales)), MONTH)
 
 
 def stream_customer_totals(
@@ -35,31 +37,33 @@ def stream_customer_totals(
 ) -> DataFrame:
     """Keep one row per customer with the latest details and lifetime spending."""
     lake = Lake.for_output(spark, output, "stream_customer_totals")
+    stream = Stream(lake, "live_customers", batches)
+    details = ("customer_email", "customer_country")
+    columns = (*_LOAD_ORDER, *details, "sale_customer_id", "sale_date", "sale_total_price")
     customers = (
-        follow_table(Lake(spark, source), "flat_sales", lake, batches)
+        stream.follow_table(source, "flat_sales", columns)
         .dropna(subset=["sale_customer_id"])
         .withColumn("day", sale_day())
         .groupBy(F.col("sale_customer_id").alias("customer_id"))
         .agg(
-            _latest("customer_email"),
-            _latest("customer_country"),
+            *map(_latest, details),
             F.count("*").alias("sales_count"),
             total("sale_total_price").cast("double").alias("total_spent"),
             F.min("day").alias("first_sale"),
             F.max("day").alias("last_sale"),
         )
     )
-    return keep_current(customers, KeyedTable(lake, "live_customers", ["customer_id"]))
+    return stream.keep_current(customers, ["customer_id"])
 
 
 def stream_load_monitor(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Watch the feed over sliding seven-day windows: volume, bad dates, missing ids, late sales."""
-    lake = Lake.for_output(spark, output, "stream_load_monitor")
+    stream = Stream(Lake.for_output(spark, output, "stream_load_monitor"), "feed_health", batches)
     ids = ("sale_customer_id", "sale_seller_id", "sale_product_id")
     findings = (
-        follow_table(Lake(spark, source), "flat_sales", lake, batches)
+        stream.follow_table(source, "flat_sales", ("loaded_at", "sale_date", *ids))
         .withColumns({"day": sale_day(), "load_day": F.to_date("loaded_at")})
         .selectExpr(
             "load_day",
@@ -74,7 +78,7 @@ def stream_load_monitor(
         .groupBy(F.date_sub("load_day", "days_open").alias("window_start"))
         .agg(F.count("*").alias("row_count"), *counts)
     )
-    return keep_current(windows, KeyedTable(lake, "feed_health", ["window_start"]))
+    return stream.keep_current(windows, ["window_start"])
 
 
 def stream_top_products(
@@ -86,8 +90,10 @@ def stream_top_products(
     anew after each batch. Readers see either the old list or the new one.
     """
     lake = Lake.for_output(spark, output, "stream_top_products")
+    stream = Stream(lake, "live_top_products", batches)
+    columns = (*_LOAD_ORDER, "sale_product_id", "product_name", "sale_quantity", "sale_total_price")
     products = (
-        follow_table(Lake(spark, source), "flat_sales", lake, batches)
+        stream.follow_table(source, "flat_sales", columns)
         .dropna(subset=["sale_product_id"])
         .groupBy(F.col("sale_product_id").alias("product_id"))
         .agg(
@@ -102,11 +108,11 @@ def stream_top_products(
         entries = F.sort_array(F.collect_list(F.struct(order, F.struct("*").alias("product"))))
         best = totals.orderBy(order).limit(TOP_PRODUCTS).agg(entries.alias("entries"))
         listed = best.selectExpr("posexplode(entries.product) AS (place, product)")
-        lake.swap("live_top_products", listed.selectExpr("place + 1 AS position", "product.*"))
+        lake.swap(stream.table, listed.selectExpr("place + 1 AS position", "product.*"))
 
-    run_stream(products, lake, "live_top_products", publish, mode="complete")
-    return lake.read("live_top_products")
+    stream.run(products, publish, mode="complete")
+    return lake.read(stream.table)
 
 
 def _latest(name: str) -> Column:
-    return F.max_by(name, F.struct("loaded_at", "row_id")).alias(name)
+    return F.max_by(name, F.struct(*_LOAD_ORDER)).alias(name)

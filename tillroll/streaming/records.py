@@ -1,7 +1,7 @@
 """Streams that pass single records on: ingesting them, dropping repeats and making facts."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +10,17 @@ from tillroll.functions.measures import total
 from tillroll.functions.parsing import declared, sale_day
 from tillroll.operators.lookup import Lookup, lookup_all
 from tillroll.operators.tables import stack
+from tillroll.plans.star.build import OWN_FACT_COLUMNS
 from tillroll.plans.star.stored import Star
-from tillroll.schema import SALE_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
-from tillroll.sources.drop_folder import IS_CSV, LOADER_COLUMNS, data_records, file_pieces
+from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
+from tillroll.sources.drop_folder import IS_CSV, data_records, file_pieces
 from tillroll.sources.lake import Lake
-from tillroll.streaming.runner import (
-    BATCHES,
-    follow_drop_folder,
-    follow_table,
-    run_stream,
-    store_stateful_batch,
-)
-from tillroll.workspace import run_together
+from tillroll.streaming.runner import BATCHES, Stream
+from tillroll.workspace import materialise
 
 COPY_SALTS = 256
 
-_FACT_COLUMNS = (
-    "row_id",
-    "id AS transaction_id",
-    "sale_customer_id AS customer_id",
-    "sale_product_id AS product_id",
-    "store_id",
-    "supplier_id",
-    "customer_known",
-    "product_known",
-    "sale_day",
-    "sale_total_price AS revenue",
-    "sale_quantity AS quantity",
-    "double(product_rating) AS review_rating",
-)
+_FINDINGS = ("store_id", "supplier_id", "customer_known", "product_known", "sale_day")
 
 
 def stream_csv_ingest(
@@ -50,17 +32,22 @@ def stream_csv_ingest(
     ``quarantined_records`` as it was written.
     """
     lake = Lake.for_output(spark, output, "stream_csv_ingest")
-    is_sound = F.size("fields") == len(SALE_COLUMNS)
+    stream = Stream(lake, "staged_sales", batches)
     by_position = [f"fields[{place}] AS {name}" for place, name in enumerate(SALE_COLUMNS)]
-    outputs = {
-        "staged_sales": lambda rows: rows.where(is_sound).selectExpr(*LOADER_COLUMNS, *by_position),
-        "quarantined_records": lambda rows: rows.where(~is_sound).select(*LOADER_COLUMNS, "record"),
-    }
 
     def ingest(files: DataFrame, batch: int) -> None:
-        _append_each(lake, data_records(file_pieces(files.where(IS_CSV))), outputs, batch)
+        records = data_records(file_pieces(files.where(IS_CSV))).selectExpr(
+            *LOADER_COLUMNS,
+            f"if(size(fields) = {len(SALE_COLUMNS)}, fields, NULL) AS fields",
+            f"if(size(fields) = {len(SALE_COLUMNS)}, NULL, record) AS record",
+        )
+        with _kept(records):
+            sound = records.where("record IS NULL").selectExpr(*LOADER_COLUMNS, *by_position)
+            lake.append("staged_sales", sound, batch)
+            malformed = records.where("record IS NOT NULL").drop("fields")
+            lake.append("quarantined_records", malformed, batch)
 
-    run_stream(follow_drop_folder(source, lake, batches), lake, "staged_sales", ingest)
+    stream.run(stream.follow_drop_folder(source), ingest)
     loaded = lake.read("staged_sales").select(
         "source_file", declared("sale_total_price"), F.lit(True).alias("is_loaded")
     )
@@ -84,42 +71,41 @@ def stream_drop_resent_sales(
     out under many salts first, so a flood of one record cannot swamp the task that owns it.
     """
     lake = Lake.for_output(spark, output, "stream_drop_resent_sales")
+    stream = Stream(lake, "distinct_sales", batches)
     marks = {
         "fingerprint": F.unhex(F.sha2(F.to_json(F.struct(*SALE_COLUMNS)), 256)),
         "salt": F.pmod(F.xxhash64("row_id"), F.lit(COPY_SALTS)),
     }
     distinct = (
-        follow_table(Lake(spark, source), "flat_sales", lake, batches)
+        stream.follow_table(source, "flat_sales")
         .withColumns(marks)
         .dropDuplicates(["fingerprint", "salt"])
         .dropDuplicates(["fingerprint"])
         .drop(*marks)
     )
-
-    def pass_on(new: DataFrame, batch: int) -> None:
-        append = partial(lake.append, "distinct_sales")
-        store_stateful_batch(new, batch, lake.batches("distinct_sales"), append)
-
-    run_stream(distinct, lake, "distinct_sales", pass_on)
     sale = (name for name in SALE_COLUMNS if name.startswith("sale_"))
-    return lake.read("distinct_sales").select("row_id", "id", *sale)
+    return stream.append_all(distinct).select("row_id", "id", *sale)
 
 
-def with_dimension_ids(sales: DataFrame, star: Star) -> DataFrame:
-    """Add to raw rows their store's and supplier's ids, and whether customer and product exist."""
+def looked_up_facts(sales: DataFrame, star: Star) -> DataFrame:
+    """Raw rows as facts, with what the dimensions know of them; an unknown id is null."""
 
     def known(dimension: DataFrame, kind: str) -> Lookup:
         ids = dimension.selectExpr(f"{kind}_id AS sale_{kind}_id", f"true AS {kind}_known")
         return Lookup(ids.distinct(), [f"sale_{kind}_id"])
 
     lookups = [
-        Lookup(star.stores, STORE_ATTRIBUTES, nulls_match=True),
         Lookup(star.suppliers, SUPPLIER_ATTRIBUTES, nulls_match=True),
+        Lookup(star.stores, STORE_ATTRIBUTES, nulls_match=True),
         known(star.customers, "customer"),
         known(star.products, "product"),
     ]
-    found = lookup_all(sales, lookups, spread_by="row_id").withColumn("sale_day", sale_day())
-    return found.fillna(False, ["customer_known", "product_known"])
+    return (
+        lookup_all(sales, lookups, spread_by="row_id")
+        .withColumn("sale_day", sale_day())
+        .fillna(False, ["customer_known", "product_known"])
+        .selectExpr(*OWN_FACT_COLUMNS, *_FINDINGS)
+    )
 
 
 def stream_fact_lookup(
@@ -128,40 +114,31 @@ def stream_fact_lookup(
     """Turn arriving sales into ``live_facts``; park those of an unknown store or supplier.
 
     Parked sales are kept whole in ``parked_sales``, to be loaded once the dimensions know them.
-    The dimensions are read anew for each batch.
+    Only the columns of a fact pass through the lookups; the parked rows fetch the rest afterwards.
     """
-    given, lake = Lake(spark, source), Lake.for_output(spark, output, "stream_fact_lookup")
+    lake = Lake.for_output(spark, output, "stream_fact_lookup")
+    stream = Stream(lake, "live_facts", batches)
     is_parked = F.expr("store_id IS NULL OR supplier_id IS NULL")
-    outputs = {
-        "live_facts": lambda rows: rows.where(~is_parked).selectExpr(*_FACT_COLUMNS),
-        "parked_sales": lambda rows: rows.where(is_parked),
-    }
 
     def look_up(sales: DataFrame, batch: int) -> None:
-        star = Star.at(sales.sparkSession, source)
-        _append_each(lake, with_dimension_ids(sales, star), outputs, batch)
-
-    run_stream(follow_table(given, "flat_sales", lake, batches), lake, "live_facts", look_up)
-    both = stack([lake.read("live_facts"), lake.read("parked_sales").selectExpr(*_FACT_COLUMNS)])
-    return both.select(
-        "row_id",
-        "store_id",
-        "supplier_id",
-        "customer_known",
-        "product_known",
-        "sale_day",
-        "revenue",
-        is_parked.alias("parked"),
-    )
-
-
-def _append_each(
-    lake: Lake, rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]], batch: int
-) -> None:
-    """Compute a batch once, and append a part of it to each of several tables."""
+        facts = looked_up_facts(sales, Star.at(sales.sparkSession, source))
+        with _kept(facts):
+            findings = materialise(facts.where(is_parked).select("row_id", *_FINDINGS))
+            parked = lake.append("parked_sales", sales.join(findings, "row_id"), batch)
+            # What is stored as parked stays so, even if the dimensions grow before a restart.
+            lake.append("live_facts", facts.join(parked, "row_id", "left_anti"), batch)
+
+    stream.run(stream.follow_table(source, "flat_sales"), look_up)
+    parked = lake.read("parked_sales").selectExpr(*OWN_FACT_COLUMNS, *_FINDINGS)
+    both = stack([lake.read("live_facts"), parked])
+    return both.select("row_id", *_FINDINGS, "revenue", is_parked.alias("parked"))
+
+
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[None]:
+    """Compute the rows only once for all that is written from them inside the block."""
     rows.persist()
     try:
-        steps = {name: partial(lake.append, name, part(rows), batch) for name, part in outputs.items()}
-        run_together(lake.spark, steps)
+        yield
     finally:
         rows.unpersist()

@@ -1,8 +1,9 @@
 """Opening tables and drop folders as streams, and running a stream to its present end."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,87 +26,100 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+StoreBatch = Callable[[DataFrame, int], object]
 
-def follow_table(source: Lake, name: str, lake: Lake, batches: int = BATCHES) -> DataFrame:
-    """A table as a stream, whose backlog comes in about ``batches`` batches or more.
 
-    A table that is a folder is followed as files are added to it. A table that is a single file
-    would make a single batch, so it is first cut into several under ``lake``.
-    """
-    spark, table, folder = source.spark, source.read(name), source.path(name)
-    files = table
-    if is_file(spark, folder):
-        folder = f"{lake.folder}/arrivals/{name}"
-        if not is_finished(spark, folder):
-            part = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches))
-            table.withColumn("part", part).write.parquet(folder, "overwrite", partitionBy="part")
-        files = spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)
-    return _reader(files, batches).parquet(folder, recursiveFileLookup=True)
-
-
-def follow_drop_folder(folder: str, lake: Lake, batches: int = BATCHES) -> DataFrame:
-    """The files of a plain or packed drop folder as they arrive."""
-    spark = lake.spark
-    if drop_folder.is_packed(spark, folder):
-        table = follow_table(Lake(spark, folder), drop_folder.PACKED_TABLE, lake, batches)
-        return drop_folder.packed_files(table)
-    present = spark.read.load(str(folder), "binaryFile")
-    return drop_folder.plain_files(_reader(present, batches).load(str(folder), "binaryFile"))
-
-
-def run_stream(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    store_batch: Callable[[DataFrame, int], object],
-    mode: str = "append",
-) -> None:
-    """Hand every batch that is not yet finished to ``store_batch``, which fills the table ``name``.
-
-    If nothing has ever arrived it is handed one empty batch, so that its tables exist.
-    """
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{lake.folder}/checkpoints/{name}")
-        .trigger(availableNow=True)
-        .foreachBatch(store_batch)
-    )
-    with _unless_set(lake.spark, STATE_SETTINGS):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not lake.has(name):
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
-        store_batch(lake.spark.range(0).select(*nulls), -1)
-
-
-def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataFrame:
-    """Upsert a streaming aggregate's changed rows after each batch; return the final table."""
-
-    def store_batch(changed: DataFrame, batch: int) -> None:
-        if len(table.batches()) >= UPSERTS_PER_COMPACTION:
-            table.compact()
-        store_stateful_batch(changed, batch, table.batches(), table.upsert)
-
-    run_stream(aggregate, table.lake, table.name, store_batch, mode="update")
-    return table.read()
-
-
-def store_stateful_batch(
-    rows: DataFrame, batch: int, stored: list[str], store: Callable[[DataFrame, int], object]
-) -> None:
-    """Store a batch, or if that is done already still compute it: only then is its state saved."""
-    if str(batch) in stored:
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        store(rows, batch)
+@dataclass(frozen=True)
+class Stream:
+    """The stream that fills ``table`` in ``lake``, taking a backlog in about ``batches`` batches.
 
+    Its checkpoint lies beside the table, so a later run with the same lake goes on from there.
+    """
 
-def _reader(present: DataFrame, batches: int) -> DataStreamReader:
-    files = min(max(math.floor(len(present.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
-    return present.sparkSession.readStream.schema(present.schema).option("maxFilesPerTrigger", files)
+    lake: Lake
+    table: str
+    batches: int = BATCHES
+
+    def follow_table(self, source: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The ``columns`` of a table in the folder ``source``, as its files arrive.
+
+        A table that is one file would make one batch, so it is replayed from a copy in several.
+        """
+        spark = self.lake.spark
+        given = Lake(spark, source)
+        present, folder = given.read(name).select(*columns), given.path(name)
+        if is_file(spark, folder):
+            folder = self._folder("replay")
+            if not is_finished(spark, folder):
+                per_file = max(math.ceil(present.count() / self.batches), 1)
+                present.write.option("maxRecordsPerFile", per_file).parquet(folder, "overwrite")
+            present = spark.read.schema(present.schema).parquet(folder)
+        return self._reader(present).parquet(folder, recursiveFileLookup=True)
+
+    def follow_drop_folder(self, folder: str) -> DataFrame:
+        """The files of a plain or packed drop folder as they arrive."""
+        spark = self.lake.spark
+        if drop_folder.is_packed(spark, folder):
+            return drop_folder.packed_files(self.follow_table(folder, drop_folder.PACKED_TABLE))
+        present = spark.read.load(str(folder), "binaryFile")
+        return drop_folder.plain_files(self._reader(present).load(str(folder), "binaryFile"))
+
+    def run(self, rows: DataFrame, store_batch: StoreBatch, mode: str = "append") -> None:
+        """Hand every batch that is not yet finished to ``store_batch``, which fills the table.
+
+        If nothing has ever arrived it is handed one empty batch, so that its tables exist.
+        """
+        writer = (
+            rows.writeStream.outputMode(mode)
+            .option("checkpointLocation", self._folder("checkpoint"))
+            .trigger(availableNow=True)
+            .foreachBatch(store_batch)
+        )
+        with _unless_set(self.lake.spark, STATE_SETTINGS):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not self.lake.has(self.table):
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+            store_batch(self.lake.spark.range(0).select(*nulls), -1)
+
+    def keep_current(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert a streaming aggregate's changed rows after each batch; return the final table."""
+        table = KeyedTable(self.lake, self.table, key)
+
+        def upsert(changed: DataFrame, batch: int) -> None:
+            if len(table.batches()) >= UPSERTS_PER_COMPACTION:
+                table.compact()
+            self._store_once(changed, batch, table.upsert)
+
+        self.run(aggregate, upsert, mode="update")
+        return table.read()
+
+    def append_all(self, rows: DataFrame) -> DataFrame:
+        """Append each batch to the table; return the final table."""
+
+        def append(new: DataFrame, batch: int) -> None:
+            self.lake.append(self.table, new, batch)
+
+        self.run(rows, lambda new, batch: self._store_once(new, batch, append))
+        return self.lake.read(self.table)
+
+    def _store_once(self, rows: DataFrame, batch: int, store: StoreBatch) -> None:
+        """A batch that is stored already is still computed: only then does Spark save its state."""
+        if str(batch) in self.lake.batches(self.table):
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            store(rows, batch)
+
+    def _folder(self, purpose: str) -> str:
+        return f"{self.lake.folder}/streams/{self.table}/{purpose}"
+
+    def _reader(self, present: DataFrame) -> DataStreamReader:
+        files = min(math.ceil(len(present.inputFiles()) / self.batches), MAX_FILES_PER_BATCH)
+        reader = self.lake.spark.readStream.schema(present.schema)
+        return reader.option("maxFilesPerTrigger", max(files, 1))
 
 
 @contextmanager

@@ -36,6 +36,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillroll-{purpose}-{uuid.uuid4().hex}"
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the whole cluster busy."""
+    return spark.sparkContext.defaultParallelism
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read from there.
 
