@@ -4,18 +4,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rough_tables import write_rough_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
-from tillroll.operators import itemsets, lookup, pagerank
-from tillroll.sources import drop_folder
+from tests.support import lowered_thresholds, write_tables
+from tillroll.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
@@ -23,6 +25,11 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -44,13 +51,11 @@ def empty_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size threshold, so that small inputs take the paths meant for large ones."""
-    monkeypatch.setattr(lookup, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(lookup, "MIN_ROWS_PER_SALT", 10)
-    monkeypatch.setattr(itemsets, "ITEMS_PER_CHUNK", 4)
-    monkeypatch.setattr(pagerank, "NEIGHBOURS_PER_PART", 5)
-    monkeypatch.setattr(drop_folder, "MIN_SHARE_BYTES", 100)
-    monkeypatch.setattr(drop_folder, "RECORDS_PER_PIECE", 3)
-    with settings(spark, AS_IF_LARGE):
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with lowered_thresholds(spark):
         yield

@@ -1,49 +1,109 @@
 """Small helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillroll.schema import SALE_COLUMNS, SALE_RECORD, STAR_SCHEMAS
+from tillroll.operators import itemsets, lookup, many_to_many, pagerank
+from tillroll.schema import RAW_SCHEMAS, SALE_COLUMNS, STAR_SCHEMAS
+from tillroll.sources import drop_folder
+from tillroll.sources.lake import Lake
 
-_LOADER = "row_id bigint, source_file string, loaded_at timestamp"
-_TYPED = ", ".join(f"{c.name} {c.type if c.is_number else 'string'}" for c in SALE_RECORD)
 TABLE_SCHEMAS = {
-    "csv_files": "file_name string, arrived_at timestamp, file_text string",
-    "staged_sales": f"{_LOADER}, {', '.join(f'{name} string' for name in SALE_COLUMNS)}",
-    "flat_sales": f"{_LOADER}, {_TYPED}",
+    "csv_files": "file_name string, arrived_at timestamp_ntz, file_text string",
+    **RAW_SCHEMAS,
     **STAR_SCHEMAS,
 }
 
-# With these, small tables take the paths meant for large ones: no broadcasts and many slices.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths meant for large ones: salts, slices and no broadcasts."""
+    session = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, session):
+        patch.setattr(lookup, "SAMPLE_SHARE", 1.0)
+        patch.setattr(lookup, "MIN_ROWS_PER_SALT", 10)
+        patch.setattr(many_to_many, "FEW_MATCHES", 1)
+        patch.setattr(many_to_many, "MIN_MATCHES_PER_CELL", 4)
+        patch.setattr(itemsets, "ITEMS_PER_CHUNK", 4)
+        patch.setattr(pagerank, "NEIGHBOURS_PER_PART", 5)
+        patch.setattr(drop_folder, "MIN_SHARE_BYTES", 100)
+        patch.setattr(drop_folder, "RECORDS_PER_PIECE", 3)
+        yield
+
+
+@contextmanager
+def stopped_at(table: str, write: int = 1, finished: bool = False) -> Iterator[None]:
+    """Expect a job to die in its nth write to a lake table, once the rows' files are in place.
+
+    Unless the write counts as ``finished``, it is left without the mark of a finished one.
+    """
+    carry_out, writes = Lake._write, count(1)
+
+    def stopping(lake: Lake, name: str, rows: DataFrame, folder: str, *rest) -> DataFrame:
+        stored = carry_out(lake, name, rows, folder, *rest)
+        if name == table and next(writes) == write:
+            if not finished:
+                Path(folder, "_SUCCESS").unlink()
+            raise RuntimeError("stopped by the test")
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(Lake, "_write", stopping)
+        yield
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    shape = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(shape.names, row)) for row in rows], shape)
+    return spark.createDataFrame(table)
+
+
+def csv_text(*sales: dict) -> str:
+    """A sound export of the sales; columns that a sale leaves out are empty."""
+    records = (",".join(str(sale.get(name, "")) for name in SALE_COLUMNS) for sale in sales)
+    return "\n".join([",".join(SALE_COLUMNS), *records]) + "\n"
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
 
 
 def arrow_schema(name: str) -> pa.Schema:
     with duckdb.connect() as database:
-        database.sql(f"CREATE TABLE shape ({TABLE_SCHEMAS[name]})")
+        database.sql(f"CREATE TABLE shape ({TABLE_SCHEMAS[name].replace('_ntz', '')})")
         return database.sql("FROM shape").to_arrow_table().schema
 
 
@@ -79,6 +139,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in by_exact_first])
 
 
+def in_order(rows) -> list[tuple]:
+    """Rows in the order of ``rows_of``, if they hold no floats."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ in their last digits."""
     found, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (found, expected))

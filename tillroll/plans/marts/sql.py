@@ -1,6 +1,6 @@
 """The marts in DuckDB's SQL, with plain windows over whole tables."""
 
-from tillroll.functions.sql import DATED_FACTS
+from tillroll.functions.sql import DATED_FACTS, SALE_DAY, folded
 from tillroll.plans.reports.sql import MEAN_RATING, MEAN_REVENUE
 
 _PRODUCTS = """
@@ -129,3 +129,23 @@ FROM (
           FROM fact_sales WHERE product_id IS NOT NULL GROUP BY product_id)
     WHERE rating IS NOT NULL)
 """
+
+RETURNED_PRODUCTS = """
+SELECT product_id, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS sold_units,
+       -(sum(quantity) FILTER (quantity < 0))::BIGINT AS returned_units,
+       coalesce(-sum(revenue) FILTER (quantity < 0), 0)::DOUBLE AS refunded,
+       returned_units / nullif(sold_units, 0) AS return_rate
+FROM fact_sales WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING min(quantity) < 0
+"""
+
+MONTHLY_DISCOUNTS = f"""
+SELECT {folded("product_category")} AS category,
+       date_trunc('month', {SALE_DAY})::DATE AS month_start, count(*) AS sales_count,
+       count(*) FILTER (sale_total_price < listed) AS discounted_sales,
+       sum(listed)::DOUBLE AS list_value, sum(sale_total_price)::DOUBLE AS paid,
+       sum(listed - sale_total_price)::DOUBLE / list_value AS discount_rate
+FROM (SELECT *, product_price::DECIMAL(28, 2) * sale_quantity AS listed FROM flat_sales)
+WHERE sale_quantity > 0 AND product_price > 0 AND sale_total_price >= 0 AND {SALE_DAY} IS NOT NULL
+GROUP BY category, month_start
+"""

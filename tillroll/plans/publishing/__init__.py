@@ -1,6 +1,7 @@
 """Publishing all fourteen reports, alone or as the last stage of a full refresh."""
 
 from tillroll.plans.publishing.jobs import (
+    publish_all,
     publish_documents,
     publish_graph_nodes,
     publish_key_value,
@@ -11,6 +12,7 @@ from tillroll.plans.publishing.refresh import full_refresh
 
 __all__ = [
     "full_refresh",
+    "publish_all",
     "publish_documents",
     "publish_graph_nodes",
     "publish_key_value",

@@ -11,6 +11,7 @@ from tillroll.operators.tables import labels, stack
 from tillroll.plans.reports import catalogue
 from tillroll.plans.star.stored import Star
 from tillroll.sinks import (
+    TARGETS,
     DocumentTarget,
     GraphTarget,
     KeyValueTarget,
@@ -37,6 +38,30 @@ def publish(star: Star, targets: Sequence[Target]) -> DataFrame:
     return stack(run_together(star.lake.spark, steps).values())
 
 
+def choose_targets(targets: Sequence[str | Target], lake: Lake) -> list[Target]:
+    """The targets, of which those given by their kind are set up for the lake."""
+    unknown = [kind for kind in targets if isinstance(kind, str) and kind not in TARGETS]
+    if unknown or not targets:
+        raise ValueError(f"choose one or more targets among {list(TARGETS)}, not {unknown}")
+    return [TARGETS[kind].under(lake) if isinstance(kind, str) else kind for kind in targets]
+
+
+def publish_all(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    targets: Sequence[str | Target] = tuple(TARGETS),
+) -> DataFrame:
+    """Publish the reports of a stored star to several targets, computing each report only once.
+
+    Returns, and stores as ``publishing_audit``, how many rows of each report each target holds,
+    and how many it lost to a null or a repeated key.
+    """
+    lake = Lake.for_output(spark, output, "publish_all")
+    chosen = choose_targets(targets, lake)
+    return lake.replace("publishing_audit", publish(Star.at(spark, source), chosen))
+
+
 def publish_relational(
     spark: SparkSession, source: str, output: str | None = None, url: str | None = None
 ) -> DataFrame:

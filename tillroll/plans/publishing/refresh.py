@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.tables import row_counts, stack
 from tillroll.plans.ingest.typed_load import load_typed
-from tillroll.plans.publishing.jobs import publish
+from tillroll.plans.publishing.jobs import choose_targets, publish
 from tillroll.plans.reports import catalogue
 from tillroll.plans.star.build import build_star
 from tillroll.plans.star.stored import Star
@@ -26,22 +26,18 @@ def full_refresh(
 ) -> DataFrame:
     """Load a drop folder, build the star and publish the fourteen reports to all ``targets``.
 
-    A target given by its kind is kept under ``output``. The first stage that fails stops the run.
-    Each stage replaces its tables from the stored ones before it, so a restart is always safe.
-    Row counts go to ``refresh_counts`` and ``refresh_audit``. Returns the monthly trends as read
-    back from each target.
+    The first stage that fails stops the run. Each stage replaces its tables from the stored ones
+    before it, so a restart is always safe. Row counts go to ``refresh_counts`` and
+    ``publishing_audit``. Returns the monthly trends as read back from each target.
     """
-    unknown = [kind for kind in targets if isinstance(kind, str) and kind not in TARGETS]
-    if unknown or not targets:
-        raise ValueError(f"choose one or more targets among {list(TARGETS)}, not {unknown}")
     lake = Lake.for_output(spark, output, "full_refresh")
-    chosen = [TARGETS[kind].under(lake) if isinstance(kind, str) else kind for kind in targets]
+    chosen = choose_targets(targets, lake)
 
     flat = load_typed(read_drop_folder(spark, source), lake)
     star = build_star(flat, lake)
     lake.replace("refresh_counts", row_counts({"flat_sales": flat, **star}))
     log.info("the star is built")
-    lake.replace("refresh_audit", publish(Star(lake), chosen))
+    lake.replace("publishing_audit", publish(Star(lake), chosen))
     log.info("the reports are published")
 
     return stack(

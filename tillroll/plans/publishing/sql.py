@@ -56,6 +56,31 @@ SELECT 'report:revenue_by_category' AS entry_key,
 FROM ({reports.REVENUE_BY_CATEGORY})
 """
 
+_TWO_COLUMN_KEYS = ("monthly_trends", "stores_by_location")
+
+
+def _audit(target: str, name: str, query: str) -> str:
+    """A report's rows by what the target does with them; ``#n`` is the report's nth column."""
+    keyless, key = "false", "row_number() OVER ()"
+    if target == "wide_column" and name in _TWO_COLUMN_KEYS:
+        keyless, key = "#1 IS NULL OR #2 IS NULL", "(#1, #2)"
+    elif target in ("wide_column", "graph"):
+        keyless, key = "#1 IS NULL", "#1"
+    return f"""
+        SELECT '{target}' AS target, '{name}' AS report,
+               count(DISTINCT identity) FILTER (NOT keyless) AS stored_rows,
+               count(*) FILTER (keyless) AS null_key_rows,
+               count(*) - stored_rows - null_key_rows AS overwritten_rows
+        FROM (SELECT {keyless} AS keyless, {key} AS identity FROM ({query}))
+    """
+
+
+ROWS_PER_TARGET = " UNION ALL ".join(
+    _audit(target, name, query)
+    for target in ("relational", "wide_column", "documents", "graph", "key_value")
+    for name, query in (_TOP_LISTS | _WHOLE_REPORTS).items()
+)
+
 TRENDS_PER_TARGET = f"""
 WITH flat_sales AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM ({TYPED_ROWS})),
 fact_sales AS ({FACTS_BY_SUPPLIER_NAME}),

@@ -1,11 +1,14 @@
-"""The star's keys are not enforced by its storage, so they are checked."""
+"""Checks of stored tables. A lake enforces no keys, so the star's are checked here."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.tables import labels, stack
+from tillroll.operators.tables import labels, row_counts, stack
 from tillroll.plans.star.stored import Star
-from tillroll.schema import DIMENSION_KEYS
+from tillroll.schema import DIMENSION_KEYS, STAR_SCHEMAS
+from tillroll.sources.lake import Lake
 
 
 def key_usage(star: Star) -> DataFrame:
@@ -60,3 +63,11 @@ def star_primary_key_check(spark: SparkSession, source: str) -> DataFrame:
             "double(if(key_value IS NULL, 0, revenue * (dimension_rows - 1))) AS extra_revenue",
         )
     )
+
+
+def table_row_counts(
+    spark: SparkSession, source: str, tables: Sequence[str] = tuple(STAR_SCHEMAS)
+) -> DataFrame:
+    """Count the rows of stored tables, by default of the star's six."""
+    lake = Lake(spark, source)
+    return row_counts({name: lake.read(name) for name in tables})

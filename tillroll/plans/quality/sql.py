@@ -1,8 +1,9 @@
 """What the profiles and checks return, in DuckDB's SQL."""
 
-from tillroll.functions.sql import listed, read_as
+from tillroll.functions.sql import SALE_DAY, as_declared, listed, read_as
+from tillroll.plans.quality.dependencies import RELIED_ON, attributes_of
 from tillroll.plans.star.sql import FACTS_BY_SUPPLIER_NAME
-from tillroll.schema import DIMENSION_KEYS, SALE_COLUMNS
+from tillroll.schema import DIMENSION_KEYS, SALE_COLUMNS, STAR_SCHEMAS
 
 _VALUES = f"""
 (FROM staged_sales UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN ({listed(SALE_COLUMNS)})))
@@ -115,3 +116,50 @@ FROM (
 WINDOW product AS (PARTITION BY product_id)
 QUALIFY unit_price > 3 * median_price OR median_price > 3 * unit_price
 """
+
+STAR_SIZES = listed(
+    STAR_SCHEMAS, "SELECT '{}' AS table_name, count(*) AS row_count FROM {}", " UNION ALL "
+)
+
+DEPENDENCY_CONFLICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, '{attribute}' AS attribute, count(*) AS keys,
+           count(*) FILTER (variants > 1) AS conflicting_keys,
+           coalesce(sum(sales) FILTER (variants > 1), 0)::BIGINT AS conflicting_rows
+    FROM (SELECT count(DISTINCT {attribute}) AS variants, count(*) AS sales
+          FROM flat_sales WHERE {key} IS NOT NULL GROUP BY {key})
+    """
+    for key in RELIED_ON
+    for attribute in attributes_of(key)
+)
+
+_RELEASED, _EXPIRES = as_declared("product_release_date"), as_declared("product_expiry_date")
+_SOUND_IF = {
+    "sold_before_release": f"{_RELEASED} <= {SALE_DAY}",
+    "sold_after_expiry": f"{SALE_DAY} <= {_EXPIRES}",
+    "expires_before_release": f"{_RELEASED} <= {_EXPIRES}",
+    "sold_after_loading": f"{SALE_DAY} <= loaded_at::DATE",
+    "rating_off_the_scale": "product_rating >= 1 AND product_rating <= 5",
+    "impossible_age": "customer_age >= 0 AND customer_age <= 120",
+    "nothing_sold": "sale_quantity <> 0",
+    "amount_and_units_disagree": "sign(sale_total_price) * sign(sale_quantity) >= 0",
+    "paid_above_list_price": "abs(sale_total_price) <= abs(product_price * sale_quantity::HUGEINT)",
+}
+BROKEN_RULES = " UNION ALL ".join(
+    f"""
+    SELECT '{rule}' AS rule, count(sound) AS checked_rows,
+           count(*) FILTER (NOT sound) AS failing_rows,
+           coalesce(sum(sale_total_price) FILTER (NOT sound), 0)::DOUBLE AS failing_revenue
+    FROM (SELECT {condition} AS sound, sale_total_price FROM flat_sales)
+    """
+    for rule, condition in _SOUND_IF.items()
+)
+
+LOAD_DELAYS = f"""
+SELECT load_month, len(delays) AS dated_rows, delays[(dated_rows + 1) // 2] AS median_days,
+       delays[(99 * dated_rows + 99) // 100] AS p99_days, delays[-1] AS max_days
+FROM (
+    SELECT date_trunc('month', loaded_at)::DATE AS load_month,
+           list_sort(list((loaded_at::DATE - {SALE_DAY})::INT)) AS delays
+    FROM flat_sales WHERE {SALE_DAY} IS NOT NULL GROUP BY load_month)
+"""
