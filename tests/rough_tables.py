@@ -33,7 +33,7 @@ ODD_BY_TYPE = {
 
 
 def write_rough_tables(source: str, folder: Path) -> str:
-    """Copy the tables with nulls, extreme values, repeats, and keys that hold a third of a table."""
+    """Copy the tables with nulls, extreme values, repeats, and keys with a third of the rows."""
     chance = random.Random(7)
 
     def roughened(name: str, keep: int = 0) -> list[dict]:
@@ -103,5 +103,6 @@ def _rough_files(source: str) -> list[dict]:
     }
     arrived = datetime(2024, 3, 31, 2, 30)
     return files + [
-        {"file_name": name, "arrived_at": arrived, "file_text": text} for name, text in texts.items()
+        {"file_name": name, "arrived_at": arrived, "file_text": text}
+        for name, text in texts.items()
     ]

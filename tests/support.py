@@ -1,6 +1,7 @@
 """Small helpers for building inputs and comparing results."""
 
 import math
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -101,6 +102,33 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def arrive(drop: Path, day: int, files: dict[str, str]) -> str:
+    write_files(drop, files)
+    for name in files:
+        os.utime(drop / name, (day * 86_400, day * 86_400))
+    return str(drop)
+
+
+def read_one_character_at_a_time(text: str) -> list[list[str | None]]:
+    """The CSV dialect, stated without patterns."""
+    text, records, record, at = text.removeprefix("\ufeff"), [], [], 0
+    while at <= len(text):
+        field = None
+        if text.startswith('"', at):
+            field, at = "", at + 1
+            while at < len(text) and (text[at] != '"' or text.startswith('""', at)):
+                field += text[at]
+                at += 2 if text[at] == '"' else 1
+            at = min(at + 1, len(text))
+        while at < len(text) and not text.startswith((",", "\n", "\r\n"), at):
+            field, at = (field or "") + text[at], at + 1
+        record.append(field)
+        if not text.startswith(",", at):
+            records, record = records + [record] * (record != [None]), []
+        at += 2 if text.startswith("\r\n", at) else 1
+    return records
+
+
 def arrow_schema(name: str) -> pa.Schema:
     with duckdb.connect() as database:
         database.sql(f"CREATE TABLE shape ({TABLE_SCHEMAS[name].replace('_ntz', '')})")
@@ -115,6 +143,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, name: str, rows: list[dict]) -> str:
+    """Let one more Parquet file arrive in a table that is a folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    number = len(list(table.iterdir()))
+    pq.write_table(as_table(name, rows), table / f"part-{number}.parquet")
+    return str(folder)
+
+
 def as_table(name: str, rows: list[dict]) -> pa.Table:
     """The rows in the table's schema; the columns that are never null get plain defaults."""
     noon = datetime(2024, 6, 1, 12)

@@ -3,13 +3,11 @@
 All files here are made up for the tests, and some are broken on purpose.
 """
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    arrive,
     assert_same_rows,
     csv_text,
     rows_of,
@@ -23,11 +21,6 @@ from tillroll.plans.ingest import inferred_load
 from tillroll.plans.ingest.sql import TEXT_ROWS, TYPED_ROWS
 
 
-@pytest.fixture
-def drop(tmp_path) -> Path:
-    return tmp_path / "drop"
-
-
 def test_a_plain_folder_loads_like_a_packed_one(spark, tiny_tables, drop):
     packed = pq.read_table(f"{tiny_tables}/csv_files.parquet").to_pylist()
     folder = write_files(drop, {file["file_name"]: file["file_text"] for file in packed})
@@ -101,13 +94,6 @@ def test_files_without_headers_are_not_taken_for_thousands_of_columns(spark, dro
         ingest.csv_load_inferred(spark, folder)
 
 
-def arrive(drop: Path, day: int, files: dict[str, str]) -> str:
-    write_files(drop, files)
-    for name in files:
-        os.utime(drop / name, (day * 86_400, day * 86_400))
-    return str(drop)
-
-
 @pytest.mark.parametrize(
     "table, finished", [("staged_sales", False), ("staged_sales", True), ("load_ledger", False)]
 )

@@ -10,30 +10,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, read_one_character_at_a_time
 from tillroll.functions.csv import count_fields, split_fields, split_records
 from tillroll.functions.parsing import read_sql, type_name, type_width
 
 
-def read_one_character_at_a_time(text: str) -> list[list[str | None]]:
-    text, records, record, at = text.removeprefix("﻿"), [], [], 0
-    while at <= len(text):
-        field = None
-        if text.startswith('"', at):
-            field, at = "", at + 1
-            while at < len(text) and (text[at] != '"' or text.startswith('""', at)):
-                field += text[at]
-                at += 2 if text[at] == '"' else 1
-            at = min(at + 1, len(text))
-        while at < len(text) and not text.startswith((",", "\n", "\r\n"), at):
-            field, at = (field or "") + text[at], at + 1
-        record.append(field)
-        if not text.startswith(",", at):
-            records, record = records + [record] * (record != [None]), []
-        at += 2 if text.startswith("\r\n", at) else 1
-    return records
-
-
 def parsed(spark, texts: list[str]) -> list:
     files = frame(spark, "text string", [(text,) for text in texts])
     records = split_records(F.col("text"))
@@ -46,7 +27,7 @@ def parsed(spark, texts: list[str]) -> list:
     [
         ('a,,""\r\nb', [["a", None, ""], ["b"]]),
         ('"a,\r\n""b"" "c"d,e\n', [['a,\r\n"b" c"d', "e"]]),
-        ('﻿"a"\n\n\r\nb\rc\\,d"e', [["a"], ["b\rc\\", 'd"e']]),
+        ('\ufeff"a"\n\n\r\nb\rc\\,d"e', [["a"], ["b\rc\\", 'd"e']]),
         ('a,"never closed\nb,c\n', [["a", "never closed\nb,c\n"]]),
         ("", []),
     ],
@@ -58,7 +39,7 @@ def test_the_dialect_by_example(spark, text, records):
 
 def test_random_texts_are_split_as_a_plain_reader_would(spark):
     chance = random.Random(1)
-    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é😀", " ", "\\", "﻿"]
+    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é😀", " ", "\\", "\ufeff"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(16))) for _ in range(5_000)]
     for text, found in zip(texts, parsed(spark, texts)):
         assert found.fields == read_one_character_at_a_time(text), repr(text)

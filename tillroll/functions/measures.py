@@ -1,6 +1,6 @@
 """Sums and means that come out the same however the rows are partitioned.
 
-Money and ratings are added up as decimals. Only a finished figure becomes a double.
+Money and ratings are added up exactly. Only a finished figure becomes a double.
 """
 
 from pyspark.sql import Column
@@ -12,6 +12,17 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def money_sum(name: str) -> Column:
+    """``sum`` of a decimal(10,2) column, for groups of many rows, where it is much faster.
+
+    Spark would keep a decimal too wide for a machine word, and rebuild it for every row. Here the
+    thousands and the cents below them are added as whole numbers, neither of which can overflow.
+    """
+    cents = f"bigint(rint(double({name}) * 100))"
+    exact = f"sum({cents} div 100000) * 1000.00 + sum({cents} % 100000) * 0.01"
+    return F.expr(f"cast({exact} AS decimal(20,2))")
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient as a double; null if the divisor is null or 0."""
     dividend = F.col(dividend) if isinstance(dividend, str) else dividend

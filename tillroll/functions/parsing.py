@@ -12,7 +12,7 @@ from tillroll.schema import DECLARED
 
 WHOLE_NUMBER = r"\A *[+-]?[0-9]++ *\z"
 DECIMAL_NUMBER = r"\A *[+-]?[0-9]++(\.[0-9]++)? *\z"
-MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 # Inferred types from narrowest to widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -28,7 +28,7 @@ def read_sql(text: str, sql_type: str) -> str:
     """``text`` as a number or date of the type; null if it is misspelled or out of range."""
     spelled = text
     if sql_type == "date":
-        spelled = f"regexp_replace({text}, r'{MONTH_DAY_YEAR}', '$3-$1-$2')"
+        spelled = f"right({text}, 4) || '-' || replace(substring_index({text}, '/', 2), '/', '-')"
     return f"if({well_formed_sql(text, sql_type)}, try_cast({spelled} AS {sql_type}), NULL)"
 
 
@@ -65,12 +65,13 @@ def offence_sql(name: str) -> str:
 def type_width(text: str) -> Column:
     """The index in ``INFERRED_TYPES`` of the narrowest type that holds the column's value.
 
-    Null and empty text say nothing about a type, and give null.
+    Null and empty text say nothing about a type, and give null. Most other text starts with a
+    letter, which settles its type without a pattern.
     """
     return F.expr(
         f"""
         CASE WHEN {text} IS NULL OR {text} = '' THEN NULL
-             WHEN NOT {well_formed_sql(text, "double")} THEN 3
+             WHEN {text} >= 'A' OR NOT {well_formed_sql(text, "double")} THEN 3
              WHEN contains({text}, '.') OR try_cast({text} AS bigint) IS NULL THEN 2
              WHEN try_cast({text} AS bigint) BETWEEN -2147483648 AND 2147483647 THEN 0
              ELSE 1 END

@@ -27,7 +27,7 @@ MASKED_BASKETS = 10
 
 @dataclass(frozen=True)
 class _Baskets:
-    """``items`` has the frequent items' ``baskets`` and ``mask``; ``members`` their other baskets."""
+    """The frequent ``items`` with their masks, and as ``members`` of the unmasked baskets."""
 
     items: DataFrame
     members: DataFrame
@@ -131,8 +131,9 @@ def _by_width(contents: DataFrame, min_baskets: int, most_masked: int) -> _Baske
 
 def _chunks(members: DataFrame) -> DataFrame:
     """Each basket's members under each prefix, as lists of about ``ITEMS_PER_CHUNK`` at most."""
+    chunk = F.expr("pmod(xxhash64(item), chunks) AS chunk")
     return (
-        members.groupBy("basket", "prefix", "chunks", F.expr("pmod(xxhash64(item), chunks) AS chunk"))
+        members.groupBy("basket", "prefix", "chunks", chunk)
         .agg(F.collect_list(F.struct("item", "mask")).alias("members"))
         .where("chunks > 1 OR size(members) > 1")
     )

@@ -24,7 +24,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+def labels(spark: SparkSession, column: str, values: Iterable[str | int]) -> DataFrame:
     """One row per value. Stacked under data before grouping, it keeps the empty groups."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.tables import stack
 from tillroll.plans.ingest.text_load import accepted_rows, refused_files
-from tillroll.sources.drop_folder import IS_CSV, file_pieces, read_drop_folder
+from tillroll.sources.drop_folder import IS_CSV, file_pieces, fingerprints, read_drop_folder
 from tillroll.sources.lake import Lake
+from tillroll.workspace import materialise
 
 
 def load_new_files(files: DataFrame, lake: Lake, until: str | None = None) -> None:
@@ -69,9 +70,8 @@ def _unhandled(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 def _claims(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The files with their fingerprint and their status, which is null for those to be loaded."""
-    listed = files.selectExpr(
-        "file_name", "arrived_at", f"if({IS_CSV}, sha2(file_text, 256), NULL) AS fingerprint"
-    )
+    ignored = files.where(f"NOT {IS_CSV}").select("file_name", "arrived_at")
+    listed = materialise(stack([fingerprints(files.where(IS_CSV)), ignored]))
     sightings = [listed.withColumn("is_new", F.lit(True))]
     if ledger is not None:
         sightings.append(ledger.select("fingerprint", F.lit(False).alias("is_new")))

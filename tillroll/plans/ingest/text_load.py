@@ -22,7 +22,7 @@ def accepted_rows(pieces: DataFrame, refused: DataFrame) -> DataFrame:
     """The records of all files that are not among ``refused``, as rows of the all-text raw table.
 
     A file in one piece is judged where it is read, so the data never meets a join. Only a file in
-    several pieces can be spoiled by a piece elsewhere, and there are fewer such files than tasks.
+    several pieces can be spoiled by a piece elsewhere, and only the very largest are cut up.
     """
     spoiled = [row.file_name for row in refused.where("pieces > 1").select("file_name").collect()]
     accepted = with_findings(pieces.where(~F.col("file_name").isin(spoiled))).withColumns(

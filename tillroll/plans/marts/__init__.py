@@ -1,8 +1,9 @@
 """Marts that go beyond the fourteen reports: subtotals, trends, scores and full rankings."""
 
+from tillroll.plans.marts.cube import sales_cube
 from tillroll.plans.marts.customers import customer_cohort_retention, customer_value
 from tillroll.plans.marts.margins import category_discounts, product_returns
-from tillroll.plans.marts.periods import category_monthly_growth, sales_cube, store_rolling_revenue
+from tillroll.plans.marts.periods import category_monthly_growth, store_rolling_revenue
 from tillroll.plans.marts.rankings import (
     product_revenue_concentration,
     rating_units_correlation,

@@ -7,39 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import as_double, ratio, total
-from tillroll.operators.lookup import Lookup
 from tillroll.plans.star.stored import Star
 
 
-def sales_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Sales by year, product category and store country, with every subtotal.
-
-    ``rolled_up`` adds 4, 2 and 1 for each of the three that is left out, which tells a subtotal
-    from a real null. The cube copies its input eight times, so it gets one row per customer and
-    cell instead of the facts.
-    """
-    star = Star.at(spark, source)
-    cell = ("year", "product_category", "store_country")
-    year = Lookup(star.dates.select("date_id", "year"), ["date_id"])
-    per_customer = (
-        star.facts_with(year, star.category(), star.country("left"))
-        .groupBy(*cell, "customer_id")
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-        )
-    )
-    cube = per_customer.cube(*cell).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("facts").alias("fact_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
-        F.sum("quantity").alias("total_quantity"),
-    )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
-
-
 def category_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
     """Each category's monthly revenue against the month before and the same month a year ago."""
     star = Star.at(spark, source)

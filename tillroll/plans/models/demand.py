@@ -7,7 +7,7 @@ from tillroll.functions.text import folded
 from tillroll.sources.lake import Lake
 
 MIN_DISTINCT_OFFERS = 10
-# Price and rating count as one signal when they leave less than this share of each other unexplained.
+# Price and rating are one signal if either leaves less than this share of the other unexplained.
 COLLINEAR_BELOW = 1e-12
 
 
@@ -31,13 +31,15 @@ def fit_demand(flat: DataFrame) -> DataFrame:
             "double(product_rating) AS r",
         )
     )
+    pairs = ("uu", "pp", "rr", "pr", "pu", "ru")
     moments = used.groupBy("category").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("product_price", "product_rating").alias("offers"),
         *(F.expr(f"avg({x}) AS {x}") for x in "upr"),
-        *(F.expr(f"covar_pop({x}, {y}) AS {x}{y}") for x, y in ("uu", "pp", "rr", "pr", "pu", "ru")),
+        *(F.expr(f"covar_pop({x}, {y}) AS {x}{y}") for x, y in pairs),
     )
-    solvable = f"offers >= {MIN_DISTINCT_OFFERS} AND pp * rr - pr * pr > {COLLINEAR_BELOW} * pp * rr"
+    separable = f"pp * rr - pr * pr > {COLLINEAR_BELOW} * pp * rr"
+    solvable = f"offers >= {MIN_DISTINCT_OFFERS} AND {separable}"
     effects = moments.selectExpr(
         "*",
         f"if({solvable}, pp * rr - pr * pr, NULL) AS determinant",

@@ -19,10 +19,8 @@ def customer_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     A group goes by its smallest id, and comes with its size and all that its ids have spent.
     """
     flat = Lake(spark, source).read("flat_sales").dropna(subset=["sale_customer_id"])
-    addresses = materialise(
-        flat.groupBy(F.col("sale_customer_id").alias("node"), folded("customer_email").alias("token"))
-        .agg(F.sum("sale_total_price").alias("spent"))
-    )
+    sighting = F.col("sale_customer_id").alias("node"), folded("customer_email").alias("token")
+    addresses = materialise(flat.groupBy(*sighting).agg(F.sum("sale_total_price").alias("spent")))
     customers = addresses.groupBy("node").agg(F.sum("spent").alias("spent"))
     members = _with_roots(customers, addresses)
     groups = members.groupBy("root").agg(

@@ -108,12 +108,15 @@ def publish_documents(spark: SparkSession, source: str, output: str | None = Non
     return target.read(catalogue.stores_by_location.layout)
 
 
-def publish_graph_nodes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def publish_graph_nodes(
+    spark: SparkSession, source: str, output: str | None = None, whole_keys: bool = False
+) -> DataFrame:
     """Publish the reports as graph nodes, and return the nodes of the two labels that merge rows.
 
-    ``detail`` tells which row won: a year's last month, and a country's weakest city.
+    ``detail`` tells which row won: a year's last month, and a country's weakest city. With
+    ``whole_keys``, every month and every city keeps a node of its own.
     """
-    target = _publish_as(GraphTarget, spark, source, output)
+    target = _publish_as(GraphTarget, spark, source, output, whole_keys=whole_keys)
 
     def nodes(report: catalogue.Report, sales_count: str) -> DataFrame:
         key, detail, *_ = report.layout.columns
@@ -137,9 +140,11 @@ def publish_key_value(spark: SparkSession, source: str, output: str | None = Non
     return target.read(catalogue.revenue_by_category.layout)
 
 
-def _publish_as(kind: type[Target], spark: SparkSession, source: str, output: str | None) -> Target:
+def _publish_as(
+    kind: type[Target], spark: SparkSession, source: str, output: str | None, **options
+) -> Target:
     """Publish to one target under ``output``, and store its audit there as ``<kind>_audit``."""
     lake = Lake.for_output(spark, output, f"publish_{kind.kind}")
-    target = kind.under(lake)
+    target = kind.under(lake, **options)
     lake.replace(f"{kind.kind}_audit", publish(Star.at(spark, source), [target]))
     return target

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import money_sum
 from tillroll.operators.tables import labels, row_counts, stack
 from tillroll.plans.star.stored import Star
 from tillroll.schema import DIMENSION_KEYS, STAR_SCHEMAS
@@ -14,23 +15,26 @@ from tillroll.sources.lake import Lake
 def key_usage(star: Star) -> DataFrame:
     """Per key column and id, null included: its dimension rows, its facts and their revenue.
 
-    All five keys take one scan of the facts and one aggregation, and no join.
+    All five keys take one scan of the facts and one aggregation, and no join. A key column goes by
+    its number there, and has a row for the null id even if all tables are empty.
     """
     tables, keys = star.tables(), list(DIMENSION_KEYS.values())
-    used = star.facts.unpivot(["revenue"], keys, "key_column", "key_value")
+    used = star.facts.select(F.posexplode(F.array(*keys)).alias("key", "key_value"), "revenue")
     listed = (
-        tables[name].selectExpr(f"'{key}' AS key_column", f"{key} AS key_value", "false AS is_fact")
-        for name, key in DIMENSION_KEYS.items()
+        tables[name].selectExpr(f"{number} AS key", f"{key} AS key_value", "false AS is_fact")
+        for number, (name, key) in enumerate(DIMENSION_KEYS.items())
     )
-    every_key = labels(star.lake.spark, "key_column", keys)
+    every_key = labels(star.lake.spark, "key", range(len(keys)))
     return (
         stack([used.withColumn("is_fact", F.lit(True)), *listed, every_key])
-        .groupBy("key_column", "key_value")
+        .groupBy("key", "key_value")
         .agg(
             F.expr("count_if(NOT is_fact) AS dimension_rows"),
             F.expr("count_if(is_fact) AS facts"),
-            F.expr("coalesce(sum(revenue), 0) AS revenue"),
+            F.coalesce(money_sum("revenue"), F.lit(0)).alias("revenue"),
         )
+        .withColumn("key_column", F.lit(keys)[F.col("key")])
+        .drop("key")
     )
 
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import exact_rating, is_finite, mean_rating, ratio
+from tillroll.functions.measures import exact_rating, is_finite, mean_rating, money_sum, ratio
 from tillroll.operators.lookup import Lookup, lookup
 from tillroll.plans.star.stored import Star
 from tillroll.workspace import materialise, run_together
@@ -23,7 +23,7 @@ def measures() -> list[Column]:
     """``MEASURES`` of a group of facts. All can be added up again; means come from them."""
     return [
         F.expr("count(transaction_id) AS sales"),
-        F.expr("sum(revenue) AS revenue"),
+        money_sum("revenue").alias("revenue"),
         F.expr("count(revenue) AS priced_sales"),
         F.expr("sum(quantity) AS quantity"),
     ]
@@ -90,8 +90,9 @@ def per_supplier(star: Star) -> DataFrame:
 
 
 def per_rating_step(star: Star) -> DataFrame:
-    step = F.round("review_rating", 1).alias("rating_group")
-    return star.facts.where(is_finite("review_rating")).groupBy(step).agg(*measures())
+    """Rounding goes by a rating's decimal spelling, which is slow, so each is rounded once."""
+    ratings = star.facts.where(is_finite("review_rating")).groupBy("review_rating").agg(*measures())
+    return ratings.groupBy(F.round("review_rating", 1).alias("rating_group")).agg(*added_up())
 
 
 Aggregate = Callable[[Star], DataFrame]

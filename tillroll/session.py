@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Spark fuses a stage over fifty columns into one method of more than 8,000 bytes, and the JVM only
+# ever interprets such a method. With this limit, Spark uses several small ones instead.
+LARGEST_METHOD = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -15,6 +19,13 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Apply ``LARGEST_METHOD`` unless the session has its own value. It changes no result."""
+    name, limit = LARGEST_METHOD
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, limit)
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings named ``spark.tillroll.<prefix>.<name>``, by that last name.
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.picking import last_per_key
-from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Layout, Target
+from tillroll.sinks.target import EXPLICIT_NULLS, Layout, TableStore, Target
 
 # Properties whose label already says whose category, country or city is meant.
 SHORT_NAMES = {
@@ -20,18 +19,23 @@ class GraphTarget(Target):
 
     Rows are merged on the report's first column, and the last in report order wins; a null key
     makes no node. A report with a longer key thereby loses rows, such as all months of a year but
-    the last. ``audit`` tells how many.
+    the last. ``audit`` tells how many. With ``whole_keys``, rows merge only on the report's whole
+    key, whose further columns are among the properties.
     """
 
     kind = "graph"
 
+    def __init__(self, store: TableStore, whole_keys: bool = False):
+        super().__init__(store)
+        self.whole_keys = whole_keys
+
     def key(self, layout: Layout) -> list[str]:
-        return layout.columns[:1]
+        return layout.key if self.whole_keys else layout.key[:1]
 
     def write(self, layout: Layout, rows: DataFrame) -> None:
         key, *properties = _property_types(layout)
-        named = rows.withColumnsRenamed(SHORT_NAMES.get(layout.label, {})).dropna(subset=[key])
-        nodes = last_per_key(named, [key], REPORT_ORDER, properties).select(
+        merged = self.last_rows(layout, rows).toDF(key, *properties)
+        nodes = merged.select(
             F.lit(layout.label).alias("label"),
             F.lit(key).alias("key_name"),
             F.col(key).cast("string").alias("node_key"),

@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.picking import last_per_key
 from tillroll.operators.tables import labels, stack
 from tillroll.sources.connector import Connector
 from tillroll.sources.lake import Lake
@@ -37,6 +38,10 @@ class Layout(NamedTuple):
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def key(self) -> list[str]:
+        return self.columns[: self.key_size]
+
     @property
     def casts(self) -> list[str]:
         """SQL that gives equally named columns their declared types."""
@@ -63,10 +68,11 @@ class Target:
         self.store = store
 
     @classmethod
-    def under(cls, lake: Lake) -> Self:
+    def under(cls, lake: Lake, **options) -> Self:
         """The target in the system that the session names for its kind, or else beside the lake."""
         connector = Connector.configured(lake.spark, cls.kind)
-        return cls(connector or cls.folder_store(lake.spark, f"{lake.folder}/{cls.kind}"))
+        store = connector or cls.folder_store(lake.spark, f"{lake.folder}/{cls.kind}")
+        return cls(store, **options)
 
     def publish(self, reports: Mapping[Layout, DataFrame]) -> None:
         """Replace what is stored of each report, even if the report is now empty."""
@@ -84,6 +90,11 @@ class Target:
         """The columns on which rows overwrite each other here; none if all rows are kept."""
         return []
 
+    def last_rows(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        """Per ``key`` without a null, the last row in report order."""
+        key = self.key(layout)
+        return last_per_key(rows.dropna(subset=key), key, REPORT_ORDER, layout.columns[len(key) :])
+
     def audit(self, reports: Mapping[Layout, DataFrame]) -> DataFrame:
         """Per report: the rows that are stored, and those lost to a null or a repeated key."""
         marked = [labels(self.store.spark, "report", (layout.name for layout in reports))]

@@ -5,9 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.picking import last_per_key
-from tillroll.operators.tables import stack
-from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Layout, Target
+from tillroll.operators.tables import labels, stack
+from tillroll.sinks.target import EXPLICIT_NULLS, Layout, Target
+
+
+def table_definition(layout: Layout) -> str:
+    """The CQL statement that creates a report's table with its types and its primary key."""
+    columns = ", ".join(
+        f"{name} {sql_type.replace('string', 'text')}" for name, sql_type in layout.types.items()
+    )
+    return f"CREATE TABLE {layout.table} ({columns}, PRIMARY KEY ({', '.join(layout.key)}))"
 
 
 class WideColumnTarget(Target):
@@ -15,23 +22,24 @@ class WideColumnTarget(Target):
 
     A wide-column store lets writes to one key overwrite each other. Parallel writers would leave
     the winner to chance, so it is chosen beforehand. Such a store also refuses a null in a key;
-    those rows go to the table ``set_aside``.
+    those rows go to the table ``set_aside``. ``definitions`` has each table's ``statement``.
     """
 
     kind = "wide_column"
 
     def key(self, layout: Layout) -> list[str]:
-        return layout.columns[: layout.key_size]
+        return layout.key
 
     def publish(self, reports: Mapping[Layout, DataFrame]) -> None:
+        statements = labels(self.store.spark, "statement", map(table_definition, reports))
+        self.store.replace("definitions", statements)
         super().publish(reports)
         keyless = (self._keyless(layout, rows) for layout, rows in reports.items())
         self.store.replace("set_aside", stack(keyless))
 
     def write(self, layout: Layout, rows: DataFrame) -> None:
-        key = self.key(layout)
-        table = last_per_key(rows.dropna(subset=key), key, REPORT_ORDER, layout.columns[len(key) :])
-        for position, name in enumerate(key, start=1):
+        table = self.last_rows(layout, rows)
+        for position, name in enumerate(layout.key, start=1):
             table = table.withMetadata(name, {"primary_key": position})
         self.store.replace(layout.table, table)
 

@@ -2,20 +2,27 @@
 
 It comes in two forms. A plain folder holds the files themselves. A packed one holds them as the
 rows of a ``csv_files`` table, which is how millions of small files are best kept. Both are read
-as one row per file: ``file_name``, ``arrived_at``, ``file_text`` and ``file_bytes``.
+as one row per file: ``file_name``, ``arrived_at``, ``file_text`` and ``file_bytes``. A plain file
+that is too large for one row has a ``file_path`` in place of the last two, and is read in parallel.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv import split_fields, split_records
+from tillroll.operators.lookup import lookup
+from tillroll.operators.tables import stack
 from tillroll.sources.filesystem import exists
 from tillroll.sources.lake import Lake
-from tillroll.workspace import task_slots
+from tillroll.sources.large_files import read_records
+from tillroll.workspace import materialise, task_slots
 
 PACKED_TABLE = "csv_files"
 IS_CSV = "endswith(file_name, '.csv')"
 
+MAX_WHOLE_FILE_BYTES = 128 << 20
 # Work is shared out only once it exceeds both this size and one task's fair share.
 MIN_SHARE_BYTES = 1 << 20
 RECORDS_PER_PIECE = 1_000
@@ -34,18 +41,25 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_files(table: DataFrame) -> DataFrame:
     return table.selectExpr(
-        "file_name", "arrived_at", "file_text", "bigint(octet_length(file_text)) AS file_bytes"
+        "file_name",
+        "arrived_at",
+        "file_text",
+        "bigint(octet_length(file_text)) AS file_bytes",
+        "string(NULL) AS file_path",
     )
 
 
 def plain_files(binary_files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as UTF-8 files that arrived when last modified."""
-    return binary_files.selectExpr(
+    listing = (
         "substring_index(path, '/', -1) AS file_name",
         "cast(modificationTime AS timestamp_ntz) AS arrived_at",
-        "cast(content AS string) AS file_text",
-        "length AS file_bytes",
     )
+    fits = F.col("length") <= MAX_WHOLE_FILE_BYTES
+    whole = binary_files.where(fits).selectExpr(
+        *listing, "string(content) AS file_text", "length AS file_bytes"
+    )
+    return stack([whole, binary_files.where(~fits).selectExpr(*listing, "path AS file_path")])
 
 
 def require_csv_files(files: DataFrame) -> DataFrame:
@@ -66,21 +80,42 @@ def file_pieces(files: DataFrame) -> DataFrame:
     whole files if they lie too close together for the scan to part them.
     """
     tasks = task_slots(files.sparkSession)
-    total, largest, crowded = (
-        files.groupBy(F.spark_partition_id())
-        .agg(F.sum("file_bytes").alias("all"), F.max("file_bytes").alias("largest"))
-        .agg(F.sum("all"), F.max("largest"), F.max(F.col("all") - F.col("largest")))
-        .fillna(0)
-        .first()
+    scanned = files.groupBy(F.spark_partition_id()).agg(
+        F.sum("file_bytes").alias("bytes"),
+        F.max("file_bytes").alias("largest"),
+        F.collect_list("file_path").alias("paths"),
     )
+    figures = ("sum(bytes)", "max(largest)", "max(bytes - largest)", "flatten(collect_list(paths))")
+    total, largest, crowded, paths = scanned.selectExpr(*figures).fillna(0).first()
+
     share = max(MIN_SHARE_BYTES, total // tasks)
     is_large = F.col("file_bytes") > share
-    ordinary = files.where(~is_large) if largest > share else files
-    pieces = _whole(ordinary.repartition(tasks, "file_name") if crowded > 2 * share else ordinary)
-    if largest <= share:
-        return pieces
-    cut = _cut(_whole(files.where(is_large))).repartition(tasks, "file_name", "records_before")
-    return pieces.unionByName(cut)
+    ordinary = files.where(~is_large) if paths or largest > share else files
+    pieces = [_whole(ordinary.repartition(tasks, "file_name") if crowded > 2 * share else ordinary)]
+    if largest > share:
+        cut = _cut(_whole(files.where(is_large)))
+        pieces.append(cut.repartition(tasks, "file_name", "records_before"))
+    if paths:
+        pieces.append(_from_paths(files, paths))
+    return stack(pieces)
+
+
+def fingerprints(files: DataFrame) -> DataFrame:
+    """Each file's name and arrival, and a ``fingerprint`` that only files of equal content share.
+
+    No task sees the whole of a file that has a path, so it goes by its header and numbered records.
+    """
+    whole = files.where("file_path IS NULL").select(
+        "file_name", "arrived_at", F.sha2("file_text", 256).alias("fingerprint")
+    )
+    paths = [path for (path,) in files.select("file_path").where("file_path IS NOT NULL").collect()]
+    if not paths:
+        return whole
+    records = _from_paths(files, paths).selectExpr("*", "posexplode_outer(records)")
+    content = "if(pos IS NULL, to_json(header), concat(records_before + pos, ':', col))"
+    parts = (F.expr(f"hex(bit_xor(xxhash64({seed}, {content})))") for seed in range(2))
+    checksum = F.concat_ws("-", *parts).alias("fingerprint")
+    return stack([whole, records.groupBy("file_name", "arrived_at").agg(checksum)])
 
 
 def data_records(pieces: DataFrame, *keep: str) -> DataFrame:
@@ -121,3 +156,21 @@ def _cut(whole: DataFrame) -> DataFrame:
                 bigint(before) AS records_before)))
     """
     return whole.selectExpr("file_name", "arrived_at", "header", runs)
+
+
+def _from_paths(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The pieces of the files that have a path: one without records, and one per block with any."""
+    runs = read_records(files.sparkSession, paths)
+    header = split_fields(F.get("records", 0)).alias("header")
+    headed = materialise(
+        files.where("file_path IS NOT NULL")
+        .join(runs.where("records_before = 0").select("file_name", header), "file_name", "left")
+        .selectExpr("file_name", "arrived_at", "coalesce(header, array()) AS header")
+    )
+    data = runs.selectExpr(
+        "file_name",
+        "if(records_before = 0, slice(records, 2, size(records)), records) AS records",
+        "greatest(records_before - 1, 0) AS records_before",
+    ).where("size(records) > 0")
+    filled = lookup(data, headed, ["file_name"], spread_by="records_before")
+    return stack([headed.selectExpr("*", "array() AS records", "0L AS records_before"), filled])

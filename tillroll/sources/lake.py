@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schema import STAR_SCHEMAS
+from tillroll.session import tune_for_wide_rows
 from tillroll.sources.filesystem import finished_subfolders, is_file, is_finished, matching_paths
 from tillroll.workspace import fresh_folder
 
@@ -27,6 +28,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        tune_for_wide_rows(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._written: dict[str, StructType] = {}

@@ -17,6 +17,8 @@ from tillroll.sources.lake import Lake
 BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 UPSERTS_PER_COMPACTION = 50
+# By default Spark skips a file that is a week older than the newest, and files are held up longer.
+MAX_FILE_AGE = "36500d"
 
 # State is kept for every sale or customer ever seen, so it lives on disk and not on the heap.
 STATE_SETTINGS = {
@@ -119,7 +121,7 @@ class Stream:
     def _reader(self, present: DataFrame) -> DataStreamReader:
         files = min(math.ceil(len(present.inputFiles()) / self.batches), MAX_FILES_PER_BATCH)
         reader = self.lake.spark.readStream.schema(present.schema)
-        return reader.option("maxFilesPerTrigger", max(files, 1))
+        return reader.options(maxFilesPerTrigger=max(files, 1), maxFileAge=MAX_FILE_AGE)
 
 
 @contextmanager
