@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql, stopped_at, write_tables
-from tillroll.plans import incremental
+from tillroll.plans import incremental, warehouse
 from tillroll.plans.incremental import sql
 from tillroll.plans.star.stored import Star
+from tillroll.plans.warehouse import sql as warehouse_sql
 
 
 @pytest.mark.parametrize(
@@ -64,3 +65,30 @@ def test_a_refresh_writes_only_touched_months_and_needs_no_old_facts(spark, tmp_
             (2024, 2, 1, 10.0, 10.0, None, False),
         ]
     assert rows_of(lake.read_batch("monthly_trends", "late").select("month")) == [(1,)]
+
+
+def test_a_warehouse_that_grew_by_a_stopped_load_equals_a_reloaded_one(
+    spark, rough_tables, tmp_path, lake
+):
+    rows = run_sql(rough_tables, "FROM staged_sales ORDER BY row_id").to_pylist()
+    earlier = write_tables(tmp_path / "earlier", staged_sales=rows[:170])
+    later = write_tables(tmp_path / "later", staged_sales=rows[170:])
+    warehouse.warehouse_reload(spark, earlier, lake.folder)
+    first_stores = set(rows_of(lake.read("store")))
+    with stopped_at("sale", finished=True):
+        incremental.warehouse_incremental_load(spark, later, lake.folder)
+    incremental.warehouse_incremental_load(spark, later, lake.folder)
+
+    store, supplier = lake.read("store"), lake.read("supplier")
+    assert first_stores < set(rows_of(store))
+    deliveries = lake.read("supplier_store").join(supplier, "supplier_id").join(store, "store_id")
+    for stored, query in (
+        (lake.read("customer"), warehouse_sql.CUSTOMERS),
+        (lake.read("seller"), warehouse_sql.SELLERS),
+        (lake.read("product"), warehouse_sql.PRODUCTS),
+        (lake.read("sale"), warehouse_sql.SALES),
+        (lake.read("seller_store").join(store, "store_id"), warehouse_sql.SELLER_STORES),
+        (deliveries, warehouse_sql.SUPPLIER_STORES),
+    ):
+        described = stored.drop("store_id", "supplier_id")
+        assert_same_rows(described, run_sql(rough_tables, query).select(described.columns))

@@ -50,16 +50,23 @@ def sale_day() -> Column:
     return F.expr(declared_sql("sale_date"))
 
 
-def offence_sql(name: str) -> str:
-    """Why typing would lose or cut the column's value; null if it would not."""
+def offends_sql(name: str) -> str:
+    """Whether typing would lose or cut the column's value."""
+    column = DECLARED[name]
+    if not column.is_text:
+        return f"({name} IS NOT NULL AND {declared_sql(name)} IS NULL)"
+    if column.length:
+        # The number of bytes is known, so few texts need their characters counted.
+        return f"(octet_length({name}) > {column.length} AND length({name}) > {column.length})"
+    return "false"
+
+
+def reason_sql(name: str) -> str:
+    """Why a value of the column offends, given that it does."""
     column = DECLARED[name]
-    if column.is_text:
-        too_long = f"length({name}) > {column.length}" if column.length else "false"
-        return f"if({too_long}, 'too_long', NULL)"
-    reason = "'bad_date'"
     if column.is_number:
-        reason = f"if({well_formed_sql(name, column.type)}, 'out_of_range', 'bad_number')"
-    return f"if({name} IS NOT NULL AND {declared_sql(name)} IS NULL, {reason}, NULL)"
+        return f"if({well_formed_sql(name, column.type)}, 'out_of_range', 'bad_number')"
+    return "'too_long'" if column.is_text else "'bad_date'"
 
 
 def type_width(text: str) -> Column:

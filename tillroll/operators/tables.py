@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.errors import DataCheckError
 
@@ -29,6 +30,13 @@ def labels(spark: SparkSession, column: str, values: Iterable[str | int]) -> Dat
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table of the schema, which Spark knows to be empty when it plans."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones too, in a single job."""
     spark = next(iter(tables.values())).sparkSession

@@ -1,6 +1,6 @@
 """Applying a new load to stored tables instead of rebuilding them.
 
-These jobs change the tables in ``output``. A table that is not there yet is first copied from
+These jobs change the tables in ``output``. A star table that is not there yet is first copied from
 ``source``; give the same folder for both to work in place.
 """
 
@@ -9,14 +9,17 @@ from tillroll.plans.incremental.dimensions import (
     product_upsert_latest,
     store_dimension_extend,
 )
-from tillroll.plans.incremental.history import customer_history
+from tillroll.plans.incremental.history import customer_history, product_price_history
 from tillroll.plans.incremental.loads import monthly_trends_refresh, star_incremental_load
+from tillroll.plans.incremental.warehouse import warehouse_incremental_load
 
 __all__ = [
     "customer_history",
     "customer_insert_ignore",
     "monthly_trends_refresh",
+    "product_price_history",
     "product_upsert_latest",
     "star_incremental_load",
     "store_dimension_extend",
+    "warehouse_incremental_load",
 ]

@@ -18,14 +18,17 @@ def unknown_ids(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(stored.select(key).distinct(), key, "left_anti")
 
 
+def next_id(stored: DataFrame, key: str) -> int:
+    return (stored.agg(F.max(key)).first()[0] or 0) + 1
+
+
 def newly_numbered(
     incoming: DataFrame, stored: DataFrame, key: str, attributes: Sequence[str]
 ) -> DataFrame:
     """The distinct incoming rows that the dimension lacks, with the ids after its largest."""
     known = stored.select(*attributes)
     new = join_matching_nulls(incoming.distinct(), known, attributes, "left_anti")
-    largest = stored.agg(F.max(key)).first()[0] or 0
-    return number_rows(new, attributes, key, start=largest + 1)
+    return number_rows(new, attributes, key, start=next_id(stored, key))
 
 
 def merge_products(stored: DataFrame, flat: DataFrame) -> DataFrame:

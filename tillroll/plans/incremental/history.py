@@ -1,4 +1,6 @@
-"""The customer dimension with its past."""
+"""Customers and list prices with their past."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +10,23 @@ from tillroll.schema import CUSTOMER_ATTRIBUTES
 from tillroll.sources.lake import Lake
 
 
-def customer_versions(flat: DataFrame) -> DataFrame:
-    """One row per customer and stretch of loads in which name and country stayed the same.
+def versions(flat: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per ``sale_<key>`` and stretch of loads in which the attributes stayed the same.
 
     Of the rows loaded at one instant the last counts. Going back to earlier values is a change.
     """
-    customer = ["customer_id"]
     sightings = (
-        flat.dropna(subset=["sale_customer_id"])
-        .groupBy(F.col("sale_customer_id").alias("customer_id"), "loaded_at")
-        .agg(F.max_by(F.struct(*CUSTOMER_ATTRIBUTES), "row_id").alias("details"))
+        flat.dropna(subset=[f"sale_{key}"])
+        .groupBy(F.col(f"sale_{key}").alias(key), "loaded_at")
+        .agg(F.max_by(F.struct(*attributes), "row_id").alias("details"))
     )
-    compared = scan_groups(sightings, customer, ["loaded_at"], previous={"before": "details"})
+    compared = scan_groups(sightings, [key], ["loaded_at"], previous={"before": "details"})
     changes = compared.where("before IS DISTINCT FROM details").drop("before")
-    versions = scan_groups(
-        changes,
-        customer,
-        ["loaded_at"],
-        running={"version": "1"},
-        following={"valid_to": "loaded_at"},
+    spans = scan_groups(
+        changes, [key], ["loaded_at"], running={"version": "1"}, following={"valid_to": "loaded_at"}
     )
-    return versions.selectExpr(
-        "customer_id",
+    return spans.selectExpr(
+        key,
         "int(version) AS version",
         "details.*",
         "loaded_at AS valid_from",
@@ -40,5 +37,15 @@ def customer_versions(flat: DataFrame) -> DataFrame:
 
 def customer_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every change of a customer's name or country, with the time span in which it held."""
-    versions = customer_versions(Lake(spark, source).read("flat_sales"))
-    return Lake.for_output(spark, output, "customer_history").replace("customer_history", versions)
+    history = versions(Lake(spark, source).read("flat_sales"), "customer_id", CUSTOMER_ATTRIBUTES)
+    return Lake.for_output(spark, output, "customer_history").replace("customer_history", history)
+
+
+def product_price_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store every change of a product's list price, of which the warehouse keeps only the first.
+
+    A sale that gives no price changes nothing.
+    """
+    priced = Lake(spark, source).read("flat_sales").where("product_price IS NOT NULL")
+    lake = Lake.for_output(spark, output, "product_price_history")
+    return lake.replace("price_history", versions(priced, "product_id", ["product_price"]))

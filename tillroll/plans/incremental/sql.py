@@ -76,16 +76,22 @@ WHERE year IS NOT NULL
 GROUP BY ALL
 """
 
-_CHANGED = listed(CUSTOMER_ATTRIBUTES, "{} IS DISTINCT FROM lag({}) OVER loads", " OR ")
-CUSTOMER_VERSIONS = f"""
-WITH sightings AS (
-    FROM flat_sales WHERE sale_customer_id IS NOT NULL
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY sale_customer_id, loaded_at)),
-changes AS (
-    FROM sightings WINDOW loads AS (PARTITION BY sale_customer_id ORDER BY loaded_at)
-    QUALIFY row_number() OVER loads = 1 OR {_CHANGED})
-SELECT sale_customer_id AS customer_id, (row_number() OVER spans)::INT AS version,
-       {listed(CUSTOMER_ATTRIBUTES)}, loaded_at AS valid_from,
-       lead(loaded_at) OVER spans AS valid_to, valid_to IS NULL AS is_current
-FROM changes WINDOW spans AS (PARTITION BY sale_customer_id ORDER BY loaded_at)
-"""
+
+def _versions(key: str, attributes, used: str = "true") -> str:
+    changed = listed(attributes, "{} IS DISTINCT FROM lag({}) OVER loads", " OR ")
+    return f"""
+        WITH sightings AS (
+            FROM flat_sales WHERE sale_{key} IS NOT NULL AND {used}
+            QUALIFY row_id = max(row_id) OVER (PARTITION BY sale_{key}, loaded_at)),
+        changes AS (
+            FROM sightings WINDOW loads AS (PARTITION BY sale_{key} ORDER BY loaded_at)
+            QUALIFY row_number() OVER loads = 1 OR {changed})
+        SELECT sale_{key} AS {key}, (row_number() OVER spans)::INT AS version,
+               {listed(attributes)}, loaded_at AS valid_from,
+               lead(loaded_at) OVER spans AS valid_to, valid_to IS NULL AS is_current
+        FROM changes WINDOW spans AS (PARTITION BY sale_{key} ORDER BY loaded_at)
+    """
+
+
+CUSTOMER_VERSIONS = _versions("customer_id", CUSTOMER_ATTRIBUTES)
+PRICE_VERSIONS = _versions("product_id", ["product_price"], "product_price IS NOT NULL")

@@ -10,6 +10,7 @@ from tillroll.plans.marts.rankings import (
     seller_ranking,
     top_products_per_store,
 )
+from tillroll.plans.marts.stock import stock_expiry_risk
 
 __all__ = [
     "category_discounts",
@@ -21,6 +22,7 @@ __all__ = [
     "rating_units_correlation",
     "sales_cube",
     "seller_ranking",
+    "stock_expiry_risk",
     "store_rolling_revenue",
     "top_products_per_store",
 ]

@@ -1,6 +1,6 @@
 """The marts in DuckDB's SQL, with plain windows over whole tables."""
 
-from tillroll.functions.sql import DATED_FACTS, SALE_DAY, folded
+from tillroll.functions.sql import DATED_FACTS, SALE_DAY, as_declared, folded
 from tillroll.plans.reports.sql import MEAN_RATING, MEAN_REVENUE
 
 _PRODUCTS = """
@@ -149,3 +149,18 @@ FROM (SELECT *, product_price::DECIMAL(28, 2) * sale_quantity AS listed FROM fla
 WHERE sale_quantity > 0 AND product_price > 0 AND sale_total_price >= 0 AND {SALE_DAY} IS NOT NULL
 GROUP BY category, month_start
 """
+
+EXPIRING_STOCK = f"""
+WITH dated AS (SELECT *, (max(loaded_at) OVER ())::DATE AS today FROM flat_sales),
+latest AS (
+    SELECT sale_product_id AS product_id, product_quantity AS stock_units, product_price,
+           coalesce(sum(sale_quantity) FILTER ({SALE_DAY} BETWEEN today - 89 AND today)
+                    OVER (PARTITION BY sale_product_id), 0)::BIGINT AS recent_units,
+           ({as_declared("product_expiry_date")} - today)::INT AS days_left
+    FROM dated WHERE sale_product_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY loaded_at DESC, row_id DESC) = 1)
+SELECT product_id, stock_units, recent_units, days_left,
+       stock_units - greatest(recent_units, 0) * greatest(days_left, 0) // 90 AS units_at_risk,
+       (units_at_risk * product_price)::DOUBLE AS value_at_risk
+FROM latest WHERE days_left IS NOT NULL AND units_at_risk > 0
+"""

@@ -12,7 +12,7 @@ from tillroll.operators.many_to_many import join_many_to_many
 from tillroll.operators.ordered import number_rows
 from tillroll.operators.picking import first_per_key
 from tillroll.operators.tables import ForeignKey
-from tillroll.schema import STORE_COLUMNS, SUPPLIER_COLUMNS
+from tillroll.schema import DECLARED, STORE_COLUMNS, SUPPLIER_COLUMNS
 
 # The columns that each table takes from the sale record, in table order.
 CUSTOMER_COLUMNS = (
@@ -70,6 +70,14 @@ PRIMARY_KEYS = {
     "seller_store": ("seller_id", "store_id"),
     "supplier_store": ("supplier_id", "store_id"),
 }
+_OTHER_COLUMNS = {
+    "customer": CUSTOMER_COLUMNS,
+    "seller": SELLER_COLUMNS,
+    "product": PRODUCT_COLUMNS,
+    "store": STORE_COLUMNS,
+    "supplier": SUPPLIER_COLUMNS,
+    "sale": SALE_COLUMNS,
+}
 FOREIGN_KEYS = (
     ForeignKey("sale", "sale_customer_id", "customer", "customer_id"),
     ForeignKey("sale", "sale_seller_id", "seller", "seller_id"),
@@ -81,6 +89,13 @@ FOREIGN_KEYS = (
 )
 
 
+def schema(name: str) -> str:
+    """A table's key and its other columns, with their types."""
+    keys = (f"{key} bigint" for key in PRIMARY_KEYS[name])
+    others = (f"{column} {DECLARED[column].type}" for column in _OTHER_COLUMNS.get(name, ()))
+    return ", ".join([*keys, *others])
+
+
 def first_loaded(raw: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The typed ``columns`` of the first raw row of each readable ``sale_<key>``.
 
@@ -116,10 +131,10 @@ def suppliers(raw: DataFrame) -> DataFrame:
     return number_rows(descriptions(raw, SUPPLIER_COLUMNS), SUPPLIER_COLUMNS, "supplier_id")
 
 
-def sales(raw: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
+def sales(raw: DataFrame, columns: Sequence[str] = SALE_COLUMNS, start: int = 1) -> DataFrame:
     """Every raw row as a typed sale, numbered without gaps in load order."""
     typed = raw.select("row_id", *map(declared, columns))
-    return number_rows(typed, ["row_id"], "sale_id").drop("row_id")
+    return number_rows(typed, ["row_id"], "sale_id", start).drop("row_id")
 
 
 def seller_stores(raw: DataFrame, store: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import DataCheckError
-from tillroll.functions.parsing import declared_sql, offence_sql
+from tillroll.functions.parsing import declared_sql, offends_sql, reason_sql
 from tillroll.schema import SALE_COLUMNS, SALE_RECORD
 from tillroll.sources.lake import Lake
 
@@ -23,23 +23,19 @@ def with_declared_types(raw: DataFrame) -> DataFrame:
 
 def offending_rows(raw: DataFrame) -> DataFrame:
     """The raw rows in which typing would lose or cut a value."""
-    return raw.where(f"coalesce({', '.join(map(offence_sql, SALE_COLUMNS))}) IS NOT NULL")
+    return raw.where(f"array_contains(array({', '.join(map(offends_sql, SALE_COLUMNS))}), true)")
 
 
 def offending_values(raw: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
     """One row per value of ``columns`` that typing would lose or cut, with the ``reason``."""
-    reasons = ", ".join(map(offence_sql, columns))
-    values = " ".join(f"WHEN {place} THEN {name}" for place, name in enumerate(columns))
-    return (
-        raw.selectExpr("*", f"posexplode(array({reasons})) AS (place, reason)")
-        .where("reason IS NOT NULL")
-        .selectExpr(
-            "row_id",
-            f"array({', '.join(map(repr, columns))})[place] AS column_name",
-            f"CASE place {values} END AS raw_value",
-            "reason",
-        )
-    )
+
+    def finding(name: str) -> str:
+        fields = f"'{name}' AS column_name, {name} AS raw_value, {reason_sql(name)} AS reason"
+        return f"if({offends_sql(name)}, struct({fields}), NULL)"
+
+    findings = f"explode(array({', '.join(map(finding, columns))})) AS finding"
+    checked = raw.selectExpr("row_id", findings)
+    return checked.where("finding IS NOT NULL").select("row_id", "finding.*")
 
 
 def unreadable_values(raw: DataFrame) -> DataFrame:

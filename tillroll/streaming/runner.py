@@ -6,9 +6,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.operators.tables import no_rows
 from tillroll.sources import drop_folder
 from tillroll.sources.filesystem import is_file, is_finished
 from tillroll.sources.keyed_table import KeyedTable
@@ -84,8 +84,7 @@ class Stream:
         finally:
             query.stop()
         if not self.lake.has(self.table):
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
-            store_batch(self.lake.spark.range(0).select(*nulls), -1)
+            store_batch(no_rows(self.lake.spark, rows.schema), -1)
 
     def keep_current(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert a streaming aggregate's changed rows after each batch; return the final table."""
