@@ -13,6 +13,7 @@ from tillroll.plans.reports.sql import STORES_BY_LOCATION
 from tillroll.sinks import (
     TARGETS,
     DocumentTarget,
+    Edition,
     GraphTarget,
     KeyValueTarget,
     Layout,
@@ -31,22 +32,23 @@ IN_REPORT_ORDER = [
 ]
 
 
-@pytest.fixture(scope="module")
-def places(spark):
+@pytest.fixture(params=[100, 1], ids=["short report", "long report"])
+def places(spark, request, monkeypatch) -> Edition:
+    monkeypatch.setattr("tillroll.sinks.target.SHORT_REPORT_ROWS", request.param)
     rows = frame(spark, PLACES.schema, IN_REPORT_ORDER[::-1]).repartition(3)
-    return {PLACES: rows.withColumn(REPORT_ORDER, sort_key("-sales"))}
+    return Edition.of(PLACES, rows.withColumn(REPORT_ORDER, sort_key("-sales")))
 
 
-def published(kind, lake, reports, **options):
+def published(kind, lake, report, **options):
     target = kind.under(lake, **options)
-    target.publish(reports)
+    target.publish([report])
     return target
 
 
 def test_a_wide_column_table_keeps_the_last_row_of_a_key(lake, places):
-    target = published(WideColumnTarget, lake, places)
+    target = WideColumnTarget.under(lake)
+    assert rows_of(target.publish([places])) == [("wide_column", "places", 2, 2, 1)]
     assert rows_of(target.read(PLACES)) == [("Peru", "Cusco", 3), ("Peru", 'Li"ma\n', 7)]
-    assert rows_of(target.audit(places)) == [("wide_column", "places", 2, 2, 1)]
     set_aside = [json.loads(row.report_row) for row in target.store.read("set_aside").collect()]
     assert {row["store_city"] for row in set_aside} == {"Oslo", None}
     assert target.store.read("definitions").first().statement == (
@@ -56,12 +58,12 @@ def test_a_wide_column_table_keeps_the_last_row_of_a_key(lake, places):
 
 
 def test_nodes_merge_on_the_first_column_and_have_short_property_names(lake, places):
-    target = published(GraphTarget, lake, places)
+    target = GraphTarget.under(lake)
+    assert rows_of(target.publish([places])) == [("graph", "places", 2, 1, 2)]
     assert rows_of(target.store.read("StoreLocation")) == [
         ("StoreLocation", "country", "Chad", '{"city":null,"sales":null}'),
         ("StoreLocation", "country", "Peru", '{"city":"Cusco","sales":3}'),
     ]
-    assert rows_of(target.audit(places)) == [("graph", "places", 2, 1, 2)]
 
 
 def test_whole_keys_give_each_city_its_own_node(lake, places):
@@ -87,9 +89,8 @@ def test_a_value_lists_the_whole_report_in_order(lake, places, page_rows, pages)
 @pytest.mark.parametrize("kind", TARGETS)
 def test_an_empty_report_replaces_what_was_stored(lake, places, kind):
     target = published(TARGETS[kind], lake, places)
-    nothing = {PLACES: places[PLACES].where("sales > 9")}
-    target.publish(nothing)
-    assert rows_of(target.audit(nothing)) == [(kind, "places", 0, 0, 0)]
+    nothing = Edition.of(PLACES, places.rows.where("sales > 9"))
+    assert rows_of(target.publish([nothing])) == [(kind, "places", 0, 0, 0)]
     if kind == "key_value":
         assert target.store.read("entries").first().value == "[]"
 

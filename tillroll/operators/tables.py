@@ -40,10 +40,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones too, in a single job."""
     spark = next(iter(tables.values())).sparkSession
-    marked = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(True).alias("is_row"))
-        for name, rows in tables.items()
-    ]
+    is_row = F.lit(True).alias("is_row")
+    marked = [rows.select(F.lit(name).alias("table_name"), is_row) for name, rows in tables.items()]
     everything = stack([*marked, labels(spark, "table_name", tables)])
     return everything.groupBy("table_name").agg(F.count("is_row").alias("row_count"))
 

@@ -29,12 +29,7 @@ log = logging.getLogger(__name__)
 def publish(star: Star, targets: Sequence[Target]) -> DataFrame:
     """Compute the fourteen reports once, publish them to each target, and return the audits."""
     reports = catalogue.compute_published(star)
-
-    def publish_to(target: Target) -> DataFrame:
-        target.publish(reports)
-        return target.audit(reports)
-
-    steps = {str(place): partial(publish_to, target) for place, target in enumerate(targets)}
+    steps = {str(place): partial(target.publish, reports) for place, target in enumerate(targets)}
     return stack(run_together(star.lake.spark, steps).values())
 
 

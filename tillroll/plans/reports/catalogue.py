@@ -20,8 +20,8 @@ from tillroll.plans.reports.totals import (
     per_supplier,
 )
 from tillroll.plans.star.stored import Star
-from tillroll.sinks.target import REPORT_ORDER, Layout
-from tillroll.workspace import materialise, run_together
+from tillroll.sinks.target import REPORT_ORDER, Edition, Layout
+from tillroll.workspace import run_together
 
 MEAN_REVENUE = "try_divide(double(revenue), priced_sales)"
 _MEAN_UNIT_PRICE = "try_divide(unit_price_sum, unit_price_count)"
@@ -286,13 +286,12 @@ PUBLISHED = (
 )
 
 
-def compute_published(star: Star) -> dict[Layout, DataFrame]:
+def compute_published(star: Star) -> list[Edition]:
     """All fourteen reports, each computed once, ready for any number of targets."""
     totals = Totals.shared(star)
 
-    def compute(one: Report) -> DataFrame:
-        return materialise(one.ordered_rows(totals))
+    def compute(one: Report) -> Edition:
+        return Edition.of(one.layout, one.ordered_rows(totals))
 
     steps = {one.layout.name: partial(compute, one) for one in PUBLISHED}
-    computed = run_together(star.lake.spark, steps)
-    return {one.layout: computed[one.layout.name] for one in PUBLISHED}
+    return list(run_together(star.lake.spark, steps).values())

@@ -7,7 +7,7 @@ any system with a Spark connector. Executors do all the writing.
 from tillroll.sinks.documents import DocumentTarget
 from tillroll.sinks.graph import GraphTarget
 from tillroll.sinks.key_value import KeyValueTarget
-from tillroll.sinks.target import Layout, RelationalTarget, Target
+from tillroll.sinks.target import Edition, Layout, RelationalTarget, Target
 from tillroll.sinks.wide_column import WideColumnTarget
 
 TARGETS = {
@@ -18,6 +18,7 @@ TARGETS = {
 __all__ = [
     "TARGETS",
     "DocumentTarget",
+    "Edition",
     "GraphTarget",
     "KeyValueTarget",
     "Layout",

@@ -19,7 +19,7 @@ class GraphTarget(Target):
 
     Rows are merged on the report's first column, and the last in report order wins; a null key
     makes no node. A report with a longer key thereby loses rows, such as all months of a year but
-    the last. ``audit`` tells how many. With ``whole_keys``, rows merge only on the report's whole
+    the last. The audit tells how many. With ``whole_keys``, rows merge only on the report's whole
     key, whose further columns are among the properties.
     """
 
@@ -32,7 +32,7 @@ class GraphTarget(Target):
     def key(self, layout: Layout) -> list[str]:
         return layout.key if self.whole_keys else layout.key[:1]
 
-    def write(self, layout: Layout, rows: DataFrame) -> None:
+    def write(self, layout: Layout, rows: DataFrame) -> DataFrame:
         key, *properties = _property_types(layout)
         merged = self.last_rows(layout, rows).toDF(key, *properties)
         nodes = merged.select(
@@ -41,7 +41,7 @@ class GraphTarget(Target):
             F.col(key).cast("string").alias("node_key"),
             F.to_json(F.struct(*properties), EXPLICIT_NULLS).alias("properties"),
         )
-        self.store.replace(layout.label, nodes)
+        return self.store.replace(layout.label, nodes)
 
     def read(self, layout: Layout) -> DataFrame:
         (_, key_type), *properties = _property_types(layout).items()

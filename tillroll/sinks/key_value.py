@@ -1,13 +1,13 @@
 """Reports as JSON arrays under one key each."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordered import number_rows
-from tillroll.operators.tables import row_counts, stack
-from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Layout, TableStore, Target
+from tillroll.operators.tables import stack
+from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Edition, Layout, TableStore, Target
 
 KEY_PREFIX = "report:"
 
@@ -15,8 +15,8 @@ KEY_PREFIX = "report:"
 class KeyValueTarget(Target):
     """The table ``entries``: each report as one JSON array, in report order, under one key.
 
-    A value is put together in one task and has to fit the store. So the rows are counted first,
-    and a report with more than ``page_rows`` of them goes on in further pages of the same key.
+    A value is put together in one task and has to fit the store. So a report with more than
+    ``page_rows`` rows goes on in further pages of the same key.
     """
 
     kind = "key_value"
@@ -25,15 +25,16 @@ class KeyValueTarget(Target):
         super().__init__(store)
         self.page_rows = page_rows
 
-    def publish(self, reports: Mapping[Layout, DataFrame]) -> None:
-        sizes = dict(row_counts({layout.name: rows for layout, rows in reports.items()}).collect())
+    def write_all(self, reports: Sequence[Edition]) -> DataFrame:
         entries = (
-            self._pages(layout, rows, sizes[layout.name]).selectExpr(
-                f"'{KEY_PREFIX}{layout.name}' AS entry_key", "rows_before", "value"
+            self._pages(one).selectExpr(
+                f"'{KEY_PREFIX}{one.layout.name}' AS entry_key", "rows_before", "value"
             )
-            for layout, rows in reports.items()
+            for one in reports
         )
-        self.store.replace("entries", stack(entries))
+        stored = self.store.replace("entries", stack(entries))
+        name = F.substr("entry_key", F.lit(len(KEY_PREFIX) + 1))
+        return stored.groupBy(name).agg(F.sum(F.json_array_length("value")))
 
     def read(self, layout: Layout) -> DataFrame:
         """The array's elements, after their ``entry_key`` and their ``position`` from 1."""
@@ -48,11 +49,11 @@ class KeyValueTarget(Target):
         first_pages = self.store.read("entries").where("rows_before = 0")
         return first_pages.select("entry_key").where(F.col("entry_key").startswith(prefix))
 
-    def _pages(self, layout: Layout, rows: DataFrame, size: int) -> DataFrame:
-        element = F.struct(REPORT_ORDER, F.struct(*layout.columns).alias("own"))
+    def _pages(self, report: Edition) -> DataFrame:
+        element = F.struct(REPORT_ORDER, F.struct(*report.layout.columns).alias("own"))
         value = F.to_json(F.sort_array(F.collect_list(element))["own"], EXPLICIT_NULLS)
-        if size <= self.page_rows:
-            return rows.agg(F.expr("0L AS rows_before"), value.alias("value"))
-        numbered = number_rows(rows, [REPORT_ORDER], "_number", start=0)
+        if report.size <= self.page_rows:
+            return report.rows.agg(F.expr("0L AS rows_before"), value.alias("value"))
+        numbered = number_rows(report.rows, [REPORT_ORDER], "_number", start=0)
         page = F.expr(f"_number - _number % {self.page_rows} AS rows_before")
         return numbered.groupBy(page).agg(value.alias("value"))

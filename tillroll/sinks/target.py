@@ -1,21 +1,23 @@
 """What all publishing targets share, and the plainest of them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple, Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.picking import last_per_key
-from tillroll.operators.tables import labels, stack
+from tillroll.operators.tables import row_counts
 from tillroll.sources.connector import Connector
 from tillroll.sources.lake import Lake
-from tillroll.workspace import run_together
+from tillroll.workspace import materialise_and_measure, run_together
 
 # Beside its own columns, a report row carries this sort key, which ascends in report order.
 REPORT_ORDER = "_report_order"
 EXPLICIT_NULLS = {"ignoreNullFields": "false"}
+# A report found to have no more rows than this is read by one task, and then needs no shuffle.
+SHORT_REPORT_ROWS = 100_000
 
 
 class Layout(NamedTuple):
@@ -48,6 +50,33 @@ class Layout(NamedTuple):
         return [f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self.types.items()]
 
 
+class Edition(NamedTuple):
+    """A report's rows, computed once for all targets, and the counts taken on the way.
+
+    ``null_keys[n]`` of its ``size`` rows have a null among their first n columns.
+    """
+
+    layout: Layout
+    rows: DataFrame
+    size: int
+    null_keys: Sequence[int]
+
+    @classmethod
+    def of(cls, layout: Layout, rows: DataFrame) -> Self:
+        counts = {
+            name: F.count_if(any_null(layout.key[: place + 1]))
+            for place, name in enumerate(layout.key)
+        }
+        stored, found = materialise_and_measure(rows, _size=F.count("*"), **counts)
+        if found["_size"] <= SHORT_REPORT_ROWS:
+            stored = stored.coalesce(1)
+        return cls(layout, stored, found["_size"], [0, *(found[name] for name in layout.key)])
+
+
+def any_null(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
+
+
 class TableStore(Protocol):
     """A place with named tables, such as a ``Lake``, a ``Database`` or a ``Connector``."""
 
@@ -74,13 +103,31 @@ class Target:
         store = connector or cls.folder_store(lake.spark, f"{lake.folder}/{cls.kind}")
         return cls(store, **options)
 
-    def publish(self, reports: Mapping[Layout, DataFrame]) -> None:
-        """Replace what is stored of each report, even if the report is now empty."""
-        steps = {layout.name: partial(self.write, layout, rows) for layout, rows in reports.items()}
-        run_together(self.store.spark, steps)
+    def publish(self, reports: Sequence[Edition]) -> DataFrame:
+        """Replace what is stored of each report, even if it is now empty, and return the audit.
+
+        That has per report the rows found in the store, and those lost to a null or repeated key.
+        """
+        given = ", ".join(
+            f"'{one.layout.name}', array({one.size}L, {one.null_keys[len(self.key(one.layout))]}L)"
+            for one in reports
+        )
+        stored = self.write_all(reports).toDF("report", "stored_rows")
+        return stored.withColumn("given", F.expr(f"map({given})[report]")).selectExpr(
+            f"'{self.kind}' AS target",
+            "report",
+            "stored_rows",
+            "given[1] AS null_key_rows",
+            "given[0] - given[1] - stored_rows AS overwritten_rows",
+        )
 
-    def write(self, layout: Layout, rows: DataFrame) -> None:
-        self.store.replace(layout.table, rows.drop(REPORT_ORDER))
+    def write_all(self, reports: Sequence[Edition]) -> DataFrame:
+        """Store the reports, and return each one's name and its number of rows as read back."""
+        steps = {one.layout.name: partial(self.write, one.layout, one.rows) for one in reports}
+        return row_counts(run_together(self.store.spark, steps))
+
+    def write(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        return self.store.replace(layout.table, rows.drop(REPORT_ORDER))
 
     def read(self, layout: Layout) -> DataFrame:
         """What is stored of a report, in the report's own columns."""
@@ -95,24 +142,6 @@ class Target:
         key = self.key(layout)
         return last_per_key(rows.dropna(subset=key), key, REPORT_ORDER, layout.columns[len(key) :])
 
-    def audit(self, reports: Mapping[Layout, DataFrame]) -> DataFrame:
-        """Per report: the rows that are stored, and those lost to a null or a repeated key."""
-        marked = [labels(self.store.spark, "report", (layout.name for layout in reports))]
-        for layout, rows in reports.items():
-            name = f"'{layout.name}' AS report"
-            keyless = " OR ".join(["false", *(f"{key} IS NULL" for key in self.key(layout))])
-            marked.append(rows.selectExpr(name, f"{keyless} AS is_keyless"))
-            marked.append(self.read(layout).selectExpr(name, "true AS is_stored"))
-        return (
-            stack(marked)
-            .groupBy(F.lit(self.kind).alias("target"), "report")
-            .agg(
-                F.expr("count(is_stored) AS stored_rows"),
-                F.expr("count_if(is_keyless) AS null_key_rows"),
-                F.expr("count_if(NOT is_keyless) - count(is_stored) AS overwritten_rows"),
-            )
-        )
-
 
 class RelationalTarget(Target):
     """One table per report, with all its rows."""

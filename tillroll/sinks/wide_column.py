@@ -1,12 +1,12 @@
 """Reports as wide-column tables."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.tables import labels, stack
-from tillroll.sinks.target import EXPLICIT_NULLS, Layout, Target
+from tillroll.operators.tables import labels, no_rows, stack
+from tillroll.sinks.target import EXPLICIT_NULLS, Edition, Layout, Target, any_null
 
 
 def table_definition(layout: Layout) -> str:
@@ -30,21 +30,24 @@ class WideColumnTarget(Target):
     def key(self, layout: Layout) -> list[str]:
         return layout.key
 
-    def publish(self, reports: Mapping[Layout, DataFrame]) -> None:
-        statements = labels(self.store.spark, "statement", map(table_definition, reports))
-        self.store.replace("definitions", statements)
-        super().publish(reports)
-        keyless = (self._keyless(layout, rows) for layout, rows in reports.items())
-        self.store.replace("set_aside", stack(keyless))
+    def write_all(self, reports: Sequence[Edition]) -> DataFrame:
+        spark = self.store.spark
+        statements = (table_definition(one.layout) for one in reports)
+        self.store.replace("definitions", labels(spark, "statement", statements))
+        keyless = [_keyless(one) for one in reports if one.null_keys[-1]]
+        nothing = no_rows(spark, "table_name string, report_row string")
+        self.store.replace("set_aside", stack([nothing, *keyless]))
+        return super().write_all(reports)
 
-    def write(self, layout: Layout, rows: DataFrame) -> None:
+    def write(self, layout: Layout, rows: DataFrame) -> DataFrame:
         table = self.last_rows(layout, rows)
         for position, name in enumerate(layout.key, start=1):
             table = table.withMetadata(name, {"primary_key": position})
-        self.store.replace(layout.table, table)
+        return self.store.replace(layout.table, table)
 
-    def _keyless(self, layout: Layout, rows: DataFrame) -> DataFrame:
-        return rows.where(" OR ".join(f"{name} IS NULL" for name in self.key(layout))).select(
-            F.lit(layout.table).alias("table_name"),
-            F.to_json(F.struct(*layout.columns), EXPLICIT_NULLS).alias("report_row"),
-        )
+
+def _keyless(report: Edition) -> DataFrame:
+    return report.rows.where(any_null(report.layout.key)).select(
+        F.lit(report.layout.table).alias("table_name"),
+        F.to_json(F.struct(*report.layout.columns), EXPLICIT_NULLS).alias("report_row"),
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv import split_records
 from tillroll.workspace import materialise
 
-LINES_PER_BLOCK = 5_000
+LINES_PER_BLOCK = 1_000
 
 _BLOCK = ["file_name", "block"]
+# Spark reads thousands of rows of a row group at once, and here each row is a whole block.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 20}
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -26,7 +28,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The header is a file's first record.
     """
     outcomes = {"if_outside": _outcome(F.lit(False)), "if_inside": _outcome(F.lit(True))}
-    blocks = materialise(_line_blocks(spark, paths).withColumns(outcomes))
+    blocks = materialise(_line_blocks(spark, paths).withColumns(outcomes), **_SHORT_ROW_GROUPS)
     placed = blocks.join(materialise(_starts(blocks.drop("text"))), _BLOCK)
     runs = materialise(
         placed.withColumn("text", F.expr("if(lacks_break, left(text, length(text) - 1), text)"))
@@ -36,7 +38,8 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             "records_before",
             "if(starts_inside, substring(records[0], 2), NULL) AS continuation",
             "slice(records, 1 + int(starts_inside), size(records)) AS records",
-        )
+        ),
+        **_SHORT_ROW_GROUPS,
     )
     return _rejoined(runs)
 

@@ -41,7 +41,7 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, **write_options: object) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read from there.
 
     The table outlives any executor and ends the lineage. Unlike a plain checkpoint it has a true
@@ -49,7 +49,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").options(**write_options).parquet(folder)
     filesystem, written = locate(spark, folder)
     filesystem.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
