@@ -8,6 +8,13 @@ from tests.rough_tables import write_rough_tables
 from tests.support import lowered_thresholds, write_tables
 from tillroll.sources.lake import Lake
 
+# The tests run thousands of tiny queries, whose time goes into compiling and setting up.
+FOR_SHORT_QUERIES = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +25,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config(map=FOR_SHORT_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

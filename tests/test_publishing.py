@@ -5,7 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, run_sql, settings, stopped_at
+from tests.support import (
+    assert_same_rows,
+    csv_text,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    stopped_at,
+    write_files,
+)
 from tillroll.functions.ordering import sort_key
 from tillroll.plans import publishing
 from tillroll.plans.publishing.sql import TRENDS_PER_TARGET
@@ -123,6 +132,15 @@ def test_a_refresh_stops_at_a_failed_stage_and_can_be_run_again(spark, tiny_tabl
     )
 
 
+def test_a_refresh_can_count_the_sales_of_namesakes_once(spark, drop):
+    sale = {"id": 1, "sale_date": "3/5/2024", "sale_total_price": 10, "supplier_name": "Acme"}
+    text = csv_text(*({**sale, "supplier_city": city} for city in ("Lima", "Oslo")))
+    trends = publishing.full_refresh(
+        spark, write_files(drop, {"a.csv": text}), targets=["key_value"], one_fact_per_sale=True
+    )
+    assert rows_of(trends) == [("key_value", 2024, 3, 2, 20.0, None)]
+
+
 def test_an_unknown_target_is_refused_before_anything_is_loaded(spark, tiny_tables, lake):
     with pytest.raises(ValueError, match="spreadsheet"):
         publishing.full_refresh(spark, tiny_tables, lake.folder, ["graph", "spreadsheet"])

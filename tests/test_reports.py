@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, write_tables
-from tillroll.functions.measures import money_sum
+from tillroll.functions.measures import mean_rating, money_sum
 from tillroll.plans import marts, reports
 
 
@@ -19,6 +19,13 @@ def test_money_is_summed_to_the_cent(spark):
     )
 
 
+def test_a_mean_rating_is_exact_for_short_and_long_spellings_together(spark):
+    ratings = [(1, 4.1), (1, 4.11), (2, 1.0), (2, 1.007), (2, 1.008), (2, float("nan")), (3, None)]
+    rated = frame(spark, "product int, rating double", ratings)
+    means = rated.groupBy("product").agg(mean_rating("rating"))
+    assert rows_of(means) == [(1, Decimal("4.11")), (2, Decimal("1.01")), (3, None)]
+
+
 def test_a_tie_in_a_top_list_goes_to_the_smaller_id_and_null_comes_last(spark, tmp_path):
     tables = write_tables(
         tmp_path,

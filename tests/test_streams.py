@@ -14,6 +14,7 @@ from tests.support import (
     run_sql,
     settings,
     stopped_at,
+    write_tables,
 )
 from tillroll import streaming
 from tillroll.schema import SALE_COLUMNS
@@ -96,6 +97,21 @@ def test_a_return_can_push_a_product_off_the_list(spark, tmp_path, lake):
         assert rows_of(best.select("position", "product_id")) == list(enumerate(listed, start=1))
 
 
+def test_a_sale_becomes_one_fact_or_is_parked_whole(spark, tmp_path, lake):
+    tables = write_tables(
+        tmp_path / "tables",
+        dim_store=[{"store_id": number, "store_name": "Listed twice"} for number in (8, 3)],
+        dim_supplier=[{"supplier_id": 5}],
+        flat_sales=[{"store_name": "Listed twice"}, {"store_name": "New", "product_color": "red"}],
+    )
+    found = streaming.stream_fact_lookup(spark, tables, lake.folder, batches=1)
+    assert rows_of(found.select("row_id", "store_id", "supplier_id", "parked")) == [
+        (1, 3, 5, False),
+        (2, None, 5, True),
+    ]
+    assert lake.read("parked_sales").first().product_color == "red"
+
+
 def test_a_second_run_takes_only_the_new_files_of_a_plain_folder(spark, drop, lake):
     # Made-up exports; the last record is cut off on purpose.
     text = csv_text({"sale_total_price": "2.50"}) + '9,"cut off'

@@ -12,15 +12,15 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def money_sum(name: str) -> Column:
-    """``sum`` of a decimal(10,2) column, for groups of many rows, where it is much faster.
+def money_sum(name: str, times: str = "1") -> Column:
+    """``sum(name * times)`` of a decimal(10,2) column, and faster than that over many rows.
 
     Spark would keep a decimal too wide for a machine word, and rebuild it for every row. Here the
-    thousands and the cents below them are added as whole numbers, neither of which can overflow.
+    thousands and the cents below them are added as whole numbers, which hold 10**13 such amounts.
     """
     cents = f"bigint(rint(double({name}) * 100))"
-    exact = f"sum({cents} div 100000) * 1000.00 + sum({cents} % 100000) * 0.01"
-    return F.expr(f"cast({exact} AS decimal(20,2))")
+    thousands, rest = (f"sum(({cents} {part} 100000) * {times})" for part in ("div", "%"))
+    return F.expr(f"cast({thousands} * 1000.00 + {rest} * 0.01 AS decimal(20,2))")
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
@@ -38,11 +38,15 @@ def is_finite(name: str) -> Column:
     return F.abs(name) < float("inf")
 
 
-def exact_rating(name: str) -> Column:
-    """A rating at its shortest decimal spelling (4.1 is exactly 4.1); null unless finite."""
-    return F.col(name).try_cast("decimal(28,18)")
+def mean_rating(name: str) -> Column:
+    """The mean of the finite ratings to two places, halves going up.
 
-
-def mean_rating(rating_sum: Column | str, rating_count: Column | str) -> Column:
-    """The mean of exact ratings to two places, halves going up."""
-    return F.round(F.try_divide(rating_sum, rating_count), 2)
+    A rating counts at its shortest decimal spelling: 4.1 is exactly 4.1. Spelling a double is slow,
+    so it is done only for those that are no whole number of hundredths.
+    """
+    hundredths = f"rint({name} * 100)"
+    is_plain = f"abs({name}) < 100 AND {hundredths} / 100 = {name}"
+    plain = f"if({is_plain}, bigint({hundredths}), NULL)"
+    other = f"if({is_plain}, NULL, try_cast({name} AS decimal(28,18)))"
+    added = f"coalesce(sum({plain}), 0) * 0.01 + coalesce(sum({other}), 0)"
+    return F.expr(f"round(try_divide({added}, count({plain}) + count({other})), 2)")

@@ -107,9 +107,9 @@ def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     them: a second sort could cut elsewhere.
     """
     return materialise(
-        rows.orderBy(*order).select(
+        rows.orderBy(*order).selectExpr(
             "*",
-            F.spark_partition_id().alias("_slice"),
-            (F.monotonically_increasing_id() % _PLACES_PER_SLICE).alias("_place"),
+            "spark_partition_id() AS _slice",
+            f"monotonically_increasing_id() % {_PLACES_PER_SLICE} AS _place",
         )
     )

@@ -39,5 +39,5 @@ def _pick(
     order: Column | str,
     columns: Sequence[str],
 ) -> DataFrame:
-    chosen = choose(F.struct(*columns), order).alias("chosen")
+    chosen = choose(F.expr(f"struct({', '.join(columns)})"), order).alias("chosen")
     return rows.groupBy(*key).agg(chosen).select(*key, "chosen.*")

@@ -14,7 +14,7 @@ from tillroll.operators.tables import ForeignKey, content_digest, require_keys,
 from tillroll.plans.incremental.dimensions import newly_numbered, unknown_ids
 from tillroll.plans.reports import catalogue, totals
 from tillroll.plans.star import dimensions
-from tillroll.plans.star.build import one_fact_per_sale
+from tillroll.plans.star.build import one_fact_per_sale, smallest_ids
 from tillroll.plans.star.stored import Star
 from tillroll.schema import DIMENSION_KEYS, LOADER_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
 from tillroll.sources.keyed_table import KeyedTable
@@ -48,7 +48,7 @@ def append_to_star(flat: DataFrame, lake: Lake, load: str) -> DataFrame:
         attributes = _SURROGATE[name]
         incoming = dimensions.sale_days(flat) if name == "dim_date" else flat.select(*attributes)
         lake.append(name, newly_numbered(incoming, stored, key, attributes))
-        return lake.read(name).groupBy(*attributes).agg(F.min(key).alias(key))
+        return smallest_ids(lake.read(name), key, attributes)
 
     star = run_together(lake.spark, {name: partial(extend, name) for name in DIMENSION_KEYS})
     facts = lake.append("fact_sales", one_fact_per_sale(flat, star), load)

@@ -62,7 +62,7 @@ def _extend(raw: DataFrame, lake: Lake, name: str) -> DataFrame:
 
 def _append_sales(raw: DataFrame, lake: Lake, load: str) -> DataFrame:
     """The load's own sales, as stored by this run or by an earlier one."""
-    if load in lake.batches("sale"):
+    if lake.has_batch("sale", load):
         return lake.read_batch("sale", load)
     sales = tables.sales(raw, start=next_id(_stored(lake, "sale"), "sale_id"))
     return lake.append("sale", sales, load)

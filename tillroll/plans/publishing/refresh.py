@@ -9,7 +9,7 @@ from tillroll.operators.tables import row_counts, stack
 from tillroll.plans.ingest.typed_load import load_typed
 from tillroll.plans.publishing.jobs import choose_targets, publish
 from tillroll.plans.reports import catalogue
-from tillroll.plans.star.build import build_star
+from tillroll.plans.star.build import build_exact_star, build_star
 from tillroll.plans.star.stored import Star
 from tillroll.sinks import TARGETS, Target
 from tillroll.sources.drop_folder import read_drop_folder
@@ -23,18 +23,20 @@ def full_refresh(
     source: str,
     output: str | None = None,
     targets: Sequence[str | Target] = tuple(TARGETS),
+    one_fact_per_sale: bool = False,
 ) -> DataFrame:
     """Load a drop folder, build the star and publish the fourteen reports to all ``targets``.
 
     The first stage that fails stops the run. Each stage replaces its tables from the stored ones
     before it, so a restart is always safe. Row counts go to ``refresh_counts`` and
     ``publishing_audit``. Returns the monthly trends as read back from each target.
+    The star is that of ``star_build``, or with ``one_fact_per_sale`` one that multiplies no sales.
     """
     lake = Lake.for_output(spark, output, "full_refresh")
     chosen = choose_targets(targets, lake)
 
     flat = load_typed(read_drop_folder(spark, source), lake)
-    star = build_star(flat, lake)
+    star = build_exact_star(flat, lake) if one_fact_per_sale else build_star(flat, lake)
     lake.replace("refresh_counts", row_counts({"flat_sales": flat, **star}))
     log.info("the star is built")
     lake.replace("publishing_audit", publish(Star(lake), chosen))

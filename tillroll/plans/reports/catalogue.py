@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import money_sum, ratio
 from tillroll.functions.ordering import sort_key
 from tillroll.plans.reports.totals import (
     Totals,
@@ -223,25 +224,18 @@ def stores_by_location(totals: Totals) -> DataFrame:
 )
 def top_suppliers(totals: Totals) -> DataFrame:
     """Counting distinct sale numbers shuffles them, so it is done for the winners alone."""
-    winners = (
-        totals.get(per_supplier)
-        .orderBy(sort_key("-revenue", "supplier_id"))
-        .limit(_TOP_SUPPLIERS)
-        .selectExpr(
-            "supplier_id",
-            "supplier_name",
-            "supplier_country",
-            "supplier_city",
-            "revenue AS total_revenue",
-            f"{_MEAN_UNIT_PRICE} AS avg_product_price",
+    ranked = totals.get(per_supplier).orderBy(sort_key("-revenue", "supplier_id"))
+    winners = ranked.limit(_TOP_SUPPLIERS).select("supplier_id")
+    figures = (
+        totals.star.facts.join(F.broadcast(winners), "supplier_id")
+        .groupBy("supplier_id")
+        .agg(
+            money_sum("revenue").alias("total_revenue"),
+            F.count_distinct("transaction_id").alias("total_sales"),
+            F.avg(ratio("revenue", "quantity")).alias("avg_product_price"),
         )
     )
-    return (
-        totals.star.facts.select("supplier_id", "transaction_id")
-        .join(F.broadcast(winners), "supplier_id")
-        .groupBy(*winners.columns)
-        .agg(F.count_distinct("transaction_id").alias("total_sales"))
-    )
+    return totals.star.suppliers.join(F.broadcast(figures), "supplier_id")
 
 
 @report(

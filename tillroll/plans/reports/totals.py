@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import exact_rating, is_finite, mean_rating, money_sum, ratio
+from tillroll.functions.measures import is_finite, mean_rating, money_sum, ratio
 from tillroll.operators.lookup import Lookup, lookup
 from tillroll.plans.star.stored import Star
 from tillroll.workspace import materialise, run_together
@@ -35,8 +35,7 @@ def added_up(*more: str) -> list[Column]:
 
 
 def average_rating() -> Column:
-    rating = exact_rating("review_rating")
-    return mean_rating(F.sum(rating), F.count(rating)).alias("avg_rating")
+    return mean_rating("review_rating").alias("avg_rating")
 
 
 def per_product(star: Star) -> DataFrame:
@@ -57,7 +56,7 @@ def per_category(star: Star) -> DataFrame:
         star.facts_with(Lookup(categories, ["product_id"], "inner"))
         .groupBy("product_category")
         .agg(
-            F.expr("sum(revenue * count) AS total_revenue"),
+            money_sum("revenue", times="count").alias("total_revenue"),
             F.expr("sum(quantity * count) AS total_quantity"),
             F.count_distinct("transaction_id").alias("sales_count"),
         )

@@ -4,7 +4,7 @@ The dimensions are stored first and the fact is made from the stored ones, so th
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,11 @@ _MEASURES = (
 OWN_FACT_COLUMNS = (*_NATURAL_IDS, *_MEASURES)
 
 
+def smallest_ids(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One id per description, so that a stored dimension which repeats one multiplies no sale."""
+    return dimension.groupBy(*attributes).agg(F.min(key).alias(key))
+
+
 def facts_by_supplier_name(flat: DataFrame, star: Mapping[str, DataFrame]) -> DataFrame:
     """One fact per raw row and supplier of its name, so a shared name multiplies the sale.
 

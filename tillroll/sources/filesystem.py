@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asking for the class by its whole name takes one call to the JVM, not one for each package.
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

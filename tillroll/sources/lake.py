@@ -57,6 +57,9 @@ class Lake:
             or bool(self.batches(name))
         )
 
+    def has_batch(self, name: str, batch: str | int) -> bool:
+        return is_finished(self.spark, self._batch_folder(name, batch))
+
     def batches(self, name: str) -> list[str]:
         """The names of the batches appended since the table was last replaced or swapped."""
         return finished_subfolders(self.spark, self._current(name), BATCH)

@@ -1,6 +1,6 @@
 """Streams that pass single records on: ingesting them, dropping repeats and making facts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tillroll.functions.measures import total
 from tillroll.functions.parsing import declared, sale_day
 from tillroll.operators.lookup import Lookup, lookup_all
 from tillroll.operators.tables import stack
-from tillroll.plans.star.build import OWN_FACT_COLUMNS
+from tillroll.plans.star.build import OWN_FACT_COLUMNS, smallest_ids
 from tillroll.plans.star.stored import Star
 from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
 from tillroll.sources.drop_folder import IS_CSV, data_records, file_pieces
@@ -94,9 +94,12 @@ def looked_up_facts(sales: DataFrame, star: Star) -> DataFrame:
         ids = dimension.selectExpr(f"{kind}_id AS sale_{kind}_id", f"true AS {kind}_known")
         return Lookup(ids.distinct(), [f"sale_{kind}_id"])
 
+    def described(dimension: DataFrame, key: str, attributes: Sequence[str]) -> Lookup:
+        return Lookup(smallest_ids(dimension, key, attributes), attributes, nulls_match=True)
+
     lookups = [
-        Lookup(star.suppliers, SUPPLIER_ATTRIBUTES, nulls_match=True),
-        Lookup(star.stores, STORE_ATTRIBUTES, nulls_match=True),
+        described(star.suppliers, "supplier_id", SUPPLIER_ATTRIBUTES),
+        described(star.stores, "store_id", STORE_ATTRIBUTES),
         known(star.customers, "customer"),
         known(star.products, "product"),
     ]

@@ -109,7 +109,7 @@ class Stream:
 
     def _store_once(self, rows: DataFrame, batch: int, store: StoreBatch) -> None:
         """A batch that is stored already is still computed: only then does Spark save its state."""
-        if str(batch) in self.lake.batches(self.table):
+        if self.lake.has_batch(self.table, batch):
             rows.write.format("noop").mode("overwrite").save()
         else:
             store(rows, batch)
