@@ -71,7 +71,12 @@ def join_matching_nulls(
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimiser expects the rows to have."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def salt_budget(spark: SparkSession) -> int:
