@@ -4,20 +4,78 @@ The folder holds ``documents``, ``embeddings``, ``benchmark`` and ``labels`` as
 Where an operator returns texts or files, the query gives their sizes and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, mixing, token_files
+from tillroll.llm import (
+    decontamination,
+    language,
+    likelihood,
+    mixing,
+    near_copies,
+    neighbours,
+    quality,
+    repeats,
+    surrogates,
+    token_files,
+)
+from tillroll.llm.byte_network import ByteNetwork
 from tillroll.llm.corpus import tokenizer_file
+from tillroll.llm.lattice import PieceModel
+from tillroll.session import settings_under
 from tillroll.workspace import fresh_folder
 
 MIX = {"weights": mixing.weights_in_turn([5, 2, 1]), "volume": 1.5, "max_copies": 2}
+QUALITY_THRESHOLD = 0.3
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document, by which learners hold some out: its id's CRC-32 modulo ``folds``."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def lattice_likelihood(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability over all subword segmentations, and by word counts."""
+    model = PieceModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    documents = table(spark, source, "documents")
+    return likelihood.score_likelihood(documents, model, training=fold("doc_id", 7) != 2)
+
+
+def tree_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 with the largest inner product."""
+    index = neighbours.build_index(table(spark, source, "embeddings"))
+    return neighbours.nearest_neighbours(index, F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_id(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, by character models learned from four fifths of the documents."""
+    documents = table(spark, source, "documents")
+    model = language.fit_language_model(documents.where(fold("doc_id", 5) != 0))
+    return language.identify_language(documents, model).select(
+        "document.doc_id", _held_out(), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without all 200-byte strings that occur twice in the corpus."""
+    return repeats.remove_repeats(table(spark, source, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class and number of links, by five-word shingles at a similarity of 0.8."""
+    return near_copies.join_similar(table(spark, source, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the words that lie in 13-word windows of benchmark items, and those items."""
     found = decontamination.find_contamination(
@@ -54,3 +112,28 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def pii_surrogates(spark: SparkSession, source: str) -> DataFrame:
+    """Each text with surrogates for its personal data, keyed by ``spark.tillroll.pii.secret``."""
+    key = settings_under(spark, "pii").get("secret")
+    replaced = surrogates.replace_personal_data(table(spark, source, "documents"), key)
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability of being of good quality, by a network over its bytes."""
+    scored = quality.score_quality(table(spark, source, "documents"), quality_model(spark, source))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("document.doc_id", _held_out(), "score", predicted)
+
+
+def quality_model(spark: SparkSession, source: str) -> ByteNetwork:
+    """The network that four fifths of the folder's labels teach."""
+    labels = table(spark, source, "labels").where(fold("doc_id", 5) != 0)
+    return quality.fit_quality_model(table(spark, source, "documents"), labels)
+
+
+def _held_out() -> Column:
+    """Whether a classifier was kept from a document, as it is from any without an id."""
+    return F.coalesce(fold("document.doc_id", 5) == 0, F.lit(True)).alias("held_out")
