@@ -8,7 +8,7 @@ from tests.support import settings
 from tillroll.plans import marts, quality, reports
 from tillroll.plans.ingest.typed_load import typed_rows
 from tillroll.plans.warehouse.typed import with_declared_types
-from tillroll.session import LARGEST_METHOD
+from tillroll.session import FOR_WIDE_ROWS, unless_set
 from tillroll.sources.drop_folder import file_pieces, read_drop_folder
 from tillroll.sources.lake import Lake
 
@@ -63,8 +63,11 @@ def test_the_large_table_is_scanned_once(spark, tiny_tables, plan_of, job, table
     assert plan_of(job(spark, tiny_tables)).count(f"{table}.parquet") == 1
 
 
-def test_the_limit_on_generated_methods_yields_to_the_sessions_own(spark, tmp_path):
-    name, limit = LARGEST_METHOD
-    assert Lake(spark, tmp_path).spark.conf.get(name) == limit
-    with settings(spark, {name: "20000"}):
-        assert Lake(spark, tmp_path).spark.conf.get(name) == "20000"
+def test_the_limit_on_generated_methods_is_borrowed_and_yields_to_the_sessions_own(spark, lake):
+    ((name, limit),) = FOR_WIDE_ROWS.items()
+    with unless_set(spark, FOR_WIDE_ROWS):
+        lake.replace("numbers", spark.range(1))
+        assert spark.conf.get(name) == limit
+    assert spark.conf.get(name, None) is None
+    with settings(spark, {name: "20000"}), unless_set(spark, FOR_WIDE_ROWS):
+        assert spark.conf.get(name) == "20000"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import Lookup, lookup, lookup_all
-from tillroll.workspace import materialise_and_measure
+from tillroll.workspace import discard, materialise_and_measure
 
 
 def group_by_shared_tokens(holders: DataFrame) -> DataFrame:
@@ -30,11 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     moving = links.select(
         F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), F.lit(True).alias("moved")
     )
+    edges = None
     while True:
-        merged = moving.where("high > low").groupBy("high", "low")
+        merged, earlier = moving.where("high > low").groupBy("high", "low"), edges
         edges, seen = materialise_and_measure(
             merged.agg(F.bool_or("moved").alias("moved")), moved=F.bool_or("moved")
         )
+        if earlier is not None:
+            discard(earlier)
         if not seen["moved"]:
             return edges.selectExpr("high AS node", "low AS root")
         moving = _towards_roots(edges.drop("moved"))

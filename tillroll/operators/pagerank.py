@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import lookup
 from tillroll.operators.tables import stack
-from tillroll.workspace import materialise, materialise_and_measure
+from tillroll.workspace import discard, materialise, materialise_and_measure
 
 NEIGHBOURS_PER_PART = 5_000
 ITERATIONS_PER_CHECKPOINT = 5
@@ -36,7 +36,7 @@ def bipartite_pagerank(links: DataFrame, iterations: int, damping: float = 0.85)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     received = (1 - damping) * even_share + damping * F.sum("share")
 
-    scores = nodes.withColumn("score", F.lit(even_share))
+    scores = stored = nodes.withColumn("score", F.lit(even_share))
     for iteration in range(1, iterations + 1):
         offered = scores.select(*_NODE, every_part, F.expr("score / degree AS share"))
         shares = offered.join(neighbours, [*_NODE, "part"]).selectExpr(
@@ -49,4 +49,6 @@ def bipartite_pagerank(links: DataFrame, iterations: int, damping: float = 0.85)
         )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialise(scores)
+            discard(stored)
+            stored = scores
     return scores

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,10 +46,15 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return everything.groupBy("table_name").agg(F.count("is_row").alias("row_count"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all a row's values that also tells in which columns its nulls are."""
+    names = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+    return F.expr(f"xxhash64({names})")
+
+
 def content_digest(rows: DataFrame) -> tuple[int, int]:
     """The number of rows and a checksum of their values that ignores their order."""
-    nulls = (F.isnull(name) for name in rows.columns)
-    checksum = F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(38,0)"))
+    checksum = F.sum(row_hash(rows).cast("decimal(38,0)"))
     count, digest = rows.agg(F.count("*"), checksum).first()
     return count, int(digest or 0)
 

@@ -1,12 +1,18 @@
 """The command line's Spark session, and the settings that jobs take from any session."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 # Spark fuses a stage over fifty columns into one method of more than 8,000 bytes, and the JVM only
 # ever interprets such a method. With this limit, Spark uses several small ones instead.
-LARGEST_METHOD = ("spark.sql.codegen.hugeMethodLimit", "8000")
+FOR_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
 
 
 def build_session(
@@ -16,14 +22,33 @@ def build_session(
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=FOR_WIDE_ROWS | dict(settings or {})).getOrCreate()
+
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings on which the session has no opinion, and take them back afterwards.
 
-def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Apply ``LARGEST_METHOD`` unless the session has its own value. It changes no result."""
-    name, limit = LARGEST_METHOD
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, limit)
+    Blocks may overlap in several threads; the last one to end takes a setting back.
+    """
+    with _borrowing:
+        borrowed = [
+            name
+            for name in settings
+            if _borrowers[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in borrowed:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:

@@ -1,8 +1,9 @@
 """Paths on whatever file system the cluster uses: HDFS, an object store or a mounted disk."""
 
+import re
 from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -22,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
+def is_same_folder(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings name the same place."""
+    places = (locate(spark, str(path)) for path in (one, other))
+    return len({filesystem.makeQualified(path).toString() for filesystem, path in places}) == 1
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -38,3 +45,34 @@ def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[s
     """What follows ``prefix`` in the names of the subfolders whose write ran to its end."""
     markers = matching_paths(spark, f"{folder}/{prefix}*/_SUCCESS")
     return [marker.parent.name.removeprefix(prefix) for marker in markers]
+
+
+def literal(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if it exists."""
+    filesystem, located = locate(spark, path)
+    if not filesystem.exists(located):
+        return None
+    stream = filesystem.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    filesystem, located = locate(spark, path)
+    stream = filesystem.create(located)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def scanned_files(rows: DataFrame):
+    """The addresses of the files behind the rows, as a Scala sequence that stays in the JVM."""
+    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toVector()

@@ -1,37 +1,67 @@
 """A folder of Parquet tables, with writes that are safe to repeat after a stop."""
 
+import json
 import logging
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.errors import DataCheckError, require_equal
+from tillroll.operators.lookup import estimated_bytes
 from tillroll.schema import STAR_SCHEMAS
-from tillroll.session import tune_for_wide_rows
-from tillroll.sources.filesystem import finished_subfolders, is_file, is_finished, matching_paths
+from tillroll.session import FOR_WIDE_ROWS, unless_set
+from tillroll.sources.filesystem import (
+    exists,
+    finished_subfolders,
+    is_file,
+    is_finished,
+    locate,
+    matching_paths,
+    read_note,
+    scanned_files,
+    write_note,
+)
 from tillroll.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch-"
 VERSION = "version-"
+COMPACTION_NOTE = "_compaction.json"
+
+
+class Footprint(NamedTuple):
+    """How many data files some rows lie in, and their size."""
+
+    files: int
+    bytes: int
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "Footprint":
+        return cls(scanned_files(stored).size(), estimated_bytes(stored))
 
 
 class Lake:
     """Tables stored as ``<folder>/<name>.parquet``, so one job's output is the next one's source.
 
-    ``append`` and ``swap`` write to subfolders of a table, which count only once Spark has marked
-    them as finished. A stop therefore leaves the table as it was before the write.
+    ``append``, ``swap`` and ``compact`` write to subfolders of a table, which count only once they
+    are marked as finished. A stop therefore leaves the table as it was before the write. After a
+    stop in ``replace``, reading the table fails until it has been replaced.
     One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        tune_for_wide_rows(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._written: dict[str, StructType] = {}
+        self._own_batches: set[str] = set()
+        self._rewriting: set[str] = set()
 
     @classmethod
     def for_output(cls, spark: SparkSession, output: str | None, job: str) -> "Lake":
@@ -51,49 +81,86 @@ class Lake:
     def has(self, name: str) -> bool:
         """Whether any write to the table has finished."""
         current = self._current(name)
-        return (
+        return not self._is_half_written(name) and (
             is_file(self.spark, current)
             or is_finished(self.spark, current)
             or bool(self.batches(name))
         )
 
     def has_batch(self, name: str, batch: str | int) -> bool:
-        return is_finished(self.spark, self._batch_folder(name, batch))
+        """Whether the batch was appended since the table was last replaced or swapped."""
+        if is_finished(self.spark, self._batch_folder(name, batch)):
+            return True
+        return str(batch) in self._compaction(self._current(name))["batches"]
 
     def batches(self, name: str) -> list[str]:
-        """The names of the batches appended since the table was last replaced or swapped."""
+        """The batches appended since the table was last replaced, swapped or compacted."""
         return finished_subfolders(self.spark, self._current(name), BATCH)
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table, appended batches included."""
+    def version(self, name: str) -> int:
+        """How often the table was swapped or compacted since it was last replaced."""
+        return max(map(int, finished_subfolders(self.spark, self.path(name), VERSION)), default=0)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders whose own files make up the table now."""
+        if self._is_half_written(name):
+            raise DataCheckError(f"{self.path(name)} is half written: run its job again")
         current = self._current(name)
         batches = finished_subfolders(self.spark, current, BATCH)
-        return self._scan(name, current, *(f"{current}/{BATCH}{batch}" for batch in batches))
+        kept = (self.path(name) + folder for folder in self._compaction(current)["kept"])
+        return [current, *(f"{current}/{BATCH}{batch}" for batch in batches), *kept]
+
+    def read(self, name: str) -> DataFrame:
+        """The whole table, appended batches included."""
+        return self._scan(name, *self.folders(name))
 
-    def read_batch(self, name: str, batch: str | int) -> DataFrame:
-        return self._scan(name, self._batch_folder(name, batch))
+    def read_batch(self, name: str, *batches: str | int) -> DataFrame:
+        """Some of the table's ``batches``, with all the columns that they were written with."""
+        return self.spark.read.parquet(*(self._batch_folder(name, batch) for batch in batches))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite the table and return it as stored."""
-        return self._write(name, rows, self.path(name), partition_by)
+        with self.rewriting(name):
+            return self._write(name, rows, self.path(name), partition_by)
+
+    @contextmanager
+    def rewriting(self, *names: str) -> Iterator[None]:
+        """Keep others from reading any of these tables until the block has run to its end."""
+        own = set(names) - self._rewriting
+        for name in own:
+            write_note(self.spark, self._warning(name))
+        self._rewriting |= own
+        try:
+            yield
+        finally:
+            self._rewriting -= own
+        for name in own:
+            filesystem, warning = locate(self.spark, self._warning(name))
+            filesystem.delete(warning, False)
 
     def seed(self, name: str, origin: "Lake") -> DataFrame:
         """Copy the table from another lake unless this one has it, and return it as stored.
 
         The copy is a new version, so it can do no harm if both lakes prove to be the same folder.
         """
-        if self.folder == origin.folder or self.has(name):
+        if self.folder == origin.folder or self.has(name) or self._is_half_written(name):
             return self.read(name)
         return self.swap(name, origin.read(name))
 
     def append(self, name: str, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
-        """Add a batch of rows and return it as stored; a named batch is added only once."""
+        """Add a batch of rows and return it as stored; a named batch is added only once.
+
+        A batch that a compaction has merged with others is returned without rows.
+        """
         if batch is None:
-            taken = self.batches(name)
+            taken = {*self.batches(name), *self._compaction(self._current(name))["batches"]}
             batch = next(number for number in count(1) if str(number) not in taken)
         folder = self._batch_folder(name, batch)
         if is_finished(self.spark, folder):
             return self.spark.read.schema(rows.schema).parquet(folder)
+        if self.has_batch(name, batch):
+            return rows.limit(0)
+        self._own_batches.add(folder)
         return self._write(name, rows, folder)
 
     def swap(self, name: str, rows: DataFrame) -> DataFrame:
@@ -101,31 +168,82 @@ class Lake:
 
         Earlier versions stay in place for readers that are still at work on them.
         """
-        folder = f"{self.path(name)}/{VERSION}{self._version(name) + 1}"
-        return self._write(name, rows, folder)
+        return self._write(name, rows, self._next_version(name))
 
-    def _version(self, name: str) -> int:
-        return max(map(int, finished_subfolders(self.spark, self.path(name), VERSION)), default=0)
+    def compact(self, name: str, target_bytes: int) -> list[str]:
+        """Merge small files into ones of about ``target_bytes``; return the folders they were in.
+
+        A folder whose files have half that size on average stays part of the table as it is. The
+        new files count only once their rows are verified, and the names of all batches stay known.
+        """
+        found = {folder: Footprint.of(self._scan(name, folder)) for folder in self._filled(name)}
+        small = [one for one, size in found.items() if 2 * size.bytes < size.files * target_bytes]
+        if sum(found[folder].files for folder in small) < 2:
+            return []
+        note = {
+            "batches": [*self._compaction(self._current(name))["batches"], *self.batches(name)],
+            "kept": [one.removeprefix(self.path(name)) for one in found.keys() - set(small)],
+        }
+        rows, version = self._scan(name, *small), self._next_version(name)
+        files = math.ceil(sum(found[folder].bytes for folder in small) / target_bytes)
+        merged = self._write(name, rows.repartition(files), version, (), False)
+        require_equal(f"rows of {name} after compaction", rows.count(), merged.count())
+        write_note(self.spark, f"{version}/{COMPACTION_NOTE}", json.dumps(note))
+        write_note(self.spark, f"{version}/_SUCCESS")
+        return small
+
+    def remove_own_merged_batches(self, name: str) -> None:
+        """Remove the batches that this very object appended and that are no longer in the table."""
+        in_use = set(self.folders(name))
+        for folder in self._own_batches - in_use:
+            if folder.startswith(f"{self.path(name)}/"):
+                filesystem, written = locate(self.spark, folder)
+                filesystem.delete(written, True)
+                self._own_batches.remove(folder)
+
+    def _filled(self, name: str) -> list[str]:
+        folders = self.folders(name)
+        return [folder for folder in folders if matching_paths(self.spark, f"{folder}/*.parquet")]
+
+    def _warning(self, name: str) -> str:
+        return f"{self.folder}/_{name}.unfinished"
+
+    def _is_half_written(self, name: str) -> bool:
+        return name not in self._rewriting and exists(self.spark, self._warning(name))
+
+    def _compaction(self, version: str) -> dict[str, list[str]]:
+        """The batches that a version stands for, and the earlier folders that it still uses."""
+        note = read_note(self.spark, f"{version}/{COMPACTION_NOTE}") if VERSION in version else None
+        return json.loads(note) if note else {"batches": [], "kept": []}
 
     def _current(self, name: str) -> str:
-        version = self._version(name)
+        version = self.version(name)
         return f"{self.path(name)}/{VERSION}{version}" if version else self.path(name)
 
+    def _next_version(self, name: str) -> str:
+        return f"{self.path(name)}/{VERSION}{self.version(name) + 1}"
+
     def _batch_folder(self, name: str, batch: str | int) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch)):
             raise ValueError(f"batch name {batch!r} may hold only letters, digits, '_', '.', '-'")
         return f"{self._current(name)}/{BATCH}{batch}"
 
     def _write(
-        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        finish: bool = True,
     ) -> DataFrame:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .parquet(folder)
-        )
+        with unless_set(rows.sparkSession, FOR_WIDE_ROWS):
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
+                .partitionBy(*partition_by)
+                .parquet(folder)
+            )
         self._written[name] = rows.schema
         return self.spark.read.schema(rows.schema).parquet(folder)
 

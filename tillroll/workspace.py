@@ -2,19 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillroll.session import FOR_WIDE_ROWS, unless_set
 from tillroll.sources.filesystem import locate
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps_of_block: ContextVar[list[DataFrame]] = ContextVar("steps_of_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -45,14 +52,40 @@ def materialise(rows: DataFrame, **write_options: object) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read from there.
 
     The table outlives any executor and ends the lineage. Unlike a plain checkpoint it has a true
-    size, so later joins are planned on facts. It is removed when the application exits.
+    size, so later joins are planned on facts. It is removed by ``discard``, at the end of a
+    ``temporary_steps`` block, or else when the application exits.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    rows.write.mode("errorifexists").options(**write_options).parquet(folder)
+    with unless_set(spark, FOR_WIDE_ROWS):
+        rows.write.mode("errorifexists").options(**write_options).parquet(folder)
     filesystem, written = locate(spark, folder)
     filesystem.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[step] = folder
+    _steps_of_block.get([]).append(step)
+    return step
+
+
+def discard(step: DataFrame) -> None:
+    """Remove a table that ``materialise`` returned. Any other DataFrame is left alone."""
+    if folder := _step_folders.pop(step, None):
+        filesystem, written = locate(step.sparkSession, folder)
+        filesystem.cancelDeleteOnExit(written)
+        filesystem.delete(written, True)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove all that is materialised inside the block, whose results must be stored by its end."""
+    steps: list[DataFrame] = []
+    outer = _steps_of_block.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(outer)
+        for step in steps:
+            discard(step)
 
 
 def materialise_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -72,7 +105,7 @@ def run_together(
     pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
     try:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}
