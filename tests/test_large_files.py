@@ -18,7 +18,7 @@ from tests.support import (
 from tillroll import streaming
 from tillroll.plans import ingest
 from tillroll.sources import drop_folder, large_files
-from tillroll.sources.drop_folder import data_records, file_pieces, read_drop_folder
+from tillroll.sources.drop_folder import data_records, file_pieces, fingerprints, read_drop_folder
 
 
 @pytest.fixture(autouse=True)
@@ -86,3 +86,14 @@ def test_a_stream_takes_large_files_too(spark, drop):
     folder = write_files(drop, {"a.csv": csv_text(*sales) + "short\n", "b.csv": "id\n1\n"})
     ingested = streaming.stream_csv_ingest(spark, folder, batches=1)
     assert rows_of(ingested) == [("a.csv", 10, 1, 15.0), ("b.csv", 0, 1, 0.0)]
+
+
+def test_a_fingerprint_goes_by_the_bytes_alone_at_any_size(spark, drop, monkeypatch):
+    text = "id\n" + "1\n" * 20
+    variants = [text, text.replace("\n", "\r\n"), text[:-1], text + "\n" * 3, "\ufeff" + text]
+    folder = write_files(drop, {f"{number}.csv": one for number, one in enumerate(variants)})
+    as_large = rows_of(fingerprints(read_drop_folder(spark, folder)))
+    assert len({fingerprint for _, _, fingerprint in as_large}) == len(variants)
+    monkeypatch.setattr(drop_folder, "MAX_WHOLE_FILE_BYTES", 1_000)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert rows_of(fingerprints(read_drop_folder(spark, folder))) == as_large

@@ -12,3 +12,8 @@ def folded(name: str) -> Column:
 def digits(name: str) -> Column:
     """The digits of a phone number alone; null if it has none."""
     return F.nullif(F.regexp_replace(name, "[^0-9]+", ""), F.lit(""))
+
+
+def as_bytes(name: str) -> Column:
+    """The text with one character for each byte, so that even invalid UTF-8 stays distinct."""
+    return F.decode(F.col(name).cast("binary"), "ISO-8859-1")

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import DataCheckError
 from tillroll.functions.parsing import type_name, type_width
+from tillroll.operators.tables import stack
 from tillroll.sources.drop_folder import (
     data_records,
     file_pieces,
@@ -16,8 +16,8 @@ from tillroll.sources.drop_folder import (
 )
 from tillroll.sources.lake import Lake
 
-# More distinct header names than this mean that the files have no headers at all.
-MAX_COLUMNS = 2_000
+DOUBLE_DIGITS = 15
+DECIMAL_DIGITS = 38
 
 _OWN_COLUMNS = ("file_name", "record_number", "extra_fields")
 
@@ -39,23 +39,38 @@ class InferredColumn(NamedTuple):
 
 
 def infer_layout(pieces: DataFrame) -> list[InferredColumn]:
-    """The columns of all files with records, each with the narrowest type that holds its values.
+    """The columns that any header names, each with the narrowest type that holds its values.
 
-    Every value has a say, not a sample and not one file, so the later cast cannot fail.
+    Every value has a say, not a sample and not one file, so the later cast cannot fail. Numbers
+    with more digits than a double keeps become decimals, or else stay text.
     """
-    records = data_records(pieces.withColumn("headings", F.expr(_HEADINGS)), "headings")
-    values = records.select(
-        F.posexplode(F.arrays_zip("headings", "fields")).alias("place", "cell")
-    ).selectExpr("place", "cell.headings.*", "cell.fields AS value")
+    headed = pieces.withColumn("headings", F.expr(_HEADINGS))
+    named = headed.select(F.posexplode("headings").alias("place", "own")).select("own.*", "place")
+    values = (
+        data_records(headed, "headings")
+        .selectExpr("inline(arrays_zip(headings, fields))")
+        .select("headings.*", "fields", type_width("fields").alias("width"))
+        .selectExpr(
+            "name",
+            "repeat",
+            "width",
+            "if(width < 3, split(trim(LEADING ' +-0' FROM rtrim(fields)), r'\\.'), NULL) AS digits",
+        )
+    )
+    whole, places = (f"coalesce(max(length(get(digits, {part}))), 0)" for part in (0, 1))
+    exact = f"""
+        CASE WHEN max(width) <> 2 OR {whole} + {places} <= {DOUBLE_DIGITS} THEN NULL
+             WHEN {whole} + {places} > {DECIMAL_DIGITS} THEN 'string'
+             ELSE concat('decimal({DECIMAL_DIGITS},', {places}, ')') END
+    """
+    narrowest = F.coalesce(F.expr(exact), type_name(F.max("width")))
     found = (
-        values.where("name IS NOT NULL")
+        stack([named, values.where("name IS NOT NULL")])
         .groupBy("name", "repeat")
-        .agg(F.avg("place").alias("place"), type_name(F.max(type_width("value"))).alias("type"))
+        .agg(F.avg("place").alias("place"), narrowest.alias("type"))
         .orderBy("place", "name", "repeat")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise DataCheckError(f"the files' headers name more than {MAX_COLUMNS} columns")
     taken = set(_OWN_COLUMNS)
     return [
         InferredColumn(_claim_name(row.name, taken), row.type or "string", row.name, row.repeat)

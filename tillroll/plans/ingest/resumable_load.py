@@ -3,7 +3,8 @@
 A run appends one batch, under the run's number, to each of four tables: ``claimed_files`` fixes
 which files it handles, ``refused_files`` and ``staged_sales`` take the outcome, and ``load_ledger``
 closes the run. A run that stopped is taken up again under its number, with the same files, and
-skips the batches it has finished.
+skips the batches it has finished. A stream may fill the same raw table: the batches of the two have
+different names, and neither loads a file whose rows the other has stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ from tillroll.operators.tables import stack
 from tillroll.plans.ingest.text_load import accepted_rows, refused_files
 from tillroll.sources.drop_folder import IS_CSV, file_pieces, fingerprints, read_drop_folder
 from tillroll.sources.lake import Lake
-from tillroll.workspace import materialise
+from tillroll.workspace import materialise, temporary_steps
 
+WRITER = "resume-"
 
+
+@temporary_steps()
 def load_new_files(files: DataFrame, lake: Lake, until: str | None = None) -> None:
     """Handle the files that the ledger lacks, or only those that arrived by ``until``."""
     closed = len(lake.batches("load_ledger"))
@@ -27,7 +31,7 @@ def load_new_files(files: DataFrame, lake: Lake, until: str | None = None) -> No
     if until is not None:
         files = files.where(F.col("arrived_at") <= F.lit(until).cast("timestamp_ntz"))
     oldest = _unhandled(files, ledger).agg(F.min("arrived_at").cast("string")).first()[0]
-    if oldest is None:
+    if oldest is None and closed:
         return
     # This filter reaches the scan, so the text of files handled long ago is not read again.
     recent = files.where(F.col("arrived_at") >= F.lit(oldest).cast("timestamp_ntz"))
@@ -35,6 +39,24 @@ def load_new_files(files: DataFrame, lake: Lake, until: str | None = None) -> No
     _finish_run(recent, claimed, lake, closed + 1)
 
 
+def instalments(files: DataFrame, lake: Lake, runs: int) -> list[str | None]:
+    """The times of arrival that cut the files not yet handled into ``runs`` shares; last, none."""
+    backlog = _unhandled(files, lake.read("load_ledger") if lake.has("load_ledger") else None)
+    shares = [(run + 1) / runs for run in range(runs)]
+    ends = backlog.agg(F.percentile_approx("arrived_at", shares).cast("array<string>")).first()[0]
+    return [*(ends or [])[:-1], None]
+
+
+def not_stored_by_others(files: DataFrame, lake: Lake, writer: str) -> DataFrame:
+    """The files whose rows are in no batch of the raw table that another writer appended."""
+    others = [batch for batch in lake.batches("staged_sales") if not batch.startswith(writer)]
+    if not others:
+        return files
+    stored = lake.read_batch("staged_sales", *others).select("source_file", "loaded_at").distinct()
+    listing = ["file_name", "arrived_at"]
+    return files.join(materialise(stored.toDF(*listing)), listing, "left_anti")
+
+
 def ledger_with_row_counts(lake: Lake) -> DataFrame:
     """Each handled file's status, and how many rows of the raw table come from it."""
     stored = lake.read("staged_sales").groupBy(F.col("source_file").alias("file_name")).count()
@@ -55,12 +77,8 @@ def csv_load_resume(
     """
     files = read_drop_folder(spark, source)
     lake = Lake.for_output(spark, output, "csv_load_resume")
-    shares = [(run + 1) / runs for run in range(runs)]
-    ends = files.agg(F.percentile_approx("arrived_at", shares).cast("array<string>")).first()[0]
-    for until in [*(ends or [])[:-1], None]:
+    for until in instalments(files, lake, runs):
         load_new_files(files, lake, until)
-    if not lake.has("load_ledger"):
-        _finish_run(files, lake.append("claimed_files", _claims(files, None), 1), lake, 1)
     return ledger_with_row_counts(lake)
 
 
@@ -92,9 +110,10 @@ def _claims(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 
 def _finish_run(files: DataFrame, claimed: DataFrame, lake: Lake, run: int) -> None:
-    pieces = file_pieces(files.join(claimed.where("status IS NULL"), "file_name", "left_semi"))
+    chosen = files.join(claimed.where("status IS NULL"), "file_name", "left_semi")
+    pieces = file_pieces(not_stored_by_others(chosen, lake, WRITER))
     refused = lake.append("refused_files", refused_files(pieces), run)
-    lake.append("staged_sales", accepted_rows(pieces, refused), run)
+    lake.append("staged_sales", accepted_rows(pieces, refused), f"{WRITER}{run}")
     status = F.expr("coalesce(status, if(reason IS NULL, 'loaded', 'refused'))")
     outcome = claimed.join(refused.select("file_name", "reason"), "file_name", "left")
     lake.append("load_ledger", outcome.withColumn("status", status), run)

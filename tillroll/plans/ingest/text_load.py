@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import lookup
 from tillroll.plans.ingest.file_checks import EXPECTED_HEADER, REFUSAL, file_findings, with_findings
 from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS
 from tillroll.sources.drop_folder import IS_CSV, data_records, file_pieces, read_drop_folder
@@ -24,8 +25,10 @@ def accepted_rows(pieces: DataFrame, refused: DataFrame) -> DataFrame:
     A file in one piece is judged where it is read, so the data never meets a join. Only a file in
     several pieces can be spoiled by a piece elsewhere, and only the very largest are cut up.
     """
-    spoiled = [row.file_name for row in refused.where("pieces > 1").select("file_name").collect()]
-    accepted = with_findings(pieces.where(~F.col("file_name").isin(spoiled))).withColumns(
+    spoiled = refused.where("pieces > 1").select("file_name")
+    if not spoiled.isEmpty():
+        pieces = lookup(pieces, spoiled, ["file_name"], "left_anti", spread_by="records_before")
+    accepted = with_findings(pieces).withColumns(
         {
             "records": F.expr(f"if({REFUSAL} IS NULL, records, NULL)"),
             "slots": F.expr(

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv import split_fields, split_records
+from tillroll.functions.text import as_bytes
 from tillroll.operators.lookup import lookup
 from tillroll.operators.tables import stack
-from tillroll.sources.filesystem import exists
+from tillroll.sources.filesystem import exists, locate
 from tillroll.sources.lake import Lake
-from tillroll.sources.large_files import read_records
-from tillroll.workspace import materialise, task_slots
+from tillroll.sources.large_files import numbered_lines, read_records
+from tillroll.sources.skipped_files import REVEALED, files_without_content, reveal_hidden_exports
+from tillroll.workspace import fresh_folder, materialise, task_slots
 
 PACKED_TABLE = "csv_files"
 IS_CSV = "endswith(file_name, '.csv')"
@@ -36,7 +38,16 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files of the folder, whatever their names."""
     if is_packed(spark, folder):
         return packed_files(Lake(spark, folder).read(PACKED_TABLE))
-    return plain_files(spark.read.format("binaryFile").load(str(folder)))
+    folder, copies = str(folder), fresh_folder(spark, "hidden")
+    scan = spark.read.load(folder, "binaryFile")
+    files = [plain_files(scan)]
+    if reveal_hidden_exports(spark, folder, copies):
+        filesystem, made = locate(spark, copies)
+        filesystem.deleteOnExit(made)
+        files.append(revealed_files(spark.read.load(copies, "binaryFile")))
+    if (others := files_without_content(spark, folder, scan)) is not None:
+        files.append(packed_files(others.withColumn("file_text", F.lit(""))))
+    return stack(files)
 
 
 def packed_files(table: DataFrame) -> DataFrame:
@@ -62,6 +73,12 @@ def plain_files(binary_files: DataFrame) -> DataFrame:
     return stack([whole, binary_files.where(~fits).selectExpr(*listing, "path AS file_path")])
 
 
+def revealed_files(binary_files: DataFrame) -> DataFrame:
+    """``plain_files`` for the copies of hidden files, under the names of their originals."""
+    original = F.substr("file_name", F.lit(len(REVEALED) + 1))
+    return plain_files(binary_files).withColumn("file_name", original)
+
+
 def require_csv_files(files: DataFrame) -> DataFrame:
     """The files named ``*.csv``. Finding none is an error: the load would empty its table."""
     found = files.where(IS_CSV)
@@ -83,9 +100,9 @@ def file_pieces(files: DataFrame) -> DataFrame:
     scanned = files.groupBy(F.spark_partition_id()).agg(
         F.sum("file_bytes").alias("bytes"),
         F.max("file_bytes").alias("largest"),
-        F.collect_list("file_path").alias("paths"),
+        F.count("file_path").alias("paths"),
     )
-    figures = ("sum(bytes)", "max(largest)", "max(bytes - largest)", "flatten(collect_list(paths))")
+    figures = ("sum(bytes)", "max(largest)", "max(bytes - largest)", "sum(paths)")
     total, largest, crowded, paths = scanned.selectExpr(*figures).fillna(0).first()
 
     share = max(MIN_SHARE_BYTES, total // tasks)
@@ -96,26 +113,29 @@ def file_pieces(files: DataFrame) -> DataFrame:
         cut = _cut(_whole(files.where(is_large)))
         pieces.append(cut.repartition(tasks, "file_name", "records_before"))
     if paths:
-        pieces.append(_from_paths(files, paths))
+        pieces.append(_from_paths(files, _paths(files)))
     return stack(pieces)
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
-    """Each file's name and arrival, and a ``fingerprint`` that only files of equal content share.
+    """Each file's name and arrival, and a ``fingerprint`` that only files of equal bytes share.
 
-    No task sees the whole of a file that has a path, so it goes by its header and numbered records.
+    It is made of the file's length and its numbered lines, which no one task has to see together.
+    The length tells of a byte-order mark and a last line break, which are not part of any line.
     """
-    whole = files.where("file_path IS NULL").select(
-        "file_name", "arrived_at", F.sha2("file_text", 256).alias("fingerprint")
+    listing = ["file_name", "arrived_at", "file_bytes"]
+    unmarked = F.regexp_replace(as_bytes("file_text"), r"\A\xEF\xBB\xBF", "")
+    split = F.regexp_extract_all(unmarked, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    whole = files.where("file_path IS NULL")
+    lines = [whole.select(*listing, F.posexplode_outer(split).alias("number", "line"))]
+    if paths := _paths(files):
+        large = numbered_lines(files.sparkSession, paths)
+        lines += [large, files.where("file_path IS NOT NULL").select("file_name", "arrived_at")]
+    sums = (
+        f"bit_xor(if(line IS NULL, 0, xxhash64({seed}, bigint(number), line)))" for seed in range(2)
     )
-    paths = [path for (path,) in files.select("file_path").where("file_path IS NOT NULL").collect()]
-    if not paths:
-        return whole
-    records = _from_paths(files, paths).selectExpr("*", "posexplode_outer(records)")
-    content = "if(pos IS NULL, to_json(header), concat(records_before + pos, ':', col))"
-    parts = (F.expr(f"hex(bit_xor(xxhash64({seed}, {content})))") for seed in range(2))
-    checksum = F.concat_ws("-", *parts).alias("fingerprint")
-    return stack([whole, records.groupBy("file_name", "arrived_at").agg(checksum)])
+    fingerprint = F.expr(f"concat_ws(' ', max(file_bytes), {', '.join(sums)}) AS fingerprint")
+    return stack(lines).groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"), fingerprint)
 
 
 def data_records(pieces: DataFrame, *keep: str) -> DataFrame:
@@ -136,6 +156,11 @@ def data_records(pieces: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """Spark's readers take their paths as arguments; there is at most one for every 128 MiB."""
+    return [path for (path,) in files.select("file_path").dropna().collect()]
+
+
 def _whole(files: DataFrame) -> DataFrame:
     split = files.select("file_name", "arrived_at", split_records(F.col("file_text")).alias("all"))
     return split.select(

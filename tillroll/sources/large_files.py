@@ -6,13 +6,14 @@ quotes, and as if inside. A running view of these outcomes, a few bytes per bloc
 was right. Records that cross a border are then put together again.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv import split_records
+from tillroll.functions.text import as_bytes
+from tillroll.sources.filesystem import literal
 from tillroll.workspace import materialise
 
 LINES_PER_BLOCK = 1_000
@@ -44,10 +45,25 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _rejoined(runs)
 
 
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of the files, with its ``file_name``, ``file_bytes`` and ``number`` from 0.
+
+    A line has one character for each of its bytes, as ``as_bytes`` gives them.
+    """
+    blocks = materialise(_line_blocks(spark, paths), **_SHORT_ROW_GROUPS)
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    starts = materialise(blocks.select(*_BLOCK, (so_far - F.col("lines")).alias("lines_before")))
+    return (
+        blocks.join(starts, _BLOCK)
+        .withColumn("text", as_bytes("text"))
+        .selectExpr("*", "posexplode(slice(split(text, '\\n'), 1, int(lines))) AS (place, line)")
+        .selectExpr("file_name", "file_bytes", "lines_before + place AS number", "line")
+    )
+
+
 def _line_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files as blocks of ``text`` that end with a line break; ``block`` sorts in file order."""
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal, lineSep="\n").selectExpr(
+    lines = spark.read.text([literal(path) for path in paths], lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_size AS file_bytes",
         "_metadata.file_block_start AS split",
@@ -55,7 +71,9 @@ def _line_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "concat(value, '\\n') AS line",
     )
     block = F.expr(f"struct(split, place div {LINES_PER_BLOCK} AS part) AS block")
-    blocks = lines.groupBy("file_name", "file_bytes", block).agg(_joined("line", "place", "text"))
+    blocks = lines.groupBy("file_name", "file_bytes", block).agg(
+        _joined("line", "place", "text"), F.count("*").alias("lines")
+    )
     return blocks.withColumn("block_bytes", F.octet_length("text"))
 
 
