@@ -5,8 +5,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, stopped_at, write_tables
-from tillroll.plans import incremental, warehouse
+from tests.support import (
+    add_file,
+    arrive,
+    assert_same_rows,
+    csv_text,
+    rows_of,
+    run_sql,
+    stopped_at,
+    write_tables,
+)
+from tillroll import streaming
+from tillroll.errors import DataCheckError
+from tillroll.plans import incremental, ingest, star, warehouse
 from tillroll.plans.incremental import sql
 from tillroll.plans.star.stored import Star
 from tillroll.plans.warehouse import sql as warehouse_sql
@@ -59,12 +70,12 @@ def test_a_refresh_writes_only_touched_months_and_needs_no_old_facts(spark, tmp_
     sale = {"id": 3, "sale_date": "1/31/2024", "sale_total_price": Decimal(20)}
     late = write_tables(tmp_path / "late", flat_sales=[sale])
     for _ in range(2):
-        report = incremental.monthly_trends_refresh(spark, late, lake.folder, load="late")
+        report = incremental.monthly_trends_refresh(spark, late, lake.folder)
         assert rows_of(report) == [
             (2024, 1, 2, 30.0, 15.0, None, True),
             (2024, 2, 1, 10.0, 10.0, None, False),
         ]
-    assert rows_of(lake.read_batch("monthly_trends", "late").select("month")) == [(1,)]
+    assert rows_of(lake.read_batch("monthly_trends", "load-2").select("month")) == [(1,)]
 
 
 def test_a_warehouse_that_grew_by_a_stopped_load_equals_a_reloaded_one(
@@ -92,3 +103,66 @@ def test_a_warehouse_that_grew_by_a_stopped_load_equals_a_reloaded_one(
     ):
         described = stored.drop("store_id", "supplier_id")
         assert_same_rows(described, run_sql(rough_tables, query).select(described.columns))
+
+
+def sale(number: int, **columns) -> dict:
+    return {"id": number, "sale_date": "1/2/2024", "sale_total_price": Decimal(number), **columns}
+
+
+def test_loads_from_a_growing_raw_table_equal_one_reload(spark, drop, lake):
+    for day in (1, 2, 3):
+        sales = [sale(n, sale_seller_id=day, store_name=f"s{day}", store_phone=5) for n in (1, 2)]
+        folder = arrive(drop, day, {f"{day}.csv": csv_text(*sales)})
+        ingest.csv_load_resume(spark, folder, lake.folder, runs=1)
+        grown = rows_of(incremental.warehouse_incremental_load(spark, lake.folder, lake.folder))
+    assert {("sale", 6), ("seller_store", 9)} < set(grown)
+    assert grown == rows_of(warehouse.warehouse_reload(spark, lake.folder))
+
+
+def test_the_star_and_the_report_take_each_row_of_a_growing_table_once(spark, tmp_path, lake):
+    star.star_build(spark, add_file(tmp_path / "lake", "flat_sales", [sale(1)]), lake.folder)
+    for number in (2, 3):
+        add_file(tmp_path / "lake", "flat_sales", [sale(number, row_id=number)])
+        report = incremental.monthly_trends_refresh(spark, lake.folder, lake.folder)
+        appended = incremental.star_incremental_load(spark, lake.folder, lake.folder)
+        assert rows_of(appended.select("row_id")) == [(number,)]
+    assert rows_of(report) == [(2024, 1, 3, 6.0, 2.0, None, True)]
+
+    incremental.table_compaction(spark, lake.folder, "flat_sales")
+    incremental.star_incremental_load(spark, lake.folder, lake.folder)
+    assert rows_of(lake.read("fact_sales").select("transaction_id")) == [(1,), (2,), (3,)]
+
+
+def test_other_sales_under_known_row_ids_are_refused(spark, tmp_path, lake):
+    first, other = (write_tables(tmp_path / str(n), flat_sales=[sale(n)]) for n in (1, 2))
+    incremental.monthly_trends_refresh(spark, first, lake.folder)
+    with pytest.raises(DataCheckError, match="other content"):
+        incremental.monthly_trends_refresh(spark, other, lake.folder)
+
+
+def test_sales_that_a_stream_parked_become_facts_once_despite_a_stop(spark, tmp_path, lake):
+    sales = [sale(1, store_name="New"), sale(2, store_name="New", supplier_name="Unknown")]
+    tables = write_tables(tmp_path / "given", dim_supplier=[{"supplier_id": 5}], flat_sales=sales)
+    streaming.stream_fact_lookup(spark, tables, lake.folder, batches=1)
+
+    def release() -> list[tuple]:
+        outcome = incremental.parked_sales_release(spark, tables, lake.folder)
+        return rows_of(outcome.select("row_id", "released", "store_id", "supplier_id", "date_id"))
+
+    assert release() == [(1, False, None, 5, None), (2, False, None, None, None)]
+    incremental.store_dimension_extend(spark, tables, lake.folder)
+    with stopped_at("fact_sales", finished=True):
+        release()
+    assert release() == [(1, True, 1, 5, 1), (2, False, 1, None, None)]
+    assert rows_of(lake.read("fact_sales").select("transaction_id")) == [(1,)]
+
+
+def test_a_daily_refresh_counts_late_sales_once_through_stops_and_resent_files(spark, drop, lake):
+    first = csv_text(sale(1), sale(1))
+    with stopped_at("fact_sales", write=2, finished=True):
+        incremental.daily_refresh(spark, arrive(drop, 1, {"a.csv": first}), lake.folder, runs=1)
+    later = {"again.csv": first, "b.csv": csv_text(sale(4), sale(7, sale_date="3/1/2024"))}
+    for _ in range(2):
+        report = incremental.daily_refresh(spark, arrive(drop, 2, later), lake.folder, runs=1)
+        assert rows_of(report) == [(2024, 1, 3, 6.0, 2.0, None, 3), (2024, 3, 1, 7.0, 7.0, None, 1)]
+        assert sorted(lake.batches("fact_sales")) == ["load-1", "load-2"]

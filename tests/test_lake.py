@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,9 +15,10 @@ from tillroll.operators.tables import (
     require_keys,
     row_counts,
 )
+from tillroll.plans.incremental.daily import compact_table, table_compaction
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
-from tillroll.workspace import materialise, run_together, shared_folder
+from tillroll.workspace import materialise, run_together, shared_folder, temporary_steps
 
 
 @pytest.fixture
@@ -118,3 +120,48 @@ def test_repeated_null_and_unknown_keys_are_found(numbers):
     with pytest.raises(DataCheckError):
         require_keys(tables, *keys)
     require_keys({"parent": numbers(1, 2), "child": numbers(1, 1, None)}, *keys)
+
+
+def test_a_half_replaced_table_cannot_be_read_until_it_is_replaced(lake, numbers):
+    lake.replace("table", numbers(1))
+    with stopped_at("table"):
+        lake.replace("table", numbers(2))
+    with pytest.raises(DataCheckError, match="half written"):
+        stored(lake, "table")
+    lake.replace("table", numbers(3))
+    assert stored(lake, "table") == [3]
+
+
+def test_intermediate_results_of_a_block_go_when_it_ends(spark, numbers):
+    lasting = materialise(numbers(1))
+    with temporary_steps():
+        passing = run_together(spark, {"step": lambda: materialise(numbers(2))})["step"]
+    left = [Path(urlparse(step.inputFiles()[0]).path).exists() for step in (lasting, passing)]
+    assert left == [True, False]
+
+
+def test_a_compaction_keeps_every_row_and_every_batch_name_through_a_stop(spark, lake, numbers):
+    for day in range(1, 5):
+        lake.append("table", numbers(day, day), f"day-{day}")
+    with stopped_at("table", finished=True):
+        compact_table(lake, "table")
+    assert stored(lake, "table") == [1, 1, 2, 2, 3, 3, 4, 4]
+
+    report = compact_table(lake, "table").first()
+    assert report.files_before >= 4 and report.files_after == 1
+    assert not any(Path(folder).exists() for folder in report.replaced)
+    lake.append("table", numbers(9), "day-1")
+    lake.append("table", numbers(5), "day-5")
+    report = table_compaction(spark, lake.folder, "table").first()
+    assert all(Path(folder).exists() for folder in report.replaced)
+    lake.append("table", numbers(9), "day-2")
+    assert stored(lake, "table") == [1, 1, 2, 2, 3, 3, 4, 4, 5]
+
+
+def test_a_compaction_leaves_large_files_where_they_are(spark, lake, numbers):
+    large = lake.append("table", spark.range(9_000, numPartitions=1).toDF("number")).inputFiles()
+    for _ in range(3):
+        lake.append("table", numbers(-1))
+    assert compact_table(lake, "table", target_bytes=20_000).first().files_after == 2
+    assert set(large) < set(lake.read("table").inputFiles())
+    assert stored(lake, "table") == [-1, -1, -1, *range(9_000)]

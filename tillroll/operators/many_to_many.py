@@ -1,4 +1,4 @@
-"""Inner joins in which one key may have many rows on both sides, such as a shared phone number.
+"""Joins in which one key may have many rows on both sides, such as a shared phone number.
 
 The result then dwarfs its inputs, so neither a broadcast nor Spark's handling of skew, which both
 go by the inputs' size, keeps it from being made in one task. Here the matches of such a key are
@@ -22,6 +22,7 @@ from tillroll.operators.lookup import (
     salt_budget,
     salt_count,
 )
+from tillroll.operators.tables import stack
 from tillroll.workspace import materialise
 
 # Up to this many rows per key, a table multiplies rows too little to need a grid.
@@ -29,16 +30,30 @@ FEW_MATCHES = 100
 MIN_MATCHES_PER_CELL = 100_000
 
 
-def join_many_to_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The inner join of two sets of distinct rows; ``table`` is read more than once."""
+def join_many_to_many(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The inner or left join of two sets of distinct rows; ``table`` is read more than once."""
     table = table.dropna(subset=list(on))
     if table.groupBy(*on).count().where(F.col("count") > FEW_MATCHES).isEmpty():
-        return lookup(rows, table, on, "inner")
+        return lookup(rows, table, on, how)
     rows = materialise(rows)
     lines, columns = _grids(rows, table, on)
     if not lines:
-        return rows.join(table, list(on))
+        return lookup(rows, table, on, how)
+    if how == "left":
+        unmatched = lookup(rows, table.select(*on).distinct(), on, "left_anti")
+        return stack([_join_in_grids(rows, table, on, lines, columns), unmatched])
+    return _join_in_grids(rows, table, on, lines, columns)
 
+
+def _join_in_grids(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    lines: dict[int, int],
+    columns: dict[int, int],
+) -> DataFrame:
     key, cell = key_hash(rows, on), [*on, "_line", "_column"]
     line_count, column_count = salt_count(key, lines), salt_count(key, columns)
     left = rows.withColumn("_line", own_salt(F.xxhash64("*"), line_count))

@@ -1,7 +1,6 @@
 """Adding a load's sales to the star and to the monthly report, each exactly once.
 
-A load is applied under a name, and a name that a table has seen is skipped. Loads with different
-names must not share rows.
+A load is the raw rows that a table has not had yet; its ``Intake`` keeps track of them.
 """
 
 from functools import partial
@@ -10,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import sale_day
-from tillroll.operators.tables import ForeignKey, content_digest, require_keys, stack
+from tillroll.operators.tables import ForeignKey, require_keys, stack
 from tillroll.plans.incremental.dimensions import newly_numbered, unknown_ids
 from tillroll.plans.reports import catalogue, totals
 from tillroll.plans.star import dimensions
 from tillroll.plans.star.build import one_fact_per_sale, smallest_ids
 from tillroll.plans.star.stored import Star
-from tillroll.schema import DIMENSION_KEYS, LOADER_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
+from tillroll.schema import DIMENSION_KEYS, STAR_SCHEMAS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
+from tillroll.sources.intake import Intake
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
 from tillroll.workspace import run_together
 
 MONTH = ("year", "month")
+REPORT = "monthly_trends"
 
 _NATURAL = {"dim_customer": dimensions.first_customers, "dim_product": dimensions.first_products}
 _SURROGATE = {
@@ -31,13 +32,14 @@ _SURROGATE = {
 }
 
 
-def load_name(flat: DataFrame) -> str:
-    """A name that depends only on which raw rows the load holds."""
-    rows, checksum = content_digest(flat.select(*LOADER_COLUMNS))
-    return f"load-{rows}-{checksum % 2**64:016x}"
+def seed_star(lake: Lake, given: Lake) -> None:
+    """Copy those of the six tables that the lake does not have yet, and the ledger of the facts."""
+    if not lake.has("fact_sales") and lake.folder != given.folder:
+        Intake(lake, "fact_sales").start_like(Intake(given, "fact_sales"))
+    run_together(lake.spark, {name: partial(lake.seed, name, given) for name in STAR_SCHEMAS})
 
 
-def append_to_star(flat: DataFrame, lake: Lake, load: str) -> DataFrame:
+def append_to_star(lake: Lake, flat: DataFrame, load: str) -> DataFrame:
     """Append what the dimensions lack and then one fact per raw row; return the stored facts."""
 
     def extend(name: str) -> DataFrame:
@@ -78,40 +80,58 @@ def monthly_report(months: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def star_incremental_load(
-    spark: SparkSession, source: str, output: str | None = None, load: str | None = None
-) -> DataFrame:
-    """Append a new load, late sales included, to the stored star without changing its ids."""
+def store_months(lake: Lake, months: DataFrame, batch: str) -> None:
+    """Upsert months into the stored report, which keeps its sums and counts beside its means."""
+    exact = months.withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))
+    KeyedTable(lake, REPORT, MONTH).upsert(monthly_report(exact, *totals.MEASURES), batch)
+
+
+def add_to_months(lake: Lake, flat: DataFrame, load: str) -> None:
+    """Add a load to the stored report, writing only the months that it touches."""
+    stored = KeyedTable(lake, REPORT, MONTH).read()
+    touched = (
+        stack([stored, monthly_measures(flat).withColumn("is_new", F.lit(True))])
+        .groupBy(*MONTH)
+        .agg(*totals.added_up(), F.bool_or("is_new").alias("is_new"))
+        .where("is_new")
+    )
+    store_months(lake, touched, load)
+
+
+def stored_months(lake: Lake) -> DataFrame:
+    return KeyedTable(lake, REPORT, MONTH).read().drop(*totals.MEASURES)
+
+
+def star_incremental_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Append the raw rows that are new, late sales included, to the star without changing its ids.
+
+    Returns the facts that were appended, or those of the latest load if nothing was new.
+    """
     given, lake = Lake(spark, source), Lake.for_output(spark, output, "star_incremental_load")
+    seed_star(lake, given)
     flat = given.read("flat_sales")
-    run_together(spark, {name: partial(lake.seed, name, given) for name in Star(given).tables()})
-    return append_to_star(flat, lake, load or load_name(flat))
+    loads = Intake(lake, "fact_sales").apply_new(flat, partial(append_to_star, lake))
+    return lake.read_batch("fact_sales", *loads)
 
 
 def monthly_trends_refresh(
-    spark: SparkSession, source: str, output: str | None = None, load: str | None = None
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored monthly report up to date, writing only the months that a load touches.
+    """Bring the stored monthly report up to date, writing only the months that new raw rows touch.
 
-    The report keeps its sums and counts beside its means, so the old facts are read only once,
-    when it is first stored.
+    The old facts are read only once, when the report is first stored. ``refreshed`` marks the
+    months of the latest load.
     """
     given, lake = Lake(spark, source), Lake.for_output(spark, output, "monthly_trends_refresh")
-    report = KeyedTable(lake, "monthly_trends", MONTH)
-
-    def upsert(months: DataFrame, batch: str) -> DataFrame:
-        exact = months.withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))
-        return report.upsert(monthly_report(exact, *totals.MEASURES), batch)
-
-    if not lake.has(report.name):
-        upsert(totals.per_month(Star(given)), "history")
-    flat = given.read("flat_sales")
-    touched = (
-        stack([report.read(), monthly_measures(flat).withColumn("is_new", F.lit(True))])
-        .groupBy(*MONTH)
-        .agg(*totals.added_up(), F.bool_or("is_new").alias("is_new"))
-        .where("is_new")
-    )
-    written = upsert(touched, load or load_name(flat)).selectExpr(*MONTH, "true AS refreshed")
-    current = report.read().drop(*totals.MEASURES)
-    return current.join(written, list(MONTH), "left").fillna(False, ["refreshed"])
+    intake = Intake(lake, REPORT)
+    start_report(intake, given)
+    loads = intake.apply_new(given.read("flat_sales"), partial(add_to_months, lake))
+    written = lake.read_batch(REPORT, *loads).selectExpr(*MONTH, "true AS refreshed").distinct()
+    return stored_months(lake).join(written, list(MONTH), "left").fillna(False, ["refreshed"])
+
+
+def start_report(intake: Intake, given: Lake) -> None:
+    """Unless it is stored, make the report from a star, whose raw rows then count as applied."""
+    if not intake.lake.has(REPORT):
+        intake.start_like(Intake(given, "fact_sales"))
+        store_months(intake.lake, totals.per_month(Star(given)), "history")

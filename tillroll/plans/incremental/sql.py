@@ -1,8 +1,10 @@
 """What the incremental jobs return on their first run, in DuckDB's SQL."""
 
-from tillroll.functions.sql import SALE_DAY, listed
+from tillroll.functions.sql import SALE_DAY, as_declared, listed
+from tillroll.plans.ingest.sql import LOAD_LEDGER, TEXT_ROWS
 from tillroll.plans.reports.sql import SALES_FIGURES
 from tillroll.plans.star.sql import FACT_COLUMNS, SAME_STORE, SAME_SUPPLIER
+from tillroll.plans.warehouse import sql as warehouse
 from tillroll.schema import (
     CUSTOMER_ATTRIBUTES,
     PRODUCT_ATTRIBUTES,
@@ -95,3 +97,81 @@ def _versions(key: str, attributes, used: str = "true") -> str:
 
 CUSTOMER_VERSIONS = _versions("customer_id", CUSTOMER_ATTRIBUTES)
 PRICE_VERSIONS = _versions("product_id", ["product_price"], "product_price IS NOT NULL")
+
+RELEASED_SALES = f"""
+WITH found AS (
+    SELECT sale.*, store_id, supplier_id,
+           store_id IS NOT NULL AND supplier_id IS NOT NULL AS released
+    FROM {_DATED_SALES} sale
+    LEFT JOIN dim_store store ON {SAME_STORE} LEFT JOIN dim_supplier supplier ON {SAME_SUPPLIER}
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY store_id, supplier_id) = 1),
+days AS (
+    SELECT full_date, min(date_id) AS date_id FROM dim_date GROUP BY ALL
+    UNION ALL
+    SELECT full_date,
+           (SELECT coalesce(max(date_id), 0) FROM dim_date) + row_number() OVER (ORDER BY full_date)
+    FROM (SELECT full_date FROM found WHERE released EXCEPT SELECT full_date FROM dim_date))
+SELECT row_id, released, * EXCLUDE (row_id, released)
+FROM (
+    SELECT released, {FACT_COLUMNS}
+    FROM found LEFT JOIN days ON released AND found.full_date = days.full_date)
+"""
+
+DAILY_TRENDS = f"""
+SELECT year(sold)::INT AS year, month(sold)::INT AS month, {SALES_FIGURES}, count(*) AS fact_rows
+FROM (
+    SELECT {SALE_DAY} AS sold, {as_declared("id")} AS transaction_id,
+           {as_declared("sale_total_price")} AS revenue, {as_declared("sale_quantity")} AS quantity
+    FROM ({TEXT_ROWS}) JOIN ({LOAD_LEDGER}) USING (file_name) WHERE status = 'loaded')
+WHERE sold IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _grown(kind: str, loaded: str) -> str:
+    return f"""
+        FROM wh_{kind} UNION ALL BY NAME
+        SELECT (SELECT coalesce(max({kind}_id), 0) FROM wh_{kind}) + row_number() OVER ()
+               AS {kind}_id, *
+        FROM (SELECT * EXCLUDE ({kind}_id) FROM ({loaded})
+              EXCEPT SELECT * EXCLUDE ({kind}_id) FROM wh_{kind})
+    """
+
+
+_GROWN_TABLES = {
+    "customer": f"SELECT #1 FROM wh_customer UNION SELECT #1 FROM ({warehouse.CUSTOMERS})",
+    "seller": f"SELECT #1 FROM wh_seller UNION SELECT #1 FROM ({warehouse.SELLERS})",
+    "product": f"SELECT #1 FROM wh_product UNION SELECT #1 FROM ({warehouse.PRODUCTS})",
+    "store": _grown("store", warehouse.STORES),
+    "supplier": _grown("supplier", warehouse.SUPPLIERS),
+    "sale": "SELECT 1 FROM wh_sale UNION ALL SELECT 1 FROM staged_sales",
+    "seller_store": f"""
+        SELECT seller_id, store_id FROM wh_store_link WHERE seller_id IS NOT NULL
+        UNION
+        SELECT seller_id, store_id
+        FROM (SELECT {as_declared("sale_seller_id")} AS seller_id, store_phone FROM staged_sales
+              UNION
+              SELECT seller_id, store_phone
+              FROM wh_store_link JOIN seller USING (seller_id) JOIN store USING (store_id)
+              WHERE store_phone IN (SELECT store_phone FROM store ANTI JOIN wh_store USING (store_id)))
+        JOIN store USING (store_phone) WHERE seller_id IS NOT NULL
+    """,
+    "supplier_store": """
+        SELECT supplier_id, store_id FROM wh_store_link WHERE supplier_id IS NOT NULL
+        UNION
+        SELECT supplier_id, store_id
+        FROM (SELECT supplier_phone, store_phone FROM staged_sales
+              UNION
+              SELECT supplier_phone, store_phone
+              FROM wh_store_link JOIN supplier USING (supplier_id) JOIN store USING (store_id)
+              WHERE store_phone IN (SELECT store_phone FROM store ANTI JOIN wh_store USING (store_id))
+                 OR supplier_phone IN (
+                     SELECT supplier_phone FROM supplier ANTI JOIN wh_supplier USING (supplier_id)))
+        JOIN supplier USING (supplier_phone) JOIN store USING (store_phone)
+    """,
+}
+
+GROWN_TABLE_SIZES = f"""
+WITH {", ".join(f"{name} AS ({query})" for name, query in _GROWN_TABLES.items())}
+{listed(_GROWN_TABLES, "SELECT '{}' AS table_name, count(*) AS row_count FROM {}", " UNION ALL ")}
+"""

@@ -8,92 +8,100 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.lookup import Lookup, lookup_all
+from tillroll.operators.lookup import Lookup, lookup, lookup_all
 from tillroll.operators.tables import no_rows, require_keys, row_counts, stack
 from tillroll.plans.incremental.dimensions import newly_numbered, next_id, unknown_ids
-from tillroll.plans.incremental.loads import load_name
 from tillroll.plans.warehouse import tables
+from tillroll.plans.warehouse.stored import Warehouse
 from tillroll.schema import STORE_COLUMNS, SUPPLIER_COLUMNS
+from tillroll.sources.intake import Intake
 from tillroll.sources.lake import Lake
-from tillroll.workspace import run_together
+from tillroll.workspace import materialise, run_together
 
 _NATURAL = {"customer": tables.customers, "seller": tables.sellers, "product": tables.products}
 _SURROGATE = {"store": STORE_COLUMNS, "supplier": SUPPLIER_COLUMNS}
 
 
-def append_to_warehouse(raw: DataFrame, lake: Lake, load: str) -> dict[str, DataFrame]:
-    """Append what the eight tables lack, entities first; verify the keys and return the tables."""
-    entities = run_together(
-        lake.spark, {name: partial(_extend, raw, lake, name) for name in _NATURAL | _SURROGATE}
+def append_to_warehouse(lake: Lake, raw: DataFrame, load: str) -> None:
+    """Append what the eight tables lack, entities first, and verify the keys of what is new."""
+    added = run_together(
+        lake.spark, {name: partial(_extend, raw, lake, name, load) for name in _NATURAL | _SURROGATE}
     )
     referring = run_together(
         lake.spark,
         {
-            "sale": lambda: _append_sales(raw, lake, load),
-            "seller_store": lambda: _link_sellers(raw, lake),
-            "supplier_store": lambda: _link_suppliers(raw, lake),
+            "sale": partial(_append_sales, raw, lake, load),
+            "seller_store": partial(_link_sellers, raw, lake, added, load),
+            "supplier_store": partial(_link_suppliers, raw, lake, added, load),
         },
     )
+    entities = {name: lake.read(name) for name in added}
     require_keys(entities | referring, tables.PRIMARY_KEYS, tables.FOREIGN_KEYS)
-    return entities | referring | {"sale": lake.read("sale")}
 
 
 def warehouse_incremental_load(
-    spark: SparkSession, source: str, output: str | None = None, load: str | None = None
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Add a new all-text load to the warehouse without emptying it, and count the tables' rows.
+    """Add the all-text raw rows that the warehouse has not had yet, and count the tables' rows.
 
     Known customers, sellers and products stay as they are, and serial ids go on from the largest.
+    A warehouse that ``output`` does not hold yet starts from the dump in ``source``, or else empty.
     """
-    raw = Lake(spark, source).read("staged_sales")
+    given = Warehouse(spark, source)
     lake = Lake.for_output(spark, output, "warehouse_incremental_load")
-    return row_counts(append_to_warehouse(raw, lake, load or load_name(raw)))
 
+    def start(name: str) -> None:
+        if not lake.has(name):
+            first = given.read(name) if given.is_dump else no_rows(spark, tables.schema(name))
+            lake.swap(name, first)
 
-def _extend(raw: DataFrame, lake: Lake, name: str) -> DataFrame:
-    stored, key = _stored(lake, name), f"{name}_id"
+    # The sales come last, since a folder that has them no longer counts as a dump.
+    run_together(spark, {name: partial(start, name) for name in tables.PRIMARY_KEYS.keys() - {"sale"}})
+    start("sale")
+    raw = given.lake.read("staged_sales")
+    Intake(lake, "sale").apply_new(raw, partial(append_to_warehouse, lake))
+    return row_counts({name: lake.read(name) for name in tables.PRIMARY_KEYS})
+
+
+def _extend(raw: DataFrame, lake: Lake, name: str, load: str) -> DataFrame:
+    """The entities that the load adds, as stored by this run or by one that stopped."""
+    stored, key = lake.read(name), f"{name}_id"
     if name in _NATURAL:
-        lake.append(name, unknown_ids(_NATURAL[name](raw), stored, key))
-    else:
-        columns = _SURROGATE[name]
-        lake.append(name, newly_numbered(tables.descriptions(raw, columns), stored, key, columns))
-    return lake.read(name)
+        return lake.append(name, unknown_ids(_NATURAL[name](raw), stored, key), load)
+    described = tables.descriptions(raw, _SURROGATE[name])
+    return lake.append(name, newly_numbered(described, stored, key, _SURROGATE[name]), load)
 
 
 def _append_sales(raw: DataFrame, lake: Lake, load: str) -> DataFrame:
-    """The load's own sales, as stored by this run or by an earlier one."""
     if lake.has_batch("sale", load):
         return lake.read_batch("sale", load)
-    sales = tables.sales(raw, start=next_id(_stored(lake, "sale"), "sale_id"))
-    return lake.append("sale", sales, load)
+    return lake.append("sale", tables.sales(raw, start=next_id(lake.read("sale"), "sale_id")), load)
 
 
-def _link_sellers(raw: DataFrame, lake: Lake) -> DataFrame:
-    earlier = _earlier_sightings(lake, "seller_store", "store").selectExpr(
+def _link_sellers(raw: DataFrame, lake: Lake, added: dict[str, DataFrame], load: str) -> DataFrame:
+    inherited = _inherited(lake, "seller_store", "store", added["store"]).selectExpr(
         "string(seller_id) AS sale_seller_id", "store_phone"
     )
-    sightings = stack([raw.select(*earlier.columns), earlier])
-    return _add_links(lake, "seller_store", tables.seller_stores(sightings, lake.read("store")))
+    sightings = stack([raw.select(*inherited.columns), inherited])
+    links = tables.seller_stores(sightings, lake.read("store"))
+    return _add_links(lake, "seller_store", links, load)
 
 
-def _link_suppliers(raw: DataFrame, lake: Lake) -> DataFrame:
-    earlier = _earlier_sightings(lake, "supplier_store", "supplier", "store")
-    sightings = stack(side.select("supplier_phone", "store_phone") for side in (raw, earlier))
+def _link_suppliers(raw: DataFrame, lake: Lake, added: dict[str, DataFrame], load: str) -> DataFrame:
+    inherited = [_inherited(lake, "supplier_store", end, added[end]) for end in _SURROGATE]
+    sightings = stack(side.select("supplier_phone", "store_phone") for side in (raw, *inherited))
     links = tables.supplier_stores(sightings, lake.read("supplier"), lake.read("store"))
-    return _add_links(lake, "supplier_store", links)
-
-
-def _earlier_sightings(lake: Lake, bridge: str, *ends: str) -> DataFrame:
-    """The stored links with their ends' phones: whoever newly has such a phone inherits them."""
-    phones = [Lookup(lake.read(end), [f"{end}_id"], "inner") for end in ends]
-    return lookup_all(_stored(lake, bridge), phones)
+    return _add_links(lake, "supplier_store", links, load)
 
 
-def _add_links(lake: Lake, bridge: str, links: DataFrame) -> DataFrame:
-    lake.append(bridge, links.join(_stored(lake, bridge), links.columns, "left_anti"))
-    return lake.read(bridge)
+def _inherited(lake: Lake, bridge: str, end: str, newcomers: DataFrame) -> DataFrame:
+    """The stored links whose ``end`` has the phone of a newcomer, with both ends' columns."""
+    phones = newcomers.select(f"{end}_phone").distinct()
+    sharing = lookup(lake.read(end), phones, phones.columns, "left_semi").select(f"{end}_id")
+    links = lookup(lake.read(bridge), materialise(sharing), sharing.columns, "left_semi")
+    ends = [Lookup(lake.read(one), [f"{one}_id"], "inner") for one in bridge.split("_")]
+    return lookup_all(materialise(links), ends)
 
 
-def _stored(lake: Lake, name: str) -> DataFrame:
-    """The table, which is empty before the first load."""
-    return lake.read(name) if lake.has(name) else no_rows(lake.spark, tables.schema(name))
+def _add_links(lake: Lake, bridge: str, links: DataFrame, load: str) -> DataFrame:
+    return lake.append(bridge, links.join(lake.read(bridge), links.columns, "left_anti"), load)

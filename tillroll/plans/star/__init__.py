@@ -8,6 +8,7 @@ from tillroll.plans.star.dimensions import (
     star_dim_store,
     star_dim_supplier,
 )
+from tillroll.plans.star.repair import star_repair
 
 __all__ = [
     "star_build",
@@ -17,4 +18,5 @@ __all__ = [
     "star_dim_product",
     "star_dim_store",
     "star_dim_supplier",
+    "star_repair",
 ]

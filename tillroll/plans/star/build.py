@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tillroll.errors import require_equal
 from tillroll.functions.parsing import sale_day
 from tillroll.operators.lookup import Lookup, lookup_all
+from tillroll.operators.many_to_many import join_many_to_many
 from tillroll.operators.tables import row_counts
 from tillroll.plans.star import dimensions
-from tillroll.schema import STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
+from tillroll.schema import STAR_SCHEMAS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
+from tillroll.sources.intake import Intake
 from tillroll.sources.lake import Lake
-from tillroll.workspace import run_together
+from tillroll.workspace import run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ _MEASURES = (
 )
 # What a fact takes from its raw row, without looking anything up.
 OWN_FACT_COLUMNS = (*_NATURAL_IDS, *_MEASURES)
+FACT_COLUMNS = ("row_id", *(one.split()[0] for one in STAR_SCHEMAS["fact_sales"].split(", ")))
 
 
 def smallest_ids(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -46,12 +49,13 @@ def facts_by_supplier_name(flat: DataFrame, star: Mapping[str, DataFrame]) -> Da
 
     A store with a null among its attributes is not found.
     """
-    return _facts(
+    placed = _look_up(
         flat,
         Lookup(star["dim_store"], STORE_ATTRIBUTES),
         Lookup(star["dim_date"].select("full_date", "date_id"), ["full_date"]),
-        Lookup(star["dim_supplier"].select("supplier_name", "supplier_id"), ["supplier_name"]),
-    )
+    ).selectExpr(*OWN_FACT_COLUMNS, "store_id", "date_id", "supplier_name")
+    namesakes = star["dim_supplier"].select("supplier_name", "supplier_id")
+    return join_many_to_many(placed, namesakes, ["supplier_name"], "left").select(*FACT_COLUMNS)
 
 
 def one_fact_per_sale(flat: DataFrame, star: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,35 +63,39 @@ def one_fact_per_sale(flat: DataFrame, star: Mapping[str, DataFrame]) -> DataFra
 
     Nulls match. Each description and each day must occur only once in its dimension.
     """
-    return _facts(
+    placed = _look_up(
         flat,
         Lookup(star["dim_date"].select("full_date", "date_id"), ["full_date"]),
         Lookup(star["dim_supplier"], SUPPLIER_ATTRIBUTES, nulls_match=True),
         Lookup(star["dim_store"], STORE_ATTRIBUTES, nulls_match=True),
     )
+    return placed.selectExpr(*_NATURAL_IDS, "store_id", "supplier_id", "date_id", *_MEASURES)
 
 
 def build_star(flat: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     """Replace the six tables, with suppliers looked up by name, and return them as stored."""
-    star = _store_dimensions(
-        flat, lake, dimensions.customer_dimension, dimensions.product_dimension
-    )
-    return star | {"fact_sales": lake.replace("fact_sales", facts_by_supplier_name(flat, star))}
+    with lake.rewriting(*STAR_SCHEMAS), temporary_steps():
+        star = _store_dimensions(
+            flat, lake, dimensions.customer_dimension, dimensions.product_dimension
+        )
+        return star | {"fact_sales": lake.replace("fact_sales", facts_by_supplier_name(flat, star))}
 
 
 def build_exact_star(flat: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     """Replace the six tables with a star that multiplies no sale, and prove that it does not."""
-    star = _store_dimensions(flat, lake, dimensions.first_customers, dimensions.first_products)
-    fact = lake.replace("fact_sales", one_fact_per_sale(flat, star))
-    expected, found = run_together(
-        lake.spark,
-        {
-            "raw": flat.agg(F.count("*"), F.sum("sale_total_price")).first,
-            "fact": fact.agg(F.count("*"), F.sum("revenue")).first,
-        },
-    ).values()
+    with lake.rewriting(*STAR_SCHEMAS), temporary_steps():
+        star = _store_dimensions(flat, lake, dimensions.first_customers, dimensions.first_products)
+        fact = lake.replace("fact_sales", one_fact_per_sale(flat, star))
+        require_same_sales(flat.selectExpr("sale_total_price AS revenue"), fact)
+        return star | {"fact_sales": fact}
+
+
+def require_same_sales(given: DataFrame, stored: DataFrame) -> None:
+    """Stop the job unless both have as many rows and as much ``revenue``."""
+    sides = {"given": given, "stored": stored}
+    steps = {name: rows.agg(F.count("*"), F.sum("revenue")).first for name, rows in sides.items()}
+    expected, found = run_together(given.sparkSession, steps).values()
     require_equal("rows and revenue of the fact table", tuple(expected), tuple(found))
-    return star | {"fact_sales": fact}
 
 
 def star_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -98,7 +106,8 @@ def star_build(spark: SparkSession, source: str, output: str | None = None) -> D
     """
     flat = Lake(spark, source).read("flat_sales")
     star = build_star(flat, Lake.for_output(spark, output, "star_build"))
-    log.info("row counts: %s", dict(row_counts({"flat_sales": flat, **star}).collect()))
+    if log.isEnabledFor(logging.INFO):
+        log.info("row counts: %s", dict(row_counts({"flat_sales": flat, **star}).collect()))
     return star["fact_sales"]
 
 
@@ -110,10 +119,8 @@ def star_build_one_fact_per_sale(
     return build_exact_star(Lake(spark, source).read("flat_sales"), lake)["fact_sales"]
 
 
-def _facts(flat: DataFrame, *lookups: Lookup) -> DataFrame:
-    dated = flat.withColumn("full_date", sale_day())
-    found = lookup_all(dated, lookups, spread_by="row_id")
-    return found.selectExpr(*_NATURAL_IDS, "store_id", "supplier_id", "date_id", *_MEASURES)
+def _look_up(flat: DataFrame, *lookups: Lookup) -> DataFrame:
+    return lookup_all(flat.withColumn("full_date", sale_day()), lookups, spread_by="row_id")
 
 
 def _store_dimensions(
@@ -133,4 +140,7 @@ def _store_dimensions(
     def store(name: str) -> DataFrame:
         return lake.replace(name, builders[name](flat))
 
-    return run_together(lake.spark, {name: partial(store, name) for name in builders})
+    steps = {name: partial(store, name) for name in builders}
+    claims = {"claims": partial(Intake(lake, "fact_sales").start_over, flat)}
+    stored = run_together(lake.spark, steps | claims)
+    return {name: stored[name] for name in builders}

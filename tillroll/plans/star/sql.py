@@ -1,6 +1,7 @@
 """What the star jobs return, in DuckDB's SQL."""
 
 from tillroll.functions.sql import SALE_DAY, listed
+from tillroll.plans.star.repair import LABELS
 from tillroll.schema import STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
 
 FACT_COLUMNS = """
@@ -56,3 +57,28 @@ JOIN ({STORE_DIMENSION}) store ON {SAME_STORE}
 JOIN ({SUPPLIER_DIMENSION}) supplier ON {SAME_SUPPLIER}
 LEFT JOIN ({DATE_DIMENSION}) ON full_date = {SALE_DAY}
 """
+
+
+def _repaired(name: str, label: str) -> str:
+    key = f"{name.removeprefix('dim_')}_id"
+    same_day = "if(full_date IS NULL, date_id, min(date_id) OVER (PARTITION BY full_date))"
+    return f"""(
+        WITH firsts AS (
+            SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {name} WHERE {key} IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {name}) = 1),
+        moves AS (SELECT *, {same_day if name == "dim_date" else key} AS key_value FROM firsts),
+        kept AS (
+            SELECT key_value, min({label}::VARCHAR) AS label, sum(copies) - 1 AS merged
+            FROM moves GROUP BY ALL),
+        used AS (
+            SELECT coalesce(moves.key_value, {key}, -1) AS key_value,
+                   count(*) AS facts, sum(revenue) AS revenue
+            FROM fact_sales LEFT JOIN moves USING ({key}) GROUP BY ALL)
+        SELECT '{name}' AS table_name, key_value, label, merged IS NULL AS is_placeholder,
+               coalesce(merged, 0)::BIGINT AS merged_rows, coalesce(facts, 0) AS fact_rows,
+               coalesce(revenue, 0)::DOUBLE AS total_revenue
+        FROM kept FULL JOIN used USING (key_value))
+    """
+
+
+REPAIRED_DIMENSIONS = " UNION ALL ".join(map(_repaired, LABELS, LABELS.values()))

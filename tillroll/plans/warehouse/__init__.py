@@ -1,5 +1,6 @@
 """The normalised warehouse: five entity tables, the sales and two bridges."""
 
+from tillroll.plans.warehouse.allocation import warehouse_store_allocation
 from tillroll.plans.warehouse.jobs import (
     bridge_seller_store,
     bridge_size_check,
@@ -32,4 +33,5 @@ __all__ = [
     "warehouse_category_revenue",
     "warehouse_from_files",
     "warehouse_reload",
+    "warehouse_store_allocation",
 ]

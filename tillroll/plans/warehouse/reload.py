@@ -7,8 +7,9 @@ from tillroll.plans.ingest.text_load import load_as_text
 from tillroll.plans.warehouse import tables
 from tillroll.plans.warehouse.typed import unreadable_values
 from tillroll.sources.drop_folder import read_drop_folder
+from tillroll.sources.intake import Intake
 from tillroll.sources.lake import Lake
-from tillroll.workspace import run_together
+from tillroll.workspace import run_together, temporary_steps
 
 
 def fill_warehouse(raw: DataFrame, lake: Lake) -> dict[str, DataFrame]:
@@ -17,6 +18,13 @@ def fill_warehouse(raw: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     Entities are stored before the tables that refer to them. Every table is a function of the
     raw rows alone, ids included, so a run after a stop simply writes the same tables again.
     """
+    with lake.rewriting(*tables.PRIMARY_KEYS), temporary_steps():
+        warehouse = _replace_tables(raw, lake)
+        require_keys(warehouse, tables.PRIMARY_KEYS, tables.FOREIGN_KEYS)
+        return warehouse
+
+
+def _replace_tables(raw: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     entities = run_together(
         lake.spark,
         {
@@ -26,9 +34,10 @@ def fill_warehouse(raw: DataFrame, lake: Lake) -> dict[str, DataFrame]:
             "store": lambda: lake.replace("store", tables.stores(raw)),
             "supplier": lambda: lake.replace("supplier", tables.suppliers(raw)),
             "unreadable": lambda: lake.replace("unreadable_values", unreadable_values(raw)),
+            "claims": lambda: Intake(lake, "sale").start_over(raw),
         },
     )
-    del entities["unreadable"]
+    del entities["unreadable"], entities["claims"]
     store, supplier = entities["store"], entities["supplier"]
     referring = run_together(
         lake.spark,
@@ -40,9 +49,7 @@ def fill_warehouse(raw: DataFrame, lake: Lake) -> dict[str, DataFrame]:
             ),
         },
     )
-    warehouse = entities | referring
-    require_keys(warehouse, tables.PRIMARY_KEYS, tables.FOREIGN_KEYS)
-    return warehouse
+    return entities | referring
 
 
 def warehouse_reload(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -121,3 +121,16 @@ TABLE_SIZES_FROM_FILES = f"""
 WITH staged_sales AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM ({TEXT_ROWS}))
 SELECT 'raw' AS table_name, count(*) AS row_count FROM staged_sales UNION ALL {TABLE_SIZES}
 """
+
+ALLOCATED_SALES = """
+SELECT store_id, year(sale_date)::INT AS year, store_name, store_city, store_country,
+       sum(share) AS allocated_sales,
+       fsum(share * coalesce(sale_total_price, 0)) AS allocated_revenue
+FROM (
+    SELECT *, 1 / count(*) OVER (PARTITION BY sale_id) AS share
+    FROM wh_sale
+    LEFT JOIN (
+        SELECT DISTINCT seller_id, wh_store.* FROM wh_store_link JOIN wh_store USING (store_id)
+    ) ON seller_id = sale_seller_id)
+GROUP BY ALL
+"""
