@@ -8,6 +8,7 @@ import pytest
 from tests.support import (
     add_file,
     arrive,
+    as_table,
     assert_same_rows,
     csv_text,
     rows_of,
@@ -17,6 +18,8 @@ from tests.support import (
     write_tables,
 )
 from tillroll import streaming
+from tillroll.errors import DataCheckError
+from tillroll.plans import ingest
 from tillroll.schema import SALE_COLUMNS
 from tillroll.streaming import runner, sql
 
@@ -116,7 +119,44 @@ def test_a_second_run_takes_only_the_new_files_of_a_plain_folder(spark, drop, la
     # Made-up exports; the last record is cut off on purpose.
     text = csv_text({"sale_total_price": "2.50"}) + '9,"cut off'
     streaming.stream_csv_ingest(spark, arrive(drop, 400, {"a.csv": text}), lake.folder)
-    held_up = arrive(drop, 1, {"b.csv": text, "c.txt": text})
+    held_up = arrive(drop, 1, {"_b.csv": text, "c.txt": text, "d.csv": text})
     ingested = streaming.stream_csv_ingest(spark, held_up, lake.folder)
-    assert rows_of(ingested) == [("a.csv", 1, 1, 2.5), ("b.csv", 1, 1, 2.5)]
-    assert rows_of(lake.read("quarantined_records").select("record")) == [('9,"cut off',)] * 2
+    assert rows_of(ingested) == [("_b.csv", 1, 1, 2.5), ("a.csv", 1, 1, 2.5), ("d.csv", 1, 1, 2.5)]
+    assert rows_of(lake.read("quarantined_records").select("record")) == [('9,"cut off',)] * 3
+
+
+def dated_sales(*numbers: int) -> list[dict]:
+    return [{"row_id": number, "id": number, "sale_date": "1/2/2024"} for number in numbers]
+
+
+def counted_sales(spark, source: str, lake) -> int:
+    return streaming.stream_monthly_trends(spark, source, lake.folder, 1).first().sales_count
+
+
+def test_a_stream_sees_only_finished_writes_of_the_current_version(spark, lake):
+    one, two = (spark.createDataFrame(as_table("flat_sales", dated_sales(n))) for n in (1, 2))
+    for _ in range(2):
+        lake.swap("flat_sales", one)
+    with stopped_at("flat_sales"):
+        lake.append("flat_sales", two, "more")
+    assert counted_sales(spark, lake.folder, lake) == 1
+    lake.append("flat_sales", two, "more")
+    assert counted_sales(spark, lake.folder, lake) == 2
+    lake.swap("flat_sales", one)
+    with pytest.raises(DataCheckError, match="rewritten"):
+        counted_sales(spark, lake.folder, lake)
+
+
+def test_a_table_of_one_file_may_grow_but_not_shrink(spark, tmp_path, lake):
+    for numbers in ([1], [1, 2, 3]):
+        tables = write_tables(tmp_path / "tables", flat_sales=dated_sales(*numbers))
+        assert counted_sales(spark, tables, lake) == len(numbers)
+    with pytest.raises(DataCheckError, match="lost rows"):
+        counted_sales(spark, write_tables(tmp_path / "tables", flat_sales=dated_sales(2)), lake)
+
+
+def test_a_stream_and_a_resumable_load_share_a_raw_table(spark, drop, lake):
+    jobs = (streaming.stream_csv_ingest, ingest.csv_load_resume, streaming.stream_csv_ingest)
+    for day, job in enumerate(jobs, start=1):
+        job(spark, arrive(drop, day, {f"{day}.csv": csv_text({"id": day})}), lake.folder, 1)
+    assert rows_of(lake.read("staged_sales").select("id")) == [("1",), ("2",), ("3",)]

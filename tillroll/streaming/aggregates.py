@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import total
 from tillroll.functions.ordering import sort_key
 from tillroll.functions.parsing import sale_day
+from tillroll.operators.tables import stack
 from tillroll.plans.incremental.loads import MONTH, monthly_measures, monthly_report
+from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
 from tillroll.streaming.runner import BATCHES, Stream
 
 WINDOW_DAYS = 7
 LATE_AFTER_DAYS = 30
 TOP_PRODUCTS = 10
+TOP_LIST = "live_top_products"
 
 _LOAD_ORDER = ("loaded_at", "row_id")
 
@@ -86,11 +89,12 @@ def stream_top_products(
 ) -> DataFrame:
     """Keep the ten best-selling products published while sales arrive.
 
-    Returns can push a product off the list, so all products' totals are kept and the list is drawn
-    anew after each batch. Readers see either the old list or the new one.
+    After each batch the list is drawn from its own products and those that changed. Only when
+    returns have lowered a listed product are the stored totals of all products read. Readers see
+    either the old list or the new one.
     """
     lake = Lake.for_output(spark, output, "stream_top_products")
-    stream = Stream(lake, "live_top_products", batches)
+    stream = Stream(lake, "live_product_totals", batches)
     columns = (*_LOAD_ORDER, "sale_product_id", "product_name", "sale_quantity", "sale_total_price")
     products = (
         stream.follow_table(source, "flat_sales", columns)
@@ -103,15 +107,23 @@ def stream_top_products(
         )
     )
 
-    def publish(totals: DataFrame, batch: int) -> None:
+    def publish(changed: DataFrame, table: KeyedTable) -> None:
+        totals = changed
+        if lake.has(TOP_LIST):
+            before = lake.read(TOP_LIST).drop("position")
+            earlier = F.broadcast(before.selectExpr("product_id", "total_quantity AS was"))
+            moved = changed.join(earlier, "product_id")
+            fell = dict(moved.selectExpr("product_id", "total_quantity < was").collect())
+            steady = before.where(~F.col("product_id").isin(*fell))
+            totals = table.read() if any(fell.values()) else stack([changed, steady])
         order = sort_key("-total_quantity", "product_id")
         entries = F.sort_array(F.collect_list(F.struct(order, F.struct("*").alias("product"))))
         best = totals.orderBy(order).limit(TOP_PRODUCTS).agg(entries.alias("entries"))
         listed = best.selectExpr("posexplode(entries.product) AS (place, product)")
-        lake.swap(stream.table, listed.selectExpr("place + 1 AS position", "product.*"))
+        lake.swap(TOP_LIST, listed.selectExpr("place + 1 AS position", "product.*"))
 
-    stream.run(products, publish, mode="complete")
-    return lake.read(stream.table)
+    stream.keep_current(products, ["product_id"], publish)
+    return lake.read(TOP_LIST)
 
 
 def _latest(name: str) -> Column:

@@ -1,6 +1,6 @@
 """Streams that pass single records on: ingesting them, dropping repeats and making facts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,18 @@ from tillroll.functions.measures import total
 from tillroll.functions.parsing import declared, sale_day
 from tillroll.operators.lookup import Lookup, lookup_all
 from tillroll.operators.tables import stack
-from tillroll.plans.star.build import OWN_FACT_COLUMNS, smallest_ids
+from tillroll.plans.incremental.parked import store_and_supplier
+from tillroll.plans.ingest.resumable_load import not_stored_by_others
+from tillroll.plans.star.build import OWN_FACT_COLUMNS
 from tillroll.plans.star.stored import Star
-from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS, STORE_ATTRIBUTES, SUPPLIER_ATTRIBUTES
+from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS
 from tillroll.sources.drop_folder import IS_CSV, data_records, file_pieces
 from tillroll.sources.lake import Lake
 from tillroll.streaming.runner import BATCHES, Stream
 from tillroll.workspace import materialise
 
 COPY_SALTS = 256
+WRITER = "stream-"
 
 _FINDINGS = ("store_id", "supplier_id", "customer_known", "product_known", "sale_day")
 
@@ -32,18 +35,19 @@ def stream_csv_ingest(
     ``quarantined_records`` as it was written.
     """
     lake = Lake.for_output(spark, output, "stream_csv_ingest")
-    stream = Stream(lake, "staged_sales", batches)
+    stream = Stream(lake, "quarantined_records", batches)
     by_position = [f"fields[{place}] AS {name}" for place, name in enumerate(SALE_COLUMNS)]
 
     def ingest(files: DataFrame, batch: int) -> None:
-        records = data_records(file_pieces(files.where(IS_CSV))).selectExpr(
+        exports = not_stored_by_others(files.where(IS_CSV), lake, WRITER)
+        records = data_records(file_pieces(exports)).selectExpr(
             *LOADER_COLUMNS,
             f"if(size(fields) = {len(SALE_COLUMNS)}, fields, NULL) AS fields",
             f"if(size(fields) = {len(SALE_COLUMNS)}, NULL, record) AS record",
         )
         with _kept(records):
             sound = records.where("record IS NULL").selectExpr(*LOADER_COLUMNS, *by_position)
-            lake.append("staged_sales", sound, batch)
+            lake.append("staged_sales", sound, f"{WRITER}{batch}")
             malformed = records.where("record IS NOT NULL").drop("fields")
             lake.append("quarantined_records", malformed, batch)
 
@@ -94,12 +98,8 @@ def looked_up_facts(sales: DataFrame, star: Star) -> DataFrame:
         ids = dimension.selectExpr(f"{kind}_id AS sale_{kind}_id", f"true AS {kind}_known")
         return Lookup(ids.distinct(), [f"sale_{kind}_id"])
 
-    def described(dimension: DataFrame, key: str, attributes: Sequence[str]) -> Lookup:
-        return Lookup(smallest_ids(dimension, key, attributes), attributes, nulls_match=True)
-
     lookups = [
-        described(star.suppliers, "supplier_id", SUPPLIER_ATTRIBUTES),
-        described(star.stores, "store_id", STORE_ATTRIBUTES),
+        *store_and_supplier(star),
         known(star.customers, "customer"),
         known(star.products, "product"),
     ]

@@ -1,18 +1,30 @@
 """Opening tables and drop folders as streams, and running a stream to its present end."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.operators.tables import no_rows
+from tillroll.errors import DataCheckError
+from tillroll.operators.tables import no_rows, stack
+from tillroll.schema import LOADER_COLUMNS
+from tillroll.session import unless_set
 from tillroll.sources import drop_folder
-from tillroll.sources.filesystem import is_file, is_finished
+from tillroll.sources.filesystem import (
+    is_file,
+    literal,
+    locate,
+    read_note,
+    scanned_files,
+    write_note,
+)
+from tillroll.sources.intake import Intake
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
+from tillroll.sources.skipped_files import reveal_hidden_exports
+from tillroll.workspace import temporary_steps
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
@@ -45,26 +57,33 @@ class Stream:
     def follow_table(self, source: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The ``columns`` of a table in the folder ``source``, as its files arrive.
 
-        A table that is one file would make one batch, so it is replayed from a copy in several.
+        Only finished writes count. A table that is one file would make one batch, so the rows that
+        are new in it are copied to several. A stream cannot take rows back: it fails if the table
+        has lost any that it has passed on, or was rewritten since.
         """
-        spark = self.lake.spark
-        given = Lake(spark, source)
-        present, folder = given.read(name).select(*columns), given.path(name)
-        if is_file(spark, folder):
-            folder = self._folder("replay")
-            if not is_finished(spark, folder):
-                per_file = max(math.ceil(present.count() / self.batches), 1)
-                present.write.option("maxRecordsPerFile", per_file).parquet(folder, "overwrite")
-            present = spark.read.schema(present.schema).parquet(folder)
-        return self._reader(present).parquet(folder, recursiveFileLookup=True)
+        given, table = Lake(self.lake.spark, source), name
+        if is_file(given.spark, given.path(name)):
+            given, table = self._replay(given, name, columns), "replay"
+        present = given.read(table)
+        self._require_same_table(scanned_files(present))
+        home = given.path(table)
+        parts = (f"{one.removeprefix(home)}/*.parquet".lstrip("/") for one in given.folders(table))
+        pattern = f"{literal(home)}/{{{','.join(parts)}}}"
+        return self._reader(present).parquet(pattern, recursiveFileLookup=True).select(*columns)
 
     def follow_drop_folder(self, folder: str) -> DataFrame:
         """The files of a plain or packed drop folder as they arrive."""
-        spark = self.lake.spark
+        spark, folder, copies = self.lake.spark, str(folder), self._folder("hidden")
         if drop_folder.is_packed(spark, folder):
             return drop_folder.packed_files(self.follow_table(folder, drop_folder.PACKED_TABLE))
-        present = spark.read.load(str(folder), "binaryFile")
-        return drop_folder.plain_files(self._reader(present).load(str(folder), "binaryFile"))
+        filesystem, located = locate(spark, copies)
+        filesystem.mkdirs(located)
+        reveal_hidden_exports(spark, folder, copies)
+        visible, hidden = (
+            self._reader(spark.read.load(one, "binaryFile")).load(one, "binaryFile")
+            for one in (folder, copies)
+        )
+        return stack([drop_folder.plain_files(visible), drop_folder.revealed_files(hidden)])
 
     def run(self, rows: DataFrame, store_batch: StoreBatch, mode: str = "append") -> None:
         """Hand every batch that is not yet finished to ``store_batch``, which fills the table.
@@ -75,9 +94,9 @@ class Stream:
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", self._folder("checkpoint"))
             .trigger(availableNow=True)
-            .foreachBatch(store_batch)
+            .foreachBatch(temporary_steps()(store_batch))
         )
-        with _unless_set(self.lake.spark, STATE_SETTINGS):
+        with unless_set(self.lake.spark, STATE_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -86,14 +105,24 @@ class Stream:
         if not self.lake.has(self.table):
             store_batch(no_rows(self.lake.spark, rows.schema), -1)
 
-    def keep_current(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Upsert a streaming aggregate's changed rows after each batch; return the final table."""
+    def keep_current(
+        self,
+        aggregate: DataFrame,
+        key: Sequence[str],
+        then: Callable[[DataFrame, KeyedTable], None] | None = None,
+    ) -> DataFrame:
+        """Upsert a streaming aggregate's changed rows after each batch; return the final table.
+
+        ``then`` gets each batch's rows as stored, and the table; after a stop it may get them again.
+        """
         table = KeyedTable(self.lake, self.table, key)
 
         def upsert(changed: DataFrame, batch: int) -> None:
             if len(table.batches()) >= UPSERTS_PER_COMPACTION:
                 table.compact()
             self._store_once(changed, batch, table.upsert)
+            if then:
+                then(self.lake.read_batch(self.table, batch).drop("revision"), table)
 
         self.run(aggregate, upsert, mode="update")
         return table.read()
@@ -114,23 +143,32 @@ class Stream:
         else:
             store(rows, batch)
 
+    def _replay(self, given: Lake, name: str, columns: Sequence[str]) -> Lake:
+        """The stream's own lake, whose table ``replay`` now has all rows of the given table."""
+        own, rows = Lake(given.spark, self._folder("input")), given.read(name)
+        key = ("file_name", "arrived_at") if name == drop_folder.PACKED_TABLE else LOADER_COLUMNS
+
+        def copy(new: DataFrame, load: str) -> None:
+            own.append("replay", new.select(*columns).repartition(self.batches), load)
+
+        Intake(own, "replay", key).apply_new(rows, copy)
+        if own.read("replay").count() != rows.count():
+            raise DataCheckError(f"{given.path(name)} has lost rows that the stream has passed on")
+        return own
+
+    def _require_same_table(self, files) -> None:
+        """Appends keep a table's files, so one of the first that were seen vouches for the rest."""
+        spark, note = self.lake.spark, self._folder("first-file")
+        first = read_note(spark, note)
+        if first and not files.contains(first):
+            raise DataCheckError(f"the source of {self.table} was rewritten: use a new output")
+        if not first and files.nonEmpty():
+            write_note(spark, note, files.head())
+
     def _folder(self, purpose: str) -> str:
         return f"{self.lake.folder}/streams/{self.table}/{purpose}"
 
     def _reader(self, present: DataFrame) -> DataStreamReader:
-        files = min(math.ceil(len(present.inputFiles()) / self.batches), MAX_FILES_PER_BATCH)
+        files = min(math.ceil(scanned_files(present).size() / self.batches), MAX_FILES_PER_BATCH)
         reader = self.lake.spark.readStream.schema(present.schema)
         return reader.options(maxFilesPerTrigger=max(files, 1), maxFileAge=MAX_FILE_AGE)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings on which the session has no opinion; a query copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
