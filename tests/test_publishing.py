@@ -15,7 +15,9 @@ from tests.support import (
     stopped_at,
     write_files,
 )
+from tillroll.errors import DataCheckError
 from tillroll.functions.ordering import sort_key
+from tillroll.operators.tables import stack
 from tillroll.plans import publishing
 from tillroll.plans.publishing.sql import TRENDS_PER_TARGET
 from tillroll.plans.reports.sql import STORES_BY_LOCATION
@@ -58,9 +60,9 @@ def test_a_wide_column_table_keeps_the_last_row_of_a_key(lake, places):
     target = WideColumnTarget.under(lake)
     assert rows_of(target.publish([places])) == [("wide_column", "places", 2, 2, 1)]
     assert rows_of(target.read(PLACES)) == [("Peru", "Cusco", 3), ("Peru", 'Li"ma\n', 7)]
-    set_aside = [json.loads(row.report_row) for row in target.store.read("set_aside").collect()]
+    set_aside = [json.loads(row.report_row) for row in target.notes.read("set_aside").collect()]
     assert {row["store_city"] for row in set_aside} == {"Oslo", None}
-    assert target.store.read("definitions").first().statement == (
+    assert target.notes.read("definitions").first().statement == (
         "CREATE TABLE report_places (store_country text, store_city text, sales int, "
         "PRIMARY KEY (store_country, store_city))"
     )
@@ -69,15 +71,19 @@ def test_a_wide_column_table_keeps_the_last_row_of_a_key(lake, places):
 def test_nodes_merge_on_the_first_column_and_have_short_property_names(lake, places):
     target = GraphTarget.under(lake)
     assert rows_of(target.publish([places])) == [("graph", "places", 2, 1, 2)]
-    assert rows_of(target.store.read("StoreLocation")) == [
-        ("StoreLocation", "country", "Chad", '{"city":null,"sales":null}'),
-        ("StoreLocation", "country", "Peru", '{"city":"Cusco","sales":3}'),
+    nodes = target.store.read("StoreLocation")
+    assert nodes.dtypes[3:] == [("country", "string"), ("city", "string"), ("sales", "int")]
+    assert rows_of(nodes) == [
+        ("StoreLocation", "country", "Chad", "Chad", None, None),
+        ("StoreLocation", "country", "Peru", "Peru", "Cusco", 3),
     ]
 
 
 def test_whole_keys_give_each_city_its_own_node(lake, places):
     target = published(GraphTarget, lake, places, whole_keys=True)
     assert rows_of(target.read(PLACES)) == [("Peru", "Cusco", 3), ("Peru", 'Li"ma\n', 7)]
+    keys = target.store.read("StoreLocation").select("node_key")
+    assert [json.loads(key) for key, in rows_of(keys)] == [["Peru", "Cusco"], ["Peru", 'Li"ma\n']]
 
 
 def test_documents_spell_out_their_nulls(lake, places):
@@ -86,12 +92,11 @@ def test_documents_spell_out_their_nulls(lake, places):
     assert documents == [dict(zip(PLACES.columns, row)) for row in IN_REPORT_ORDER]
 
 
-@pytest.mark.parametrize("page_rows, pages", [(5, 1), (2, 3)])
-def test_a_value_lists_the_whole_report_in_order(lake, places, page_rows, pages):
-    target = published(KeyValueTarget, lake, places, page_rows=page_rows)
+def test_a_value_lists_the_whole_report_in_order(lake, places):
+    target = published(KeyValueTarget, lake, places)
     numbered = enumerate(IN_REPORT_ORDER, start=1)
     assert rows_of(target.read(PLACES)) == [("report:places", n, *row) for n, row in numbered]
-    assert target.store.read("entries").count() == pages
+    assert target.store.read("entries").count() == 1
     assert rows_of(target.keys()) == [("report:places",)]
 
 
@@ -145,3 +150,40 @@ def test_an_unknown_target_is_refused_before_anything_is_loaded(spark, tiny_tabl
     with pytest.raises(ValueError, match="spreadsheet"):
         publishing.full_refresh(spark, tiny_tables, lake.folder, ["graph", "spreadsheet"])
     assert lake.tables() == []
+
+
+def test_a_report_of_any_length_is_one_value(spark, lake, as_if_large):
+    layout = Layout("numbers", "id bigint", "Number")
+    rows = spark.range(100_001).withColumn(REPORT_ORDER, sort_key("-id"))
+    target = published(KeyValueTarget, lake, Edition.of(layout, rows))
+    (entry,) = target.store.read("entries").collect()
+    assert [element["id"] for element in json.loads(entry.value)] == list(range(100_000, -1, -1))
+
+
+class StrictStore:
+    """A made-up store that takes rows only for tables that were created, ``copies`` times each."""
+
+    def __init__(self, spark, copies: int = 1):
+        self.spark, self.copies, self.tables = spark, copies, {}
+
+    def create(self, name: str, statement: str) -> None:
+        assert statement.startswith(f"CREATE TABLE {name} ")
+        self.tables[name] = None
+
+    def replace(self, name, rows):
+        assert name in self.tables
+        self.tables[name] = stack([rows] * self.copies)
+        return self.tables[name]
+
+
+def test_a_wide_column_store_gets_only_tables_that_it_was_told_to_create(spark, lake, places):
+    store = StrictStore(spark)
+    WideColumnTarget(store, lake, recreate=store.create).publish([places])
+    assert list(store.tables) == ["report_places"]
+    assert lake.tables() == ["definitions", "set_aside"]
+
+
+def test_rows_that_a_store_doubled_fail_the_publishing(spark, lake, places):
+    store = StrictStore(spark, copies=2)
+    with pytest.raises(DataCheckError, match="rows in the wide_column target"):
+        WideColumnTarget(store, lake, recreate=store.create).publish([places])

@@ -21,11 +21,12 @@ from tillroll.sinks import (
 )
 from tillroll.sources.database import Database
 from tillroll.sources.lake import Lake
-from tillroll.workspace import run_together
+from tillroll.workspace import run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
 
+@temporary_steps()
 def publish(star: Star, targets: Sequence[Target]) -> DataFrame:
     """Compute the fourteen reports once, publish them to each target, and return the audits."""
     reports = catalogue.compute_published(star)
@@ -65,12 +66,13 @@ def publish_relational(
     ``revenue_sum`` is given for the reports that are not top lists, where it is a control total.
     """
     star = Star.at(spark, source)
-    log.info("row counts of the star: %s", star.row_counts())
+    if log.isEnabledFor(logging.INFO):
+        log.info("row counts of the star: %s", star.row_counts())
     if url:
         target = RelationalTarget(Database(spark, url))
     else:
         target = RelationalTarget.under(Lake.for_output(spark, output, "publish_relational"))
-    target.publish(catalogue.compute_published(star))
+    publish(star, [target])
 
     stored = [
         target.read(report.layout).selectExpr(
@@ -129,8 +131,7 @@ def publish_graph_nodes(
 
 def publish_key_value(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish each report as a JSON array under one key; return the stored revenue by category."""
-    target = KeyValueTarget.under(Lake.for_output(spark, output, "publish_key_value"))
-    target.publish(catalogue.compute_published(Star.at(spark, source)))
+    target = _publish_as(KeyValueTarget, spark, source, output)
     log.info("stored keys: %s", sorted(row.entry_key for row in target.keys().collect()))
     return target.read(catalogue.revenue_by_category.layout)
 

@@ -18,6 +18,8 @@ from tillroll.workspace import materialise, run_together
 
 MEASURES = ("sales", "revenue", "priced_sales", "quantity")
 
+_SMALL_KEYS = ("date_id", "store_id", "supplier_id", "review_rating")
+
 
 def measures() -> list[Column]:
     """``MEASURES`` of a group of facts. All can be added up again; means come from them."""
@@ -68,35 +70,36 @@ def per_customer(star: Star) -> DataFrame:
     return lookup(star.customers, bought, ["customer_id"], "inner")
 
 
-def per_month(star: Star) -> DataFrame:
-    daily = star.facts.groupBy("date_id").agg(*measures())
-    dated = daily.join(star.dates.where("year IS NOT NULL"), "date_id")
+def per_month(star: Star, sums: DataFrame | None = None) -> DataFrame:
+    dated = _sums_by("date_id", star, sums).join(star.dates.where("year IS NOT NULL"), "date_id")
     return dated.groupBy("year", "month").agg(*added_up())
 
 
-def per_store(star: Star) -> DataFrame:
-    return star.facts.groupBy("store_id").agg(*measures()).join(star.stores, "store_id")
+def per_store(star: Star, sums: DataFrame | None = None) -> DataFrame:
+    return _sums_by("store_id", star, sums).join(star.stores, "store_id")
 
 
-def per_supplier(star: Star) -> DataFrame:
-    unit_price = ratio("revenue", "quantity")
-    delivered = star.facts.groupBy("supplier_id").agg(
-        *measures(),
-        F.sum(unit_price).alias("unit_price_sum"),
-        F.count(unit_price).alias("unit_price_count"),
-    )
-    return delivered.join(star.suppliers, "supplier_id")
+def per_supplier(star: Star, sums: DataFrame | None = None) -> DataFrame:
+    return _sums_by("supplier_id", star, sums).join(star.suppliers, "supplier_id")
 
 
-def per_rating_step(star: Star) -> DataFrame:
+def per_rating_step(star: Star, sums: DataFrame | None = None) -> DataFrame:
     """Rounding goes by a rating's decimal spelling, which is slow, so each is rounded once."""
-    ratings = star.facts.where(is_finite("review_rating")).groupBy("review_rating").agg(*measures())
+    ratings = _sums_by("review_rating", star, sums).where(is_finite("review_rating"))
     return ratings.groupBy(F.round("review_rating", 1).alias("rating_group")).agg(*added_up())
 
 
-Aggregate = Callable[[Star], DataFrame]
+def sums_by_small_keys(star: Star) -> DataFrame:
+    """The ``sums`` that the four aggregates above can share, from one scan of the facts."""
+    summed_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in _SMALL_KEYS))
+    groups = star.facts.groupingSets([[key] for key in _SMALL_KEYS], *_SMALL_KEYS)
+    return groups.agg(summed_by.alias("summed_by"), *_priced_measures())
+
+
+Aggregate = Callable[..., DataFrame]
 
-SHARED = (per_product, per_customer, per_month, per_store, per_supplier)
+SHARED = (per_product, per_customer, sums_by_small_keys)
+_FROM_SUMS = (per_month, per_store, per_supplier, per_rating_step)
 
 
 class Totals:
@@ -109,7 +112,9 @@ class Totals:
     @classmethod
     def shared(cls, star: Star) -> "Totals":
         steps = {make.__name__: partial(_store, make, star) for make in SHARED}
-        return cls(star, run_together(star.lake.spark, steps))
+        stored = run_together(star.lake.spark, steps)
+        sums = stored[sums_by_small_keys.__name__]
+        return cls(star, stored | {make.__name__: make(star, sums) for make in _FROM_SUMS})
 
     def get(self, aggregate: Aggregate) -> DataFrame:
         stored = self._stored.get(aggregate.__name__)
@@ -118,3 +123,15 @@ class Totals:
 
 def _store(aggregate: Aggregate, star: Star) -> DataFrame:
     return materialise(aggregate(star))
+
+
+def _priced_measures() -> list[Column]:
+    unit_price = ratio("revenue", "quantity")
+    prices = F.sum(unit_price).alias("unit_price_sum"), F.count(unit_price).alias("unit_price_count")
+    return [*measures(), *prices]
+
+
+def _sums_by(key: str, star: Star, sums: DataFrame | None) -> DataFrame:
+    if sums is None:
+        return star.facts.groupBy(key).agg(*_priced_measures())
+    return sums.where(F.col("summed_by") == key).drop("summed_by", *set(_SMALL_KEYS) - {key})

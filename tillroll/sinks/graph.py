@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sinks.target import EXPLICIT_NULLS, Layout, TableStore, Target
+from tillroll.sinks.target import Layout, TableStore, Target
 
 # Properties whose label already says whose category, country or city is meant.
 SHORT_NAMES = {
@@ -15,12 +15,12 @@ SHORT_NAMES = {
 
 
 class GraphTarget(Target):
-    """One table of nodes per label: ``label``, ``key_name``, ``node_key`` and JSON ``properties``.
+    """One table of nodes per label: ``label``, ``key_name``, ``node_key`` and typed properties.
 
     Rows are merged on the report's first column, and the last in report order wins; a null key
     makes no node. A report with a longer key thereby loses rows, such as all months of a year but
     the last. The audit tells how many. With ``whole_keys``, rows merge only on the report's whole
-    key, whose further columns are among the properties.
+    key, and a ``node_key`` of several columns is a JSON array.
     """
 
     kind = "graph"
@@ -33,23 +33,24 @@ class GraphTarget(Target):
         return layout.key if self.whole_keys else layout.key[:1]
 
     def write(self, layout: Layout, rows: DataFrame) -> DataFrame:
-        key, *properties = _property_types(layout)
-        merged = self.last_rows(layout, rows).toDF(key, *properties)
-        nodes = merged.select(
-            F.lit(layout.label).alias("label"),
-            F.lit(key).alias("key_name"),
-            F.col(key).cast("string").alias("node_key"),
-            F.to_json(F.struct(*properties), EXPLICIT_NULLS).alias("properties"),
+        properties = _property_names(layout)
+        key = properties[: len(self.key(layout))]
+        parts = [F.col(name).cast("string") for name in key]
+        nodes = self.last_rows(layout, rows).toDF(*properties)
+        return self.store.replace(
+            layout.label,
+            nodes.select(
+                F.lit(layout.label).alias("label"),
+                F.lit(",".join(key)).alias("key_name"),
+                (F.to_json(F.array(*parts)) if len(parts) > 1 else parts[0]).alias("node_key"),
+                *properties,
+            ),
         )
-        return self.store.replace(layout.label, nodes)
 
     def read(self, layout: Layout) -> DataFrame:
-        (_, key_type), *properties = _property_types(layout).items()
-        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in properties)
-        nodes = self.store.read(layout.label).withColumn("own", F.from_json("properties", schema))
-        return nodes.select(F.col("node_key").cast(key_type), "own.*").toDF(*layout.columns)
+        return self.store.read(layout.label).select(*_property_names(layout)).toDF(*layout.columns)
 
 
-def _property_types(layout: Layout) -> dict[str, str]:
+def _property_names(layout: Layout) -> list[str]:
     short = SHORT_NAMES.get(layout.label, {})
-    return {short.get(name, name): sql_type for name, sql_type in layout.types.items()}
+    return [short.get(name, name) for name in layout.columns]

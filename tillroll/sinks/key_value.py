@@ -5,31 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordered import number_rows
 from tillroll.operators.tables import stack
-from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Edition, Layout, TableStore, Target
+from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Edition, Layout, Target
 
 KEY_PREFIX = "report:"
 
 
 class KeyValueTarget(Target):
-    """The table ``entries``: each report as one JSON array, in report order, under one key.
-
-    A value is put together in one task and has to fit the store. So a report with more than
-    ``page_rows`` rows goes on in further pages of the same key.
-    """
+    """The table ``entries``: each report as one JSON array, in report order, under one key."""
 
     kind = "key_value"
 
-    def __init__(self, store: TableStore, page_rows: int = 100_000):
-        super().__init__(store)
-        self.page_rows = page_rows
-
     def write_all(self, reports: Sequence[Edition]) -> DataFrame:
         entries = (
-            self._pages(one).selectExpr(
-                f"'{KEY_PREFIX}{one.layout.name}' AS entry_key", "rows_before", "value"
-            )
+            _json_array(one).selectExpr(f"'{KEY_PREFIX}{one.layout.name}' AS entry_key", "value")
             for one in reports
         )
         stored = self.store.replace("entries", stack(entries))
@@ -38,22 +27,26 @@ class KeyValueTarget(Target):
 
     def read(self, layout: Layout) -> DataFrame:
         """The array's elements, after their ``entry_key`` and their ``position`` from 1."""
-        pages = self.store.read("entries").where(f"entry_key = '{KEY_PREFIX}{layout.name}'")
+        entry = self.store.read("entries").where(f"entry_key = '{KEY_PREFIX}{layout.name}'")
         elements = f"posexplode(from_json(value, 'array<struct<{layout.schema}>>')) AS (place, own)"
-        return pages.selectExpr("entry_key", "rows_before", elements).selectExpr(
-            "entry_key", "int(rows_before + place + 1) AS position", "own.*"
+        return entry.selectExpr("entry_key", elements).selectExpr(
+            "entry_key", "place + 1 AS position", "own.*"
         )
 
     def keys(self, prefix: str = KEY_PREFIX) -> DataFrame:
         """The stored keys that start with ``prefix``."""
-        first_pages = self.store.read("entries").where("rows_before = 0")
-        return first_pages.select("entry_key").where(F.col("entry_key").startswith(prefix))
-
-    def _pages(self, report: Edition) -> DataFrame:
-        element = F.struct(REPORT_ORDER, F.struct(*report.layout.columns).alias("own"))
-        value = F.to_json(F.sort_array(F.collect_list(element))["own"], EXPLICIT_NULLS)
-        if report.size <= self.page_rows:
-            return report.rows.agg(F.expr("0L AS rows_before"), value.alias("value"))
-        numbered = number_rows(report.rows, [REPORT_ORDER], "_number", start=0)
-        page = F.expr(f"_number - _number % {self.page_rows} AS rows_before")
-        return numbered.groupBy(page).agg(value.alias("value"))
+        stored = self.store.read("entries").select("entry_key")
+        return stored.where(F.col("entry_key").startswith(prefix))
+
+
+def _json_array(report: Edition) -> DataFrame:
+    """Sorted slices of the report are rendered side by side; the last task only joins their text."""
+    element = F.to_json(F.struct(*report.layout.columns), EXPLICIT_NULLS).alias("text")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], ",")
+    return (
+        report.rows.orderBy(REPORT_ORDER)
+        .select(F.monotonically_increasing_id().alias("place"), element)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min("place").alias("place"), joined.alias("text"))
+        .agg(F.concat(F.lit("["), joined, F.lit("]")).alias("value"))
+    )

@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import require_equal
 from tillroll.operators.picking import last_per_key
 from tillroll.operators.tables import row_counts
 from tillroll.sources.connector import Connector
@@ -107,19 +108,26 @@ class Target:
         """Replace what is stored of each report, even if it is now empty, and return the audit.
 
         That has per report the rows found in the store, and those lost to a null or repeated key.
+        It fails if the store holds more or fewer rows than it was given, as after a repeated task.
         """
-        given = ", ".join(
-            f"'{one.layout.name}', array({one.size}L, {one.null_keys[len(self.key(one.layout))]}L)"
+        stored = dict(self.write_all(reports).collect())
+        require_equal(f"rows in the {self.kind} target", self._expected_rows(reports), stored)
+        lines = []
+        for one in reports:
+            kept, keyless = stored[one.layout.name], one.null_keys[len(self.key(one.layout))]
+            lost = one.size - keyless - kept
+            lines.append(f"('{self.kind}', '{one.layout.name}', {kept}L, {keyless}L, {lost}L)")
+        columns = "target, report, stored_rows, null_key_rows, overwritten_rows"
+        return self.store.spark.sql(f"VALUES {', '.join(lines)} AS audit({columns})").coalesce(1)
+
+    def _expected_rows(self, reports: Sequence[Edition]) -> dict[str, int]:
+        keys = {
+            one.layout.name: one.rows.select(*key).dropna().distinct()
             for one in reports
-        )
-        stored = self.write_all(reports).toDF("report", "stored_rows")
-        return stored.withColumn("given", F.expr(f"map({given})[report]")).selectExpr(
-            f"'{self.kind}' AS target",
-            "report",
-            "stored_rows",
-            "given[1] AS null_key_rows",
-            "given[0] - given[1] - stored_rows AS overwritten_rows",
-        )
+            if (key := self.key(one.layout))
+        }
+        sizes = {one.layout.name: one.size for one in reports}
+        return sizes | dict(row_counts(keys).collect() if keys else ())
 
     def write_all(self, reports: Sequence[Edition]) -> DataFrame:
         """Store the reports, and return each one's name and its number of rows as read back."""

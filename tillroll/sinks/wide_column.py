@@ -1,12 +1,14 @@
 """Reports as wide-column tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.tables import labels, no_rows, stack
-from tillroll.sinks.target import EXPLICIT_NULLS, Edition, Layout, Target, any_null
+from tillroll.sinks.target import EXPLICIT_NULLS, Edition, Layout, TableStore, Target, any_null
+from tillroll.sources.lake import Lake
 
 
 def table_definition(layout: Layout) -> str:
@@ -23,20 +25,35 @@ class WideColumnTarget(Target):
     A wide-column store lets writes to one key overwrite each other. Parallel writers would leave
     the winner to chance, so it is chosen beforehand. Such a store also refuses a null in a key;
     those rows go to the table ``set_aside``. ``definitions`` has each table's ``statement``.
+    These two stay in the lake ``notes``. ``recreate`` is given each table's name and statement
+    before any row is written, so that it can drop and create the table in a real store.
     """
 
     kind = "wide_column"
 
+    def __init__(
+        self, store: TableStore, notes: Lake, recreate: Callable[[str, str], object] | None = None
+    ):
+        super().__init__(store)
+        self.notes = notes
+        self.recreate = recreate
+
+    @classmethod
+    def under(cls, lake: Lake, **options) -> Self:
+        return super().under(lake, notes=Lake(lake.spark, f"{lake.folder}/{cls.kind}"), **options)
+
     def key(self, layout: Layout) -> list[str]:
         return layout.key
 
     def write_all(self, reports: Sequence[Edition]) -> DataFrame:
         spark = self.store.spark
         statements = (table_definition(one.layout) for one in reports)
-        self.store.replace("definitions", labels(spark, "statement", statements))
+        self.notes.replace("definitions", labels(spark, "statement", statements))
         keyless = [_keyless(one) for one in reports if one.null_keys[-1]]
         nothing = no_rows(spark, "table_name string, report_row string")
-        self.store.replace("set_aside", stack([nothing, *keyless]))
+        self.notes.replace("set_aside", stack([nothing, *keyless]))
+        for one in reports if self.recreate else ():
+            self.recreate(one.layout.table, table_definition(one.layout))
         return super().write_all(reports)
 
     def write(self, layout: Layout, rows: DataFrame) -> DataFrame:
