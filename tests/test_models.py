@@ -1,16 +1,18 @@
 """The models on held-out data, judged by figures that the tests work out themselves."""
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.support import frame, rows_of, run_sql, write_tables
 from tillroll.functions.sql import DATED_FACTS
 from tillroll.plans import models
-from tillroll.plans.models.categories import suggest_categories
+from tillroll.plans.models.categories import suggest_categories, train_categories
+from tillroll.plans.models.demand import fit_demand
+
+TEXTS = "product_name string, product_description string"
 
 
 def test_suggested_categories_beat_the_commonest_one(spark, large_tables, lake):
@@ -35,9 +37,27 @@ def test_held_out_labels_are_not_learned_and_the_stored_model_works(spark, tmp_p
     assert suggested[2][:3] == (3, None, False) and suggested[2][3] in ("toy", "food")
     assert suggested[3] == (5, "cage", True, "food")
 
-    model = PipelineModel.load(f"{lake.folder}/category_model")
-    new = frame(spark, "product_name string, product_description string", [(None, "A bone.")])
-    assert suggest_categories(model, new).first().predicted_category == "toy"
+    new = frame(spark, f"product_id long, {TEXTS}", [(9, None, "A bone.")])
+    assert suggest_categories(lake.read("category_model"), new).first().predicted_category == "toy"
+
+
+def test_thousands_of_labels_are_told_apart_as_well_as_two(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=3)]
+    rows = [(number, f"common {word}", None, word) for number, word in enumerate(words)]
+    products = frame(spark, f"product_id long, {TEXTS}, label string", rows)
+    suggested = suggest_categories(train_categories(products), products.where("product_id < 60"))
+    assert [row.predicted_category for row in sorted(suggested.collect())] == words[:60]
+
+
+def test_constant_prices_ratings_and_quantities_give_no_fit(spark):
+    sales = spark.range(9_000, numPartitions=8).selectExpr(
+        "array('price', 'rating', 'units')[int(id % 3)] AS product_category",
+        "cast(if(id % 3 = 0, 19.99, 1 + id % 37) AS decimal(10,2)) AS product_price",
+        "cast(if(id % 3 = 1, 4.9, 1 + id % 41 / 10) AS decimal(3,1)) AS product_rating",
+        "int(if(id % 3 = 2, 7, 1 + id % 11)) AS sale_quantity",
+    )
+    fits = {row.category: [value is None for value in row[2:]] for row in fit_demand(sales).collect()}
+    assert fits == {"price": [True] * 4, "rating": [True] * 4, "units": [False, False, False, True]}
 
 
 def test_segments_are_compact(spark, sample_tables, lake):

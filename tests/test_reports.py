@@ -23,7 +23,14 @@ def test_a_mean_rating_is_exact_for_short_and_long_spellings_together(spark):
     ratings = [(1, 4.1), (1, 4.11), (2, 1.0), (2, 1.007), (2, 1.008), (2, float("nan")), (3, None)]
     rated = frame(spark, "product int, rating double", ratings)
     means = rated.groupBy("product").agg(mean_rating("rating"))
-    assert rows_of(means) == [(1, Decimal("4.11")), (2, Decimal("1.01")), (3, None)]
+    assert rows_of(means) == [(1, 4.11), (2, 1.01), (3, None)]
+
+
+def test_a_huge_rating_counts_like_any_other_finite_one(spark):
+    ratings = [(1, 4.0), (1, 2e10), (1, float("inf")), (2, 1.5e308), (2, 1.5e308)]
+    rated = frame(spark, "product int, rating double", ratings)
+    means = rated.groupBy("product").agg(mean_rating("rating"))
+    assert rows_of(means) == [(1, 10_000_000_002.0), (2, 1.5e308)]
 
 
 def test_a_tie_in_a_top_list_goes_to_the_smaller_id_and_null_comes_last(spark, tmp_path):

@@ -42,11 +42,16 @@ def mean_rating(name: str) -> Column:
     """The mean of the finite ratings to two places, halves going up.
 
     A rating counts at its shortest decimal spelling: 4.1 is exactly 4.1. Spelling a double is slow,
-    so it is done only for those that are no whole number of hundredths.
+    so it is done only for those that are no whole number of hundredths. A rating beyond ten digits
+    has no such spelling here, and its group's mean is taken in double precision.
     """
     hundredths = f"rint({name} * 100)"
     is_plain = f"abs({name}) < 100 AND {hundredths} / 100 = {name}"
     plain = f"if({is_plain}, bigint({hundredths}), NULL)"
     other = f"if({is_plain}, NULL, try_cast({name} AS decimal(28,18)))"
     added = f"coalesce(sum({plain}), 0) * 0.01 + coalesce(sum({other}), 0)"
-    return F.expr(f"round(try_divide({added}, count({plain}) + count({other})), 2)")
+    exact = f"double(round(try_divide({added}, count({plain}) + count({other})), 2))"
+    finite = f"if(abs({name}) < double('inf'), {name}, NULL)"
+    # Scaling by a power of two loses nothing, and keeps the sum from overflowing.
+    rough = f"round(avg({finite} / pow(2, 64)) * pow(2, 64), 2)"
+    return F.expr(f"if(max(abs({finite})) < 1e10, {exact}, {rough})")

@@ -88,7 +88,7 @@ def rating_units_correlation(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("product_id")
         .agg(average_rating(), total("quantity").alias("units"), total("revenue").alias("revenue"))
         .where("avg_rating IS NOT NULL")
-        .selectExpr("bigint(avg_rating * 100) AS rating", "units", "revenue")
+        .selectExpr("avg_rating AS rating", "units", "revenue")
     )
     measures = ["rating", "units"]
     ranks = value_ranks(products.unpivot([], measures, "measure", "value"), ["measure"], "value")
@@ -110,5 +110,6 @@ def rating_units_correlation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _pearson(x: str, y: str) -> Column:
-    """Null where a side is constant; Spark's ``corr`` would raise a division by zero."""
-    return F.expr(f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))")
+    """Null where a side is constant, which its extremes tell and its rounded variance does not."""
+    quotient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), {quotient}, NULL)")

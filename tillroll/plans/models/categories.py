@@ -1,43 +1,62 @@
 """Suggesting a product's category from its name and description, by naive Bayes."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import folded
+from tillroll.operators.lookup import lookup
+from tillroll.operators.many_to_many import join_many_to_many
 from tillroll.operators.picking import first_per_key
 from tillroll.sources.lake import Lake
-from tillroll.workspace import materialise_and_measure
+from tillroll.workspace import materialise
 
 HELD_OUT_EVERY = 5
-# Words are hashed into buckets, so the model does not grow with the vocabulary. It has a weight per
-# category and bucket, and gets fewer buckets if there are very many categories.
-WORD_BUCKETS = 1 << 14
-MAX_WEIGHTS = 1 << 22
+SMOOTHING = 0.01
 
 _WORDS = r"""
     regexp_extract_all(lower(concat_ws(' ', product_name, product_description)), r'\p{L}+', 0)
 """
 
 
-def train_categories(labelled: DataFrame) -> PipelineModel:
-    """Learn ``label`` from ``product_name`` and ``product_description``."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(labelled)
-    buckets = max(min(WORD_BUCKETS, MAX_WEIGHTS // len(indexer.labels)), 1)
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    examples = counter.transform(indexer.transform(_with_words(labelled)))
-    bayes = NaiveBayes(labelCol="label_index", smoothing=0.01).fit(examples)
-    namer = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
-    )
-    return PipelineModel([counter, bayes, namer])
+def train_categories(labelled: DataFrame) -> DataFrame:
+    """The model: per ``label``, the ``count`` of each ``word``, and of products under a null word.
+
+    It is a table like any other, so it may have any number of labels and words.
+    """
+    words = F.explode(F.expr(f"array_append({_WORDS}, NULL)")).alias("word")
+    return labelled.select("label", words).groupBy("label", "word").count()
 
 
-def suggest_categories(model: PipelineModel, products: DataFrame) -> DataFrame:
-    """Add ``predicted_category``; the model may be one that an earlier run has stored."""
-    return model.transform(_with_words(products)).select(*products.columns, "predicted_category")
+def suggest_categories(model: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``predicted_category`` to products with distinct ids, by a stored model.
+
+    It is the likeliest label of those that share a word with the product, or else the commonest.
+    """
+    counts = model.where("word IS NOT NULL")
+    vocabulary = materialise(counts.select("word").distinct())
+    labels = materialise(
+        model.groupBy("label").agg(
+            F.expr("ln(sum(if(word IS NULL, count, 0))) AS prior"),
+            F.expr(f"sum(if(word IS NULL, 0, count)) / {SMOOTHING}D + {vocabulary.count()} AS size"),
+        )
+    )
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("prior"), "label"))).first()[0]
+
+    used = products.selectExpr("product_id", f"explode({_WORDS}) AS word")
+    used = used.groupBy("product_id", "word").agg(F.count("*").alias("uses"))
+    known = materialise(lookup(used, vocabulary, ["word"], "left_semi"))
+    # Every word costs a label ln(size), and gives back a part if the label has been seen with it.
+    gains = (
+        join_many_to_many(known, counts, ["word"])
+        .groupBy("product_id", "label")
+        .agg(F.expr(f"sum(bigint(1e6 * uses * log1p(count / {SMOOTHING}D))) / 1e6 AS gain"))
+        .join(known.groupBy("product_id").agg(F.sum("uses").alias("words")), "product_id")
+    )
+    order = F.struct(F.expr("words * ln(size) - gain - prior"), "label")
+    best = lookup(gains, labels, ["label"]).groupBy("product_id")
+    best = best.agg(F.min_by("label", order).alias("predicted_category"))
+    predicted = F.coalesce("predicted_category", F.lit(commonest))
+    return products.join(best, "product_id", "left").withColumn("predicted_category", predicted)
 
 
 def product_category_fill(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -55,22 +74,13 @@ def product_category_fill(spark: SparkSession, source: str, output: str | None =
         .toDF("product_id", "label", *texts)
         .withColumn("held_out", F.expr(f"label IS NOT NULL AND product_id % {HELD_OUT_EVERY} = 0"))
     )
-    is_example = F.expr("label IS NOT NULL AND NOT held_out")
-    products, seen = materialise_and_measure(described, examples=F.count_if(is_example))
-
-    if seen["examples"]:
-        model = train_categories(products.where(is_example))
-        model.write().overwrite().save(f"{lake.folder}/category_model")
-        suggested = suggest_categories(model, products)
-    else:
-        suggested = products.withColumn("predicted_category", F.lit(None).cast("string"))
+    products = materialise(described)
+    examples = products.where("label IS NOT NULL AND NOT held_out")
+    model = lake.replace("category_model", train_categories(examples))
+    suggested = suggest_categories(model, products)
     stored = lake.replace("product_categories", suggested.drop(*texts))
     accuracy = stored.where("held_out").selectExpr(
         "count(*) AS held_out_products", "avg(int(predicted_category = label)) AS accuracy"
     )
     lake.replace("category_accuracy", accuracy)
     return stored
-
-
-def _with_words(products: DataFrame) -> DataFrame:
-    return products.withColumn("words", F.expr(_WORDS))

@@ -36,10 +36,12 @@ def fit_demand(flat: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("product_price", "product_rating").alias("offers"),
         *(F.expr(f"avg({x}) AS {x}") for x in "upr"),
+        # The variance of a constant is not quite 0 once the shares of several tasks are merged.
+        *(F.expr(f"min({x}) < max({x}) AS {x}_varies") for x in "upr"),
         *(F.expr(f"covar_pop({x}, {y}) AS {x}{y}") for x, y in pairs),
     )
     separable = f"pp * rr - pr * pr > {COLLINEAR_BELOW} * pp * rr"
-    solvable = f"offers >= {MIN_DISTINCT_OFFERS} AND {separable}"
+    solvable = f"offers >= {MIN_DISTINCT_OFFERS} AND p_varies AND r_varies AND {separable}"
     effects = moments.selectExpr(
         "*",
         f"if({solvable}, pp * rr - pr * pr, NULL) AS determinant",
@@ -52,7 +54,7 @@ def fit_demand(flat: DataFrame) -> DataFrame:
         "u - price_effect * p - rating_effect * r AS intercept",
         "price_effect",
         "rating_effect",
-        "try_divide(price_effect * pu + rating_effect * ru, uu) AS r_squared",
+        "try_divide(price_effect * pu + rating_effect * ru, if(u_varies, uu, 0)) AS r_squared",
     )
 
 
