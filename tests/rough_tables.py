@@ -69,6 +69,11 @@ def write_rough_tables(source: str, folder: Path) -> str:
         rows = roughened(name, keep=1)
         tables[name] = list({repr(list(row.values())[1:]): row for row in rows}.values())
     tables["dim_date"] = roughened("dim_date", keep=1)
+    for name in ("customer", "seller", "product", "store", "supplier", "sale"):
+        tables[f"wh_{name}"] = roughened(f"wh_{name}", keep=1)
+    for key in ("sale_customer_id", "sale_seller_id", "sale_product_id"):
+        with_hot_key(tables["wh_sale"], key)
+    tables["wh_store_link"] = list({repr(row): row for row in roughened("wh_store_link", 1)}.values())
     return write_tables(folder, **tables)
 
 

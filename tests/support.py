@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.operators import itemsets, lookup, many_to_many, pagerank
+from tillroll.plans.warehouse.tables import PRIMARY_KEYS
+from tillroll.plans.warehouse.tables import schema as stored_schema
 from tillroll.schema import RAW_SCHEMAS, SALE_COLUMNS, STAR_SCHEMAS
 from tillroll.sources import drop_folder
 from tillroll.sources.lake import Lake
@@ -25,6 +27,8 @@ TABLE_SCHEMAS = {
     "csv_files": "file_name string, arrived_at timestamp_ntz, file_text string",
     **RAW_SCHEMAS,
     **STAR_SCHEMAS,
+    **{f"wh_{name}": stored_schema(name) for name, key in PRIMARY_KEYS.items() if len(key) == 1},
+    "wh_store_link": "store_id bigint, seller_id bigint, supplier_id bigint",
 }
 
 

@@ -3,6 +3,9 @@
 All files here are made up for the tests, and some are broken on purpose.
 """
 
+import random
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,11 +17,11 @@ from tests.support import (
     run_sql,
     stopped_at,
     write_files,
+    write_tables,
 )
-from tillroll.errors import DataCheckError
-from tillroll.plans import ingest, warehouse
-from tillroll.plans.ingest import inferred_load
+from tillroll.plans import exchange, ingest, warehouse
 from tillroll.plans.ingest.sql import TEXT_ROWS, TYPED_ROWS
+from tillroll.schema import SALE_COLUMNS
 
 
 def test_a_plain_folder_loads_like_a_packed_one(spark, tiny_tables, drop):
@@ -73,6 +76,7 @@ def test_columns_and_types_are_inferred_over_all_files(spark, drop):
         "Count_2": "string",
         "_c5": "int",
         "count_3": "int",
+        "never filled": "string",
     }
     assert columns["count"] == [1, 2, 3_000_000_000, None]
     assert columns["price"] == [2.0, None, 2.5, None]
@@ -87,11 +91,44 @@ def test_the_inferred_load_keeps_every_record(spark, rough_tables, as_if_large):
     assert_same_rows(loaded.groupBy("file_name").count(), run_sql(rough_tables, expected))
 
 
-def test_files_without_headers_are_not_taken_for_thousands_of_columns(spark, drop, monkeypatch):
-    monkeypatch.setattr(inferred_load, "MAX_COLUMNS", 3)
-    folder = write_files(drop, {"a.csv": "1,2\n3,4\n", "b.csv": "5,6\n7,8\n"})
-    with pytest.raises(DataCheckError, match="more than 3 columns"):
-        ingest.csv_load_inferred(spark, folder)
+def test_a_file_of_thousands_of_columns_loads(spark, drop):
+    names, values = [f"c{number}" for number in range(2_001)], range(2_001)
+    text = f"{','.join(names)}\n{','.join(map(str, values))}\n"
+    loaded = ingest.csv_load_inferred(spark, write_files(drop, {"a.csv": text}))
+    assert loaded.columns[3:] == names and loaded.first()[3:] == tuple(values)
+
+
+def test_long_numbers_lose_no_digit(spark, drop):
+    whole, endless = "123456789012345678901", "9" * 39
+    folder = write_files(drop, {"a.csv": f"a,b,c\n{whole},{whole},{endless}\n-1,0.25,1\n"})
+    assert rows_of(ingest.csv_load_inferred(spark, folder).select("a", "b", "c")) == [
+        (-1, Decimal("0.25"), "1"),
+        (int(whole), int(whole), endless),
+    ]
+
+
+def test_hidden_empty_and_header_only_files_count_as_in_a_packed_folder(spark, drop, tmp_path):
+    texts = {"a.csv": "id\n1\n", "_b.csv": "id\n2\n", ".c.csv": "id\n1\n", "head.csv": "id"}
+    texts |= {"empty +1%.csv": "", "_empty.csv": "", "_note.txt": "x", "none.txt": ""}
+    files = [{"file_name": name, "file_text": text} for name, text in texts.items()]
+    plain, packed = arrive(drop, 1, texts), write_tables(tmp_path / "packed", csv_files=files)
+    for job in (ingest.csv_header_check, ingest.csv_load_text, ingest.csv_load_resume):
+        assert_same_rows(job(spark, plain), job(spark, packed))
+
+
+def test_any_text_survives_an_export_and_a_rerun_adds_nothing(spark, tmp_path, lake):
+    chance = random.Random(3)
+    parts = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "#", "NULL", "é", "\ufeff", "\0", "\t"]
+
+    def text() -> str | None:
+        return chance.choice([None, "".join(chance.choices(parts, k=chance.randrange(4)))])
+
+    sales = [{name: text() for name in SALE_COLUMNS} for _ in range(200)] + [{}, {}]
+    tables = write_tables(tmp_path / "tables", staged_sales=sales)
+    for per_file in (50, 150):
+        returned = exchange.csv_folder_export(spark, tables, lake.folder, per_file)
+    assert_same_rows(returned, run_sql(tables, "FROM staged_sales").select(SALE_COLUMNS))
+    assert rows_of(lake.read("exported_files").select("record_count")) == [(52,), (150,)]
 
 
 @pytest.mark.parametrize(
@@ -111,7 +148,7 @@ def test_a_stopped_load_resumes_without_doubling(spark, drop, lake, table, finis
         ("note.txt", "ignored", 0),
     ]
     ingest.csv_load_resume(spark, str(drop), lake.folder, runs=1)
-    assert sorted(lake.batches("staged_sales")) == ["1", "2"]
+    assert sorted(lake.batches("staged_sales")) == ["resume-1", "resume-2"]
 
 
 def test_the_first_file_to_arrive_describes_a_customer(spark, drop, lake):

@@ -1,13 +1,17 @@
-"""Getting tables into and out of the lake: databases, a wide export and free SQL."""
+"""Getting tables into and out of the lake: databases, CSV, a wide table, a graph and free SQL."""
 
+from tillroll.plans.exchange.csv_export import csv_folder_export
 from tillroll.plans.exchange.databases import database_export, database_import, database_round_trip
+from tillroll.plans.exchange.graph_export import warehouse_graph_export
 from tillroll.plans.exchange.views import run_sql
 from tillroll.plans.exchange.wide import star_wide_export
 
 __all__ = [
+    "csv_folder_export",
     "database_export",
     "database_import",
     "database_round_trip",
     "run_sql",
     "star_wide_export",
+    "warehouse_graph_export",
 ]

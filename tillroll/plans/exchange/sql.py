@@ -1,5 +1,7 @@
 """What the exports return, in DuckDB's SQL."""
 
+from tillroll.plans.exchange.graph_export import NAMES, RELATIONSHIPS
+
 WIDE_FACTS = """
 SELECT transaction_id, customer_id, product_id, revenue, quantity,
        customer_first_name, customer_last_name, customer_country, product_name, product_category,
@@ -22,3 +24,25 @@ LEFT JOIN dim_date USING (date_id)
 """
 
 ALL_FACTS = "SELECT * FROM fact_sales"
+
+EXPORTED_SALES = "SELECT * EXCLUDE (row_id, source_file, loaded_at) FROM staged_sales"
+
+
+def _relationships(name: str, start: str, end: str) -> str:
+    table, prefix, figures = "wh_sale", "sale_", ("count(*)", "sum(sale_total_price)")
+    if end == "store":
+        table, prefix, figures = "wh_store_link", "", ("NULL", "NULL")
+    return f"""
+        SELECT '{name}' AS rel_type, one.{start}_id AS from_id, other.{end}_id AS to_id,
+               one.{NAMES[start]} AS from_name, other.{NAMES[end]} AS to_name,
+               {figures[0]}::BIGINT AS sales_count, {figures[1]}::DOUBLE AS total_revenue
+        FROM {table} pair
+        JOIN wh_{start} one ON one.{start}_id = pair.{prefix}{start}_id
+        JOIN wh_{end} other ON other.{end}_id = pair.{prefix}{end}_id
+        GROUP BY from_id, to_id, from_name, to_name
+    """
+
+
+GRAPH_RELATIONSHIPS = " UNION ALL ".join(
+    _relationships(name, *ends) for name, ends in RELATIONSHIPS.items()
+)
