@@ -68,17 +68,17 @@ def candidate_groups(sets: DataFrame, paths: Paths) -> DataFrame:
     ``sets`` is a stored table of ``doc_id``, ``tokens`` and ``sketch``. Two similar sets share a
     group with probability ``paths.recall`` or more. A set may be in several groups.
     """
-    small, dense, done, covered = [], [], 0, PLANNED_DEPTH
+    small, dense, at_risk, done, covered = [], [], sets, 0, PLANNED_DEPTH
     while (needed := paths.runs_for(covered)) > done:
-        levels = list(_descend(_first_buckets(sets, range(done, needed)), paths))
+        levels = list(_descend(_first_buckets(at_risk, range(done, needed)), paths))
         small += [level.small for level in levels]
         dense += [level.dense for level in levels if level.dense]
         if len(levels) > covered:
             # A pair is still at risk only if both its sets went deeper than these runs cover.
-            sets = sets.join(levels[covered].members.select("doc_id"), "doc_id", "left_semi")
-            sets, covered = materialise(sets), len(levels)
+            deep = sets.join(levels[covered].members.select("doc_id"), "doc_id", "left_semi")
+            at_risk, covered = materialise(deep), len(levels)
         done = needed
-    compared = _compare_sketches(reduce(DataFrame.union, small), paths.least_agreement())
+    compared = _compare_sketches(reduce(DataFrame.union, small), sets, paths.least_agreement())
     return materialise_and_release(reduce(DataFrame.union, dense, compared).distinct())
 
 
@@ -142,7 +142,7 @@ def _split(members: DataFrame, paths: Paths) -> DataFrame:
     return branched.select(child.alias("bucket"), "doc_id", "sketch")
 
 
-def _compare_sketches(members: DataFrame, agreement: int) -> DataFrame:
+def _compare_sketches(members: DataFrame, sets: DataFrame, agreement: int) -> DataFrame:
     """Compare all sketches of each small bucket, and give its chains of close ones as groups."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +153,14 @@ def _compare_sketches(members: DataFrame, agreement: int) -> DataFrame:
             ids = batch["doc_id"]
             yield pa.record_batch({"doc_id": ids.take(rows), "lead": ids.take(firsts[rows])})
 
-    ordered = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
+    # Most sets are alone in their buckets, so sketches are fetched only for the others.
+    ordered = (
+        members.select("bucket", "doc_id", F.expr("count(*) OVER (PARTITION BY bucket) AS size"))
+        .where("size > 1")
+        .join(sets.select("doc_id", "sketch"), "doc_id")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "doc_id")
+    )
     return map_batches(ordered, compare, "doc_id long, lead long")
 
 

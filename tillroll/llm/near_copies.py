@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from tillroll.llm.batches import flat_bytes, map_batches, map_column
 from tillroll.llm.chosen_path import FULL_TOKENS, Paths, candidate_groups
 from tillroll.llm.corpus import materialise_and_release, spread, text_or_empty
+from tillroll.llm.id_filter import possibly_among
 from tillroll.llm.shingles import exact_links, join_groups, sampled_tokens, shingle_set
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
@@ -189,7 +190,8 @@ def _compare(
     other_blocks = """explode(flatten(transform(homes, other -> transform(
         sequence(0L, other.blocks - 1), part -> named_struct('home', other.home, 'part', part)))))"""
     return (
-        texts.join(meetings, ["doc_id", "text_hash"])
+        texts.where(possibly_among(meetings))
+        .join(meetings, ["doc_id", "text_hash"])
         .withColumn("shingles", shingles)
         .select("doc_id", "copies", "block", "shingles", F.expr(other_blocks).alias("other"))
         .selectExpr(
