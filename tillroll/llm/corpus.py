@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import estimated_bytes, lookup
+from tillroll.session import unless_set
 from tillroll.workspace import materialise, task_slots
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 BYTES_WORTH_A_TASK = 1 << 19
 BYTES_OF_A_SPLIT = 4 << 20
 
@@ -42,14 +43,8 @@ def materialise_and_release(rows: DataFrame) -> DataFrame:
 
     They would otherwise lie beside those of the next step until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(SHUFFLE_CLEANUP, None) is not None:
+    with unless_set(rows.sparkSession, SHUFFLE_CLEANUP):
         return materialise(rows)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialise(rows)
-    finally:
-        settings.unset(SHUFFLE_CLEANUP)
 
 
 def balanced_sample(
