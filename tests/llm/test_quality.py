@@ -16,7 +16,7 @@ LABELS = "doc_id long, quality int"
 @pytest.mark.parametrize("size", [CHUNK, CHUNK + 1, 1_000])
 def test_every_run_of_bytes_lies_whole_in_some_chunk(size):
     text = np.random.default_rng(0).bytes(size)
-    chunks = [chunk.tobytes() for chunk in cut_into_chunks([text])[0]]
+    chunks = [bytes(chunk.tolist()) for chunk in cut_into_chunks([text])[0]]
     assert all(any(text[at : at + WIDTH] in chunk for chunk in chunks) for at in range(size))
 
 

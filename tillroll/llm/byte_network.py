@@ -4,6 +4,9 @@ The document is cut into overlapping chunks that cover all of it. Bytes are embe
 filters slide over each chunk, and each filter's strongest response is kept. A hidden layer judges
 every chunk from these maxima, and the mean and the maximum of its units over all chunks are
 combined into one probability.
+
+A filter cannot see that a word is said twice, whatever the word. So a byte that only continues the
+repetition of something just before it is shown to the network as a ditto mark.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +24,9 @@ EMBEDDING = 8
 FILTERS = 32
 HIDDEN = 24
 CHUNKS_PER_STEP = 24
+DITTO = 256
+DITTO_REACH = 20
+SYMBOLS = 257
 
 Weights = dict[str, np.ndarray]
 
@@ -31,7 +37,7 @@ class ByteNetwork:
     def __init__(self, seed: int = 0, prior: float = 0.5):
         random = np.random.default_rng(seed)
         self.weights = {
-            "embedding": random.normal(0, 0.5, (256, EMBEDDING)),
+            "embedding": random.normal(0, 0.5, (SYMBOLS, EMBEDDING)),
             "filters": random.normal(0, (WIDTH * EMBEDDING) ** -0.5, (WIDTH * EMBEDDING, FILTERS)),
             "filter_bias": np.full(FILTERS, -1.0),
             "hidden": random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
@@ -57,13 +63,19 @@ class ByteNetwork:
         texts_per_step: int = 16,
         rate: float = 0.02,
     ) -> None:
-        """Minimise the logistic loss by Adam, with a learning rate that falls to zero."""
+        """Minimise the logistic loss by Adam, with a learning rate that falls to zero.
+
+        Each step also sees a short excerpt of one of its texts, so that shortness alone means
+        nothing to the network unless the labels insist.
+        """
         random = np.random.default_rng(seed)
         means = {name: np.zeros_like(value) for name, value in self.weights.items()}
         squares = {name: np.zeros_like(value) for name, value in self.weights.items()}
         for step in range(1, steps + 1):
             drawn = random.integers(len(texts), size=texts_per_step)
-            gradients = self.gradients([texts[row] for row in drawn], labels[drawn])
+            whole = [texts[row] for row in drawn]
+            excerpt = whole[0][random.integers(len(whole[0]) + 1) :][: int(CHUNK ** random.random())]
+            gradients = self.gradients([*whole, excerpt], labels[[*drawn, drawn[0]]])
             pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in gradients.items():
                 means[name] += 0.1 * (gradient - means[name])
@@ -88,11 +100,11 @@ class ByteNetwork:
         at_units = at_logits[owners, None] * (through_mean + through_maximum) * (1 - units**2)
         at_filters = at_units @ weights["hidden"].T
 
-        # How much gradient each byte value received at each tap of each filter.
+        # How much gradient each symbol received at each tap of each filter.
         matched = sliding_window_view(chunks, WIDTH, axis=1)[np.c_[: len(chunks)], positions]
-        cells = matched + 256 * np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH)
-        received = np.bincount(cells.ravel(), at_filters.repeat(WIDTH), FILTERS * WIDTH * 256)
-        received = received.reshape(FILTERS * WIDTH, 256)
+        cells = matched + SYMBOLS * np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH)
+        received = np.bincount(cells.ravel(), at_filters.repeat(WIDTH), FILTERS * WIDTH * SYMBOLS)
+        received = received.reshape(FILTERS * WIDTH, SYMBOLS)
         return {
             "embedding": received.T @ weights["filters"].T.reshape(FILTERS * WIDTH, EMBEDDING),
             "filters": (received @ weights["embedding"]).reshape(FILTERS, -1).T,
@@ -134,7 +146,16 @@ def cut_into_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     within = np.minimum(ranges(0, counts) * STRIDE, np.repeat(sizes - CHUNK, counts))
     starts = np.repeat(offsets_of(sizes)[:-1], counts) + within
     data = np.frombuffer(b"".join(padded), np.uint8)
-    return sliding_window_view(data, CHUNK)[starts], offsets_of(counts)
+    return _with_ditto_marks(sliding_window_view(data, CHUNK)[starts]), offsets_of(counts)
+
+
+def _with_ditto_marks(chunks: np.ndarray) -> np.ndarray:
+    """Mark the last of any eight bytes that also stand at most ``DITTO_REACH`` places earlier."""
+    eights = np.ndarray((len(chunks), CHUNK - 7), np.uint64, chunks, strides=(CHUNK, 1)).T.copy()
+    repeats = np.zeros((CHUNK, len(chunks)), bool)
+    for distance in range(1, DITTO_REACH + 1):
+        repeats[7 + distance :] |= eights[distance:] == eights[:-distance]
+    return np.where(repeats.T & (chunks > 0), np.int16(DITTO), chunks)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
