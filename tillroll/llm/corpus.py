@@ -38,13 +38,13 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(min(slots, size // BYTES_WORTH_A_TASK))
 
 
-def materialise_and_release(rows: DataFrame) -> DataFrame:
+def materialise_and_release(rows: DataFrame, **write_options: object) -> DataFrame:
     """``materialise``, and have Spark drop the step's shuffle files as soon as it is stored.
 
     They would otherwise lie beside those of the next step until a garbage collection.
     """
     with unless_set(rows.sparkSession, SHUFFLE_CLEANUP):
-        return materialise(rows)
+        return materialise(rows, **write_options)
 
 
 def balanced_sample(

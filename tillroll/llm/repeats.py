@@ -43,7 +43,7 @@ from tillroll.llm.suffix_runs import (
     shared_prefixes,
     sorting_order,
 )
-from tillroll.workspace import materialise, task_slots
+from tillroll.workspace import discard, materialise, task_slots
 
 BYTES_PER_SORT = 8 << 20
 SIZING_SHARE = 0.05
@@ -63,6 +63,8 @@ _ROWS = pa.schema(
 _ROWS_DDL = (
     "bucket long, suffixes long, run binary, doc_key long, text_hash int, start int, end int"
 )
+# Parquet would otherwise gather a hundred runs before it looks at a row group's size.
+_FOR_LONG_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 16}
 
 
 class _Exchange(NamedTuple):
@@ -121,16 +123,20 @@ def _find_spans(texts: DataFrame, anchoring: Anchoring, limit: int) -> DataFrame
     sort = partial(_sort_texts, exchange=exchange)
     sample = texts.where(unit_draw("doc_key", "text_hash") < SIZING_SHARE)
     sizes = _bucket_sizes(map_batches(sample, sort, _ROWS_DDL), F.sum("suffixes") / SIZING_SHARE)
-    runs, merged = map_batches(texts, sort, _ROWS_DDL), []
+    # A task that is run again must cut its rows into the same runs, however they reach it.
+    runs = map_batches(texts.sortWithinPartitions("doc_key", "text_hash"), sort, _ROWS_DDL)
+    merged = []
     while True:
-        merged.append(materialise_and_release(_merge_buckets(runs, sizes, exchange, limit)))
+        outcome = _merge_buckets(runs, sizes, exchange, limit)
+        merged.append(materialise_and_release(outcome, **_FOR_LONG_ROWS))
+        discard(runs)
         passed_on = merged[-1].where("run IS NOT NULL")
         waiting = merged[-1].agg(F.sum("suffixes")).first()[0]
         if not waiting:
             return reduce(DataFrame.union, merged).where("start IS NOT NULL")
         exchange = _Exchange(exchange.number + 1, exchange.anchoring.halved(), buckets_for(waiting))
         sort = partial(_sort_again, exchange=exchange)
-        runs = materialise(map_batches(passed_on.select("run"), sort, _ROWS_DDL))
+        runs = materialise(map_batches(passed_on.select("run"), sort, _ROWS_DDL), **_FOR_LONG_ROWS)
         sizes = _bucket_sizes(runs, F.sum("suffixes"))
 
 
@@ -139,7 +145,7 @@ def _bucket_sizes(runs: DataFrame, size: Column) -> DataFrame:
 
 
 def _merge_buckets(runs: DataFrame, sizes: DataFrame, exchange: _Exchange, limit: int) -> DataFrame:
-    swollen = sizes.select("bucket", F.ceil(F.col("size") / limit).alias("parts")).where("parts > 1")
+    swollen = sizes.selectExpr("bucket", f"ceil(size / {limit}) AS parts").where("parts > 1")
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         _, part = key
