@@ -20,6 +20,8 @@ from tillroll.workspace import materialise
 WORD = r"[^\x20\x09-\x0D]+"
 # Sums of decimals are exact, so no rounding error can grant a copy too many.
 EXACT = "decimal(22, 15)"
+# Spark gives up a few places as such sums widen, so the last ones are left empty.
+PLACES = 12
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -76,14 +78,14 @@ def plan_mix(
     )
     sources = weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = materialise(_share_out(materialise(sources), volume, max_copies))
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(EXACT)
+    expected = _exact(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
     walked = scan_groups(
         lookup(sizes, targets, ["source"], nulls_match=True).withColumn("expected", expected),
         ["source"],
         ["size", "row_hash"],
         running={"through": "expected"},
     )
-    reached = F.col("through") + unit_draw("source", F.lit(seed)).cast(EXACT)
+    reached = F.col("through") + _exact(unit_draw("source", F.lit(seed)))
     copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("long")
     return walked.select(
         "doc_id", "source", "row_hash", "size", "source_size", "target", copies.alias("copies")
@@ -116,6 +118,10 @@ def mix_documents(
     )
 
 
+def _exact(value: Column) -> Column:
+    return F.round(value, PLACES).cast(EXACT)
+
+
 def _row_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", text_or_empty())
 
