@@ -39,7 +39,7 @@ def test_the_hash_arrays_give_interpolated_kneser_ney_probabilities():
 def test_a_text_has_the_same_grams_however_it_is_cut():
     characters = Characters([b"", "Ét 7\n".encode(), b"ok"], 2)
     parts = [characters.grams(start, start + 3) for start in (0, 3, 6)]
-    grams = ["".join(map(chr, gram)) for distinct, numbers, _ in parts for gram in distinct[numbers]]
+    grams = ["".join(map(chr, gram)) for found, numbers, _ in parts for gram in found[numbers]]
     assert grams == [" é", "ét", "t ", " 0", "0 ", " o", "ok"]
 
 

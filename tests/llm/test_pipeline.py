@@ -26,13 +26,13 @@ def test_each_stage_catches_what_was_planted_for_it(spark, sample_tables):
     labels = stored(sample_tables, "labels")
     good = max((texts[row["doc_id"]] for row in labels if row["quality"]), key=len)
     passage = stored(sample_tables, "benchmark")[0]["text"]
-    clean = good[:2_000]
-    planted = [clean, clean, f"{clean} more", f"{good[3_000:3_300]} {passage}", "and### of%%% " * 99]
+    clean, junk = good[:2_000], "and### of%%% " * 99
+    planted = [clean, clean, f"{clean} more", f"{good[3_000:3_300]} {passage}", junk]
     docs = documents(spark, [(number, text, "en", "web") for number, text in enumerate(planted)])
     quality, distinct, decontaminated, mixed, written = ids_after_each_stage(
         spark, docs, sample_tables
     )
-    assert [sorted(kept) for kept in (quality, distinct, decontaminated)] == [[0, 1, 2, 3], [0, 3], [0]]
+    assert [*map(sorted, (quality, distinct, decontaminated))] == [[0, 1, 2, 3], [0, 3], [0]]
     assert mixed == written and mixed[0] in (1, 2)
 
 

@@ -91,8 +91,8 @@ def test_a_passage_in_most_documents_is_merged_in_parts_with_the_same_result(spa
     monkeypatch.setattr(repeats, "SIZING_SHARE", 1.0)
     merge, exchanges = repeats._merge_buckets, []
     monkeypatch.setattr(repeats, "_merge_buckets", lambda *a: exchanges.append(1) or merge(*a))
-    line, passage = prose(-1, 6), prose(-2, 12)
-    texts = [f"{prose(n, 9, 30)} {(line, passage)[n % 2]} {prose(~n, 9, 30)}" for n in range(3, 400)]
+    passages = prose(-1, 6), prose(-2, 12)
+    texts = [f"{prose(n, 9, 30)} {passages[n % 2]} {prose(~n, 9, 30)}" for n in range(3, 400)]
     result = remove_repeats(numbered(spark, texts), 48, suffixes_per_merge=60)
     assert found(result) == brute_force(list(enumerate(texts)), 48)
     assert len(exchanges) > 2

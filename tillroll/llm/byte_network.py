@@ -74,7 +74,8 @@ class ByteNetwork:
         for step in range(1, steps + 1):
             drawn = random.integers(len(texts), size=texts_per_step)
             whole = [texts[row] for row in drawn]
-            excerpt = whole[0][random.integers(len(whole[0]) + 1) :][: int(CHUNK ** random.random())]
+            start = random.integers(len(whole[0]) + 1)
+            excerpt = whole[0][start : start + int(CHUNK ** random.random())]
             gradients = self.gradients([*whole, excerpt], labels[[*drawn, drawn[0]]])
             pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in gradients.items():
@@ -83,7 +84,7 @@ class ByteNetwork:
                 self.weights[name] -= pace * means[name] / (np.sqrt(squares[name]) + 1e-6)
 
     def gradients(self, texts: Sequence[bytes], labels: np.ndarray) -> Weights:
-        """The gradient of the mean logistic loss. A maximum passes it only to where it came from."""
+        """The gradient of the mean logistic loss. A maximum passes it only to its source."""
         weights = self.weights
         chunks, offsets = cut_into_chunks(texts)
         pooled = [(each.max(axis=0), each.argmax(axis=0)) for each in self._convolve(chunks)]

@@ -43,7 +43,7 @@ class Paths(NamedTuple):
     bucket_limit: int
 
     def runs_for(self, depth: int) -> int:
-        """The runs after which such a pair is lost in under half of the cases that recall allows."""
+        """The runs that lose such a pair in under half of the cases that the recall allows."""
         agreeing = np.arange(self.least_agreement(), SKETCH_TOKENS + 1)
         share, staying = agreeing / SKETCH_TOKENS, 1.0
         sure, chance = divmod(1 / self.threshold, 1)
@@ -83,7 +83,7 @@ def candidate_groups(sets: DataFrame, paths: Paths) -> DataFrame:
 
 
 class _Level(NamedTuple):
-    """All members of the buckets at one depth, those of small ones, and the groups of dense ones."""
+    """The members of all buckets at one depth and of the small ones, and the dense groups."""
 
     members: DataFrame
     small: DataFrame

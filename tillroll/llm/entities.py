@@ -25,13 +25,15 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra г-н г-жа".split(
 SECRET_SETTINGS = "password passwd secret token api_key api-key apikey access_key".split()
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)"
 
-_LETTERS = r"A-Za-zÀ-ɏͰ-ԯ"
+# Latin, Greek and Cyrillic letters.
+_LETTERS = r"A-Za-z\x{C0}-\x{24F}\x{370}-\x{52F}"
+_DOMAIN = rf"(?:[{_LETTERS}0-9-]{{1,63}}+\.){{1,8}}[{_LETTERS}]{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:[-']?\p{Lu}\p{Ll}{1,30}+){0,3}"
 
 # The first kind that fits a mention is its kind.
 WRITTEN_FORMATS = {
-    "email": rf"[{_LETTERS}0-9._%+-]{{1,64}}+@(?:[{_LETTERS}0-9-]{{1,63}}+\.){{1,8}}[{_LETTERS}]{{2,24}}",
+    "email": rf"[{_LETTERS}0-9._%+-]{{1,64}}+@{_DOMAIN}",
     "access_key": rf"{KEY_PREFIX}[A-Za-z0-9_-]{{15,}}[A-Za-z0-9]",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
 }
@@ -72,7 +74,7 @@ def name_words(text: Column, given_names: Mapping[str, Sequence[str]]) -> Column
 def mention_pattern(names: Column) -> Column:
     """Matches all formatted data, and a text's ``name_words`` wherever they stand in it."""
     words = F.array_join(F.sort_array(names, asc=False), "|")
-    named = F.concat(F.lit(r"|(?<!\p{L})(?:"), words, F.lit("|"), F.upper(words), F.lit(r")(?!\p{L})"))
+    named = F.format_string(r"|(?<!\p{L})(?:%s|%s)(?!\p{L})", words, F.upper(words))
     return F.concat(
         F.lit(rf"(?<![A-Za-z0-9])(?:{_FORMATTED}"),
         F.when(F.size(names) > 0, named).otherwise(""),

@@ -23,7 +23,7 @@ class Branch(NamedTuple):
 
 
 class KMeansTree:
-    """Cuts space into leaves that hold about ``leaf_rows`` of the sample's distinct vectors or less.
+    """Cuts space into leaves that hold at most ``leaf_rows`` of the sample's distinct vectors.
 
     The leaves of any branch have consecutive numbers.
     """
@@ -43,7 +43,8 @@ class KMeansTree:
                 leaves[rows] = node
             else:
                 nearest = _nearest_centres(vectors[rows], node.centres)
-                waiting += [(node.children[one], rows[nearest == one]) for one in np.unique(nearest)]
+                for child in np.unique(nearest):
+                    waiting.append((node.children[child], rows[nearest == child]))
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:

@@ -24,6 +24,8 @@ HELD_BACK_SHARE = 0.2
 # Beyond about this many characters, texts differ in entropy by their kind and not by chance.
 STEADY_LENGTH = 400
 
+_HASH_TABLES = "label string, fit string, place long, hashes binary, values binary"
+
 
 class LanguageModel(NamedTuple):
     """One character model for each language, in order of their names, and their calibration.
@@ -142,7 +144,7 @@ def _estimate_models(sample: DataFrame, order: int) -> tuple[LanguageModel, Lang
         .groupBy("label", "gram")
         .agg(F.sum("trial").alias("trial"), F.sum("final").alias("final"))
         .groupBy("label")
-        .applyInArrow(estimate, "label string, fit string, place long, hashes binary, values binary")
+        .applyInArrow(estimate, _HASH_TABLES)
         .toArrow()
     )
     found = {"trial": {}, "final": {}}

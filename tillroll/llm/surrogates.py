@@ -2,7 +2,8 @@
 
 All mentions of one entity, in any document and spelling, get one surrogate, so a text still tells
 who did what. Different entities get different surrogates: a proposal that is already taken, or
-that is itself an entity of the corpus, is drawn again. Only documents with a mention are shuffled.
+that is itself an entity of the corpus, is drawn again. Known given names instead trade places
+within their list. Only documents with a mention are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -86,10 +87,11 @@ def assign_surrogates(
             return reduce(DataFrame.union, settled)
         taken = taken.union(settled[-1].select("surrogate"))
         waiting = outcome.where("surrogate IS NULL").drop("surrogate")
+        extra = max(attempt + 1 - FAITHFUL_ATTEMPTS, 0)
         shapes = waiting.select(
             *_ENTITY,
             stand_ins.keyed_seed(key, kind, entity, F.lit(attempt)).alias("seed"),
-            stand_ins.lengthen(entity, kind, max(attempt + 1 - FAITHFUL_ATTEMPTS, 0)).alias("shape"),
+            stand_ins.lengthen(entity, kind, extra).alias("shape"),
         )
         winners = (
             shapes.withColumn("surrogate", stand_ins.invent(F.col("shape"), kind, F.col("seed")))

@@ -21,7 +21,6 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,13 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import simple8b
-from tillroll.llm.batches import (
-    binary_array,
-    bounded,
-    map_batches,
-    offsets_of,
-    slices_within,
-)
+from tillroll.llm.batches import binary_array, bounded, map_batches, offsets_of, slices_within
 from tillroll.llm.corpus import text_or_empty
 from tillroll.llm.tokenizing import TextEncoder
 from tillroll.operators.ordered import scan_groups
