@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import require_equal
 from tillroll.operators.tables import content_digest
-from tillroll.plans.ingest.text_load import accepted_rows, refused_files
+from tillroll.plans.ingest.text_load import accepted_rows, parse_and_judge, refused_files
 from tillroll.schema import SALE_COLUMNS
-from tillroll.sources.drop_folder import IS_CSV, file_pieces, read_drop_folder
+from tillroll.sources.drop_folder import IS_CSV, read_drop_folder
 from tillroll.sources.lake import Lake
-from tillroll.workspace import materialise
+from tillroll.workspace import temporary_steps
 
 # With these, Spark writes the dialect of the sales exports: a null as nothing, empty text as "".
 DIALECT = {
@@ -38,10 +38,9 @@ def csv_folder_export(
     folder = f"{lake.folder}/csv_export"
     sales.write.options(**DIALECT, maxRecordsPerFile=records_per_file).csv(folder, "overwrite")
 
-    files = read_drop_folder(spark, folder).where(IS_CSV)
-    pieces = file_pieces(files)
-    refused = materialise(refused_files(pieces))
-    loaded = lake.replace("exported_sales", accepted_rows(pieces, refused))
+    with temporary_steps():
+        pieces = parse_and_judge(read_drop_folder(spark, folder).where(IS_CSV))
+        loaded = lake.replace("exported_sales", accepted_rows(pieces, refused_files(pieces)))
     records = loaded.groupBy(F.col("source_file").alias("file_name")).count()
     sizes = spark.read.load(folder, "binaryFile").selectExpr(
         "substring_index(path, '/', -1) AS file_name", "length AS file_bytes"
@@ -49,5 +48,5 @@ def csv_folder_export(
     listing = sizes.join(records, "file_name", "left").fillna(0)
     lake.replace("exported_files", listing.withColumnRenamed("count", "record_count"))
     returned = loaded.select(*SALE_COLUMNS)
-    require_equal("rows and checksum of the export", content_digest(sales), content_digest(returned))
+    require_equal("exported rows and checksum", content_digest(sales), content_digest(returned))
     return returned

@@ -1,6 +1,8 @@
 """Checking dropped files against the sale record before they are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv import count_fields
@@ -28,27 +30,26 @@ REFUSAL = """
 """
 
 
-def with_findings(pieces: DataFrame) -> DataFrame:
+def with_findings(
+    pieces: DataFrame, field_count: Callable[[Column], Column] = count_fields
+) -> DataFrame:
     """Add to each piece how its header departs from the sale record, and its malformed records."""
-    misfits = F.filter("records", lambda record: count_fields(record) != F.size("header"))
+    misfits = F.filter("records", lambda record: field_count(record) != F.size("header"))
     findings = {name: F.expr(finding) for name, finding in _HEADER_FINDINGS.items()}
-    return pieces.withColumns({**findings, "malformed_count": F.size(misfits)})
+    counts = {"record_count": F.size("records"), "malformed_count": F.size(misfits)}
+    return pieces.withColumns(findings | counts)
 
 
-def file_findings(pieces: DataFrame) -> DataFrame:
+def file_findings(checked: DataFrame) -> DataFrame:
     """The findings of ``with_findings`` per whole file, with its numbers of records and pieces."""
-    return (
-        with_findings(pieces)
-        .groupBy("file_name", *_HEADER_FINDINGS)
-        .agg(
-            F.sum(F.size("records")).alias("record_count"),
-            F.sum("malformed_count").alias("malformed_count"),
-            F.count("*").alias("pieces"),
-        )
+    return checked.groupBy("file_name", *_HEADER_FINDINGS).agg(
+        F.sum("record_count").alias("record_count"),
+        F.sum("malformed_count").alias("malformed_count"),
+        F.count("*").alias("pieces"),
     )
 
 
 def csv_header_check(spark: SparkSession, source: str) -> DataFrame:
     """Report each CSV file's header drift and malformed records, without loading anything."""
     files = read_drop_folder(spark, source).where(IS_CSV)
-    return file_findings(file_pieces(files)).drop("pieces")
+    return file_findings(with_findings(file_pieces(files))).drop("pieces")

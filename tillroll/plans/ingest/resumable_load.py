@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.tables import stack
-from tillroll.plans.ingest.text_load import accepted_rows, refused_files
-from tillroll.sources.drop_folder import IS_CSV, file_pieces, fingerprints, read_drop_folder
+from tillroll.plans.ingest.text_load import accepted_rows, parse_and_judge, refused_files
+from tillroll.sources.drop_folder import IS_CSV, fingerprints, read_drop_folder
 from tillroll.sources.lake import Lake
 from tillroll.workspace import materialise, temporary_steps
 
@@ -49,10 +49,9 @@ def instalments(files: DataFrame, lake: Lake, runs: int) -> list[str | None]:
 
 def not_stored_by_others(files: DataFrame, lake: Lake, writer: str) -> DataFrame:
     """The files whose rows are in no batch of the raw table that another writer appended."""
-    others = [batch for batch in lake.batches("staged_sales") if not batch.startswith(writer)]
-    if not others:
+    if all(batch.startswith(writer) for batch in lake.batches("staged_sales")):
         return files
-    stored = lake.read_batch("staged_sales", *others).select("source_file", "loaded_at").distinct()
+    stored = lake.read_except("staged_sales", writer).select("source_file", "loaded_at").distinct()
     listing = ["file_name", "arrived_at"]
     return files.join(materialise(stored.toDF(*listing)), listing, "left_anti")
 
@@ -111,7 +110,7 @@ def _claims(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 def _finish_run(files: DataFrame, claimed: DataFrame, lake: Lake, run: int) -> None:
     chosen = files.join(claimed.where("status IS NULL"), "file_name", "left_semi")
-    pieces = file_pieces(not_stored_by_others(chosen, lake, WRITER))
+    pieces = parse_and_judge(not_stored_by_others(chosen, lake, WRITER))
     refused = lake.append("refused_files", refused_files(pieces), run)
     lake.append("staged_sales", accepted_rows(pieces, refused), f"{WRITER}{run}")
     status = F.expr("coalesce(status, if(reason IS NULL, 'loaded', 'refused'))")

@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.csv import split_fields
 from tillroll.operators.lookup import lookup
 from tillroll.plans.ingest.file_checks import EXPECTED_HEADER, REFUSAL, file_findings, with_findings
 from tillroll.schema import LOADER_COLUMNS, SALE_COLUMNS
-from tillroll.sources.drop_folder import IS_CSV, data_records, file_pieces, read_drop_folder
+from tillroll.sources.drop_folder import IS_CSV, file_pieces, placed_records, read_drop_folder
 from tillroll.sources.lake import Lake
+from tillroll.workspace import materialise, temporary_steps
+
+
+def parse_and_judge(files: DataFrame) -> DataFrame:
+    """The files' pieces with their findings and with each record as its fields, parsed just once.
+
+    Refusals and rows are both derived from this stored table, each from its own columns.
+    """
+    parsed = file_pieces(files).withColumn("records", F.transform("records", split_fields))
+    return materialise(with_findings(parsed, F.size))
 
 
 def refused_files(pieces: DataFrame) -> DataFrame:
@@ -22,27 +33,22 @@ def refused_files(pieces: DataFrame) -> DataFrame:
 def accepted_rows(pieces: DataFrame, refused: DataFrame) -> DataFrame:
     """The records of all files that are not among ``refused``, as rows of the all-text raw table.
 
-    A file in one piece is judged where it is read, so the data never meets a join. Only a file in
-    several pieces can be spoiled by a piece elsewhere, and only the very largest are cut up.
+    A file in one piece is judged by its own findings, without a join. Only a file in several
+    pieces can be spoiled by a piece elsewhere, and only the very largest are cut up.
     """
     spoiled = refused.where("pieces > 1").select("file_name")
     if not spoiled.isEmpty():
         pieces = lookup(pieces, spoiled, ["file_name"], "left_anti", spread_by="records_before")
-    accepted = with_findings(pieces).withColumns(
-        {
-            "records": F.expr(f"if({REFUSAL} IS NULL, records, NULL)"),
-            "slots": F.expr(
-                f"transform({EXPECTED_HEADER}, name -> int(array_position(header, name)) - 1)"
-            ),
-        }
-    )
-    by_name = (f"get(fields, slots[{place}]) AS {name}" for place, name in enumerate(SALE_COLUMNS))
-    return data_records(accepted, "slots").selectExpr(*LOADER_COLUMNS, *by_name)
+    slots = f"transform({EXPECTED_HEADER}, name -> int(array_position(header, name)) - 1)"
+    accepted = pieces.where(f"{REFUSAL} IS NULL").withColumn("slots", F.expr(slots))
+    by_name = (f"get(record, slots[{place}]) AS {name}" for place, name in enumerate(SALE_COLUMNS))
+    return placed_records(accepted, "slots").selectExpr(*LOADER_COLUMNS, *by_name)
 
 
+@temporary_steps()
 def load_as_text(files: DataFrame, lake: Lake) -> DataFrame:
     """Replace the lake's ``staged_sales`` and ``refused_files``, and return the former."""
-    pieces = file_pieces(files.where(IS_CSV))
+    pieces = parse_and_judge(files.where(IS_CSV))
     refused = lake.replace("refused_files", refused_files(pieces))
     return lake.replace("staged_sales", accepted_rows(pieces, refused))
 

@@ -135,11 +135,17 @@ def fingerprints(files: DataFrame) -> DataFrame:
         f"bit_xor(if(line IS NULL, 0, xxhash64({seed}, bigint(number), line)))" for seed in range(2)
     )
     fingerprint = F.expr(f"concat_ws(' ', max(file_bytes), {', '.join(sums)}) AS fingerprint")
-    return stack(lines).groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"), fingerprint)
+    arrival = F.max("arrived_at").alias("arrived_at")
+    return stack(lines).groupBy("file_name").agg(arrival, fingerprint)
 
 
 def data_records(pieces: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: the loader's columns of a raw table, the ``record`` and its ``fields``.
+    """``placed_records`` with each record's ``fields``."""
+    return placed_records(pieces, *keep).withColumn("fields", split_fields(F.col("record")))
+
+
+def placed_records(pieces: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``record``, after the loader's columns of a raw table.
 
     ``row_id`` names the record's place in the drop folder. It is unique, sorts in order of
     arrival and is the same in every run, though no task needs to know about any other.
@@ -151,7 +157,6 @@ def data_records(pieces: DataFrame, *keep: str) -> DataFrame:
         F.col("file_name").alias("source_file"),
         F.col("arrived_at").alias("loaded_at"),
         "record",
-        split_fields(F.col("record")).alias("fields"),
         *keep,
     )
 

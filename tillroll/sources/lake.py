@@ -94,8 +94,10 @@ class Lake:
         return str(batch) in self._compaction(self._current(name))["batches"]
 
     def batches(self, name: str) -> list[str]:
-        """The batches appended since the table was last replaced, swapped or compacted."""
-        return finished_subfolders(self.spark, self._current(name), BATCH)
+        """The names of the batches appended since the table was last replaced or swapped."""
+        current = self._current(name)
+        merged = self._compaction(current)["batches"]
+        return [*merged, *finished_subfolders(self.spark, current, BATCH)]
 
     def version(self, name: str) -> int:
         """How often the table was swapped or compacted since it was last replaced."""
@@ -115,8 +117,18 @@ class Lake:
         return self._scan(name, *self.folders(name))
 
     def read_batch(self, name: str, *batches: str | int) -> DataFrame:
-        """Some of the table's ``batches``, with all the columns that they were written with."""
-        return self.spark.read.parquet(*(self._batch_folder(name, batch) for batch in batches))
+        """Some of the table's batches, with all the columns that they were written with.
+
+        Those that a compaction has merged with others give no rows.
+        """
+        folders = (self._batch_folder(name, batch) for batch in batches)
+        apart = [folder for folder in folders if is_finished(self.spark, folder)]
+        return self.spark.read.parquet(*apart) if apart else self.read(name).limit(0)
+
+    def read_except(self, name: str, prefix: str) -> DataFrame:
+        """The table without the unmerged batches whose names start with ``prefix``."""
+        left_out = f"{self._current(name)}/{BATCH}{prefix}"
+        return self._scan(name, *(f for f in self.folders(name) if not f.startswith(left_out)))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite the table and return it as stored."""
@@ -153,7 +165,7 @@ class Lake:
         A batch that a compaction has merged with others is returned without rows.
         """
         if batch is None:
-            taken = {*self.batches(name), *self._compaction(self._current(name))["batches"]}
+            taken = self.batches(name)
             batch = next(number for number in count(1) if str(number) not in taken)
         folder = self._batch_folder(name, batch)
         if is_finished(self.spark, folder):
@@ -181,7 +193,7 @@ class Lake:
         if sum(found[folder].files for folder in small) < 2:
             return []
         note = {
-            "batches": [*self._compaction(self._current(name))["batches"], *self.batches(name)],
+            "batches": self.batches(name),
             "kept": [one.removeprefix(self.path(name)) for one in found.keys() - set(small)],
         }
         rows, version = self._scan(name, *small), self._next_version(name)
