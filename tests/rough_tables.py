@@ -73,7 +73,8 @@ def write_rough_tables(source: str, folder: Path) -> str:
         tables[f"wh_{name}"] = roughened(f"wh_{name}", keep=1)
     for key in ("sale_customer_id", "sale_seller_id", "sale_product_id"):
         with_hot_key(tables["wh_sale"], key)
-    tables["wh_store_link"] = list({repr(row): row for row in roughened("wh_store_link", 1)}.values())
+    links = roughened("wh_store_link", keep=1)
+    tables["wh_store_link"] = list({repr(row): row for row in links}.values())
     return write_tables(folder, **tables)
 
 

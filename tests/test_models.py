@@ -56,7 +56,7 @@ def test_constant_prices_ratings_and_quantities_give_no_fit(spark):
         "cast(if(id % 3 = 1, 4.9, 1 + id % 41 / 10) AS decimal(3,1)) AS product_rating",
         "int(if(id % 3 = 2, 7, 1 + id % 11)) AS sale_quantity",
     )
-    fits = {row.category: [value is None for value in row[2:]] for row in fit_demand(sales).collect()}
+    fits = {row.category: [one is None for one in row[2:]] for row in fit_demand(sales).collect()}
     assert fits == {"price": [True] * 4, "rating": [True] * 4, "units": [False, False, False, True]}
 
 

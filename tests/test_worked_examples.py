@@ -59,7 +59,8 @@ def test_a_gift_is_a_discount_but_a_return_is_not(result):
 
 def test_stock_is_at_risk_by_the_sales_of_exactly_ninety_days(result):
     sales = table(
-        "sale_product_id sale_date sale_quantity product_quantity product_price product_expiry_date",
+        "sale_product_id sale_date sale_quantity "
+        "product_quantity product_price product_expiry_date",
         (1, "3/3/2024", 900),
         (1, "3/4/2024", 9, 10, 2, "7/1/2024"),
         (2, "6/1/2024", 90, 30, 2, "7/1/2024"),
@@ -132,7 +133,8 @@ def test_a_change_back_is_a_version_and_the_last_row_of_an_instant_counts(result
 
 
 def test_a_null_attribute_conflicts_with_nothing(result):
-    sales = table("sale_seller_id seller_email", (1, "a"), (1, "A"), (1,), (2, "b"), (2,), (None, "c"))
+    sellers = [(1, "a"), (1, "A"), (1, None), (2, "b"), (2, None), (None, "c")]
+    sales = table("sale_seller_id seller_email", *sellers)
     found = result(quality.key_dependency_check, flat_sales=sales)
     assert [row for row in found if row[3]] == [("sale_seller_id", "seller_email", 2, 1, 3)]
 
@@ -240,7 +242,7 @@ def test_a_report_on_a_half_rebuilt_star_fails(spark, tiny_tables, lake):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
-def test_the_facts_of_thousands_of_namesakes_are_made_by_many_tasks(spark, tmp_path, broadcast_limit):
+def test_the_facts_of_many_namesakes_are_made_by_many_tasks(spark, tmp_path, broadcast_limit):
     sales = [{"supplier_name": "Acme", "supplier_city": str(number)} for number in range(2_000)]
     flat = Lake(spark, write_tables(tmp_path, flat_sales=[*sales, {}])).read("flat_sales")
     stored = {

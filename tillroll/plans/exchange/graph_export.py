@@ -80,14 +80,17 @@ def export_graph(warehouse: Warehouse, graph: TableStore, lake: Lake) -> None:
     loose = run_together(lake.spark, {name: partial(write_links, name) for name in RELATIONSHIPS})
     left_out = lake.replace("left_out_pairs", stack(loose.values())).withColumn("pair", F.lit(1))
     every_type = stack([left_out, labels(lake.spark, "rel_type", RELATIONSHIPS)])
-    lake.replace("left_out_counts", every_type.groupBy("rel_type").agg(F.count("pair").alias("pairs")))
+    counts = every_type.groupBy("rel_type").agg(F.count("pair").alias("pairs"))
+    lake.replace("left_out_counts", counts)
 
 
-def warehouse_graph_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def warehouse_graph_export(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Publish the warehouse as nodes with typed properties, and relationships between them.
 
     The graph goes to the connector that ``spark.tillroll.warehouse_graph.*`` names, or else to the
-    folder ``warehouse_graph`` of ``output``. Returns the stored relationships with their ends' names.
+    folder ``warehouse_graph`` of ``output``. Returns the relationships with their ends' names.
     """
     lake = Lake.for_output(spark, output, "warehouse_graph_export")
     in_folder = Lake(spark, f"{lake.folder}/warehouse_graph")

@@ -18,6 +18,8 @@ from tillroll.workspace import run_together
 
 TARGET_FILE_BYTES = 256 << 20
 
+_STAGES = {"fact_sales": loads.append_to_star, loads.REPORT: loads.add_to_months}
+
 
 def refresh_once(files: DataFrame, lake: Lake, until: str | None = None) -> None:
     """Load the new files, and add the raw rows that they lack to the star and the monthly report.
@@ -27,11 +29,11 @@ def refresh_once(files: DataFrame, lake: Lake, until: str | None = None) -> None
     load_new_files(files, lake, until)
     raw = lake.read("staged_sales")
 
-    def catch_up(table: str, add) -> None:
+    def catch_up(table: str) -> None:
+        add = _STAGES[table]
         Intake(lake, table).apply_new(raw, lambda new, load: add(lake, _with_numbers(new), load))
 
-    stages = {"fact_sales": loads.append_to_star, loads.REPORT: loads.add_to_months}
-    run_together(lake.spark, {table: partial(catch_up, table, add) for table, add in stages.items()})
+    run_together(lake.spark, {table: partial(catch_up, table) for table in _STAGES})
 
 
 def daily_refresh(

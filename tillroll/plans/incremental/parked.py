@@ -29,7 +29,7 @@ _RAW_COLUMNS = (*LOADER_COLUMNS, *SALE_COLUMNS)
 
 
 def store_and_supplier(star: Star) -> list[Lookup]:
-    """The lookups that add to a raw row the smallest ids with its descriptions, if there are any."""
+    """The lookups that add to a raw row the smallest ids with its descriptions, if any."""
     return [
         Lookup(smallest_ids(dimension, key, attributes), attributes, nulls_match=True)
         for dimension, key, attributes in (
@@ -65,7 +65,8 @@ def parked_sales_release(
     seed_star(lake, given)
     if lake.has_batch(RELEASED, _next_release(lake)):
         release_known_sales(lake)
-    homes = [Lake(spark, parked)] if parked else [at for at in (lake, given) if at.has("parked_sales")]
+    homes = [Lake(spark, parked)] if parked else []
+    homes += [home for home in (lake, given) if home.has("parked_sales")]
     arrived = homes[0].read("parked_sales") if homes else given.read("flat_sales")
     Intake(lake, WAITING).apply_new(arrived, partial(_add_to_waiting, lake))
     release_known_sales(lake)

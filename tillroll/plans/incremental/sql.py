@@ -153,7 +153,8 @@ _GROWN_TABLES = {
               UNION
               SELECT seller_id, store_phone
               FROM wh_store_link JOIN seller USING (seller_id) JOIN store USING (store_id)
-              WHERE store_phone IN (SELECT store_phone FROM store ANTI JOIN wh_store USING (store_id)))
+              WHERE store_phone IN (
+                     SELECT store_phone FROM store ANTI JOIN wh_store USING (store_id)))
         JOIN store USING (store_phone) WHERE seller_id IS NOT NULL
     """,
     "supplier_store": """
@@ -164,7 +165,8 @@ _GROWN_TABLES = {
               UNION
               SELECT supplier_phone, store_phone
               FROM wh_store_link JOIN supplier USING (supplier_id) JOIN store USING (store_id)
-              WHERE store_phone IN (SELECT store_phone FROM store ANTI JOIN wh_store USING (store_id))
+              WHERE store_phone IN (
+                     SELECT store_phone FROM store ANTI JOIN wh_store USING (store_id))
                  OR supplier_phone IN (
                      SELECT supplier_phone FROM supplier ANTI JOIN wh_supplier USING (supplier_id)))
         JOIN supplier USING (supplier_phone) JOIN store USING (store_phone)

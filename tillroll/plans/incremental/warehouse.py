@@ -24,9 +24,8 @@ _SURROGATE = {"store": STORE_COLUMNS, "supplier": SUPPLIER_COLUMNS}
 
 def append_to_warehouse(lake: Lake, raw: DataFrame, load: str) -> None:
     """Append what the eight tables lack, entities first, and verify the keys of what is new."""
-    added = run_together(
-        lake.spark, {name: partial(_extend, raw, lake, name, load) for name in _NATURAL | _SURROGATE}
-    )
+    steps = {name: partial(_extend, raw, lake, name, load) for name in _NATURAL | _SURROGATE}
+    added = run_together(lake.spark, steps)
     referring = run_together(
         lake.spark,
         {
@@ -56,7 +55,8 @@ def warehouse_incremental_load(
             lake.swap(name, first)
 
     # The sales come last, since a folder that has them no longer counts as a dump.
-    run_together(spark, {name: partial(start, name) for name in tables.PRIMARY_KEYS.keys() - {"sale"}})
+    others = tables.PRIMARY_KEYS.keys() - {"sale"}
+    run_together(spark, {name: partial(start, name) for name in others})
     start("sale")
     raw = given.lake.read("staged_sales")
     Intake(lake, "sale").apply_new(raw, partial(append_to_warehouse, lake))
@@ -87,7 +87,9 @@ def _link_sellers(raw: DataFrame, lake: Lake, added: dict[str, DataFrame], load:
     return _add_links(lake, "seller_store", links, load)
 
 
-def _link_suppliers(raw: DataFrame, lake: Lake, added: dict[str, DataFrame], load: str) -> DataFrame:
+def _link_suppliers(
+    raw: DataFrame, lake: Lake, added: dict[str, DataFrame], load: str
+) -> DataFrame:
     inherited = [_inherited(lake, "supplier_store", end, added[end]) for end in _SURROGATE]
     sightings = stack(side.select("supplier_phone", "store_phone") for side in (raw, *inherited))
     links = tables.supplier_stores(sightings, lake.read("supplier"), lake.read("store"))

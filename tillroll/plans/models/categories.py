@@ -36,8 +36,8 @@ def suggest_categories(model: DataFrame, products: DataFrame) -> DataFrame:
     vocabulary = materialise(counts.select("word").distinct())
     labels = materialise(
         model.groupBy("label").agg(
-            F.expr("ln(sum(if(word IS NULL, count, 0))) AS prior"),
-            F.expr(f"sum(if(word IS NULL, 0, count)) / {SMOOTHING}D + {vocabulary.count()} AS size"),
+            F.expr("ln(sum(nvl2(word, 0, count))) AS prior"),
+            F.expr(f"sum(nvl2(word, count, 0)) / {SMOOTHING}D + {vocabulary.count()} AS size"),
         )
     )
     commonest = labels.agg(F.min_by("label", F.struct(-F.col("prior"), "label"))).first()[0]

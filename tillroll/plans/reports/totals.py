@@ -127,8 +127,11 @@ def _store(aggregate: Aggregate, star: Star) -> DataFrame:
 
 def _priced_measures() -> list[Column]:
     unit_price = ratio("revenue", "quantity")
-    prices = F.sum(unit_price).alias("unit_price_sum"), F.count(unit_price).alias("unit_price_count")
-    return [*measures(), *prices]
+    return [
+        *measures(),
+        F.sum(unit_price).alias("unit_price_sum"),
+        F.count(unit_price).alias("unit_price_count"),
+    ]
 
 
 def _sums_by(key: str, star: Star, sums: DataFrame | None) -> DataFrame:

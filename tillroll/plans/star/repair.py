@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import total
 from tillroll.functions.ordering import sort_key
 from tillroll.operators.lookup import Lookup, lookup
+from tillroll.operators.picking import first_per_key
 from tillroll.operators.tables import ForeignKey, require_keys, stack
 from tillroll.plans.star.build import require_same_sales
 from tillroll.plans.star.stored import Star
@@ -34,8 +35,8 @@ def judge_rows(dimension: DataFrame, key: str) -> DataFrame:
     """
     rows = materialise(dimension.withColumn("_row", F.monotonically_increasing_id()))
     order = sort_key(*dimension.drop(key).columns, "_row")
-    firsts = rows.dropna(subset=[key]).groupBy(key).agg(F.min_by(F.struct("*"), order).alias("first"))
-    firsts = firsts.select("first.*").withColumn("kept_as", F.col(key))
+    firsts = first_per_key(rows.dropna(subset=[key]), [key], order, rows.drop(key).columns)
+    firsts = firsts.withColumn("kept_as", F.col(key))
     if key == "date_id":
         days = firsts.groupBy("full_date").agg(F.min(key).alias("smallest"))
         firsts = lookup(firsts, days, ["full_date"]).withColumn("kept_as", F.nvl("smallest", key))

@@ -64,7 +64,8 @@ def _repaired(name: str, label: str) -> str:
     same_day = "if(full_date IS NULL, date_id, min(date_id) OVER (PARTITION BY full_date))"
     return f"""(
         WITH firsts AS (
-            SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {name} WHERE {key} IS NOT NULL
+            SELECT *, count(*) OVER (PARTITION BY {key}) AS copies
+            FROM {name} WHERE {key} IS NOT NULL
             QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {name}) = 1),
         moves AS (SELECT *, {same_day if name == "dim_date" else key} AS key_value FROM firsts),
         kept AS (

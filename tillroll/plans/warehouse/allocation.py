@@ -42,4 +42,5 @@ def warehouse_store_allocation(spark: SparkSession, source: str) -> DataFrame:
     A sale without a seller or a known store goes whole to the null store, so the shares add up to
     the warehouse's sales and revenue.
     """
-    return allocate_to_stores(*map(Warehouse(spark, source).read, ("sale", "seller_store", "store")))
+    warehouse = Warehouse(spark, source)
+    return allocate_to_stores(*map(warehouse.read, ("sale", "seller_store", "store")))

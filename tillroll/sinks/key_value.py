@@ -40,7 +40,7 @@ class KeyValueTarget(Target):
 
 
 def _json_array(report: Edition) -> DataFrame:
-    """Sorted slices of the report are rendered side by side; the last task only joins their text."""
+    """Sorted slices of the report are rendered side by side; the last task only joins them."""
     element = F.to_json(F.struct(*report.layout.columns), EXPLICIT_NULLS).alias("text")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], ",")
     return (

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.errors import DataCheckError
@@ -113,7 +113,7 @@ class Stream:
     ) -> DataFrame:
         """Upsert a streaming aggregate's changed rows after each batch; return the final table.
 
-        ``then`` gets each batch's rows as stored, and the table; after a stop it may get them again.
+        ``then`` gets each batch's rows as stored, and the table; after a stop, perhaps twice.
         """
         table = KeyedTable(self.lake, self.table, key)
 
