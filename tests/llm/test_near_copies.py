@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import awkward_rows, documents, numbered, prose, stored
 from tests.support import rows_of
-from tillroll.llm import chosen_path, queries
+from tillroll.llm import chosen_path, near_copies, queries
 from tillroll.llm.near_copies import drop_near_copies, join_similar
 
 
@@ -68,6 +68,22 @@ def test_large_groups_and_common_passages_are_split_without_losing_a_link(spark,
     assert len(descents) > 1
 
 
+def test_a_block_that_meets_an_empty_one_counts_no_link_twice(spark):
+    texts = [edited(prose(-1, 200), number, 2) for number in range(24)]
+    result = join_similar(numbered(spark, texts), block_shingles=1)
+    assert rows_of(result) == brute_force(dict(enumerate(texts)))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compare, compared = near_copies._compare, []
+    monkeypatch.setattr(
+        near_copies, "_compare", lambda *given: compared.append(compare(*given)) or compared[0]
+    )
+    result = join_similar(numbered(spark, [f"{prose(0, 60)} {n % 2_000}" for n in range(3_000)]))
+    assert rows_of(result.groupBy("class_id", "n_links").count()) == [(0, 2_999, 3_000)]
+    assert compared[0].isEmpty()
+
+
 def test_deeper_paths_and_a_higher_recall_take_more_runs():
     usual, strict = (chosen_path.Paths(0.8, recall, 1) for recall in (0.9, 0.9999))
     assert usual.runs_for(1) == 2

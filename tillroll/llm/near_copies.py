@@ -7,6 +7,10 @@ Sets that share groups are gathered under one home, which is cut into blocks of
 blocks meet in one task if their sets have a group in common. So every candidate pair is compared
 exactly once, however many runs found it, and a huge group is spread over many tasks. A task emits
 one row for each set, never the pairs.
+
+Jaccard distance is a metric, so the sets within half the allowed distance of their home's first
+set are all linked to each other. They are counted instead of compared, and a crowd of very close
+copies takes linear time.
 """
 
 import math
@@ -23,16 +27,17 @@ from tillroll.llm.batches import flat_bytes, map_batches, map_column
 from tillroll.llm.chosen_path import FULL_TOKENS, Paths, candidate_groups
 from tillroll.llm.corpus import materialise_and_release, spread, text_or_empty
 from tillroll.llm.id_filter import possibly_among
-from tillroll.llm.shingles import exact_links, join_groups, sampled_tokens, shingle_set
+from tillroll.llm.shingles import exact_links, join_groups, sampled_tokens, shingle_set, similarity
 from tillroll.operators.components import connected_components
 from tillroll.operators.lookup import lookup
-from tillroll.workspace import materialise
 
 BYTES_PER_STEP = 1 << 20
 # A set counts as this many shingles more than it has, which bounds the sets of a block.
 SET_OVERHEAD = 512
 SETS_WORTH_A_BLOCK = 96
 
+_LINKS = pa.schema(dict.fromkeys(["doc_id", "first", "links"], pa.int64()))
+
 
 def join_similar(
     documents: DataFrame,
@@ -75,8 +80,12 @@ def join_similar(
     sets = materialise_and_release(folded.join(sketched.drop("digest"), "doc_id"))
 
     groups = candidate_groups(sets, Paths(threshold, recall, bucket_limit))
-    meetings = materialise_and_release(_plan_meetings(groups, sets, block_shingles))
-    linked = materialise_and_release(_compare(texts, meetings, shingle_words, threshold))
+    candidates = materialise_and_release(_fetch_candidates(texts, groups, sets, shingle_words))
+    exact = Fraction(str(threshold)).limit_denominator(1_000_000)
+    housed = materialise_and_release(_mark_close(candidates, exact))
+    meetings = materialise_and_release(_plan_meetings(groups, housed, block_shingles))
+    counted = meetings.where("block.home.close AND links > 0").select("doc_id", "first", "links")
+    linked = materialise_and_release(_compare(candidates, meetings, exact)).union(counted)
 
     roots = connected_components(linked.select("doc_id", "first")).toDF("doc_id", "root")
     counts = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -139,20 +148,54 @@ def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts, sketch, f"doc_id long, text_hash long, {sketched}")
 
 
-def _plan_meetings(groups: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """For each set in a group: its ``block``, and the ``homes`` whose blocks it must meet."""
+def _fetch_candidates(
+    texts: DataFrame, groups: DataFrame, sets: DataFrame, shingle_words: int
+) -> DataFrame:
+    """The ``shingles`` of each set in a group, and its ``home``: its least lead's least lead."""
+
+    def shingle(values: pa.Array) -> pa.Array:
+        found = [shingle_set(text.as_py(), shingle_words).tobytes() for text in values]
+        return pa.array(found, pa.binary())
+
     leads = groups.groupBy("doc_id").agg(F.min("lead").alias("lead"))
-    housed = materialise(
-        lookup(leads, leads.toDF("lead", "home"), ["lead"], "inner")
-        .join(sets, "doc_id")
-        .select("doc_id", "text_hash", "size", "copies", "home")
+    homes = lookup(leads, leads.toDF("lead", "home"), ["lead"], "inner").join(sets, "doc_id")
+    shingles = map_column(texts.sparkSession, shingle, [F.col("text")], "binary", BYTES_PER_STEP)
+    return (
+        _first_of_each_id(texts.where(possibly_among(groups)))
+        .join(homes, "doc_id")
+        .select("doc_id", "size", "copies", "home", shingles.alias("shingles"))
     )
-    # A home has enough blocks to bound each, and if it is large, for its meetings to fill the tasks.
+
+
+def _mark_close(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Part each home in two: the sets that are ``close`` to its first, and the others."""
+
+    def are_close(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = zip(sets.to_pylist(), centres.to_pylist())
+        return pa.array([2 * similarity(one, centre) >= 1 + threshold for one, centre in pairs])
+
+    both = [F.col("shingles"), F.col("centre")]
+    close = map_column(candidates.sparkSession, are_close, both, "boolean", BYTES_PER_STEP)
+    centres = candidates.where("doc_id = home").select("home", F.col("shingles").alias("centre"))
+    home = F.struct(F.col("home").alias("id"), close.alias("close")).alias("home")
+    placed = lookup(candidates, centres, ["home"], spread_by="doc_id")
+    return placed.select("doc_id", "size", "copies", home)
+
+
+def _plan_meetings(groups: DataFrame, housed: DataFrame, block_shingles: int) -> DataFrame:
+    """For each set in a group: its ``block``, and the ``homes`` whose blocks it must meet.
+
+    ``first`` and ``links`` are what it gets from its own home, if that is one of close sets.
+    """
+    # A home has enough blocks to bound each, and a large one enough meetings to fill the tasks.
     tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_fit = F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / block_shingles)
     to_spread = F.least(F.ceil(F.count("*") / SETS_WORTH_A_BLOCK), F.lit(math.isqrt(2 * tasks)))
     blocks = F.least(F.greatest(to_fit, to_spread), F.count("*")).alias("blocks")
-    placed = lookup(housed, housed.groupBy("home").agg(blocks), ["home"], "inner")
+    homes = housed.groupBy("home").agg(
+        blocks, F.min("doc_id").alias("first"), F.sum("copies").alias("documents")
+    )
+    placed = lookup(housed, homes, ["home"], "inner")
     homes_of_group = (
         groups.join(placed, "doc_id")
         .groupBy("lead")
@@ -165,34 +208,32 @@ def _plan_meetings(groups: DataFrame, sets: DataFrame, block_shingles: int) -> D
         .join(placed, "doc_id")
         .selectExpr(
             "doc_id",
-            "text_hash",
             "copies",
+            "first",
+            "documents - copies AS links",
             "named_struct('home', home, 'part', pmod(xxhash64(doc_id), blocks)) AS block",
             "homes",
         )
     )
 
 
-def _compare(
-    texts: DataFrame, meetings: DataFrame, shingle_words: int, threshold: float
-) -> DataFrame:
+def _compare(candidates: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """Per meeting and linked set: its ``links`` there, and the ``first`` set that they reach."""
-    exact = Fraction(str(threshold)).limit_denominator(1_000_000)
-
-    def shingle(values: pa.Array) -> pa.Array:
-        sets = [shingle_set(text.as_py(), shingle_words).tobytes() for text in values]
-        return pa.array(sets, pa.binary())
-
-    def meet(rows: pa.Table) -> pa.Table:
-        return _meet(rows, exact)
 
-    shingles = map_column(texts.sparkSession, shingle, [F.col("text")], "binary", BYTES_PER_STEP)
-    other_blocks = """explode(flatten(transform(homes, other -> transform(
-        sequence(0L, other.blocks - 1), part -> named_struct('home', other.home, 'part', part)))))"""
+    def meet(blocks: tuple, rows: pa.Table) -> pa.Table:
+        low, high = blocks
+        if low != high and len(rows["in_high"].unique()) < 2:
+            return _LINKS.empty_table()
+        return _meet(rows, threshold)
+
+    other_blocks = """explode(flatten(transform(
+        filter(homes, other -> other.home <> block.home OR NOT other.home.close),
+        other -> transform(
+            sequence(0L, other.blocks - 1), part -> named_struct('home', other.home, 'part', part))
+    )))"""
     return (
-        texts.where(possibly_among(meetings))
-        .join(meetings, ["doc_id", "text_hash"])
-        .withColumn("shingles", shingles)
+        meetings.where("size(homes) > 1 OR NOT block.home.close")
+        .join(candidates.select("doc_id", "shingles"), "doc_id")
         .select("doc_id", "copies", "block", "shingles", F.expr(other_blocks).alias("other"))
         .selectExpr(
             "least(block, other) AS low",
@@ -210,8 +251,7 @@ def _compare(
 def _meet(rows: pa.Table, threshold: Fraction) -> pa.Table:
     """Compare the sets of two blocks with each other, or those of one among themselves."""
     in_high = rows["in_high"].to_numpy()
-    _, distinct = np.unique(rows["doc_id"].to_numpy(), return_index=True)
-    order = distinct[np.argsort(in_high[distinct], kind="stable")]
+    order = np.lexsort((rows["doc_id"].to_numpy(), in_high))
     ids, copies = rows["doc_id"].to_numpy()[order], rows["copies"].to_numpy()[order]
     data, offsets = flat_bytes(rows["shingles"].take(order).combine_chunks())
     left = len(order) - in_high[order].sum()
@@ -226,4 +266,4 @@ def _meet(rows: pa.Table, threshold: Fraction) -> pa.Table:
         np.add.at(links, others, copies[ones])
         join_groups(firsts, ones, others)
     found = links > 0
-    return pa.table({"doc_id": ids[found], "first": ids[firsts[found]], "links": links[found]})
+    return pa.table([ids[found], ids[firsts[found]], links[found]], schema=_LINKS)

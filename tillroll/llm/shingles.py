@@ -31,6 +31,13 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return shingles[group_offsets(shingles)[:-1]]
 
 
+def similarity(one: bytes, other: bytes | None) -> Fraction:
+    """The Jaccard similarity of two sets, given as the bytes of their hashes; null is empty."""
+    hashes = np.frombuffer(one + (other or b""), np.uint64)
+    union = len(group_offsets(np.sort(hashes))) - 1
+    return Fraction(len(hashes) - union, union)
+
+
 def sampled_tokens(shingles: np.ndarray) -> np.ndarray:
     """The first shingle in each of some random orderings; two sets agree in any one of them with a
     probability that equals their Jaccard similarity."""
