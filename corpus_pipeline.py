@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files in the shared folder, and describe each as
-    it is read back. A null text gives the end id alone, and null ids come first."""
+    """Write every row, repeats included, to token files, and describe each as it is read back.
+    They go to ``spark.tillroll.tokens.folder``, or else into the shared folder. A null text gives
+    the end id alone, and null ids come first."""
     return queries.export_and_verify(docs)
 
 

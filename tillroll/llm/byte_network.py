@@ -24,6 +24,7 @@ EMBEDDING = 8
 FILTERS = 32
 HIDDEN = 24
 CHUNKS_PER_STEP = 24
+CHUNKS_PER_MARKING = 512
 DITTO = 256
 DITTO_REACH = 20
 SYMBOLS = 257
@@ -147,7 +148,9 @@ def cut_into_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     within = np.minimum(ranges(0, counts) * STRIDE, np.repeat(sizes - CHUNK, counts))
     starts = np.repeat(offsets_of(sizes)[:-1], counts) + within
     data = np.frombuffer(b"".join(padded), np.uint8)
-    return _with_ditto_marks(sliding_window_view(data, CHUNK)[starts]), offsets_of(counts)
+    steps = np.array_split(starts, 1 + len(starts) // CHUNKS_PER_MARKING)
+    marked = [_with_ditto_marks(sliding_window_view(data, CHUNK)[some]) for some in steps]
+    return np.concatenate(marked), offsets_of(counts)
 
 
 def _with_ditto_marks(chunks: np.ndarray) -> np.ndarray:

@@ -4,6 +4,8 @@ The folder holds ``documents``, ``embeddings``, ``benchmark`` and ``labels`` as
 Where an operator returns texts or files, the query gives their sizes and digests.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tillroll.llm.lattice import PieceModel
 from tillroll.session import settings_under
 from tillroll.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 MIX = {"weights": mixing.weights_in_turn([5, 2, 1]), "volume": 1.5, "max_copies": 2}
 QUALITY_THRESHOLD = 0.3
 
@@ -98,9 +102,14 @@ def token_export(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def export_and_verify(documents: DataFrame, output: str | None = None) -> DataFrame:
-    """``token_export`` for any documents; without ``output`` the files go to the shared folder."""
+    """``token_export`` for any documents.
+
+    The files go to ``output``, or to ``spark.tillroll.tokens.folder``, or into the shared folder.
+    """
     spark = documents.sparkSession
-    folder = output or fresh_folder(spark, "tokens")
+    named = output or settings_under(spark, "tokens").get("folder")
+    folder = named or fresh_folder(spark, "tokens")
+    log.info("token files go to %s", folder)
     token_files.write_token_files(documents, folder, tokenizer_file("byte_bpe_50k.json"))
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
