@@ -9,6 +9,7 @@ from tillroll.operators.lookup import Lookup, lookup, lookup_all
 from tillroll.operators.tables import stack
 from tillroll.plans.warehouse import tables
 from tillroll.schema import STORE_COLUMNS, SUPPLIER_COLUMNS
+from tillroll.sources.intake import Intake
 from tillroll.sources.lake import Lake
 from tillroll.workspace import run_together
 
@@ -45,8 +46,10 @@ def norm_supplier(spark: SparkSession, source: str, output: str | None = None) -
 
 def norm_sale(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fill the sale table with every raw row, typed, under a gapless serial id."""
-    raw = _raw(spark, source)
-    sale = Lake.for_output(spark, output, "norm_sale").replace("sale", tables.sales(raw))
+    raw, lake = _raw(spark, source), Lake.for_output(spark, output, "norm_sale")
+    with lake.rewriting("sale"):
+        Intake(lake, "sale").start_over(raw)
+        sale = lake.replace("sale", tables.sales(raw))
     require_equal("rows of the sale table", raw.count(), sale.count())
     return sale
 
