@@ -22,7 +22,7 @@ from tillroll.plans import (
     star,
     warehouse,
 )
-from tillroll.session import build_session
+from tillroll.session import FOR_WIDE_ROWS, build_session, unless_set
 
 AREAS = (
     ingest,
@@ -66,11 +66,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"tillroll {name}", master), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"tillroll {name}", master)
+    with unless_set(spark, FOR_WIDE_ROWS):
+        result = JOBS[name](spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=40)
 
 
 def _option(parameter: inspect.Parameter) -> dict:
