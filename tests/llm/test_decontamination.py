@@ -102,6 +102,11 @@ def test_a_twentieth_of_the_words_drops_a_document_and_less_is_cut_out(spark):
     ]
 
 
+def test_spans_at_both_ends_and_in_the_middle_are_cut(spark):
+    given, items = numbered(spark, ["a b, x a-b é\na b"]), frame(spark, ITEMS, [(1, "A b")])
+    assert decontaminate(given, items, max_coverage=1).first().text == ", x  é\n"
+
+
 def test_the_query_digests_the_hits_in_the_sample_documents(spark, sample_tables):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample_tables)]
     items = [(row["item_id"], row["text"]) for row in stored(sample_tables, "benchmark")]

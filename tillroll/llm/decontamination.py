@@ -17,14 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.automaton import SuffixAutomaton
-from tillroll.llm.batches import (
-    binary_array,
-    flat_bytes,
-    map_column,
-    merge_spans,
-    offsets_of,
-    outside_spans,
-)
+from tillroll.llm.batches import binary_array, flat_bytes, map_column, merge_spans, offsets_of
 from tillroll.llm.corpus import spread, text_or_empty
 from tillroll.operators.lookup import join_matching_nulls
 from tillroll.workspace import materialise
@@ -98,24 +91,19 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> Data
     without a hit are unchanged. Where a text is cut, a column ``n_chars`` follows it.
     """
     kept = find_contamination(documents, benchmark, **options).where("NOT contaminated")
-    hit_text = F.when(F.col("n_hit") > 0, F.col("document.text").cast("binary"))
-    cut = map_column(
-        documents.sparkSession, _cut_words, [hit_text, F.col("hits")], "binary", BYTES_PER_STEP
-    )
+    cut = F.when(F.col("n_hit") > 0, _without_words(F.col("document.text"), F.col("hits")))
     document = F.col("document").withField("text", F.coalesce("cut", "document.text"))
     if "n_chars" in documents.columns:
         length = F.length("cut").cast(documents.schema["n_chars"].dataType)
         document = document.withField("n_chars", F.coalesce(length, "document.n_chars"))
-    rewritten = kept.withColumn("cut", cut.cast("string")).select(document.alias("document"))
+    rewritten = kept.withColumn("cut", cut).select(document.alias("document"))
     return rewritten.select("document.*")
 
 
 class _Words(NamedTuple):
-    """The normalised words of some texts, their byte spans, and which are each text's."""
+    """The normalised words of some texts, and which are each text's."""
 
     words: pa.Array
-    starts: np.ndarray
-    ends: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -128,7 +116,7 @@ class _Words(NamedTuple):
         starts, ends = edges[::2], edges[1::2]
         letters = np.frombuffer(parted.translate(None, b"\0"), np.uint8)
         offsets = np.searchsorted(starts, text_starts + np.arange(len(text_starts)))
-        return cls(binary_array(letters, offsets_of(ends - starts)), starts, ends, offsets)
+        return cls(binary_array(letters, offsets_of(ends - starts)), offsets)
 
 
 class _Matcher:
@@ -226,10 +214,17 @@ def _with_earlier_matches(
     )
 
 
-def _cut_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    cut = [None] * len(texts)
-    for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
-        found = _Words.of(texts[row : row + 1])
-        first, stop = (field.to_numpy() for field in hits[row].values.flatten())
-        cut[row] = outside_spans(texts[row].as_py(), found.starts[first], found.ends[stop - 1])
-    return pa.array(cut, pa.binary())
+def _without_words(text: Column, spans: Column) -> Column:
+    """The text without these spans of words; what parts two words of one span goes with them."""
+    gaps, words = F.split(text, WORD), F.regexp_extract_all(text, F.lit(WORD), 0)
+    pieces = F.flatten(F.zip_with(gaps, words, lambda gap, word: F.array(gap, word)))
+    firsts, lasts = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
+
+    def between_spans(pieces: Column) -> Column:
+        def stretch(first: Column, last: Column) -> Column:
+            return F.array_join(F.slice(pieces, 2 * first + 1, 2 * (last - first) + 1), "")
+
+        return F.array_join(F.zip_with(firsts, lasts, stretch), "")
+
+    # Passing through an array of one cuts the text into pieces only once.
+    return F.transform(F.array(pieces), between_spans)[0]
