@@ -195,7 +195,7 @@ def _plan_meetings(groups: DataFrame, housed: DataFrame, block_shingles: int) ->
     homes = housed.groupBy("home").agg(
         blocks, F.min("doc_id").alias("first"), F.sum("copies").alias("documents")
     )
-    placed = lookup(housed, homes, ["home"], "inner")
+    placed = lookup(housed, materialise_and_release(homes), ["home"], "inner")
     homes_of_group = (
         groups.join(placed, "doc_id")
         .groupBy("lead")
