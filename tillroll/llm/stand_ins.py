@@ -17,6 +17,19 @@ LETTERS = {
     "Greek": ("αεηιου", "βγδζθκλμνπρστφχ"),
 }
 OTHER_VOWELS = "yàáâãäåèéêëìíîïòóôõöøùúûüёыэюяωάέήίόύώ"
+# For further scripts, the first and last of a run of consecutive letters to draw from.
+LETTER_RUNS = {
+    "Armenian": (0x0561, 0x0586),
+    "Hebrew": (0x05D0, 0x05EA),
+    "Arabic": (0x0627, 0x063A),
+    "Devanagari": (0x0915, 0x0939),
+    "Thai": (0x0E01, 0x0E2E),
+    "Georgian": (0x10D0, 0x10F0),
+    "Hiragana": (0x3041, 0x3096),
+    "Katakana": (0x30A1, 0x30F6),
+    "Han": (0x4E00, 0x9FA5),
+    "Hangul": (0xAC00, 0xD7A3),
+}
 # Endings of names that show the bearer's gender.
 GENDERED_ENDINGS = "ова ева ина ская ский ов ев ин а я ος ης ας ου α η ová ska ski a".split()
 
@@ -90,7 +103,10 @@ def _each_character(value: Column, replace) -> Column:
 
 
 def _scramble(value: Column, seed: Column, hexadecimal: Column | bool = False) -> Column:
-    """Replace each digit by a digit and each letter by one of its script, sort and case."""
+    """Replace each digit by a digit and each letter by one of its script, sort and case.
+
+    No letter is passed on as it is: one of a script that is not listed becomes a Latin one.
+    """
 
     def replace(character: Column, place: Column) -> Column:
         small = F.lower(character)
@@ -99,13 +115,32 @@ def _scramble(value: Column, seed: Column, hexadecimal: Column | bool = False) -
             is_vowel = F.lit(vowels + OTHER_VOWELS).contains(small)
             own = F.when(is_vowel, vowels).otherwise(consonants)
             sort = sort.when(small.rlike(rf"\p{{Is{script}}}"), own)
-        sort = sort.otherwise(character)
-        drawn = F.substr(sort, _draw(seed, place, F.length(sort)) + 1, F.lit(1))
+        drawn = F.coalesce(
+            F.substr(sort, _draw(seed, place, F.length(sort)) + 1, F.lit(1)),
+            F.when(small.rlike(r"\p{L}"), _letter_of_run(small, seed, place)),
+            character,
+        )
         return F.when(small == character, drawn).otherwise(F.upper(drawn))
 
     return _each_character(value, replace)
 
 
+def _letter_of_run(letter: Column, seed: Column, place: Column) -> Column:
+    """A letter from the run of the given one's script, or from a to z if it has none."""
+    runs = LETTER_RUNS | {"Letter": (ord("a"), ord("z"))}
+    listed = ", ".join(
+        rf"struct(r'\p{{Is{script}}}' AS script, {first} AS first, {last - first + 1} AS letters)"
+        for script, (first, last) in runs.items()
+    )
+
+    def draw(run: Column) -> Column:
+        point = run["first"] + _draw(seed, place, run["letters"])
+        return F.decode(F.unhex(F.format_string("%04x", point)), "UTF-16BE")
+
+    fitting = F.filter(F.expr(f"array({listed})"), lambda run: F.rlike(letter, run["script"]))
+    return F.transform(fitting, draw)[0]
+
+
 def _scramble_except(value: Column, seed: Column, start: str = "^", end: str = "$") -> Column:
     """``_scramble`` between what two patterns match at the value's start and end."""
     head, tail = F.regexp_extract(value, start, 0), F.regexp_extract(value, end, 0)
