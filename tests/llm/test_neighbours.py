@@ -47,6 +47,17 @@ def test_clustered_vectors_of_any_length_and_a_hot_one_need_few_leaves(spark):
     assert rows[0].leaf_visits < index.tree.value.leaves / 4
 
 
+def test_leaves_are_sized_for_the_table_and_not_for_its_sample(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(100, 8)).repeat(40, axis=0) + chance.normal(0, 0.2, (4_000, 8))
+    vectors = vectors.astype(np.float32)
+    table = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    index = build_index(table, leaf_rows=100, sample_values=8 * 400)
+    assert index.tree.value.leaves >= 4_000 / 100
+    rows = nearest_neighbours(index, F.col("vec_id") % 20 == 0, k=10).collect()
+    assert recall_of(rows, vectors, 10) >= 0.95
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [], [1, 1, 1]]
     rows = [(10, [1, 0]), (12, [2, 5]), (11, [2, 7]), (11, [2, 7]), (13, [-1, 0]), (None, [9, 9])]

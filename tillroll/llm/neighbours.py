@@ -28,6 +28,8 @@ from tillroll.workspace import materialise, task_slots
 VALUES_PER_BLOCK = 1 << 19
 SCORES_PER_STEP = 1 << 19
 TEST_QUERIES = 256
+# A centre is not fitted to fewer sampled rows than about this, however large the table.
+SAMPLED_ROWS_PER_LEAF = 8
 WIDENING = 1.1
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -58,10 +60,12 @@ def build_index(
 ) -> Index:
     """Index every row of ``vec_id`` and ``embedding``, by a tree fitted on a sample.
 
-    The sample has at most ``sample_values`` components in all. Rows take no part if the id or the
-    vector is null, or the vector is zero, has a null or non-finite component, or is not of the
-    commonest length. Rows with one id count once, by the least of their vectors. Other columns are
-    ignored.
+    The sample has at most ``sample_values`` components in all. The tree deepens with the table, so
+    that a leaf stands for about ``leaf_rows`` of its rows, for as long as the sample can bear that.
+
+    Rows take no part if the id or the vector is null, or the vector is zero, has a null or
+    non-finite component, or is not of the commonest length. Rows with one id count once, by the
+    least of their vectors. Other columns are ignored.
     """
     spark = embeddings.sparkSession
     usable = spread(embeddings).selectExpr(
@@ -75,8 +79,9 @@ def build_index(
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == dimensions)
     sample = _draw(usable, count, max(sample_values // dimensions, 1), seed)
+    in_sample = max(leaf_rows * len(sample) // max(count, 1), min(leaf_rows, SAMPLED_ROWS_PER_LEAF))
     tree = spark.sparkContext.broadcast(
-        KMeansTree(_matrix(sample, dimensions), branching, leaf_rows, seed)
+        KMeansTree(_matrix(sample, dimensions), branching, in_sample, seed)
     )
 
     def file_under_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
