@@ -50,3 +50,13 @@ def numbered(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
 
 def stored(tables: str, name: str = "documents") -> list[dict]:
     return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+
+def with_crowd(spark: SparkSession, rows: int, crowd_id: int | None) -> DataFrame:
+    """Documents of three words in 16 partitions, of which every second is one and the same row."""
+    in_crowd = F.col("id") % 2 == 0
+    return spark.range(0, rows, 1, 16).select(
+        F.when(in_crowd, F.lit(crowd_id)).otherwise(F.col("id")).alias("doc_id"),
+        F.when(in_crowd, "the same again").otherwise(F.expr("'text number ' || id")).alias("text"),
+        F.lit("a").alias("source"),
+    )

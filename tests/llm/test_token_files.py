@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import awkward_rows, documents, stored
+from tests.llm.support import awkward_rows, documents, stored, with_crowd
 from tests.support import rows_of
 from tests.support import settings as session_settings
 from tillroll.llm import queries, simple8b
@@ -84,6 +84,17 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path, rows):
     assert rows_of(read_token_files(spark, folder)) == expected_rows(rows)
 
 
+@pytest.mark.parametrize("crowd_id", [1_000, None])
+def test_a_row_that_is_half_of_the_table_is_written_by_many_tasks(
+    spark, tmp_path, as_if_large, crowd_id
+):
+    given = with_crowd(spark, 2_400, crowd_id)
+    write_token_files(given, str(tmp_path), BYTE_LEVEL)
+    assert rows_of(read_token_files(spark, str(tmp_path))) == expected_rows(rows_of(given))
+    shards = spark.read.parquet(str(tmp_path / "manifest")).collect()
+    assert max(shard.documents for shard in shards) < 600
+
+
 def test_only_listed_and_sound_shards_are_read(spark, tmp_path):
     rows = [(1, "one"), (2, "and two")]
     write_token_files(documents(spark, rows), str(tmp_path), BYTE_LEVEL)

@@ -25,6 +25,14 @@ def unit_draw(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def origin() -> Column:
+    """The partition that a row comes from: all that can part a crowd of identical rows.
+
+    Unlike a random salt, it is the same when a task is run again.
+    """
+    return F.spark_partition_id().alias("origin")
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import simple8b
 from tillroll.llm.batches import binary_array, bounded, map_batches, offsets_of, slices_within
-from tillroll.llm.corpus import text_or_empty
+from tillroll.llm.corpus import origin, text_or_empty
 from tillroll.llm.tokenizing import TextEncoder
 from tillroll.operators.ordered import scan_groups
 from tillroll.sources.filesystem import is_finished, locate
@@ -40,6 +40,8 @@ from tillroll.workspace import materialise, task_slots
 
 MAGIC = b"TILLS8B1"
 SECTIONS = 7
+# Spark gathers a sample of the sort keys in one place, so they hold only this much of a text.
+OPENING_CHARACTERS = 32
 BYTES_PER_STEP = 4 << 20
 IDS_PER_STEP = 1 << 19
 IDS_PER_READING_TASK = 1 << 26
@@ -95,8 +97,9 @@ def write_token_files(
     manifest. A shard is closed once it has ``shard_ids`` ids.
 
     A null text is empty and gives the end id alone. Null ids come first, rows with one id follow
-    each other in order of their texts, and repeated rows are written again. Other columns are
-    ignored, and no rows give an empty manifest.
+    each other by their texts' openings and then hashes, and repeated rows are written again; any
+    number of them is shared out among tasks. Other columns are ignored, and no rows give an empty
+    manifest.
     """
     spark = documents.sparkSession
     if is_finished(spark, f"{folder}/manifest"):
@@ -124,15 +127,17 @@ def write_token_files(
                 }
             )
 
+    order = ["doc_id", F.left("text", F.lit(OPENING_CHARACTERS)), F.xxhash64("text")]
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), origin())
+        .repartitionByRange(*order, "origin")
+        .drop("origin")
+        .sortWithinPartitions(*order)
     )
     listing = "file string, first_doc_id long, place long, documents long, ids long"
-    shards = materialise(map_batches(ordered, write_shards, listing))
+    shards = materialise(map_batches(ordered, write_shards, listing).select("*", origin()))
     (
-        scan_groups(shards, [], ["first_doc_id", "place"], running={"through": "ids"})
+        scan_groups(shards, [], ["origin", "place"], running={"through": "ids"})
         .selectExpr("file", "first_doc_id", "documents", "ids", "through - ids AS start")
         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(f"{folder}/manifest")
