@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.support import awkward_rows, documents, numbered, prose, stored
+from tests.llm.support import awkward_rows, documents, numbered, prose, stored, with_crowd
 from tests.support import rows_of
 from tillroll.llm import chosen_path, near_copies, queries
 from tillroll.llm.near_copies import drop_near_copies, join_similar
@@ -106,3 +106,11 @@ def test_no_documents_give_no_rows_and_an_impossible_recall_is_refused(spark):
 def test_the_query_finds_every_link_of_the_sample_documents(spark, sample_tables):
     texts = {row["doc_id"]: row["text"] for row in stored(sample_tables)}
     assert rows_of(queries.jaccard_join(spark, sample_tables)) == brute_force(texts)
+
+
+def test_repeats_of_one_row_are_dropped_before_they_are_shuffled(spark, as_if_large, capsys):
+    kept = drop_near_copies(with_crowd(spark, 2_400, crowd_id=0))
+    kept.explain()
+    below_the_last_limit = capsys.readouterr().out.split("WindowGroupLimit")[-1]
+    assert "Partial" in below_the_last_limit and "Join" not in below_the_last_limit
+    assert [row[0] for row in rows_of(kept)] == [0, *range(1, 2_400, 2)]

@@ -109,7 +109,9 @@ def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """
     firsts = join_similar(documents, **options).where("doc_id = class_id").select("doc_id")
     rows = documents.select(F.struct("*").alias("row"), "doc_id", _text_hash().alias("text_hash"))
-    kept = _first_of_each_id(rows.join(materialise_and_release(firsts), "doc_id", "left_semi"))
+    # Each task drops its repeats of an id before the shuffle, which the join then reuses.
+    once = _first_of_each_id(rows.where("doc_id IS NOT NULL"))
+    kept = once.join(materialise_and_release(firsts), "doc_id")
     return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
 
