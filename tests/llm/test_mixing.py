@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import awkward_rows, documents
+from tests.llm.support import awkward_rows, documents, with_crowd
 from tests.support import rows_of
 from tillroll.llm import queries
 from tillroll.llm.mixing import mix_documents, plan_mix, weights_by_name, weights_in_turn
@@ -49,6 +49,17 @@ def test_odd_rows_are_emitted_whole_and_as_often_as_planned(spark, rows):
     assert set(mixed) <= set(rows_of(given))
 
 
+@pytest.mark.parametrize("crowd_id", [0, None])
+def test_a_row_that_is_half_of_the_table_is_mixed_by_many_tasks(spark, as_if_large, crowd_id):
+    mixed = mix_documents(with_crowd(spark, 2_400, crowd_id), **queries.MIX)
+    rows = mixed.select("doc_id", F.spark_partition_id()).collect()
+    copies = Counter(doc_id for doc_id, _ in rows)
+    assert copies.pop(crowd_id) == 1_800
+    assert Counter(copies.values()) == {1: 600, 2: 600}
+    per_task = Counter(task for doc_id, task in rows if doc_id == crowd_id)
+    assert max(per_task.values()) < 1_800 / 3
+
+
 def test_the_query_shares_one_and_a_half_times_all_words_without_python(spark, tiny_tables, capsys):
     mix = queries.source_mix(spark, tiny_tables)
     rows = mix.collect()

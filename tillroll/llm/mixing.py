@@ -12,16 +12,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import text_or_empty, unit_draw
+from tillroll.llm.corpus import origin, text_or_empty, unit_draw
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import number_rows, scan_groups
-from tillroll.workspace import materialise
+from tillroll.workspace import materialise, materialise_and_measure
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Sums of decimals are exact, so no rounding error can grant a copy too many.
 EXACT = "decimal(22, 15)"
 # Spark gives up a few places as such sums widen, so the last ones are left empty.
 PLACES = 12
+# A row that is repeated more often than this is numbered by many tasks.
+TWINS_PER_TASK = 1_000
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -74,6 +76,7 @@ def plan_mix(
             "source",
             _row_hash(seed).alias("row_hash"),
             F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
+            origin(),
         )
     )
     sources = weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -82,7 +85,7 @@ def plan_mix(
     walked = scan_groups(
         lookup(sizes, targets, ["source"], nulls_match=True).withColumn("expected", expected),
         ["source"],
-        ["size", "row_hash"],
+        ["size", "row_hash", "origin"],
         running={"through": "expected"},
     )
     reached = F.col("through") + _exact(unit_draw("source", F.lit(seed)))
@@ -102,20 +105,28 @@ def mix_documents(
     """The rows of ``documents`` with all their columns, each as often as ``plan_mix`` says."""
     key = ["row_hash", "id"]
     known_id = F.coalesce("doc_id", F.lit(0)).alias("id")
-    planned = (
+    is_crowd = F.col("twins") > TWINS_PER_TASK
+    planned, seen = materialise_and_measure(
         plan_mix(documents, weights, volume, max_copies, seed)
         .groupBy("row_hash", known_id)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
-        .where("copies > 0")
+        .where("copies > 0"),
+        crowds=F.count_if(is_crowd),
     )
     rows = documents.select(F.struct("*").alias("row"), _row_hash(seed).alias("row_hash"), known_id)
+    twin = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    if seen["crowds"]:
+        matched = lookup(rows.select("*", origin()), planned, key, "inner", spread_by="origin")
+        matched = materialise(matched)
+        # Twins get consecutive numbers, so each remainder occurs exactly once among them.
+        crowds = number_rows(matched.where(is_crowd), [*key, "origin"], "twin")
+        crowds = crowds.withColumn("twin", F.expr("twin % twins + 1"))
+        numbered = matched.where(~is_crowd).withColumn("twin", twin).unionByName(crowds)
+    else:
+        numbered = rows.join(planned, key).withColumn("twin", twin)
     # Repeated rows cannot be told apart, so they share their copies evenly.
-    return (
-        rows.join(planned, key)
-        .withColumn("twin", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
-        .select("row", F.expr("explode(array_repeat(0, int((copies + twin - 1) div twins)))"))
-        .select("row.*")
-    )
+    each_copy = F.expr("explode(array_repeat(0, int((copies + twin - 1) div twins)))")
+    return numbered.select("row", each_copy).select("row.*")
 
 
 def _exact(value: Column) -> Column:
