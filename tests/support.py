@@ -93,6 +93,11 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(table)
 
 
+def table(names: str, *rows: tuple) -> list[dict]:
+    """Rows for ``write_tables``, under the names that spaces part."""
+    return [dict(zip(names.split(), row)) for row in rows]
+
+
 def csv_text(*sales: dict) -> str:
     """A sound export of the sales; columns that a sale leaves out are empty."""
     records = (",".join(str(sale.get(name, "")) for name in SALE_COLUMNS) for sale in sales)

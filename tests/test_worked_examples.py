@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, settings, stopped_at, write_tables
+from tests.support import assert_same_rows, rows_of, settings, stopped_at, table, write_tables
 from tillroll.errors import DataCheckError
 from tillroll.plans import exchange, incremental, marts, quality, reports, star, warehouse
 from tillroll.plans.star import dimensions
@@ -17,15 +17,6 @@ from tillroll.sources.lake import Lake
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (1, 2, 3, 4))
 
 
-@pytest.fixture
-def result(spark, tmp_path):
-    return lambda job, **tables: rows_of(job(spark, write_tables(tmp_path / "tables", **tables)))
-
-
-def table(names: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(names.split(), row)) for row in rows]
-
-
 def dated_facts(key: str, *facts: tuple) -> dict:
     """A star of facts given as the key's value, a day and the revenue."""
     days = {day.toordinal(): day for _, day, _ in facts}
