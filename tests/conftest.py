@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rough_tables import write_rough_tables
-from tests.support import lowered_thresholds, write_tables
+from tests.support import lowered_thresholds, rows_of, write_tables
+from tillroll.session import FOR_MANY_STAGES
 from tillroll.sources.lake import Lake
 
 # The tests run thousands of tiny queries, whose time goes into compiling and setting up.
@@ -26,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config(map=FOR_SHORT_QUERIES)
+        .config(map=FOR_MANY_STAGES | FOR_SHORT_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -68,6 +69,12 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def result(spark, tmp_path):
+    """Runs a job on the tables that are given by name, and returns its sorted rows."""
+    return lambda job, **tables: rows_of(job(spark, write_tables(tmp_path / "tables", **tables)))
+
+
 @pytest.fixture
 def as_if_large(spark):
     with lowered_thresholds(spark):

@@ -5,12 +5,21 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Spark fuses a stage over fifty columns into one method of more than 8,000 bytes, and the JVM only
 # ever interprets such a method. With this limit, Spark uses several small ones instead.
 FOR_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A pipeline has hundreds of stages, many of them alike. Spark compiles such code only once if it
+# keeps enough classes, does not name them by their stage, and loads them all in one place.
+FOR_MANY_STAGES = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowing = Lock()
 
@@ -18,11 +27,20 @@ _borrowing = Lock()
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; whatever is not given here is left to the cluster's settings."""
+    """Start or join a session; whatever is not given here is left to the cluster's settings.
+
+    A new session gets those of ``FOR_MANY_STAGES`` on which the cluster has no opinion.
+    """
+    chosen = dict(settings or {})
+    if SparkSession.getActiveSession() is None:
+        # The cluster's settings can be read only once the JVM runs.
+        SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+        cluster = SparkConf()
+        chosen = {key: cluster.get(key, own) for key, own in FOR_MANY_STAGES.items()} | chosen
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=chosen).getOrCreate()
 
 
 @contextmanager
