@@ -1,7 +1,6 @@
 """Treating several tables as one: stacking them, counting their rows and checking their keys."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,13 @@ class ForeignKey(NamedTuple):
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+    first, *others = frames
+    if not others:
+        return first
+    # Spark analyses all of a union whenever it grows, so the frames are united by halves.
+    half = len(others) // 2
+    above, below = stack([first, *others[:half]]), stack(others[half:])
+    return above.unionByName(below, allowMissingColumns=True)
 
 
 def labels(spark: SparkSession, column: str, values: Iterable[str | int]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.tables import stack
+from tillroll.operators.tables import labels, stack
 from tillroll.sinks.target import EXPLICIT_NULLS, REPORT_ORDER, Edition, Layout, Target
 
 KEY_PREFIX = "report:"
@@ -17,11 +17,10 @@ class KeyValueTarget(Target):
     kind = "key_value"
 
     def write_all(self, reports: Sequence[Edition]) -> DataFrame:
-        entries = (
-            _json_array(one).selectExpr(f"'{KEY_PREFIX}{one.layout.name}' AS entry_key", "value")
-            for one in reports
-        )
-        stored = self.store.replace("entries", stack(entries))
+        keyed = {KEY_PREFIX + one.layout.name: one for one in reports}
+        elements = [_elements(key, one) for key, one in keyed.items()]
+        every_key = labels(self.store.spark, "entry_key", keyed)
+        stored = self.store.replace("entries", _json_arrays(stack([*elements, every_key])))
         name = F.substr("entry_key", F.lit(len(KEY_PREFIX) + 1))
         return stored.groupBy(name).agg(F.sum(F.json_array_length("value")))
 
@@ -39,14 +38,23 @@ class KeyValueTarget(Target):
         return stored.where(F.col("entry_key").startswith(prefix))
 
 
-def _json_array(report: Edition) -> DataFrame:
-    """Sorted slices of the report are rendered side by side; the last task only joins them."""
-    element = F.to_json(F.struct(*report.layout.columns), EXPLICIT_NULLS).alias("text")
+def _elements(key: str, report: Edition) -> DataFrame:
+    """Each row's JSON ``text``, its ``place`` in report order, and the ``slice`` that holds it."""
+    return report.rows.orderBy(REPORT_ORDER).select(
+        F.lit(key).alias("entry_key"),
+        F.spark_partition_id().alias("slice"),
+        F.monotonically_increasing_id().alias("place"),
+        F.to_json(F.struct(*report.layout.columns), EXPLICIT_NULLS).alias("text"),
+    )
+
+
+def _json_arrays(elements: DataFrame) -> DataFrame:
+    """The slices of all reports are rendered side by side; a key's last task only joins them."""
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], ",")
+    # The row that stands for a key alone makes an empty slice, which must leave no comma behind.
     return (
-        report.rows.orderBy(REPORT_ORDER)
-        .select(F.monotonically_increasing_id().alias("place"), element)
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("place").alias("place"), joined.alias("text"))
+        elements.groupBy("entry_key", "slice")
+        .agg(F.min("place").alias("place"), F.nullif(joined, F.lit("")).alias("text"))
+        .groupBy("entry_key")
         .agg(F.concat(F.lit("["), joined, F.lit("]")).alias("value"))
     )

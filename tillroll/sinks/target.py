@@ -110,8 +110,12 @@ class Target:
         That has per report the rows found in the store, and those lost to a null or repeated key.
         It fails if the store holds more or fewer rows than it was given, as after a repeated task.
         """
-        stored = dict(self.write_all(reports).collect())
-        require_equal(f"rows in the {self.kind} target", self._expected_rows(reports), stored)
+        steps = {
+            "expected": partial(self._expected_rows, reports),
+            "stored": lambda: dict(self.write_all(reports).collect()),
+        }
+        expected, stored = run_together(self.store.spark, steps).values()
+        require_equal(f"rows in the {self.kind} target", expected, stored)
         lines = []
         for one in reports:
             kept, keyless = stored[one.layout.name], one.null_keys[len(self.key(one.layout))]
