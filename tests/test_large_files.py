@@ -97,3 +97,12 @@ def test_a_fingerprint_goes_by_the_bytes_alone_at_any_size(spark, drop, monkeypa
     monkeypatch.setattr(drop_folder, "MAX_WHOLE_FILE_BYTES", 1_000)
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
         assert rows_of(fingerprints(read_drop_folder(spark, folder))) == as_large
+
+
+def test_a_folder_that_dwarfs_any_row_is_split_alike_without_measuring(spark, drop, monkeypatch):
+    texts = {"small.csv": "a,b\n1,2\n", "large.csv": "a,b\n" + "3,4\n" * 9, "empty.csv": ""}
+    files = read_drop_folder(spark, write_files(drop, texts))
+    measured = rows_of(file_pieces(files))
+    monkeypatch.setattr(drop_folder, "MAX_CELL_BYTES", 0)
+    monkeypatch.delattr(drop_folder, "MIN_SHARE_BYTES")
+    assert rows_of(file_pieces(files)) == measured

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv import split_fields, split_records
 from tillroll.functions.text import as_bytes
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import estimated_bytes, lookup
 from tillroll.operators.tables import stack
 from tillroll.sources.filesystem import exists, locate
 from tillroll.sources.lake import Lake
@@ -28,6 +28,10 @@ MAX_WHOLE_FILE_BYTES = 128 << 20
 # Work is shared out only once it exceeds both this size and one task's fair share.
 MIN_SHARE_BYTES = 1 << 20
 RECORDS_PER_PIECE = 1_000
+# No text in a row can be longer than this.
+MAX_CELL_BYTES = 1 << 31
+# Spark gives rows of unknown size an estimate beyond this.
+MAX_KNOWN_BYTES = 1 << 56
 
 
 def is_packed(spark: SparkSession, folder: str) -> bool:
@@ -55,7 +59,7 @@ def packed_files(table: DataFrame) -> DataFrame:
         "file_name",
         "arrived_at",
         "file_text",
-        "bigint(octet_length(file_text)) AS file_bytes",
+        "bigint(coalesce(octet_length(file_text), 0)) AS file_bytes",
         "string(NULL) AS file_path",
     )
 
@@ -94,9 +98,14 @@ def file_pieces(files: DataFrame) -> DataFrame:
     ``records_before``, the number of the file's data records in earlier pieces. Every file has at
     least one piece. Most files are one piece, made where the file is read, without a shuffle.
     Only what would hold up its stage is dealt out to all tasks: a very large file in pieces, and
-    whole files if they lie too close together for the scan to part them.
+    whole files if they lie too close together for the scan to part them. Where a task's fair share
+    is more than any row can hold, nothing holds up the stage, and the texts are not measured.
     """
     tasks = task_slots(files.sparkSession)
+    if tasks * MAX_CELL_BYTES <= estimated_bytes(files) <= MAX_KNOWN_BYTES:
+        whole, paths = _whole(files.where("file_path IS NULL")), _paths(files)
+        return stack([whole, _from_paths(files, paths)]) if paths else whole
+
     scanned = files.groupBy(F.spark_partition_id()).agg(
         F.sum("file_bytes").alias("bytes"),
         F.max("file_bytes").alias("largest"),
