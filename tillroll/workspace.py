@@ -88,6 +88,17 @@ def temporary_steps() -> Iterator[None]:
             discard(step)
 
 
+def keep_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The materialised table that ``compute`` returns; all others that it made are removed."""
+    with temporary_steps():
+        result = compute()
+        if result not in _steps_of_block.get():
+            raise ValueError("the result must be materialised, or it would lose its inputs")
+        _steps_of_block.get().remove(result)
+    _steps_of_block.get([]).append(result)
+    return result
+
+
 def materialise_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialise``, and the named aggregates of the rows, taken in the same pass."""
     observation = Observation()
