@@ -1,14 +1,17 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the shared
-folder and read from there, so a lost executor never sets the work back beyond one stage. All stages
-but the last keep the documents' columns, extra ones included, and give no rows for no rows.
+folder and read from there, so a lost executor never sets the work back beyond one stage. Once it is
+stored, the stage's working tables and the result before it are removed, so the folder never holds
+more than two states of the corpus. All stages but the last keep the documents' columns, extra ones
+included, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import decontamination, mixing, near_copies, quality, queries
-from tillroll.llm.corpus import materialise_and_release
+from tillroll.llm.corpus import store_outcome
+from tillroll.workspace import discard
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result."""
     docs = queries.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise_and_release(stage(spark, docs, sf_dir))
+        earlier, docs = docs, store_outcome(stage, spark, docs, sf_dir)
+        discard(earlier)
     return docs

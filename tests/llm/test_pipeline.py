@@ -1,6 +1,7 @@
 """The five stages one after another, each on all that the one before it kept."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.llm.support import awkward_rows, documents, stored
 from tests.support import rows_of
 from tillroll.llm import queries
 from tillroll.llm.byte_network import ByteNetwork
-from tillroll.workspace import materialise
+from tillroll.workspace import materialise, shared_folder
 
 
 def ids_after_each_stage(spark, docs, tables: str) -> list[Counter]:
@@ -47,7 +48,11 @@ def test_odd_rows_pass_through_all_stages(spark, tiny_tables, monkeypatch, rows)
     assert mixed == written and mixed <= distinct + distinct
 
 
-def test_the_whole_run_writes_ids_without_gaps(spark, tiny_tables):
+def test_the_whole_run_writes_ids_without_gaps_and_leaves_only_its_results(spark, tiny_tables):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     written = sorted(corpus_pipeline.run(spark, tiny_tables).collect())
+    left = sorted(folder.name.split("-")[1] for folder in set(shared.iterdir()) - before)
+    assert left == ["step", "tokens"]
     assert 100 < len({row.doc_id for row in written}) < len(stored(tiny_tables))
     assert [row.start for row in written[1:]] == [row.start + row.n_tokens for row in written[:-1]]

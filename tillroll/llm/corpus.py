@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import os
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import estimated_bytes, lookup
 from tillroll.session import unless_set
-from tillroll.workspace import materialise, task_slots
+from tillroll.workspace import keep_only, materialise, task_slots
 
 SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 BYTES_WORTH_A_TASK = 1 << 19
@@ -55,6 +56,11 @@ def materialise_and_release(rows: DataFrame, **write_options: object) -> DataFra
         return materialise(rows, **write_options)
 
 
+def store_outcome(compute: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """Store the rows that ``compute`` gives, and remove the tables that only led up to them."""
+    return keep_only(lambda: materialise_and_release(compute(*arguments, **options)))
+
+
 def balanced_sample(
     documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from tillroll.llm.batches import flat_bytes, map_batches, map_column
 from tillroll.llm.chosen_path import FULL_TOKENS, Paths, candidate_groups
-from tillroll.llm.corpus import materialise_and_release, spread, text_or_empty
+from tillroll.llm.corpus import materialise_and_release, spread, store_outcome, text_or_empty
 from tillroll.llm.id_filter import possibly_among
 from tillroll.llm.shingles import exact_links, join_groups, sampled_tokens, shingle_set, similarity
 from tillroll.operators.components import connected_components
@@ -107,12 +107,15 @@ def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
 
     Rows without an id are all kept.
     """
-    firsts = join_similar(documents, **options).where("doc_id = class_id").select("doc_id")
+    firsts = store_outcome(_firsts_of_classes, documents, **options)
     rows = documents.select(F.struct("*").alias("row"), "doc_id", _text_hash().alias("text_hash"))
     # Each task drops its repeats of an id before the shuffle, which the join then reuses.
     once = _first_of_each_id(rows.where("doc_id IS NOT NULL"))
-    kept = once.join(materialise_and_release(firsts), "doc_id")
-    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
+    return once.join(firsts, "doc_id").select("row.*").union(documents.where("doc_id IS NULL"))
+
+
+def _firsts_of_classes(documents: DataFrame, **options) -> DataFrame:
+    return join_similar(documents, **options).where("doc_id = class_id").select("doc_id")
 
 
 def _text_hash() -> Column:
