@@ -1,8 +1,10 @@
 """Token files by exact round trips, and their ids against the tokenizer's own."""
 
+import json
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,45 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer_pair, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def assert_ids_of_whole_texts(encoder: TextEncoder, definition: str, texts: list[bytes]) -> None:
+    tokenizer = Tokenizer.from_str(definition)
+    ids, offsets = encoder.encode(pa.array(texts))
+    readable = (text.decode(errors="replace") for text in texts)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in readable]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
+def test_new_words_reach_the_tokenizer_in_few_texts():
+    definition = Path(BYTE_LEVEL).read_text("utf-8")
+    encoder = TextEncoder(definition)
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    words = [f"wörd{number}" for number in range(10_000)]
+    assert_ids_of_whole_texts(encoder, definition, [" ".join(words).encode()])
+    texts = sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list)
+    assert 0 < texts < len(words) / 50
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda described: None,
+        lambda described: described["added_tokens"][0].update(lstrip=True),
+        lambda described: described["added_tokens"][0].update(single_word=True),
+        lambda described: described["added_tokens"][0].update(content="é"),
+        lambda described: described["model"]["vocab"].pop("Ā"),
+    ],
+    ids=["plain", "token takes spaces", "token is a word", "wide token", "no zero byte"],
+)
+def test_joined_words_keep_their_own_ids(change):
+    described = json.loads(Path(BYTE_LEVEL).read_text("utf-8"))
+    change(described)
+    definition = json.dumps(described)
+    # The broken UTF-8 is made up for the test.
+    texts = [b"a\xc3", b"\xa9 b\xff c \xe2\x80 d ", b" it", b"'s\n", b"\nx\0y \xc3\xa9 z", b""]
+    texts += [b"one  <|endoftext|> two<|endoftext|>", b"three <|endof", b"text|> four"]
+    assert_ids_of_whole_texts(TextEncoder(definition), definition, texts)
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(900_000), []], ids=["awkward", "none"])
 def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path, rows):
     folder = str(tmp_path / "token files é")

@@ -2,17 +2,19 @@
 
 import json
 import os
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillroll.llm.batches import binary_array, byte_slices, flat_bytes, offsets_of
 
 REMEMBERED_BYTES = 24 << 20
 BYTES_PER_CALL = 1 << 14
+PIECES_PER_TEXT = 128
 
 
 class TextEncoder:
@@ -20,7 +22,8 @@ class TextEncoder:
 
     A byte-level BPE never lets a token run from a visible character on into white space. Texts
     are cut at such places, and the ids of the pieces are remembered up to ``REMEMBERED_BYTES``.
-    Any other kind of tokenizer gets the whole texts.
+    New pieces are joined again for the tokenizer, which takes longer to set up for a text than to
+    encode a word. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -29,7 +32,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _parts_at_white_space(json.loads(definition))
+        described = json.loads(definition)
+        self._may_cut = _parts_at_white_space(described)
+        self._may_join = self._may_cut and _spells_out_texts(described)
+        self._token_bytes = _token_bytes(self._tokenizer) if self._may_join else None
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -60,12 +66,60 @@ class TextEncoder:
         return known_ids.take(places)
 
     def _call_tokenizer(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(False)]
+        data, bounds = flat_bytes(_as_strings(pieces))
+        if self._may_join:
+            # Pieces share a text only where that text could be cut between them again.
+            is_apart = ~_before_white_space(data)[bounds]
+            is_apart[::PIECES_PER_TEXT] = True
+            values, _ = self._encode_between(data, bounds[is_apart])
+            offsets = offsets_of(self._token_bytes[values]).searchsorted(bounds)
+        else:
+            values, offsets = self._encode_between(data, bounds)
+        return pa.LargeListArray.from_arrays(offsets, values)
+
+    def _encode_between(
+        self, data: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        content = data.tobytes()
+        texts = [content[start:end].decode() for start, end in pairwise(bounds.tolist())]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        values = np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1])
-        return pa.LargeListArray.from_arrays(offsets, values)
+        return np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]), offsets
+
+
+def _as_strings(pieces: pa.Array) -> pa.Array:
+    """Bytes that are not UTF-8 become the replacement character."""
+    try:
+        return pieces.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(False)]
+        return pa.array(texts, pa.large_string())
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab(False).items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content)
+    by_id = np.zeros(max(sizes) + 1, np.int32)
+    by_id[list(sizes)] = list(sizes.values())
+    return by_id
+
+
+def _spells_out_texts(definition: dict) -> bool:
+    """Whether the tokens of a byte-level tokenizer have one character for each byte of a text."""
+    model = definition["model"]
+    return (
+        model.get("type") == "BPE"
+        and not model.get("continuing_subword_prefix")
+        and not model.get("end_of_word_suffix")
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(
+            not token["lstrip"] and token["content"].isascii()
+            for token in definition.get("added_tokens", [])
+        )
+    )
 
 
 def _parts_at_white_space(definition: dict) -> bool:
