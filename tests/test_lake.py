@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import frame, rows_of, stopped_at
+from tests.support import frame, rows_of, settings, stopped_at
 from tillroll.errors import DataCheckError
 from tillroll.operators.tables import (
     ForeignKey,
@@ -16,6 +16,7 @@ from tillroll.operators.tables import (
     row_counts,
 )
 from tillroll.plans.incremental.daily import compact_table, table_compaction
+from tillroll.session import session_with
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.lake import Lake
 from tillroll.workspace import materialise, run_together, shared_folder, temporary_steps
@@ -165,3 +166,33 @@ def test_a_compaction_leaves_large_files_where_they_are(spark, lake, numbers):
     assert compact_table(lake, "table", target_bytes=20_000).first().files_after == 2
     assert set(large) < set(lake.read("table").inputFiles())
     assert stored(lake, "table") == [-1, -1, -1, *range(9_000)]
+
+
+@pytest.mark.parametrize("split", ["4k", "128m"])
+def test_a_compaction_fills_files_to_the_target_without_a_shuffle(spark, lake, monkeypatch, split):
+    for load, files in enumerate([4, 4, 10, 25]):
+        ids = spark.range(10_000 * load, 10_000 * (load + 1), numPartitions=files)
+        lake.append("table", ids.selectExpr("xxhash64(id) AS number"))
+    before, write, plans, target = stored(lake, "table"), lake._write, [], 100_000
+
+    def write_and_note_plan(name, rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(name, rows, *rest)
+
+    monkeypatch.setattr(lake, "_write", write_and_note_plan)
+    scans = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.maxPartitionNum": "2"}
+    with settings(spark, scans):
+        lake.compact("table", target)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    merged = (Path(urlparse(file).path) for file in lake.read("table").inputFiles())
+    _, *full = sorted(file.stat().st_size for file in merged)
+    assert len(full) == 3 and all(target / 2 < size <= target for size in full)
+    assert stored(lake, "table") == before
+
+
+def test_a_session_with_other_settings_keeps_the_rest_and_leaves_the_first_alone(spark):
+    split, codec = "spark.sql.files.maxPartitionBytes", "spark.sql.parquet.compression.codec"
+    with settings(spark, {split: "1m", codec: "gzip"}):
+        other = session_with(spark, {split: "2m"})
+        assert (other.conf.get(split), other.conf.get(codec)) == ("2m", "gzip")
+        assert spark.conf.get(split) == spark.getActiveSession().conf.get(split) == "1m"

@@ -2,7 +2,6 @@
 
 import json
 import logging
-import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillroll.errors import DataCheckError, require_equal
 from tillroll.operators.lookup import estimated_bytes
 from tillroll.schema import STAR_SCHEMAS
-from tillroll.session import FOR_WIDE_ROWS, unless_set
+from tillroll.session import FOR_WIDE_ROWS, session_with, unless_set
 from tillroll.sources.filesystem import (
     exists,
     finished_subfolders,
@@ -187,6 +186,7 @@ class Lake:
 
         A folder whose files have half that size on average stays part of the table as it is. The
         new files count only once their rows are verified, and the names of all batches stay known.
+        Each task copies its own files into one, since in a shuffle rows take many times the room.
         """
         found = {folder: Footprint.of(self._scan(name, folder)) for folder in self._filled(name)}
         small = [one for one, size in found.items() if 2 * size.bytes < size.files * target_bytes]
@@ -197,8 +197,8 @@ class Lake:
             "kept": [one.removeprefix(self.path(name)) for one in found.keys() - set(small)],
         }
         rows, version = self._scan(name, *small), self._next_version(name)
-        files = math.ceil(sum(found[folder].bytes for folder in small) / target_bytes)
-        merged = self._write(name, rows.repartition(files), version, (), False)
+        reader = session_with(self.spark, _bytes_per_task(target_bytes)).read.schema(rows.schema)
+        merged = self._write(name, reader.parquet(*small), version, (), False)
         require_equal(f"rows of {name} after compaction", rows.count(), merged.count())
         write_note(self.spark, f"{version}/{COMPACTION_NOTE}", json.dumps(note))
         write_note(self.spark, f"{version}/_SUCCESS")
@@ -263,3 +263,13 @@ class Lake:
         """A known schema spares Spark the job that reads it from a file."""
         schema = STAR_SCHEMAS.get(name) or self._written.get(name)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+
+
+def _bytes_per_task(size: int) -> dict[str, str]:
+    """Settings by which a scan fills each task with any number of files, up to this size."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
