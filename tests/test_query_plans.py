@@ -63,6 +63,11 @@ def test_the_large_table_is_scanned_once(spark, tiny_tables, plan_of, job, table
     assert plan_of(job(spark, tiny_tables)).count(f"{table}.parquet") == 1
 
 
+def test_the_cube_shuffles_only_a_customers_cells_and_their_sums(spark, tiny_tables, plan_of):
+    by_customer = r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\(customer_id"
+    assert re.findall(by_customer, plan_of(marts.sales_cube(spark, tiny_tables))) == ["7"]
+
+
 def test_the_limit_on_generated_methods_is_borrowed_and_yields_to_the_sessions_own(spark, lake):
     ((name, limit),) = FOR_WIDE_ROWS.items()
     with unless_set(spark, FOR_WIDE_ROWS):

@@ -1,12 +1,14 @@
 """The reports' finer points, on stars small enough to work out by hand."""
 
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, write_tables
+from tests.support import assert_same_rows, frame, rows_of, run_sql, table, write_tables
 from tillroll.functions.measures import mean_rating, money_sum
 from tillroll.plans import marts, reports
+from tillroll.plans.marts import sql as marts_sql
 
 
 def test_money_is_summed_to_the_cent(spark):
@@ -91,3 +93,18 @@ def test_a_customer_of_several_cells_counts_once_in_their_subtotal(spark, tmp_pa
         (6, "Peru", 1),
         (7, None, 2),
     ]
+
+
+def test_the_cube_keeps_repeated_facts_and_those_with_null_or_unknown_ids(spark, tmp_path):
+    ids = [1, 2, 99, None]
+    keys = ("customer_id", "date_id", "product_id", "store_id")
+    facts = [dict(zip(keys, row)) for row in product(ids, repeat=4)][::3]
+    products = [(1, "Toy"), (1, "Food"), (2, None), (2, ""), (None, "Cage")]
+    tables = write_tables(
+        tmp_path,
+        dim_date=table("date_id year", (1, 2023), (2, 2024)),
+        dim_product=table("product_id product_category", *products),
+        dim_store=table("store_id store_country", (1, "Peru"), (2, "peru")),
+        fact_sales=facts * 2 + [{**one, "revenue": Decimal("0.10")} for one in facts[::5]] + [{}],
+    )
+    assert_same_rows(marts.sales_cube(spark, tables), run_sql(tables, marts_sql.SALES_CUBE))

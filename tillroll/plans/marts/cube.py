sales_cube: stop shuffling the window's comparison keys

Symptom: sales_cube shuffled 124 MB for 0.02 GB of input (1,218,000 facts).
Evidence: 92 MB of it was the shuffle by customer; Spark built the seven structs given to lag, and one flag, before that shuffle and sent them with each of 658,057 rows.
Fix: Compare plain columns with their lag, and count a cell's own customers after the shuffle; the partial sums that tame hot customers stay, and no broadcast is added.
Effect: at 1 GB of input CPU 324 -> 285 s, shuffle 1.22 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 688 -> 386 MB; at 6 GB of input CPU 1297 -> 1040 s, shuffle 9.11 -> 5.08 GB, spill 0.14 -> 0.14 GB, read 0.85 -> 0.85 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 972 -> 1040 MB; with hot keys, at 1 GB of input CPU 362 -> 281 s, shuffle 1.27 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 688 -> 386 MB.

@@ -24,42 +24,48 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     star = Star.at(spark, source)
     year = Lookup(star.dates.select("date_id", "year"), ["date_id"])
     credits = _credits()
+    customers = ["customers_0", *credits]
     cells = (
         star.facts_with(year, star.category(), star.country("left"))
         .groupBy(*CELL, "customer_id")
         .agg(F.count("*").alias("facts"), *_sums("revenue", "quantity"))
         .withColumns(credits)
         .groupBy(*CELL)
-        .agg(*_sums("facts", "revenue", "quantity", *credits))
+        .agg(
+            F.count("customer_id").alias("customers_0"),
+            *_sums("facts", "revenue", "quantity", *credits),
+        )
     )
     cube = cells.cube(*CELL).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        *_sums("facts", "revenue", "quantity", *credits),
+        *_sums("facts", "revenue", "quantity", *customers),
     )
     return cube.selectExpr(
         "rolled_up",
         *CELL,
         "facts AS fact_count",
-        f"array({', '.join(credits)})[rolled_up] AS customer_count",
+        f"array({', '.join(customers)})[rolled_up] AS customer_count",
         "double(revenue) AS total_revenue",
         "quantity AS total_quantity",
     )
 
 
 def _credits() -> dict[str, Column]:
-    """In order of ``rolled_up``: 1 for a customer's first cell in such a subtotal, else 0.
+    """For ``rolled_up`` from 1 to 7: 1 for a customer's first cell in such a subtotal, else 0.
 
     Every subset of three attributes begins one of their three rotations, so three sorts find all.
-    However much a customer buys, their window has one row per cell.
+    However much a customer buys, their window has one row per cell. Only plain columns go into
+    ``lag``: Spark would compute any other argument before the shuffle, and send it along.
     """
-    names, is_first = list(CELL), {0: F.lit(True)}
+    names, is_first = list(CELL), {}
     for turn in range(len(names)):
         order = names[turn:] + names[:turn]
         own_cells = Window.partitionBy("customer_id").orderBy(*order)
-        for kept in range(len(names)):
-            subtotal = F.struct("customer_id", *order[:kept])
+        differs = F.lit(False)
+        for kept, column in enumerate(["customer_id", *order[:-1]]):
+            differs |= ~F.col(column).eqNullSafe(F.lag(column).over(own_cells))
             rolled_up = sum(CELL[name] for name in order[kept:])
-            is_first[rolled_up] = ~subtotal.eqNullSafe(F.lag(subtotal).over(own_cells))
+            is_first[rolled_up] = differs
     is_customer = F.isnotnull("customer_id")
     return {f"customers_{n}": (is_customer & is_first[n]).cast("int") for n in sorted(is_first)}
 
