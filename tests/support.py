@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,11 @@ TABLE_SCHEMAS = {
 }
 
 
+class Stage(NamedTuple):
+    rows_read: int
+    bytes_shuffled: int
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changed}
@@ -87,6 +93,19 @@ def stopped_at(table: str, write: int = 1, finished: bool = False) -> Iterator[N
         yield
 
 
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, after the block, has the stages that Spark ran in it."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().nextStageId(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            ran = context.statusStore().lastStageAttempt(number)
+            stages.append(Stage(ran.inputRecords(), ran.shuffleWriteBytes()))
+
+
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     shape = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(shape.names, row)) for row in rows], shape)

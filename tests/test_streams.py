@@ -4,12 +4,14 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     add_file,
     arrive,
     as_table,
     assert_same_rows,
+    counted_work,
     csv_text,
     rows_of,
     run_sql,
@@ -71,6 +73,33 @@ def test_a_repeat_is_dropped_years_later_but_a_near_copy_is_not(spark, tmp_path,
     assert rows_of(passed.select("row_id")) == [(1,), (3,), (4,)]
 
 
+def test_a_sale_takes_less_room_in_its_shuffles_than_its_columns_would(spark, sample_tables, lake):
+    sales = lake.replace("flat_sales", spark.read.parquet(f"{sample_tables}/flat_sales.parquet"))
+    with counted_work(spark) as one_shuffle:
+        lake.replace("shuffled", sales.repartition("row_id"))
+    with counted_work(spark) as two_shuffles:
+        streaming.stream_drop_resent_sales(spark, lake.folder, lake.folder)
+    one, two = (sum(stage.bytes_shuffled for stage in run) for run in (one_shuffle, two_shuffles))
+    assert 0 < two < 1.7 * one
+
+
+def test_odd_texts_nulls_and_repeated_row_ids_pass_byte_for_byte(spark, lake):
+    # Made up for the test; the last two texts are corrupted on purpose.
+    texts = [b"", b" ", b"null", b'["a",null]', b"\\u0041\0\r\n", "\ufeffé🐕".encode()]
+    texts += [b"x" * 70_000, b"a\xff", b"b\xc3"]
+    given = [{"row_id": 1, "store_name": text.hex()} for text in texts] + [{"row_id": 1}]
+    rows = spark.createDataFrame(as_table("flat_sales", given * 2)).coalesce(1)
+    sales = rows.withColumn("store_name", F.unhex("store_name").cast("string"))
+    in_hex = {"store_name": F.hex("store_name")}
+    expected = lake.replace("flat_sales", sales).withColumns(in_hex).distinct()
+    streaming.stream_drop_resent_sales(spark, lake.folder, lake.folder)
+    assert_same_rows(lake.read("distinct_sales").withColumns(in_hex), expected)
+
+
+def test_an_empty_feed_passes_no_sale_on(spark, empty_tables, lake):
+    assert streaming.stream_drop_resent_sales(spark, empty_tables, lake.folder).isEmpty()
+
+
 def test_an_older_row_that_comes_later_counts_but_changes_no_details(
     spark, tmp_path, lake, monkeypatch
 ):
