@@ -1,6 +1,7 @@
 """Loads into stored tables: repeating one, or stopping it midway, changes nothing."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import (
     add_file,
     arrive,
     assert_same_rows,
+    counted_work,
     csv_text,
     rows_of,
     run_sql,
@@ -21,6 +23,7 @@ from tillroll.plans import incremental, ingest, star, warehouse
 from tillroll.plans.incremental import sql
 from tillroll.plans.star.stored import Star
 from tillroll.plans.warehouse import sql as warehouse_sql
+from tillroll.sources.intake import Intake
 
 
 @pytest.mark.parametrize(
@@ -166,3 +169,38 @@ def test_a_daily_refresh_counts_late_sales_once_through_stops_and_resent_files(s
         report = incremental.daily_refresh(spark, arrive(drop, 2, later), lake.folder, runs=1)
         assert rows_of(report) == [(2024, 1, 3, 6.0, 2.0, None, 3), (2024, 3, 1, 7.0, 7.0, None, 1)]
         assert sorted(lake.batches("fact_sales")) == ["load-1", "load-2"]
+
+
+def test_a_daily_refresh_does_not_keep_rereading_its_history(spark, drop, lake):
+    history = [sale(number) for number in range(3_000)]
+    incremental.daily_refresh(spark, arrive(drop, 1, {"a.csv": csv_text(*history)}), lake.folder, 1)
+    arrive(drop, 2, {"b.csv": csv_text(sale(1))})
+    with counted_work(spark) as stages:
+        (month,) = incremental.daily_refresh(spark, drop, lake.folder, 1).collect()
+    assert month.sales_count == month.fact_rows == len(history) + 1
+    # One list of raw files, two ledgers, both sides of the revenue check and the facts per month.
+    assert 0 < sum(stage.rows_read for stage in stages) < 7 * len(history)
+
+
+def test_odd_rows_are_taken_once_whenever_their_files_were_written(tmp_path, lake):
+    def taken(written: int, *rows: tuple[int | None, int | None]) -> list[tuple]:
+        table, loads = tmp_path / "lake" / "flat_sales.parquet", []
+        earlier = set(table.glob("*"))
+        sales = [{"row_id": one, "loaded_at": day and datetime(2024, 1, day)} for one, day in rows]
+        add_file(table.parent, "flat_sales", sales)
+        (added,) = set(table.glob("*")) - earlier
+        os.utime(added, (written, written))
+        Intake(lake, "taken").apply_new(
+            lake.read("flat_sales"), lambda new, _: loads.extend(rows_of(new.select("row_id")))
+        )
+        return loads
+
+    assert taken(100) == []
+    assert taken(200, (1, 5), (1, 5), (None, 5)) == [(None,), (1,), (1,)]
+    assert taken(200, (2, 6)) == [(2,)]
+    assert taken(50, (3, 1), (1, 5)) == [(3,)]
+    assert taken(300, (2, 6)) == []
+    assert taken(400, (4, None)) == []
+    assert taken(500, (5, 7), (6, None)) == [(5,)]
+    assert taken(600) == []
+    assert lake.read("taken_inputs").count() == 5

@@ -12,15 +12,16 @@ from tillroll.plans.ingest.resumable_load import instalments, load_new_files
 from tillroll.plans.star.build import require_same_sales
 from tillroll.schema import SALE_RECORD, STAR_SCHEMAS
 from tillroll.sources.drop_folder import read_drop_folder
-from tillroll.sources.intake import Intake
+from tillroll.sources.intake import Intake, raw_files
 from tillroll.sources.lake import Footprint, Lake
-from tillroll.workspace import run_together
+from tillroll.workspace import materialise, run_together, temporary_steps
 
 TARGET_FILE_BYTES = 256 << 20
 
 _STAGES = {"fact_sales": loads.append_to_star, loads.REPORT: loads.add_to_months}
 
 
+@temporary_steps()
 def refresh_once(files: DataFrame, lake: Lake, until: str | None = None) -> None:
     """Load the new files, and add the raw rows that they lack to the star and the monthly report.
 
@@ -28,10 +29,11 @@ def refresh_once(files: DataFrame, lake: Lake, until: str | None = None) -> None
     """
     load_new_files(files, lake, until)
     raw = lake.read("staged_sales")
+    listed = materialise(raw_files(raw))
 
     def catch_up(table: str) -> None:
-        add = _STAGES[table]
-        Intake(lake, table).apply_new(raw, lambda new, load: add(lake, _with_numbers(new), load))
+        add, intake = _STAGES[table], Intake(lake, table)
+        intake.apply_new(raw, lambda new, load: add(lake, _with_numbers(new), load), listed)
 
     run_together(lake.spark, {table: partial(catch_up, table) for table in _STAGES})
 

@@ -13,7 +13,7 @@ from tillroll.errors import DataCheckError, require_equal
 from tillroll.operators.tables import row_hash
 from tillroll.schema import LOADER_COLUMNS
 from tillroll.sources.lake import Lake
-from tillroll.workspace import materialise, temporary_steps
+from tillroll.workspace import materialise, materialise_and_measure, temporary_steps
 
 LOAD = "load-"
 
@@ -50,13 +50,20 @@ class Intake:
     def closed_loads(self) -> int:
         return sum(batch.startswith(LOAD) for batch in self.lake.batches(self.inputs))
 
-    def apply_new(self, raw: DataFrame, apply: Callable[[DataFrame, str], object]) -> list[str]:
+    def apply_new(
+        self,
+        raw: DataFrame,
+        apply: Callable[[DataFrame, str], object],
+        files: DataFrame | None = None,
+    ) -> list[str]:
         """Hand the new rows of the stored table ``raw`` to ``apply``, with their load's name.
 
         ``apply`` must change nothing when it gets a name again. Returns the loads that were
         applied, or the latest earlier one if nothing was new. The very first load may be empty.
+        Ledgers that take from one raw table can share its stored ``raw_files`` as ``files``.
         """
         rows = self._marked(raw, F.expr(f"{_FILE} AS _file"))
+        files = raw_files(raw, self.key) if files is None else files
         before = closed = self.closed_loads()
         with temporary_steps():
             if self.lake.has_batch(self.claims, closed + 1):
@@ -67,16 +74,20 @@ class Intake:
                 apply(again.select(*raw.columns), _name(closed))
                 self.lake.append(self.inputs, rows.select("_file").limit(0), _name(closed))
 
-            unread = self._from_unread_files(rows) if closed else rows
-            new = self._unclaimed(unread) if self.lake.has(self.claims) else unread
-            files = unread.select("_file").distinct()
+            new, earliest, has_claims = rows, None, self.lake.has(self.claims)
+            if closed:
+                new, files, earliest = self._from_unread_files(rows, files)
+            elif has_claims:
+                earliest = files.agg(F.min("earliest").cast("string")).first()[0]
+            if has_claims and earliest is not None:
+                new = self._unclaimed(new, earliest)
             if not closed or not new.isEmpty():
                 closed += 1
                 self.lake.append(self.claims, new.select("_time", "_key", "_content"), closed)
                 apply(new.select(*raw.columns), _name(closed))
-                self.lake.append(self.inputs, files, _name(closed))
-            elif not unread.isEmpty():
-                self.lake.append(self.inputs, files)
+                self.lake.append(self.inputs, files.select("_file"), _name(closed))
+            elif earliest is not None:
+                self.lake.append(self.inputs, files.select("_file"))
         return [_name(load) for load in range(min(before + 1, closed), closed + 1)]
 
     def _marked(self, raw: DataFrame, *more: Column) -> DataFrame:
@@ -88,16 +99,35 @@ class Intake:
             *more,
         )
 
-    def _from_unread_files(self, rows: DataFrame) -> DataFrame:
-        """Only one column of the old files is read, and a filter on it then spares their rest."""
-        files = rows.groupBy("_file").agg(F.min("_time").alias("earliest"))
-        unread = materialise(files.join(self.lake.read(self.inputs), "_file", "left_anti"))
-        earliest = unread.agg(F.min("earliest").cast("string")).first()[0]
-        return _since(rows, earliest).join(unread, "_file", "left_semi")
+    def _from_unread_files(
+        self, rows: DataFrame, files: DataFrame
+    ) -> tuple[DataFrame, DataFrame, str | None]:
+        """The rows of the files not yet looked through, those files, and their earliest time.
 
-    def _unclaimed(self, rows: DataFrame) -> DataFrame:
-        earliest = rows.agg(F.min("_time").cast("string")).first()[0]
+        Spark skips whole files by the time at which they were written. That singles out the unread
+        ones, unless a file that was read is as recent as one of them; only then is a join needed.
+        """
+        read = self.lake.read(self.inputs).withColumn("is_read", F.lit(True))
+        is_unread, written = F.isnull("is_read"), F.unix_micros("_file.file_modification_time")
+        listed, found = materialise_and_measure(
+            files.where("earliest IS NOT NULL").join(read, "_file", "left"),
+            earliest=F.min(F.when(is_unread, F.col("earliest"))).cast("string"),
+            oldest_unread=F.min(F.when(is_unread, written)),
+            newest_read=F.max(F.when(~is_unread, written)),
+        )
+        unread, earliest = listed.where(is_unread), found["earliest"]
+        if earliest is None:
+            return rows.limit(0), unread, None
+        recent = _since(rows.where(written >= found["oldest_unread"]), earliest)
+        if found["newest_read"] is not None and found["newest_read"] >= found["oldest_unread"]:
+            recent = materialise(recent.join(unread, "_file", "left_semi"))
+        return recent, unread, earliest
+
+    def _unclaimed(self, rows: DataFrame, earliest: str) -> DataFrame:
+        """Rows that are all later than every claim need not be compared with any."""
         claims = _since(self.lake.read(self.claims), earliest)
+        if claims.isEmpty():
+            return rows
         judged = rows.join(claims.selectExpr("_key", "_content AS _claimed"), "_key", "left")
         new = materialise(judged.where("NOT _claimed <=> _content"))
         if changed := new.where("_claimed IS NOT NULL").select(*self.key).first():
@@ -105,7 +135,12 @@ class Intake:
         return new
 
 
-def _since(rows: DataFrame, earliest: str | None) -> DataFrame:
+def raw_files(raw: DataFrame, key: Sequence[str] = LOADER_COLUMNS) -> DataFrame:
+    """Each file of a stored raw table with the ``earliest`` time in it, from just that column."""
+    return raw.groupBy(F.expr(f"{_FILE} AS _file")).agg(F.min(key[-1]).alias("earliest"))
+
+
+def _since(rows: DataFrame, earliest: str) -> DataFrame:
     return rows.where(F.col("_time") >= F.lit(earliest).cast(rows.schema["_time"].dataType))
 
 
